@@ -44,7 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots = links.toDF("node", "root")
     for merges in reversed(passes):
         roots = _renamed(merges, "root", roots)
-    return roots
+    return roots.select("node", "root")
 
 
 def shared_device_groups(transactions: DataFrame) -> DataFrame:

@@ -70,9 +70,11 @@ def with_verdicts(replies: DataFrame) -> DataFrame:
     A reply that is not one well-typed JSON object, or names no known decision, escalates.
     """
     response = F.coalesce("response", F.lit(""))
-    fields = ("decision", "confidence", "reasoning")
+    fields = ("decision", "confidence")
     reply = F.col("_reply")
-    stated_decision, stated_confidence, stated_reasoning = (reply[name] for name in fields)
+    stated_decision, stated_confidence = (reply[name] for name in fields)
+    # The reasoning is read apart, because nothing in it may make the reply unreadable.
+    stated_reasoning = strict_json.json_object(response, ["reasoning"])["reasoning"]
 
     decision = F.lower(strict_json.as_string(stated_decision))
     confidence = F.coalesce(

@@ -118,7 +118,9 @@ class Lakehouse:
         self._create_database(table)
         stored = replace_table(rows, f"{self.path(table)}/{files.folder_name(run_id)}")
         catalog, name = self.spark.catalog, self.sql_name(table)
-        if not catalog.tableExists(name):
+        if catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": self.path(table)})
+        else:
             catalog.createTable(name, self.path(table), "parquet", **_ALL_RUNS)
         known = self.spark.table(name).columns
         if added := [field for field in stored.schema if field.name not in known]:

@@ -33,9 +33,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
-    """The folder that the caller chose, or else a new one that lasts until Spark exits."""
+    """The full path of the caller's folder, or else a new folder that lasts until Spark exits."""
     if chosen:
-        return chosen.rstrip("/")
+        system, given = hadoop_path(spark, str(chosen))
+        return system.makeQualified(given).toString()
     folder = f"{shared_folder(spark)}/riskloom-{uuid.uuid4().hex}"
     system, own = hadoop_path(spark, folder)
     system.mkdirs(own)

@@ -156,7 +156,11 @@ class VelocityAlerts:
             {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
         )
         writer = stream_writer(alerts, self._folder, interval).outputMode("update")
-        return writer.foreachBatch(self._alerts.add).start()
+        return writer.foreachBatch(self.apply).start()
+
+    def apply(self, alerts: DataFrame, batch_id: int) -> None:
+        """Store the alerts that one micro-batch raised or updated. Replaying it does no harm."""
+        self._alerts.add(alerts, batch_id)
 
     def alerts(self) -> DataFrame:
         """One row per customer and window, with its latest figures."""

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom import plain_sql
+from riskloom import plain_sql, schemas
 from riskloom.sources.tables import INPUT_TABLES, table_path
 
 START = datetime(2024, 1, 10, 12, tzinfo=UTC)
@@ -64,6 +65,30 @@ def request(request_id: int, received_at: datetime = START, **fields) -> dict:
     return {**sent, "request_id": request_id, "received_at": received_at, **fields}
 
 
+def risky_request(request_id: int, received_at: datetime = START, **fields) -> dict:
+    """A request whose amount and features send it to an investigation."""
+    alarming = {"amount": 6000.0, "features": {"V14": -6.0, "V17": -6.0}}
+    return request(request_id, received_at, **{**alarming, **fields})
+
+
+def reply(reply_id: int, transaction_id: str, response: str | None) -> dict:
+    """A stored reply of the language model, made up for the tests."""
+    keys = {"reply_id": reply_id, "transaction_id": transaction_id}
+    return {**keys, "replied_at": START, "response": response}
+
+
+def card(time: float = 0.0, amount: float | None = 1.0, fraud: int = 0, **components) -> dict:
+    """A raw card row, made up for the tests, with any components replaced."""
+    ordinary = dict.fromkeys(schemas.COMPONENTS, 0.5)
+    return {"time": time, **ordinary, **components, "amount": amount, "class": fraud}
+
+
+def event_line(event_id="e", time: datetime = START, **fields) -> str:
+    """A minimal, valid audit log line, made up for the tests, with any fields added."""
+    names = {"trace_id": "r", "transaction_id": "t", "agent_name": "triage", "action": "evaluate"}
+    return json.dumps({"event_id": event_id, **names, "timestamp": time.isoformat(), **fields})
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[Mapping]) -> list[dict]:
     """A result as dicts, with all timestamps as aware UTC instants."""
     if isinstance(result, DataFrame):
