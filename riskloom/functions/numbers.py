@@ -58,11 +58,9 @@ def shortest_text(value: Column) -> Column:
     Those are shortened here, so that hashes of the text survive a Java upgrade.
     """
     text = value.cast("string")
-
-    def if_exact(decimals: int) -> Column:
-        scientific = F.format_string(f"%.{decimals}e", value)
-        tidy = F.regexp_replace(scientific, r"(\.\d+?)0*e\+?(-?)0*(\d+)", "$1E$2$3")
-        return F.when(scientific.cast("double") == value, tidy)
-
-    suspect = text.contains("E") & (F.octet_length(text) > 18)
-    return F.when(suspect, F.coalesce(*map(if_exact, (14, 15, 16)), text)).otherwise(text)
+    patterns = F.lit(["%.14e", "%.15e", "%.16e"])
+    attempts = F.transform(patterns, lambda pattern: F.printf(pattern, value))
+    exact = F.get(F.filter(attempts, lambda attempt: attempt.cast("double") == value), 0)
+    shortest = F.regexp_replace(exact, r"(\.\d+?)0*e\+?(-?)0*(\d+)", "$1E$2$3")
+    ordinary = (value == 0) | F.abs(value).between(1e-3, 1e15)
+    return F.when(ordinary, text).otherwise(shortest)

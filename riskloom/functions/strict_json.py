@@ -1,7 +1,8 @@
 """Strict reading of JSON objects.
 
-``from_json`` ignores whatever follows the first value and turns numbers into strings on demand.
-Here fields are read as variants, which keep their JSON type and tell null from absent.
+``from_json`` ignores whatever follows the first value, and reads 5 and "5" as the same string.
+So every string in the text, key or value, is first tagged with a leading mark. A field's text then
+shows its JSON type, and an untagged key after the text can only be one that was put there.
 """
 
 from collections.abc import Iterable
@@ -9,55 +10,60 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_ONLY = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
-}
+_TAG = "~"
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
+_STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def json_object(text: Column, fields: Iterable[str], as_text: Iterable[str] = ()) -> Column:
-    """A struct of the named top-level fields; null unless the text is exactly one JSON object.
+def parse(text: Column, fields: Iterable[str]) -> Column:
+    """The named top-level fields of a text, for ``is_object`` and ``field`` to read."""
+    tagged = F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_TAG}$1')
+    listed = F.concat(F.lit("["), tagged, F.lit(',{"end":true}]'))
+    columns = ", ".join(f"`{_TAG}{name}` string" for name in fields)
+    return F.from_json(listed, f"array<struct<{columns}, end boolean>>", _STANDARD_ONLY)
 
-    ``fields`` become variants and ``as_text`` fields strings, whatever they hold. The text is
-    parsed as the first item of a list whose second item carries the text's hash. That item is
-    only found in its place if the text ends where its object does.
-    """
-    columns = [f"`{name}` variant" for name in fields] + [f"`{name}` string" for name in as_text]
-    schema = f"items array<struct<{', '.join(columns)}, _seal variant>>, damage string"
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
 
-    def first_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        intact = parsed["damage"].isNull() & (F.get(items, 1)["_seal"].cast("string") == seal)
-        return F.when(intact, F.get(items, 0))
+def is_object(parsed: Column) -> Column:
+    """Whether the parsed text was exactly one standard JSON object."""
+    return F.get(parsed, 0).isNotNull() & F.get(parsed, 1)["end"].isNotNull()
 
-    return F.transform(F.array(F.from_json(sealed, schema, _STANDARD_ONLY)), first_item)[0]
 
+def field(parsed: Column, name: str) -> Column:
+    """A field for the functions below; null if absent or JSON null. Of repeats, the last counts."""
+    return F.get(parsed, 0)[_TAG + name]
 
-def has_value(field: Column) -> Column:
-    """Whether a field is present and not JSON null."""
-    return field.isNotNull() & ~F.is_variant_null(field)
 
-
-def as_string(field: Column) -> Column:
+def as_string(value: Column) -> Column:
     """The value of a JSON string; null for anything else."""
-    return F.when(F.schema_of_variant(field) == "STRING", field.try_cast("string"))
+    return F.when(value.startswith(_TAG), F.substr(value, F.lit(len(_TAG) + 1)))
+
 
+def as_code(value: Column, allowed: Iterable[str]) -> Column:
+    """The value of a JSON string that is one of those allowed; null for anything else."""
+    return F.when(value.isin([_TAG + code for code in allowed]), as_string(value))
 
-def as_number(field: Column) -> Column:
+
+def as_number(value: Column) -> Column:
     """The value of a JSON number; null for anything else."""
-    return F.when(~F.schema_of_variant(field).isin("STRING", "BOOLEAN"), field.try_cast("double"))
+    return value.try_cast("double")
 
 
-def as_boolean(field: Column) -> Column:
+def as_boolean(value: Column) -> Column:
     """The value of a JSON boolean; null for anything else."""
-    return F.when(F.schema_of_variant(field) == "BOOLEAN", field.try_cast("boolean"))
+    return F.when(value.isin("true", "false"), value == "true")
 
 
-def as_strings(field: Column) -> Column:
+def as_strings(value: Column) -> Column:
     """The items of a JSON array that holds nothing but strings; null for anything else."""
-    items = field.try_cast("array<string>")
-    typed = F.schema_of_variant(field).isin("ARRAY<STRING>", "ARRAY<VOID>")
-    return F.when(typed & F.forall(items, lambda item: item.isNotNull()), items)
+    string = rf'\s*+"{_REST_OF_STRING}\s*+'
+    only_strings = value.rlike(rf"\A\[(?:{string},?)*+\s*\]")
+    return F.when(only_strings, F.from_json(_untagged(value), "array<string>"))
+
+
+def as_text(value: Column) -> Column:
+    """The value of a JSON string, and the JSON text of anything else."""
+    return F.coalesce(as_string(value), _untagged(value))
+
+
+def _untagged(nested: Column) -> Column:
+    return F.regexp_replace(nested, f'"{_TAG}{_REST_OF_STRING}', '"$1')

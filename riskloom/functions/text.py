@@ -39,5 +39,8 @@ def csv_value(field: Column) -> Column:
 
 
 def joined_or(separator: str, pieces: list[Column], fallback: str) -> Column:
-    """The pieces that are not null, joined; ``fallback`` if there are none."""
-    return F.coalesce(F.nullif(F.concat_ws(separator, *pieces), F.lit("")), F.lit(fallback))
+    """The pieces that are not null, joined; ``fallback`` if there are none.
+
+    A test for empty text would build the pieces twice; a replacement builds them once.
+    """
+    return F.regexp_replace(F.concat_ws(separator, *pieces), r"\A\z", fallback)

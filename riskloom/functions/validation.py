@@ -5,6 +5,8 @@ out null counts as broken, so optional fields say that they are.
 """
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +18,11 @@ from riskloom.functions.reuse import built_once
 _CODE_LENGTH = 3
 
 
+def all_hold(rules: Mapping[str, Column]) -> Column:
+    """Whether no field breaks its rule. This is cheaper than listing the ``violations``."""
+    return F.coalesce(reduce(and_, rules.values()), F.lit(False))
+
+
 def violations(rules: Mapping[str, Column]) -> Column:
     """The names of the fields that break their rule, in the order of the rules."""
     names = (F.when(valid, "").otherwise(field) for field, valid in rules.items())
@@ -43,6 +50,12 @@ def request_rules() -> dict[str, Column]:
     }
 
 
+@built_once
+def request_violations() -> Column:
+    """The fields of a scoring request that break their rule."""
+    return violations(request_rules())
+
+
 def _valid_policy_result(result: Column) -> Column:
     named = result["policy_name"].isNotNull()
     return named & result["verdict"].isNotNull() & result["verdict"].isin(*vocabulary.VERDICTS)

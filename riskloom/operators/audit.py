@@ -1,5 +1,8 @@
 """Audit events: deriving them from decisions, reading them from log lines, and summing them up."""
 
+import sys
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from riskloom.functions.ids import derived_uuid
 from riskloom.functions.privacy import count_card_numbers, mask_card_numbers
 from riskloom.functions.reuse import built_once
 from riskloom.functions.times import parse_instant, utc_date
-from riskloom.functions.validation import violations
+from riskloom.functions.validation import all_hold, violations
 from riskloom.operators.frames import with_costly_column
 from riskloom.operators.skew import first_per_key, last_per_key
 from riskloom.settings import DEFAULT_LIMITS, DEFAULT_RULES, ReviewLimits, Rules
@@ -21,6 +24,26 @@ _REQUIRED_FIELDS = ("event_id", "trace_id", "transaction_id", "agent_name", "act
 _UNCHECKED_FIELDS = ("schema_version", "metadata")
 
 
+def _number_up_to(highest: float, value: Column) -> Column:
+    number = strict_json.as_number(value)
+    return F.when(number.between(0, highest), number)
+
+
+# How each checked field of a log line is read. A mistyped or out-of-range value reads as null.
+_READERS = {
+    **dict.fromkeys((*_REQUIRED_FIELDS, "model_version", "prompt_hash"), strict_json.as_string),
+    "timestamp": lambda value: parse_instant(strict_json.as_string(value)),
+    "dataset_source": partial(strict_json.as_code, allowed=vocabulary.DATASET_SOURCES),
+    "decision": partial(strict_json.as_code, allowed=vocabulary.DECISIONS),
+    "scenario_type": partial(strict_json.as_code, allowed=vocabulary.SCENARIOS),
+    "policy_result": partial(strict_json.as_code, allowed=vocabulary.VERDICTS),
+    "risk_score": partial(_number_up_to, 1.0),
+    "latency_ms": partial(_number_up_to, sys.float_info.max),
+    "llm_used": strict_json.as_boolean,
+    "reasons": strict_json.as_strings,
+}
+
+
 def events_of(decisions: DataFrame) -> DataFrame:
     """One audit record for each stage that a decision reached. None names a customer or device.
 
@@ -70,7 +93,7 @@ def logged_request_id() -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Log lines with the typed fields of their event and the ``violations`` that make them bad.
+    """Log lines with the typed fields of their event, ``is_good`` and their ``violations``.
 
     A line that is not exactly one JSON object has the single violation ``json``.
     """
@@ -83,14 +106,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def _line_reader() -> tuple[Column, Column, dict[str, Column]]:
     """The ``_record`` in a line, the readable ``_values`` in that, and the resulting fields."""
     record, read = F.col("_record"), F.col("_values")
-    values = _readable_values(record)
-
-    def is_valid(name: str) -> Column:
-        readable = read[name].isNotNull()
-        if name in _REQUIRED_FIELDS:
-            return readable
-        return readable | ~strict_json.has_value(record[name])
-
+    given = {name: strict_json.field(record, name) for name in (*_READERS, *_UNCHECKED_FIELDS)}
+    rules = {name: read[name].isNotNull() for name in _READERS}
+    for name in rules.keys() - _REQUIRED_FIELDS:
+        rules[name] |= given[name].isNull()
     defaults = {
         "dataset_source": F.lit("live"),
         "reasons": F.array(),
@@ -98,50 +117,22 @@ def _line_reader() -> tuple[Column, Column, dict[str, Column]]:
         "llm_used": F.lit(False),
         "latency_ms": F.lit(0.0),
     }
-    broken = violations({name: is_valid(name) for name in values})
+    is_object = strict_json.is_object(record)
     fields = {
-        **{name: record[name] for name in _UNCHECKED_FIELDS},
-        **{name: read[name] for name in values if name != "timestamp"},
+        **{name: strict_json.as_text(given[name]) for name in _UNCHECKED_FIELDS},
+        **{name: read[name] for name in _READERS if name != "timestamp"},
         **{name: F.coalesce(read[name], default) for name, default in defaults.items()},
         "event_time": read["timestamp"],
-        "violations": F.when(record.isNull(), F.array(F.lit("json"))).otherwise(broken),
-    }
-    return (
-        strict_json.json_object(F.col("line"), values, as_text=_UNCHECKED_FIELDS),
-        F.struct(*(value.alias(name) for name, value in values.items())),
-        fields,
-    )
-
-
-def _readable_values(record: Column) -> dict[str, Column]:
-    """Each checked field of a parsed line; null if absent, mistyped or out of its range."""
-
-    def text(name: str) -> Column:
-        return strict_json.as_string(record[name])
-
-    def code(name: str, allowed: tuple[str, ...]) -> Column:
-        value = record[name].try_cast("string")
-        return F.when(value.isin(*allowed), value)
-
-    score = strict_json.as_number(record["risk_score"])
-    latency = strict_json.as_number(record["latency_ms"])
-    return {
-        **{name: text(name) for name in (*_REQUIRED_FIELDS, "model_version", "prompt_hash")},
-        "timestamp": parse_instant(record["timestamp"].try_cast("string")),
-        "dataset_source": code("dataset_source", vocabulary.DATASET_SOURCES),
-        "decision": code("decision", vocabulary.DECISIONS),
-        "scenario_type": code("scenario_type", vocabulary.SCENARIOS),
-        "policy_result": code("policy_result", vocabulary.VERDICTS),
-        "risk_score": F.when(score.between(0, 1), score),
-        "latency_ms": F.when(latency >= 0, latency),
-        "llm_used": strict_json.as_boolean(record["llm_used"]),
-        "reasons": strict_json.as_strings(record["reasons"]),
+        "is_good": is_object & all_hold(rules),
+        "violations": F.when(is_object, violations(rules)).otherwise(F.array(F.lit("json"))),
     }
+    values = F.struct(*(reader(given[name]).alias(name) for name, reader in _READERS.items()))
+    return strict_json.parse(F.col("line"), given), values, fields
 
 
 def distinct_events(parsed: DataFrame) -> DataFrame:
     """The events of the good lines. Of an event written several times, the first line counts."""
-    good = parsed.where(F.size("violations") == 0).selectExpr(*schemas.AUDIT_EVENTS.names)
+    good = parsed.where("is_good").selectExpr(*schemas.AUDIT_EVENTS.names)
     return first_per_key(good, ["event_id"], ["line_id"])
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from riskloom import schemas
 from riskloom.functions.ids import derived_uuid
-from riskloom.functions.times import period_start, utc_date
+from riskloom.functions.times import utc_date
 from riskloom.operators.frames import union_all
-from riskloom.operators.running import MAX, SLICE, fold_before
+from riskloom.operators.running import AT, MAX, SLICE, fold_before, with_slices
 from riskloom.operators.skew import by_key_weight, first_per_key, heavy_keys, lookup
 from riskloom.sources.scratch import checkpointed
 from riskloom.vocabulary import CASE_STATUSES, SCHEMA_VERSION
@@ -26,6 +26,7 @@ LIFECYCLE = {
 _CASE = ("case_id",)
 _ORDER = ("updated_at", "update_id")
 _MICROS_PER_HOUR = 3_600_000_000
+_ID_BLOCK_BITS = 14
 
 
 def new_cases(decisions: DataFrame) -> DataFrame:
@@ -105,14 +106,14 @@ def _previous_in_window(updates: DataFrame, column: str) -> DataFrame:
 
 def _previous_in_slices(updates: DataFrame, column: str) -> DataFrame:
     """The same as a window's lag, sliced by time and, within one instant, by blocks of ids."""
-    sliced = checkpointed(updates).withColumns(
+    timed = checkpointed(updates).withColumn(AT, F.unix_micros("updated_at"))
+    sliced = with_slices(timed, AT).withColumns(
         {
-            "_slice": period_start(F.unix_micros("updated_at"), SLICE),
-            "_block": F.struct("updated_at", F.shiftright("update_id", 16).alias("ids")),
+            "_block": F.struct(AT, F.shiftright("update_id", _ID_BLOCK_BITS).alias("ids")),
             "_step": F.struct(*_ORDER, F.col(column).alias("value")),
         }
     )
-    scanned = fold_before(sliced, _CASE, ["_slice", "_block", "update_id"], ["_step"], MAX)
+    scanned = fold_before(sliced, _CASE, [SLICE, "_block", "update_id"], ["_step"], MAX)
     return scanned.select(*updates.columns, F.col("_step_before.value").alias("previous"))
 
 

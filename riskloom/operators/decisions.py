@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import policies, scores
 from riskloom.functions.reuse import built_once
+from riskloom.functions.text import empty_as_null
 from riskloom.operators.frames import Steps, with_absent_columns, with_steps
 from riskloom.settings import DEFAULT_RULES, Rules
 from riskloom.vocabulary import POLICIES, STAGES
@@ -128,14 +129,16 @@ def _policies(rules: Rules) -> Steps:
 @built_once
 def _conclusion(rules: Rules) -> dict[str, Column]:
     early, reviewed, risk = F.col("early_approve"), F.col("needs_review"), F.col("risk_score")
-
-    def unless_early(column: str, otherwise: Column) -> Column:
-        return F.when(early, otherwise).otherwise(F.col(column))
-
-    texts = ("triage_reason", "risk_reason", "compliance_reason", "reasoning")
-    triage, risk_text, compliance, finding = (
-        F.concat(F.lit(prefix), text) for (_, _, prefix), text in zip(STAGES, texts, strict=True)
+    # Using the stages' expressions here, not their columns, builds a text only for the rows that
+    # reach its stage.
+    staged = {**_triage(rules)[-1], **_risk()[-1], **_policies(rules)[-1]}
+    texts = (
+        staged["triage_reason"],
+        F.when(~early, staged["risk_reason"]),
+        F.when(~early, staged["compliance_reason"]),
+        F.when(reviewed, empty_as_null(F.col("reasoning"))),
     )
+    reasons = (F.concat(F.lit(prefix), text) for (_, _, prefix), text in zip(STAGES, texts))
     return {
         "decision": F.when(early, "approve")
         .when(reviewed, F.col("review_decision"))
@@ -145,11 +148,9 @@ def _conclusion(rules: Rules) -> dict[str, Column]:
         "model_version": F.when(early, "triage-v1")
         .when(reviewed, "investigation-v1")
         .otherwise("rules-v1"),
-        "risk_score": unless_early("risk_score", F.col("triage_score")),
-        "risk_level": unless_early("risk_level", F.lit("low")),
-        "policy_results": unless_early("policy_results", F.array()),
-        "failed_policies": unless_early("failed_policies", F.array()),
-        "reasons": F.when(early, F.array(triage))
-        .when(~reviewed | (F.col("reasoning") == ""), F.array(triage, risk_text, compliance))
-        .otherwise(F.array(triage, risk_text, compliance, finding)),
+        "risk_score": F.when(early, F.col("triage_score")).otherwise(risk),
+        "risk_level": F.when(early, "low").otherwise(F.col("risk_level")),
+        "policy_results": F.when(early, F.array()).otherwise(staged["policy_results"]),
+        "failed_policies": F.when(early, F.array()).otherwise(staged["failed_policies"]),
+        "reasons": F.array_compact(F.array(*reasons)),
     }

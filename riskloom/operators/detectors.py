@@ -12,6 +12,7 @@ from riskloom.operators.frames import union_all
 from riskloom.operators.history import CUSTOMER, is_identified, on_timeline, timeline_history
 from riskloom.operators.running import AT, MAX, SUM, as_of, interval_events, trailing_totals
 from riskloom.operators.skew import heavy_keys, lookup
+from riskloom.sources.scratch import checkpointed
 
 BURST_WINDOW = timedelta(seconds=120)
 BURST_SIZE = 10
@@ -73,6 +74,8 @@ def account_takeover(
         .where(foreign & (F.col("amount") >= min_amount))
         .select(*timeline.columns)
     )
+    if is_heavy is not None:
+        suspects = checkpointed(suspects)
     exact, outsized = summable_parts(F.col("amount"))
     totals = {"suspect_count": F.lit(1), "_exact": exact, "_outsized": outsized}
     return (

@@ -4,6 +4,7 @@ Whether a request is called, cached or gated depends on the replies to all earli
 day. That sequence is only followed for a short page of each day's queue, which is where the calls
 are made. The calls go into a ledger, and every other request, however many there are, is settled
 by a join against it. The ledger also carries the spent budget over to a repeated or later run.
+Only if an executor is lost in the middle of a page are that page's calls made a second time.
 """
 
 import time
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskloom import schemas
+from riskloom.functions.reuse import built_once
 from riskloom.functions.times import micros, utc_date
 from riskloom.operators.decisions import no_review
+from riskloom.operators.frames import Steps, with_steps
 from riskloom.operators.prompts import ARRIVAL, with_prompts, with_verdicts
 from riskloom.operators.skew import last_per_key, leading_rows, lookup
 from riskloom.settings import DEFAULT_LIMITS, ReviewLimits
@@ -78,49 +81,68 @@ def investigate(
     prompts = with_prompts(queue, limits).withColumn("batch_date", utc_date("received_at"))
     # Every page makes a call, so there are at most as many pages as the budget has calls.
     while True:
-        waiting = _settled(prompts, ledger.read(), limits).where(F.isnull("outcome"))
+        waiting = _settled(prompts, ledger, limits).where(F.isnull("outcome"))
         batch = ledger.append(with_verdicts(_call_next_page(waiting, investigator, limits)))
         if ledger.read(batch).where("page_ran_out").isEmpty():
-            return _findings(_settled(prompts, ledger.read(), limits))
+            return _findings(_settled(prompts, ledger, limits))
 
 
-def _settled(prompts: DataFrame, calls: DataFrame, limits: ReviewLimits) -> DataFrame:
-    """Prompts with the ``outcome`` that the calls so far imply, if any, and the serving ``call``.
+def with_findings(requests: DataFrame, investigated: DataFrame) -> DataFrame:
+    """Requests with the finding of their investigation, if they had one, for ``decide``."""
+    unreviewed = no_review()
+    findings = investigated.select("request_id", *unreviewed)
+    return requests.join(findings, "request_id", "left").withColumns(
+        {name: F.coalesce(name, default) for name, default in unreviewed.items()}
+    )
+
+
+def _settled(prompts: DataFrame, ledger: AppendLog, limits: ReviewLimits) -> DataFrame:
+    """Add ``calls_left``, the ``outcome`` that the calls so far imply, if any, and its ``call``.
 
     The budget bounds the calls of a day, and with them the lists built here.
     """
-    arrival = F.struct(*ARRIVAL)
-    details = F.struct(
-        arrival.alias("arrival"),
-        (F.col("response") != "").alias("answered"),
-        *("decision", "confidence", "reasoning", "latency_ms"),
-    )
+    calls = ledger.read()
     of_prompt = calls.groupBy("batch_date", "prompt_hash").agg(
-        F.collect_list(details).alias("calls")
+        F.collect_list(_call_details()).alias("calls")
     )
     of_day = calls.groupBy("batch_date").agg(
-        F.count("*").alias("spent"), F.max(arrival).alias("last_call")
+        F.count("*").alias("spent"), F.max(F.struct(*ARRIVAL)).alias("last_call")
     )
     with_calls = lookup(prompts, of_prompt, ["batch_date", "prompt_hash"])
+    known = lookup(with_calls, of_day, ["batch_date"])
+    return with_steps(known, _settlement(limits)).drop("calls", "spent", "last_call")
+
+
+@built_once
+def _call_details() -> Column:
+    return F.struct(
+        F.struct(*ARRIVAL).alias("arrival"),
+        (F.col("response") != "").alias("answered"),
+        *("decision", "confidence", "reasoning", "latency_ms"),
+    )
+
+
+@built_once
+def _settlement(limits: ReviewLimits) -> Steps:
+    arrival = F.struct(*ARRIVAL)
 
     def serves(call: Column) -> Column:
         age = F.unix_micros("received_at") - F.unix_micros(call["arrival"]["received_at"])
         fresh = (call["arrival"] < arrival) & (age < micros(limits.cache_lifetime))
         return (call["arrival"] == arrival) | (call["answered"] & fresh)
 
-    served = lookup(with_calls, of_day, ["batch_date"]).withColumns(
+    unserved, exhausted = F.isnull("call"), F.col("calls_left") <= 0
+    return [
         {
             "call": F.array_max(F.filter("calls", serves)),
             "calls_left": limits.calls_per_batch - F.coalesce("spent", F.lit(0)),
-        }
-    )
-    unserved, exhausted = F.isnull("call"), F.col("calls_left") <= 0
-    outcome = (
-        F.when(F.col("call.arrival") == arrival, "called")
-        .when(exhausted & (unserved | (arrival > F.col("last_call"))), "gated")
-        .when(~unserved, "cached")
-    )
-    return served.select(*prompts.columns, "calls_left", "call", outcome.alias("outcome"))
+        },
+        {
+            "outcome": F.when(F.col("call.arrival") == arrival, "called")
+            .when(exhausted & (unserved | (arrival > F.col("last_call"))), "gated")
+            .when(~unserved, "cached")
+        },
+    ]
 
 
 def _call_next_page(

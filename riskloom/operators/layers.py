@@ -37,11 +37,11 @@ class AmountScale:
 
 
 def _amount_moments(rows: DataFrame) -> DataFrame:
-    deviation = F.nullif(F.stddev_samp("amount"), F.lit(0.0))
+    deviation = F.stddev_samp("amount")
     return rows.where(is_finite("amount")).agg(
         F.struct(
             F.coalesce(F.avg("amount"), F.lit(0.0)).alias("mean"),
-            F.coalesce(deviation, F.lit(1.0)).alias("deviation"),
+            F.when(deviation > 0, deviation).otherwise(1.0).alias("deviation"),
         )
     )
 
@@ -116,19 +116,21 @@ def card_gold(silver: DataFrame) -> DataFrame:
 
 def transaction_bronze(raw: DataFrame, source: Column | str) -> DataFrame:
     """Transactions with lineage, empty text as null and a parsed time, null if unreadable."""
-    texts = (field.name for field in schemas.TRANSACTIONS if field.dataType == schemas.STRING)
     timed = with_costly_column(raw, "transaction_timestamp", parse_instant(F.col("timestamp")))
-    bronze = timed.withColumns(
-        {
-            **{name: empty_as_null(F.col(name)) for name in texts},
-            "transaction_date": utc_date("transaction_timestamp"),
-            **lineage(source),
-        }
-    )
+    bronze = timed.withColumns({**_tidied_transaction_fields(), **lineage(source)})
     numbered = with_absent_columns(bronze, {"line_id": F.lit(None).cast("long")})
     return numbered.selectExpr(*schemas.TRANSACTION_BRONZE.names)
 
 
+@built_once
+def _tidied_transaction_fields() -> dict[str, Column]:
+    texts = (field.name for field in schemas.TRANSACTIONS if field.dataType == schemas.STRING)
+    return {
+        **{name: empty_as_null(F.col(name)) for name in texts},
+        "transaction_date": utc_date("transaction_timestamp"),
+    }
+
+
 def is_usable_transaction() -> Column:
     """Whether a bronze transaction has a readable time and a finite amount."""
     return F.isnotnull("transaction_timestamp") & is_finite("amount")

@@ -1,12 +1,19 @@
 """Groups of customers who are connected through shared devices."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom import schemas
 from riskloom.operators.history import is_identified
 from riskloom.operators.skew import lookup
 from riskloom.sources.scratch import checkpointed
 
+_ENDS = ("left", "right")
+
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Rows with each node in ``column`` replaced by the one that it was merged into, if any."""
@@ -16,32 +23,54 @@ def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
-    ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
+    ends = F.least(*_ENDS).alias("left"), F.greatest(*_ENDS).alias("right")
     return checkpointed(links.where(F.col("left") != F.col("right")).select(*ends).distinct())
 
 
-def _neighbourhood_minima(links: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with the ``root`` that hashes lowest among itself and its neighbours."""
-    ends = ("left", "right")
-    ranked = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ends)
-    offers = links.select(F.explode(F.array(*ends)).alias("node"), F.least(*ranked).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("root"))
+def _nearby_minima(links: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the ``root`` that hashes lowest among the nodes known to connect to it.
+
+    Those are its neighbours, and whatever else it reaches within one Arrow batch of links.
+    """
+
+    def offer_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            encoded = pa.concat_arrays([batch["left"], batch["right"]]).dictionary_encode()
+            ends = encoded.indices.to_numpy()
+            hashes = np.empty(len(encoded.dictionary), np.int64)
+            hashes[ends] = np.concatenate([batch["left_hash"], batch["right_hash"]])
+            by_hash = np.argsort(hashes)
+            left, right = np.argsort(by_hash)[ends].reshape(2, -1)
+            lowest = np.arange(len(by_hash))
+            while (lowest[left] != lowest[right]).any():
+                lower, higher = np.sort([lowest[left], lowest[right]], axis=0)
+                np.minimum.at(lowest, higher, lower)
+                while (lowest != lowest[lowest]).any():
+                    lowest = lowest[lowest]
+            nodes = encoded.dictionary.take(by_hash)
+            columns = {"node": nodes, "root": nodes.take(lowest), "hash": hashes[by_hash][lowest]}
+            yield pa.record_batch(columns)
+
+    kind = links.schema["left"].dataType
+    hashed = links.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in _ENDS})
+    offers = hashed.mapInArrow(offer_roots, schemas.record(node=kind, root=kind, hash=schemas.LONG))
+    return offers.groupBy("node").agg(F.min_by("root", "hash").alias("root"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links (``left``, ``right``) with a ``root`` that its component shares.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass, every node
-    merges into the member of its neighbourhood with the smallest hash. The graph shrinks by a
-    constant factor, so even a long chain needs only logarithmically many passes.
+    merges into the nearby node with the smallest hash. The graph shrinks by a constant factor, so
+    even a long chain needs only logarithmically many passes.
     """
     links = _distinct_links(links)
     passes = []
     while not links.isEmpty():
-        merges = checkpointed(_neighbourhood_minima(links, seed=len(passes)))
+        merges = checkpointed(_nearby_minima(links, seed=len(passes)))
         passes.append(merges)
         links = _distinct_links(_renamed(_renamed(links, "left", merges), "right", merges))
-    roots = links.toDF("node", "root")
+    roots = passes.pop() if passes else links.toDF("node", "root")
     for merges in reversed(passes):
         roots = _renamed(merges, "root", roots)
     return roots.select("node", "root")

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import strict_json
+from riskloom.functions.reuse import built_once
 from riskloom.functions.text import decimal_number
 from riskloom.functions.times import micros
-from riskloom.operators.frames import with_costly_column
+from riskloom.operators.frames import Steps, with_costly_column, with_steps
 from riskloom.operators.running import AT, MAX, as_of
 from riskloom.operators.skew import first_per_key, heavy_keys, lookup
 from riskloom.settings import DEFAULT_LIMITS, ReviewLimits
@@ -31,6 +32,7 @@ def objections() -> Column:
     return F.filter("policy_results", lambda result: result["verdict"] != "pass")
 
 
+@built_once
 def evidence() -> Column:
     """The JSON text that the model is shown for a queue row. It names no customer."""
     failures = F.transform(
@@ -69,36 +71,37 @@ def with_verdicts(replies: DataFrame) -> DataFrame:
 
     A reply that is not one well-typed JSON object, or names no known decision, escalates.
     """
-    response = F.coalesce("response", F.lit(""))
-    fields = ("decision", "confidence")
-    reply = F.col("_reply")
-    stated_decision, stated_confidence = (reply[name] for name in fields)
-    # The reasoning is read apart, because nothing in it may make the reply unreadable.
-    stated_reasoning = strict_json.json_object(response, ["reasoning"])["reasoning"]
-
-    decision = F.lower(strict_json.as_string(stated_decision))
+    reply, steps = _verdict_reader()
+    return with_steps(with_costly_column(replies, "_reply", reply), steps).drop("_reply")
+
+
+@built_once
+def _verdict_reader() -> tuple[Column, Steps]:
+    """The ``_reply`` object in a response, and the columns that follow from it."""
+    response, reply, parsed = F.coalesce("response", F.lit("")), F.col("_reply"), F.col("parsed")
+    given = {key: strict_json.field(reply, key) for key in ("decision", "confidence", "reasoning")}
+    decision = F.lower(strict_json.as_string(given["decision"]))
     confidence = F.coalesce(
-        strict_json.as_number(stated_confidence),
-        decimal_number(strict_json.as_string(stated_confidence)),
-    )
-    reasoning = F.coalesce(strict_json.as_string(stated_reasoning), F.lit("No reasoning provided"))
-    readable = (
-        reply.isNotNull()
-        & (stated_decision.isNull() | decision.isNotNull())
-        & (stated_confidence.isNull() | confidence.isNotNull())
+        strict_json.as_number(given["confidence"]),
+        decimal_number(strict_json.as_string(given["confidence"])),
     )
+    reasoning = F.nvl(strict_json.as_string(given["reasoning"]), F.lit("No reasoning provided"))
     complaint = F.concat(
         F.lit("LLM response parse failed — escalating. Raw: "), response.substr(1, _QUOTED_LENGTH)
     )
 
-    parsed = F.col("parsed")
-    objects = with_costly_column(replies, "_reply", strict_json.json_object(response, fields))
-    verdict = {
-        "decision": F.when(parsed & decision.isin(*DECISIONS), decision).otherwise("escalate"),
-        "confidence": F.coalesce(F.when(parsed, confidence), F.lit(0.0)),
-        "reasoning": F.when(parsed, reasoning).otherwise(complaint),
-    }
-    return objects.withColumn("parsed", readable).withColumns(verdict).drop("_reply")
+    def read_or_absent(key: str, value: Column) -> Column:
+        return value.isNotNull() | ~F.array_contains(F.json_object_keys(response), key)
+
+    typed = read_or_absent("decision", decision) & read_or_absent("confidence", confidence)
+    return strict_json.parse(response, given), [
+        {"parsed": strict_json.is_object(reply) & typed},
+        {
+            "decision": F.when(parsed & decision.isin(*DECISIONS), decision).otherwise("escalate"),
+            "confidence": F.coalesce(F.when(parsed, confidence), F.lit(0.0)),
+            "reasoning": F.when(parsed, reasoning).otherwise(complaint),
+        },
+    ]
 
 
 def with_recent_replies(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom import schemas
 from riskloom.functions.scores import COMPONENT_WEIGHTS
-from riskloom.functions.validation import request_rules, violations
+from riskloom.functions.validation import all_hold, request_rules, violations
 from riskloom.operators.decisions import decide
 from riskloom.operators.frames import union_all, with_absent_columns
 from riskloom.operators.requests import component_inputs
@@ -26,7 +26,7 @@ SCORER_COLUMNS = (
     "scenario_type",
 )
 
-_RULE_INPUTS = ("transaction_date", "hour_of_day", "normalised_amount", *COMPONENT_WEIGHTS)
+_RULE_INPUTS = ("transaction_date", "hour_of_day", "normalised_amount")
 
 
 def aligned(gold: DataFrame, *more: Column | str) -> DataFrame:
@@ -41,10 +41,15 @@ def capped_sample(gold_tables: Iterable[DataFrame], size: int) -> DataFrame:
     return union_all(aligned(gold).orderBy(*SCORER_COLUMNS).limit(size) for gold in gold_tables)
 
 
+def _refusal(rules: dict[str, Column]) -> Column:
+    text = F.concat(F.lit("Refused for: "), F.array_join(violations(rules), ", "))
+    return F.when(~all_hold(rules), text).alias("refusal")
+
+
 def card_inputs(gold: DataFrame, *more: str) -> DataFrame:
     """Gold card rows, ready for ``replay``. Only their amount can get them refused."""
-    broken = violations({"amount": request_rules()["amount"]})
-    return aligned(gold, *_RULE_INPUTS, *more, broken.alias("violations"))
+    refusal = _refusal({"amount": request_rules()["amount"]})
+    return aligned(gold, *_RULE_INPUTS, *COMPONENT_WEIGHTS, *more, refusal)
 
 
 def with_stored_components(gold: DataFrame, store: DataFrame) -> DataFrame:
@@ -58,8 +63,7 @@ def transaction_inputs(gold: DataFrame, store: DataFrame) -> DataFrame:
     checked = ("amount", "country", "dataset_source", "scenario_type", "label")
     rules = {name: request_rules()[name] for name in checked}
     rules["country"] |= F.isnull("country")
-    broken = violations(rules).alias("violations")
-    return aligned(with_stored_components(gold, store), *_RULE_INPUTS, broken)
+    return with_stored_components(aligned(gold, *_RULE_INPUTS, _refusal(rules)), store)
 
 
 def replay(inputs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -68,18 +72,17 @@ def replay(inputs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     There is no customer history and no language model, so investigations are escalated. Rows
     are decided inside the query plan, where a latency per row has no meaning; it is 0.
     """
-    is_refused = F.size("violations") > 0
-    refusal = F.concat(F.lit("Refused for: "), F.array_join("violations", ", "))
 
     def unless_refused(column: str, otherwise: Column | str | float) -> Column:
-        return F.when(is_refused, otherwise).otherwise(F.col(column))
+        return F.when(F.isnotnull("refusal"), otherwise).otherwise(F.col(column))
 
-    return decide(inputs, rules).withColumns(
+    # Without history, no verdict depends on these two, so they need not be read or shuffled.
+    return decide(inputs.drop("country", "device_id"), rules).withColumns(
         {
             "decision": unless_refused("decision", REFUSED),
             "risk_score": unless_refused("risk_score", 0.0),
             "risk_level": unless_refused("risk_level", UNKNOWN),
-            "reasons": F.to_json(unless_refused("reasons", F.array(refusal))),
+            "reasons": F.to_json(unless_refused("reasons", F.array("refusal"))),
         }
     )
 

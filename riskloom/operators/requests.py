@@ -4,30 +4,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.ids import derived_uuid
+from riskloom.functions.reuse import built_once
 from riskloom.functions.scores import COMPONENT_WEIGHTS
 from riskloom.functions.times import utc_hour
-from riskloom.functions.validation import request_rules, violations
+from riskloom.functions.validation import all_hold, request_rules, request_violations, violations
 from riskloom.operators.skew import last_per_key, lookup
 from riskloom.vocabulary import SCHEMA_VERSION
 
 
 def with_violations(requests: DataFrame) -> DataFrame:
     """Requests with the names of their broken fields as ``violations``."""
-    return requests.withColumn("violations", violations(request_rules()))
+    return requests.withColumn("violations", request_violations())
 
 
 def accepted(requests: DataFrame) -> DataFrame:
     """The requests that break no rule."""
-    return with_violations(requests).where(F.size("violations") == 0).drop("violations")
+    return requests.where(all_hold(request_rules()))
 
 
 def refused(requests: DataFrame) -> DataFrame:
     """The requests that break a rule, with their ``violations``."""
-    return with_violations(requests).where(F.size("violations") > 0)
+    return with_violations(requests.where(~all_hold(request_rules())))
 
 
 def with_defaults(requests: DataFrame) -> DataFrame:
     """Requests with defaults for the fields not sent, whose names ``defaulted`` lists."""
+    return requests.withColumns(_completed_fields())
+
+
+@built_once
+def _completed_fields() -> dict[str, Column]:
     defaults = {
         "channel": F.lit("online"),
         "currency": F.lit("EUR"),
@@ -36,12 +42,10 @@ def with_defaults(requests: DataFrame) -> DataFrame:
         "timestamp": F.col("received_at"),
         "trace_id": derived_uuid("trace", F.col("request_id"), F.unix_micros("received_at")),
     }
-    return requests.withColumns(
-        {
-            **{name: F.coalesce(name, value) for name, value in defaults.items()},
-            "defaulted": violations({name: F.isnotnull(name) for name in defaults}),
-        }
-    )
+    return {
+        **{name: F.coalesce(name, value) for name, value in defaults.items()},
+        "defaulted": violations({name: F.isnotnull(name) for name in defaults}),
+    }
 
 
 def latest_loads(loads: DataFrame) -> DataFrame:

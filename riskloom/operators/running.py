@@ -14,15 +14,16 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskloom.functions.times import micros, period_start
+from riskloom.functions.times import micros
 from riskloom.operators.skew import by_key_weight, heavy_key_rows, lookup
 from riskloom.sources.scratch import checkpointed
 
 # The column that places a row on its timeline, in microseconds since the epoch.
 AT = "_at"
+SLICE = "_slice"
 
-# A slice holds at most ten million instants, and a key has at most 8640 slices a day.
-SLICE = timedelta(seconds=10)
+_SLICES_PER_TASK = 4
+_MAX_SLICES = 50_000
 
 
 @dataclass(frozen=True)
@@ -42,8 +43,8 @@ def fold_before(
 ) -> DataFrame:
     """Add ``<value>_before``: the fold of each value over all earlier points of the same key.
 
-    Points are unique on ``keys`` and ``order``. ``order`` runs from coarse to fine, and no task
-    ever sorts more than the values of one of its columns within the coarser ones.
+    Points are unique on ``keys`` and ``order``, which hold no nulls. ``order`` runs from coarse to
+    fine, and no task sorts more than the values of one of its columns within the coarser ones.
     """
     *coarser, finest = order
     group = [*keys, *coarser]
@@ -57,15 +58,22 @@ def fold_before(
     carried = fold_before(slices, keys, coarser, values, fold).select(
         *group, *(F.col(f"{name}_before").alias(f"{name}_carried") for name in values)
     )
-    topped_up = scanned.withColumn("_slice_key", F.struct(*group))
-    carried = carried.withColumn("_slice_key", F.struct(*group)).drop(*group)
-    return (
-        lookup(topped_up, carried, ["_slice_key"])
-        .withColumns(
-            {f"{name}_before": fold.combine(f"{name}_carried", f"{name}_before") for name in values}
-        )
-        .select(*scanned.columns)
-    )
+    whole = {f"{name}_before": fold.combine(f"{name}_carried", f"{name}_before") for name in values}
+    return scanned.join(carried, group).withColumns(whole).select(*scanned.columns)
+
+
+def with_slices(points: DataFrame, value: str) -> DataFrame:
+    """Add a ``SLICE`` number that rises with a numeric column and parts the rows about evenly.
+
+    The cuts are the column's quantiles, so a burst is cut as finely as a lull is coarsely. This
+    reads the points, which should be checkpointed.
+    """
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = min(_SLICES_PER_TASK * tasks, _MAX_SLICES)
+    cuts = points.approxQuantile(value, [step / count for step in range(1, count)], 0.25 / count)
+    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    slicer = Bucketizer(splits=splits, inputCol=value, outputCol=SLICE, handleInvalid="keep")
+    return slicer.transform(points).withColumn(SLICE, F.col(SLICE).cast("int"))
 
 
 def totals_below(
@@ -73,29 +81,20 @@ def totals_below(
 ) -> DataFrame:
     """Add ``<count>_before``: each count summed over the key's points with a smaller ``value``.
 
-    Points are unique on ``keys`` and the numeric ``value``. If they are too many for one task,
-    they are sliced at the value's quantiles.
+    Points are unique on ``keys`` and the numeric ``value``. They are sliced unless they are
+    counted to be few enough for one task.
     """
-    spark = points.sparkSession
-    points = checkpointed(points)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(math.ceil(points.count() / heavy_key_rows(spark)), 4 * tasks)
-    order = [value]
-    if slices > 1:
-        shares = [step / slices for step in range(1, slices)]
-        cuts = points.approxQuantile(value, shares, 0.25 / slices)
-        splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-        slicer = Bucketizer(splits=splits, inputCol=value, outputCol="_slice", handleInvalid="keep")
-        points, order = slicer.transform(points), ["_slice", value]
-    totals = fold_before(points, keys, order, counts, SUM).drop("_slice")
+    points, order = checkpointed(points), [value]
+    if points.count() > heavy_key_rows(points.sparkSession):
+        points, order = with_slices(points, value), [SLICE, value]
+    totals = fold_before(points, keys, order, counts, SUM).drop(SLICE)
     return totals.fillna(0, [f"{name}_before" for name in counts])
 
 
 def up_to(keys: Sequence[str], lag: timedelta = timedelta()) -> WindowSpec:
     """The frame of a key's rows that are at least ``lag`` older than the current one."""
-    return Window.partitionBy(*keys).orderBy(AT).rangeBetween(
-        Window.unboundedPreceding, -micros(lag)
-    )
+    in_time_order = Window.partitionBy(*keys).orderBy(AT)
+    return in_time_order.rangeBetween(Window.unboundedPreceding, -micros(lag))
 
 
 def trailing_sum(value: Column, keys: Sequence[str], width: timedelta) -> Column:
@@ -129,13 +128,12 @@ def as_of_in_slices(
 ) -> DataFrame:
     """``as_of`` for heavy keys."""
     values = _values_of(events, keys)
-    instants = (
+    instants = checkpointed(
         events.unionByName(rows.select(*keys, AT), allowMissingColumns=True)
         .groupBy(*keys, AT)
         .agg(*(fold.aggregate(name).alias(name) for name in values))
-        .withColumn("_slice", period_start(F.col(AT), SLICE))
     )
-    states = fold_before(instants, keys, ["_slice", AT], values, fold).select(
+    states = fold_before(with_slices(instants, AT), keys, [SLICE, AT], values, fold).select(
         *keys, AT, *(fold.combine(f"{name}_before", name).alias(name) for name in values)
     )
     return lookup(rows, states, [*keys, AT])

@@ -26,9 +26,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     aggregate on the same key does not. Joining on the key's hash as well guarantees that, and
     keeps later steps from inheriting a partitioning that gathers the key again.
     """
-    hashed = F.xxhash64(*keys).alias("_key_hash")
-    joined = rows.select("*", hashed).join(table.select("*", hashed), ["_key_hash", *keys], how)
-    return joined.drop("_key_hash")
+    key_hash = F.xxhash64(*keys)
+    rows, table = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
+    return rows.join(table, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def _one_per_key(
@@ -66,12 +66,13 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     limit = heavy_key_rows(rows.sparkSession)
     fraction = min(1.0, _PROBES_PER_HEAVY_KEY / limit)
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash).count()
+    key_hash = f"xxhash64(`{'`, `'.join(keys)}`)"
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.expr(key_hash)).count()
     found = sizes.where(F.col("count") > limit * fraction).take(_LISTED_HEAVY_KEYS + 1)
     if len(found) > _LISTED_HEAVY_KEYS:
         return F.lit(True)
-    return key_hash.isin([row[0] for row in found]) if found else None
+    listed = ", ".join(str(row[0]) for row in found)
+    return F.expr(f"{key_hash} IN ({listed})") if found else None
 
 
 def by_key_weight(

@@ -1,7 +1,6 @@
 """Merging keyed rows into a date-partitioned table without rewriting the dates they spare."""
 
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +12,15 @@ from riskloom.sources.scratch import checkpointed
 
 def upsert_by_line(
     table: DatedTable, incoming: DataFrame, key: str, beats: Callable[[Column, Column], Column]
-) -> list[date | None]:
+) -> None:
     """Let each incoming row, one per key, replace all stored rows of its key on any date.
 
     It does so if they have no ``line_id`` or if ``beats(its line_id, theirs)``. The outcome is
     therefore the same however the rows are spread over runs, and repeating a run changes nothing.
-    Returns the dates that were rewritten.
     """
+    if not table.exists():
+        table.overwrite_dates(incoming)
+        return
     table.finish_rewrites()
     day = table.date_column
     stored = table.read()
@@ -36,4 +37,3 @@ def upsert_by_line(
     if dates:
         kept = lookup(stored.where(on_dates(day, dates)), winners.select(key), [key], "left_anti")
         table.rewrite_dates(kept.unionByName(winners.drop("held", "held_on")), dates)
-    return dates

@@ -12,7 +12,10 @@ from riskloom.operators.investigation import (
     call_ledger,
     investigate,
     recorded_investigator,
+    with_findings,
 )
+from riskloom.operators.prompts import review_queue
+from riskloom.parallel import side_by_side
 from riskloom.plans import inputs
 from riskloom.settings import DEFAULT_LIMITS, DEFAULT_RULES, ReviewLimits, Rules
 from riskloom.sources.audit_log import AuditLog
@@ -41,6 +44,14 @@ class DecisionRecords:
             call_ledger(spark, f"{folder}/review_calls"),
         )
 
+    def undecided(self, arrived: DataFrame) -> DataFrame:
+        """The requests that have no decision yet. Files of older decisions are skipped unread."""
+        if not self.decisions.exists():
+            return arrived
+        oldest = arrived.agg(F.unix_micros(F.min("received_at"))).first()[0]
+        recent = F.col("received_at") >= F.timestamp_micros(F.lit(oldest).cast("long"))
+        return arrived.join(self.decisions.read().where(recent), "request_id", "left_anti")
+
 
 def decide_requests(
     arrived: DataFrame,
@@ -56,15 +67,16 @@ def decide_requests(
     Without an ``investigator``, investigations escalate. Decisions are written last, so a run
     that stops at any point is completed by the next, and nothing is ever recorded twice.
     """
-    records.quarantine.append_new(requests.refused(arrived), "request_id")
-    undecided = arrived.join(records.decisions.read(), "request_id", "left_anti")
-    assessed = decisions.assess(requests.ready_to_decide(undecided, store, profiles), rules)
+    undecided = records.undecided(arrived)
+    ready, _ = side_by_side(
+        arrived.sparkSession,
+        lambda: checkpointed(requests.ready_to_decide(undecided, store, profiles)),
+        lambda: records.quarantine.append_new(requests.refused(arrived), "request_id"),
+    )
     if investigator is not None:
-        assessed = checkpointed(assessed)
-        routine = assessed.where(~F.col("needs_review")).withColumns(decisions.no_review())
-        reviewed = investigate(assessed.where("needs_review"), investigator, records.calls, limits)
-        assessed = routine.unionByName(reviewed.select(*routine.columns))
-    decided = checkpointed(decisions.conclude(assessed, rules).selectExpr(*schemas.DECISIONS.names))
+        queue = checkpointed(review_queue(decisions.assess(ready, rules)))
+        ready = with_findings(ready, investigate(queue, investigator, records.calls, limits))
+    decided = checkpointed(decisions.decide(ready, rules).selectExpr(*schemas.DECISIONS.names))
     records.audit_log.append_new(audit.events_of(decided))
     records.decisions.append(decided)
 

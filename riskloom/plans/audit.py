@@ -40,7 +40,7 @@ def quarantine(spark: SparkSession, folder: str) -> AppendLog:
 def load_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Add log lines to the events table and return it. Loading a line again changes nothing."""
     spark = lines.sparkSession
-    is_bad = F.size("violations") > 0
+    is_bad = ~F.col("is_good")
     text_if_bad = F.when(is_bad, F.col("line"))
     parsed = checkpointed(audit.parse_lines(lines).withColumn("line", text_if_bad))
     quarantine(spark, folder).append_new(parsed.where(is_bad), "line_id")
@@ -107,7 +107,7 @@ def weekly_summary(weekly: DatedTable) -> DataFrame:
 
 def audit_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the raw audit lines into a typed, validated table that has each event once."""
-    events = load_lines(read_table(spark, data_dir, "audit_lines"), output_folder(spark, out_dir))
+    events = load_lines(inputs.audit_lines(spark, data_dir), output_folder(spark, out_dir))
     leading = ("event_id", "line_id", "log_date")
     rest = events.drop(*leading, "schema_version", "metadata").columns
     return events.select(*leading, *rest)
@@ -115,7 +115,7 @@ def audit_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def audit_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each daily file break each field, to show when a writer went wrong."""
-    parsed = audit.parse_lines(read_table(spark, data_dir, "audit_lines"))
+    parsed = audit.parse_lines(inputs.audit_lines(spark, data_dir))
     faults = parsed.select("log_date", "line_id", F.explode("violations").alias("field"))
     return faults.groupBy("log_date", "field").agg(
         F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id")

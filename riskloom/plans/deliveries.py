@@ -1,6 +1,5 @@
 """Later deliveries of new, late and corrected transactions."""
 
-import logging
 from operator import gt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +14,6 @@ from riskloom.sources.scratch import checkpointed, output_folder
 from riskloom.sources.stores import AppendLog
 from riskloom.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def quarantine(spark: SparkSession, folder: str) -> AppendLog:
     """The delivered lines that were set aside, with their file, line number and ``refusal``."""
@@ -34,9 +31,8 @@ def merge_deliveries(lake: Lakehouse, lines: DataFrame) -> DataFrame:
     parsed = checkpointed(deliveries.parse_lines(lines))
     refused = parsed.withColumn("refusal", deliveries.refusal()).dropna(subset="refusal")
     quarantine(lake.spark, lake.root).append_new(refused, "line_id")
-    dates = upsert_by_line(bronze, deliveries.latest_versions(parsed), "transaction_id", beats=gt)
+    upsert_by_line(bronze, deliveries.latest_versions(parsed), "transaction_id", beats=gt)
     lake.refresh(TRANSACTION_BRONZE)
-    log.info("Deliveries changed %d dates of %s", len(dates), TRANSACTION_BRONZE.name)
     return bronze.read()
 
 

@@ -3,43 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import detectors, linkage
+from riskloom.plans import inputs
 from riskloom.plans.history import ROW
-from riskloom.plans.inputs import transaction_gold
 
 
 def detect_card_testing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of tiny charges at several merchants, as made to test a stolen card."""
-    probes = detectors.card_testing(transaction_gold(spark, data_dir))
+    probes = detectors.card_testing(_payments(spark, data_dir))
     return probes.select(*ROW, "probe_count", "merchant_count")
 
 
 def detect_account_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated large purchases from a country and a device that are both new to the customer."""
-    purchases = detectors.account_takeover(transaction_gold(spark, data_dir))
+    purchases = detectors.account_takeover(_payments(spark, data_dir))
     return purchases.select(*ROW, "country", "device_id", "suspect_count", "suspect_amount")
 
 
 def detect_velocity_burst(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of ten or more transactions by one customer in two minutes, one alert for each."""
-    return detectors.velocity_bursts(transaction_gold(spark, data_dir))
+    return detectors.velocity_bursts(_payments(spark, data_dir))
 
 
 def detect_refund_abuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants that refund more than half of their charges."""
-    return detectors.refund_abuse(transaction_gold(spark, data_dir))
+    return detectors.refund_abuse(_payments(spark, data_dir))
 
 
 def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refund with the charge that it reverses, or with none."""
-    return detectors.matched_refunds(transaction_gold(spark, data_dir))
+    return detectors.matched_refunds(_payments(spark, data_dir))
 
 
 def detector_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The precision and recall of the four detectors against the scenario labels."""
-    return detectors.evaluate_detectors(transaction_gold(spark, data_dir))
+    return detectors.evaluate_detectors(_payments(spark, data_dir))
 
 
 def shared_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers grouped by chains of shared devices: all that one attacker may have reached."""
-    groups = linkage.shared_device_groups(transaction_gold(spark, data_dir))
+    groups = linkage.shared_device_groups(inputs.transaction_gold(spark, data_dir))
     return groups.select("customer_id", "group_id", "group_size", "group_fraud_rows")
+
+
+def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    gold = inputs.transaction_gold(spark, data_dir)
+    return gold.select(*ROW, "merchant_id", "amount", "country", "device_id", "scenario_type")

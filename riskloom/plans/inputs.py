@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators import audit, layers, prompts, requests
 from riskloom.operators.decisions import assess
 from riskloom.settings import Rules
-from riskloom.sources.tables import read_table, table_path
+from riskloom.sources.tables import on_all_cores, read_table, table_path
 
 
 def card_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,8 @@ def transaction_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that have a readable time and a finite amount, with features."""
-    return layers.transaction_gold(transaction_bronze(spark, data_dir))
+    amounts = read_table(spark, data_dir, "raw_transactions")
+    return layers.transaction_gold(transaction_bronze(spark, data_dir), scale=amounts)
 
 
 def gold_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -50,6 +51,11 @@ def review_queue(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     return prompts.review_queue(assess(ready, rules))
 
 
+def audit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines of the audit log, ready to be parsed on all cores."""
+    return on_all_cores(read_table(spark, data_dir, "audit_lines"))
+
+
 def audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid events of the audit log, each once."""
-    return audit.distinct_events(audit.parse_lines(read_table(spark, data_dir, "audit_lines")))
+    return audit.distinct_events(audit.parse_lines(audit_lines(spark, data_dir)))

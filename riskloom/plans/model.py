@@ -21,7 +21,7 @@ from riskloom.operators.baseline import (
 from riskloom.operators.layers import AmountScale
 from riskloom.plans import inputs
 from riskloom.sources.lakehouse import CARD_GOLD, MODEL_METRICS, Lakehouse, MissingTableError
-from riskloom.sources.scratch import output_folder
+from riskloom.sources.scratch import checkpointed, output_folder
 from riskloom.sources.stores import Snapshots
 from riskloom.sources.tables import read_table
 from riskloom.vocabulary import ADVERSE_DECISIONS
@@ -62,8 +62,9 @@ def load_baseline(spark: SparkSession, folder: str) -> tuple[Baseline, AmountSca
 
 def fit_and_save(gold: DataFrame, folder: str) -> None:
     """Fit the baseline on all gold card rows and publish it."""
-    model = fit_baseline(gold, schemas.CARD_FEATURES)
-    save_baseline(gold.sparkSession, folder, model, AmountScale.of(gold))
+    rows = checkpointed(gold.select("features", "label", "amount"))
+    model = fit_baseline(rows, schemas.CARD_FEATURES)
+    save_baseline(gold.sparkSession, folder, model, AmountScale.of(rows))
 
 
 def start_history(lake: Lakehouse, earlier_runs: DataFrame) -> None:

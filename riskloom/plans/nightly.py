@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import quality, requests
 from riskloom.operators.frames import union_all
+from riskloom.parallel import side_by_side
 from riskloom.plans import cards, model, replay, transactions
 from riskloom.settings import DEFAULT_RULES, Rules
 from riskloom.sources import files, lakehouse
@@ -36,8 +37,8 @@ def run_nightly(
 ) -> DataFrame:
     """Run the night's tasks in order, and return the size of every table that they wrote.
 
-    Each task reads what the ones before it stored, and the first failure ends the run. Calling
-    again with the same ``run_id``, such as the date, carries on after the last finished task.
+    Each task reads what the ones before it stored, and a failure stops all that depend on it.
+    Calling again with the same ``run_id``, such as the date, skips the tasks that have finished.
     """
     store = requests.latest_loads(feature_loads)
 
@@ -61,11 +62,19 @@ def run_nightly(
         "replay": lambda: replay.replay_gold(lake, store, rules),
     }
     finished = f"{lake.root}/nightly/{files.folder_name(run_id)}"
-    for name, task in tasks.items():
-        if not files.exists(lake.spark, f"{finished}/{name}"):
-            log.info("Nightly run %s: %s", run_id, name)
-            task()
-            files.mark(lake.spark, finished, name)
+
+    def run(*names: str) -> None:
+        for name in names:
+            if not files.exists(lake.spark, f"{finished}/{name}"):
+                log.info("Nightly run %s: %s", run_id, name)
+                tasks[name]()
+                files.mark(lake.spark, finished, name)
+
+    run("card_source", "card_bronze", "card_silver", "card_gold")
+    side_by_side(
+        lake.spark, lambda: run("baseline"), lambda: run("transaction_bronze", "transaction_gold")
+    )
+    run("replay")
     return table_sizes(lake)
 
 

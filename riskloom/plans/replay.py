@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom import schemas
 from riskloom.operators import external, replay, reports
 from riskloom.operators.frames import union_all
+from riskloom.parallel import side_by_side
 from riskloom.plans import inputs
 from riskloom.settings import DEFAULT_RULES, Rules
 from riskloom.sources.dated import DatedTable, distinct_dates, on_dates
@@ -71,8 +72,11 @@ def batch_replay(
 ) -> DataFrame:
     """Build both gold tables and replay all of their rows into the results table."""
     lake = Lakehouse.at(spark, out_dir)
-    lake.replace(CARD_GOLD, inputs.card_gold(spark, data_dir))
-    lake.replace(TRANSACTION_GOLD, inputs.transaction_gold(spark, data_dir))
+    side_by_side(
+        spark,
+        lambda: lake.replace(CARD_GOLD, inputs.card_gold(spark, data_dir)),
+        lambda: lake.replace(TRANSACTION_GOLD, inputs.transaction_gold(spark, data_dir)),
+    )
     return replay_gold(lake, inputs.feature_store(spark, data_dir), rules)
 
 

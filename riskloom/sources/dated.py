@@ -66,9 +66,12 @@ class DatedTable:
     def rewrite_dates(self, rows: DataFrame, dates: Collection[date | None]) -> None:
         """Make the rows the whole content of ``dates``, even if they stem from this table.
 
-        A stop in the middle of an overwrite could lose rows that exist nowhere else. So they are
-        first staged beside the table, from where ``finish_rewrites`` can complete the change.
+        A stop in the middle of an overwrite could lose rows that exist nowhere else. So unless all
+        dates are new, the rows are first staged, and ``finish_rewrites`` can complete the change.
         """
+        if not any(files.exists(self.spark, self._folder(day)) for day in dates):
+            self.overwrite_dates(rows)
+            return
         named = F.expr(f"array({_literals(dates)})")
         placeholders = self.spark.range(1).select(F.explode(named).alias(self.date_column))
         content = rows.select(*self.schema.names, F.lit(True).alias("_is_row"))

@@ -40,7 +40,7 @@ class AppendLog:
     def append(self, rows: DataFrame, batch: str | None = None) -> str:
         """Add rows as a batch and return its name. Using a name again replaces that batch."""
         batch = batch or f"run-{uuid.uuid4().hex}"
-        rows = rows.select(*self.schema.names, F.lit(batch).alias("batch"))
+        rows = rows.selectExpr(*self.schema.names).withColumn("batch", F.lit(batch))
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.options(**self.options, partitionOverwriteMode="dynamic")
@@ -52,8 +52,10 @@ class AppendLog:
 
         ``within`` narrows the search to the stored partitions that could hold such a key.
         """
-        stored = self.read() if within is None else self.read().where(within)
-        return self.append(rows.join(stored.select(key).distinct(), key, "left_anti"))
+        if self.exists():
+            stored = self.read() if within is None else self.read().where(within)
+            rows = rows.join(stored.select(key).distinct(), key, "left_anti")
+        return self.append(rows)
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ class Snapshots:
     """A table that is replaced whole. Each version has a numbered folder of its own.
 
     Readers only see committed versions, so a stopped write leaves the one before it in force.
-    Old versions stay until the storage's own lifecycle rules expire them.
+    Old versions are never deleted here; that is left to whoever runs the storage.
     """
 
     spark: SparkSession
@@ -73,6 +75,10 @@ class Snapshots:
         names = files.marked_folders(self.spark, self.path, files.COMMITTED)
         return [int(name) for name in names if name.isdigit()]
 
+    def has(self, version: int) -> bool:
+        """Whether a version is committed."""
+        return files.exists(self.spark, f"{self._folder(version)}/{files.COMMITTED}")
+
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The newest version, or the given ones together. No rows if there is none."""
         versions = self.versions()[-1:] if versions is None else versions

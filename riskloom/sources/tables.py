@@ -21,6 +21,9 @@ INPUT_TABLES = {
 
 FILES_PER_BATCH = 1000
 
+# A table with fewer than one file for this many cores may leave most of them idle.
+_SPARSE = 2
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -32,6 +35,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Spread a table of very few files before costly work on its rows. Others are left alone."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if len(table.inputFiles()) * _SPARSE < cores else table
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

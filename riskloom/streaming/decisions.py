@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom import schemas
 from riskloom.operators import audit, requests
 from riskloom.operators.decisions import decide
+from riskloom.parallel import side_by_side
 from riskloom.plans import inputs
 from riskloom.plans.analysis import DecisionRecords
 from riskloom.settings import DEFAULT_RULES, Rules
@@ -34,9 +35,12 @@ class LiveDecisions:
         batch = f"stream-{batch_id}"
         ready = requests.ready_to_decide(arrived, self._store, self._profiles)
         decided = checkpointed(decide(ready, self._rules).selectExpr(*schemas.DECISIONS.names))
-        self.records.quarantine.append(requests.refused(arrived), batch)
-        self.records.audit_log.append(audit.events_of(decided), batch)
-        self.records.decisions.append(decided, batch)
+        side_by_side(
+            arrived.sparkSession,
+            lambda: self.records.quarantine.append(requests.refused(arrived), batch),
+            lambda: self.records.audit_log.append(audit.events_of(decided), batch),
+            lambda: self.records.decisions.append(decided, batch),
+        )
 
     def reconciled(self) -> DataFrame:
         """Each decision with the number of events that the audit log holds for it."""

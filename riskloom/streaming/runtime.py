@@ -1,6 +1,5 @@
 """Starting streams, and the tables in which their micro-batches build up results."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,13 +44,16 @@ class RollingTable:
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self._fold(self.unfolded())
+        return self._fold(self.unfolded(before=max(self._changes.versions(), default=-1) + 1))
 
-    def unfolded(self, before: float = math.inf) -> DataFrame:
-        """The last base and the changes since, of all batches or of those ``before`` one."""
-        base = [version for version in self._bases.versions() if version < before][-1:]
-        since = max(base, default=-1)
-        changes = [version for version in self._changes.versions() if since < version < before]
+    def unfolded(self, before: int) -> DataFrame:
+        """The last base and the changes since, leaving out the given batch and later ones."""
+        base, changes = [], []
+        for batch_id in reversed(range(before)):
+            if self._bases.has(batch_id):
+                base.append(batch_id)
+                break
+            changes.append(batch_id)
         return self._bases.read(base).unionByName(self._changes.read(changes))
 
     def add(self, changes: DataFrame, batch_id: int) -> DataFrame:

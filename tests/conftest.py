@@ -5,7 +5,7 @@ import pytest
 
 from riskloom.operators.skew import HEAVY_KEY_SETTING
 from riskloom.session import build_session
-from tests.support import PlainSql
+from tests.support import PlainSql, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -45,7 +45,6 @@ def out_dir(tmp_path) -> str:
 @pytest.fixture(params=["light keys", "heavy keys"])
 def either_weight(request, spark):
     """Runs a test twice: as is, and with every key of more than five rows counted as heavy."""
-    if request.param == "heavy keys":
-        spark.conf.set(HEAVY_KEY_SETTING, "5")
-    yield
-    spark.conf.unset(HEAVY_KEY_SETTING)
+    settings = {HEAVY_KEY_SETTING: "5"} if request.param == "heavy keys" else {}
+    with session_settings(spark, settings):
+        yield

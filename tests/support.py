@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -128,6 +129,18 @@ def final_plan(result: DataFrame) -> str:
     return plan.rpartition("\n+- == Initial Plan ==")[0] or plan
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session settings that it otherwise leaves at their defaults."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 class PlainSql:
     """Runs the plain SQL statements over the input tables of a folder."""
 

@@ -2,7 +2,7 @@ import pytest
 
 from riskloom.operators.skew import HEAVY_KEY_SETTING
 from tests.jobs import STATED_JOBS, run_side_by_side
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
 
 WITH_A_HEAVY_PATH = (
     "amount_stats_by_label",
@@ -38,11 +38,8 @@ def results(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def results_with_heavy_keys(spark, data_dir):
-    spark.conf.set(HEAVY_KEY_SETTING, "2")
-    try:
+    with session_settings(spark, {HEAVY_KEY_SETTING: "2"}):
         return run_side_by_side(spark, data_dir, WITH_A_HEAVY_PATH)
-    finally:
-        spark.conf.unset(HEAVY_KEY_SETTING)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)

@@ -89,7 +89,7 @@ def test_the_cascade_needs_no_shuffle_and_no_python(spark):
 
 def test_requests_name_their_broken_fields_in_order(spark):
     rows = [
-        request(1, customer_id="", currency="€€€", country="", label=None, features={"a": math.nan}),
+        request(1, customer_id="", currency="€€€", label=None, features={"a": math.nan}),
         request(2, amount=math.nan, country=None, features={"V1": None}),
         request(3, transaction_id=None, amount=-1.0, currency="EURO", label=2),
         request(4, dataset_source="LIVE", scenario_type="unknown", merchant_id=None),

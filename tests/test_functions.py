@@ -127,16 +127,16 @@ def test_card_numbers_are_masked_like_by_a_plain_scan(spark):
 
 
 def test_only_exactly_one_standard_object_counts_as_json(spark):
-    objects = ["{}", ' \n{"a": 1}\t\r', '{"b": {"c": 1, "c": 2}}', '{"_seal": [], "damage": 1}']
+    objects = ["{}", ' \n{"a": 1}\t\r', '{"b": {"c": 1, "c": 2}}', '{"end": 1, "a": "\\"\\\\"}']
     # Deliberately broken text, made up for the test.
     others = [
         *(None, "", " ", "null", "1", '"a"', "[]", '[{"a": 1}]', '{"a": 1', '{"a": 1,}'),
-        *('{"a": 1} more', "{}{}", "{},{}", "{}]}", '{},{"_seal":1}]}', "{'a': 1}", "{a: 1}"),
+        *('{"a": 1} more', "{}{}", "{},{}", "{}]", '{},{"end":true}]', "{'a': 1}", "{a: 1}"),
         *('{"b": NaN}', '{"b": 01}', '{"b": "\t"}', '{"b": "\\q"}', "{} // note", "﻿{}"),
     ]
     expected = dict.fromkeys(objects, True) | dict.fromkeys(others, False)
 
     def is_object(text):
-        return strict_json.json_object(text, ["a"]).isNotNull()
+        return strict_json.is_object(strict_json.parse(text, ["a"]))
 
     assert_maps(spark, is_object, "string", expected)

@@ -23,6 +23,7 @@ from tests.support import (
     frame,
     payment,
     rows_of,
+    session_settings,
     write_tables,
 )
 
@@ -143,11 +144,8 @@ def test_transactions_survive_csv_and_a_second_load(spark, lake, tmp_path):
 
 
 def test_exports_never_go_back_in_time_and_replace_the_last(spark, data_dir, tmp_path, out_dir):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         transactions.export_transactions(spark, data_dir, out_dir)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     for name, read in {"csv": pyarrow.csv.read_csv, "parquet": pyarrow.parquet.read_table}.items():
         paths = sorted(Path(out_dir, "export", name).glob("part-*"))
         instants = [time for path in paths for time in read(path)["timestamp"].to_pylist()]
