@@ -142,6 +142,11 @@ def _ingest_stream(spark: SparkSession, options: argparse.Namespace) -> DataFram
     return job.daily_totals().orderBy("transaction_date")
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    Lakehouse.at(spark, options.out).attach()
+    return spark.sql(options.statement)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -179,4 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest-stream", _ingest_stream, "load transaction CSV files as they land")
     ingest.add_argument("--landing", required=True, help="folder in which the files land")
     ingest.add_argument("--interval", help="keep running this often, such as '1 minute'")
+
+    sql = command("sql", _sql, "query the stored layers, such as gold.cc_features, with Spark SQL")
+    sql.add_argument("statement")
     return parser

@@ -26,10 +26,26 @@ from riskloom.plans import (
 from riskloom.streaming import audit_monitor, customers, decisions, scoring
 
 _MODULES = (
-    *(cards, transactions, deliveries, quality, reports),
-    *(requests, analysis, review, replay, history, detectors, stores),
-    *(model, rule_quality, audit, cases),
-    *(decisions, customers, audit_monitor, scoring),
+    cards,
+    transactions,
+    deliveries,
+    quality,
+    reports,
+    requests,
+    analysis,
+    review,
+    replay,
+    history,
+    detectors,
+    stores,
+    model,
+    rule_quality,
+    audit,
+    cases,
+    decisions,
+    customers,
+    audit_monitor,
+    scoring,
 )
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -29,19 +29,6 @@ from riskloom.sources.stores import AppendLog
 
 _PAGE_ROWS_PER_CALL = 4
 
-_REPLIES = schemas.record(
-    batch_date=schemas.DATE,
-    received_at=schemas.TIMESTAMP,
-    request_id=schemas.LONG,
-    prompt_hash=schemas.STRING,
-    response=schemas.STRING,
-    latency_ms=schemas.DOUBLE,
-    page_ran_out=schemas.BOOLEAN,
-)
-_CALLS = schemas.record(
-    *_REPLIES, decision=schemas.STRING, confidence=schemas.DOUBLE, reasoning=schemas.STRING
-)
-
 
 @dataclass(frozen=True)
 class Investigator:
@@ -62,11 +49,6 @@ def recorded_investigator(replies: DataFrame) -> Investigator:
     return Investigator(itemgetter("response"), last.drop("reply_id"))
 
 
-def call_ledger(spark: SparkSession, path: str) -> AppendLog:
-    """The calls made so far, with their verdicts and prompt hashes but never their prompts."""
-    return AppendLog(spark, path, _CALLS)
-
-
 def investigate(
     queue: DataFrame,
     investigator: Investigator,
@@ -151,7 +133,7 @@ def _call_next_page(
     """Work through the first waiting rows of each day in order, and return the calls made."""
     page_size = max(1, _PAGE_ROWS_PER_CALL * limits.calls_per_batch)
     ask, lifetime = investigator.ask, limits.cache_lifetime
-    arrow_schema = to_arrow_schema(_REPLIES)
+    arrow_schema = to_arrow_schema(schemas.MODEL_REPLIES)
 
     def work_through(page: pa.Table) -> pa.Table:
         rows = sorted(page.to_pylist(), key=itemgetter(*ARRIVAL))
@@ -177,7 +159,7 @@ def _call_next_page(
     if investigator.briefing is not None:
         pages = lookup(pages, investigator.briefing, ["transaction_id"])
     spread = pages.repartition(limits.concurrency, "batch_date")
-    return spread.groupBy("batch_date").applyInArrow(work_through, _REPLIES)
+    return spread.groupBy("batch_date").applyInArrow(work_through, schemas.MODEL_REPLIES)
 
 
 def _findings(settled: DataFrame) -> DataFrame:

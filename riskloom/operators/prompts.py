@@ -22,21 +22,18 @@ _QUOTED_LENGTH = 200
 
 
 def review_queue(assessed: DataFrame) -> DataFrame:
-    """The assessed requests that need a review, with just the columns that it reads."""
-    facts = ("transaction_id", "amount", "country", "channel", "risk_score", "policy_results")
-    return assessed.where("needs_review").select("request_id", "received_at", *facts)
-
-
-def objections() -> Column:
-    """The results of the policies that failed or warned."""
-    return F.filter("policy_results", lambda result: result["verdict"] != "pass")
+    """The assessed requests that need a review, with the ``objections`` of the policies."""
+    objections = F.filter("policy_results", lambda result: result["verdict"] != "pass")
+    facts = ("transaction_id", "amount", "country", "channel", "risk_score")
+    queued = assessed.where("needs_review")
+    return queued.select("request_id", "received_at", *facts, objections.alias("objections"))
 
 
 @built_once
 def evidence() -> Column:
     """The JSON text that the model is shown for a queue row. It names no customer."""
     failures = F.transform(
-        objections(),
+        "objections",
         lambda result: F.struct(
             result["policy_name"].alias("policy"),
             result["verdict"].alias("verdict"),

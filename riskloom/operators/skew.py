@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.sources.scratch import checkpointed
+
 HEAVY_KEY_SETTING = "spark.riskloom.heavyKeyRows"
 
 _HEAVY_KEY_ROWS = 100_000
@@ -81,8 +83,11 @@ def by_key_weight(
     heavy: Callable[..., DataFrame],
     *inputs: DataFrame,
 ) -> DataFrame:
-    """Apply ``heavy`` to the inputs' rows of heavy keys and ``light`` to the rest, and unite."""
+    """Apply ``heavy`` to the inputs' rows of heavy keys and ``light`` to the rest, and unite.
+
+    ``heavy`` gets its rows checkpointed, since it reads them several times. Pass narrow inputs.
+    """
     if is_heavy is None:
         return light(*inputs)
     ordinary = light(*(rows.where(~is_heavy) for rows in inputs))
-    return ordinary.unionByName(heavy(*(rows.where(is_heavy) for rows in inputs)))
+    return ordinary.unionByName(heavy(*(checkpointed(rows.where(is_heavy)) for rows in inputs)))

@@ -9,7 +9,6 @@ from riskloom import schemas
 from riskloom.operators import audit, decisions, requests
 from riskloom.operators.investigation import (
     Investigator,
-    call_ledger,
     investigate,
     recorded_investigator,
     with_findings,
@@ -18,6 +17,7 @@ from riskloom.operators.prompts import review_queue
 from riskloom.parallel import side_by_side
 from riskloom.plans import inputs
 from riskloom.settings import DEFAULT_LIMITS, DEFAULT_RULES, ReviewLimits, Rules
+from riskloom.sources import layout
 from riskloom.sources.audit_log import AuditLog
 from riskloom.sources.scratch import checkpointed, output_folder
 from riskloom.sources.stores import AppendLog
@@ -41,7 +41,7 @@ class DecisionRecords:
             AppendLog(spark, f"{folder}/quarantine/requests", refused),
             AppendLog(spark, f"{folder}/decisions", schemas.DECISIONS),
             AuditLog(spark, f"{folder}/audit_log"),
-            call_ledger(spark, f"{folder}/review_calls"),
+            layout.review_calls(spark, folder),
         )
 
     def undecided(self, arrived: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def decide_request_table(
     decide_requests(
         read_table(spark, data_dir, "score_requests"),
         inputs.feature_store(spark, data_dir),
-        read_table(spark, data_dir, "customer_profiles"),
+        inputs.profiles(spark, data_dir),
         records,
         recorded_investigator(read_table(spark, data_dir, "review_replies")),
         rules,

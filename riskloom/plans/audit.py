@@ -7,7 +7,6 @@ from operator import lt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom import schemas
 from riskloom.functions.times import week_start
 from riskloom.operators import audit, reports
 from riskloom.operators.quality import QualityError
@@ -15,27 +14,14 @@ from riskloom.operators.skew import lookup
 from riskloom.operators.upserts import upsert_by_line
 from riskloom.plans import inputs
 from riskloom.settings import DEFAULT_LIMITS, ReviewLimits
+from riskloom.sources import layout
 from riskloom.sources.audit_log import list_daily_files, read_daily_lines
 from riskloom.sources.dated import DatedTable, distinct_dates, on_dates
 from riskloom.sources.scratch import checkpointed, output_folder
-from riskloom.sources.stores import AppendLog
 from riskloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-_LINES_PER_WEEKLY_FILE = 1_000_000
-
-
-def events_table(spark: SparkSession, folder: str) -> DatedTable:
-    """The typed audit events, stored by the date of their log file."""
-    return DatedTable(spark, f"{folder}/audit_events", schemas.AUDIT_EVENTS, "log_date")
-
-
-def quarantine(spark: SparkSession, folder: str) -> AppendLog:
-    """The log lines that hold no valid event, with their ``violations``."""
-    schema = schemas.record(*schemas.AUDIT_LINES, violations=schemas.STRINGS)
-    return AppendLog(spark, f"{folder}/quarantine/audit_lines", schema)
-
 
 def load_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Add log lines to the events table and return it. Loading a line again changes nothing."""
@@ -43,24 +29,12 @@ def load_lines(lines: DataFrame, folder: str) -> DataFrame:
     is_bad = ~F.col("is_good")
     text_if_bad = F.when(is_bad, F.col("line"))
     parsed = checkpointed(audit.parse_lines(lines).withColumn("line", text_if_bad))
-    quarantine(spark, folder).append_new(parsed.where(is_bad), "line_id")
-    events = events_table(spark, folder)
+    layout.refused_audit_lines(spark, folder).append_new(parsed.where(is_bad), "line_id")
+    events = layout.audit_events(spark, folder)
     upsert_by_line(events, audit.distinct_events(parsed), "event_id", beats=lt)
     return events.read()
 
 
-def weekly_log(spark: SparkSession, folder: str) -> DatedTable:
-    """The compacted log: every line as it was written, with its date and the file it was in."""
-    schema = schemas.record(
-        line=schemas.STRING,
-        log_date=schemas.DATE,
-        source_file=schemas.STRING,
-        source_bytes=schemas.LONG,
-        week_start=schemas.DATE,
-    )
-    return DatedTable(spark, f"{folder}/audit_weeks", schema, "week_start", _LINES_PER_WEEKLY_FILE)
-
-
 def compact_log(daily_root: str, weekly: DatedTable) -> list[date]:
     """Copy the daily files into few weekly ones, and return the weeks that were written.
 
@@ -93,7 +67,8 @@ def compact_log(daily_root: str, weekly: DatedTable) -> list[date]:
 
 def weekly_summary(weekly: DatedTable) -> DataFrame:
     """The numbers of days, lines, different lines and bytes that each compacted week holds."""
-    texts = weekly.read().groupBy("week_start", "line").agg(
+    same_text = weekly.read().groupBy("week_start", "line")
+    texts = same_text.agg(
         F.count("*").alias("copies"),
         F.bit_or(F.pow(2, F.weekday("log_date")).cast("int")).alias("weekdays"),
     )

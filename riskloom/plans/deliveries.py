@@ -9,18 +9,12 @@ from riskloom import schemas
 from riskloom.operators import deliveries
 from riskloom.operators.upserts import upsert_by_line
 from riskloom.plans import inputs
+from riskloom.sources import layout
 from riskloom.sources.lakehouse import TRANSACTION_BRONZE, Lakehouse
 from riskloom.sources.scratch import checkpointed, output_folder
-from riskloom.sources.stores import AppendLog
 from riskloom.sources.tables import read_table
 
 
-def quarantine(spark: SparkSession, folder: str) -> AppendLog:
-    """The delivered lines that were set aside, with their file, line number and ``refusal``."""
-    schema = schemas.record(*schemas.DELIVERY_LINES, refusal=schemas.STRING)
-    return AppendLog(spark, f"{folder}/quarantine/delivery_lines", schema)
-
-
 def merge_deliveries(lake: Lakehouse, lines: DataFrame) -> DataFrame:
     """Upsert delivered lines into the bronze table and return it.
 
@@ -30,7 +24,7 @@ def merge_deliveries(lake: Lakehouse, lines: DataFrame) -> DataFrame:
     bronze = lake.by_date(TRANSACTION_BRONZE)
     parsed = checkpointed(deliveries.parse_lines(lines))
     refused = parsed.withColumn("refusal", deliveries.refusal()).dropna(subset="refusal")
-    quarantine(lake.spark, lake.root).append_new(refused, "line_id")
+    layout.refused_delivery_lines(lake.spark, lake.root).append_new(refused, "line_id")
     upsert_by_line(bronze, deliveries.latest_versions(parsed), "transaction_id", beats=gt)
     lake.refresh(TRANSACTION_BRONZE)
     return bronze.read()
@@ -40,7 +34,8 @@ def delivery_csv_parse(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Read delivered lines with the transaction schema, and quarantine the malformed ones."""
     parsed = checkpointed(deliveries.parse_lines(read_table(spark, data_dir, "delivery_lines")))
     malformed = parsed.where("malformed").withColumn("refusal", F.lit("malformed"))
-    quarantine(spark, output_folder(spark, out_dir)).append_new(malformed, "line_id")
+    quarantine = layout.refused_delivery_lines(spark, output_folder(spark, out_dir))
+    quarantine.append_new(malformed, "line_id")
     return parsed.select("line_id", "source_file", *schemas.TRANSACTIONS.names, "malformed")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.policies import velocity_policy
+from riskloom.functions.policies import device_policy, geo_policy, velocity_policy
 from riskloom.operators import decisions, history, replay, reports
 from riskloom.plans import inputs
 from riskloom.settings import DEFAULT_RULES, Rules
@@ -14,16 +14,19 @@ ROW = ("transaction_id", "customer_id", "transaction_timestamp")
 
 def velocity_24h(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The customer's number of transactions in the 24 hours up to each one, and its verdict."""
-    counted = history.with_velocity(inputs.transaction_gold(spark, data_dir))
+    counted = history.with_velocity(inputs.transaction_gold(spark, data_dir).select(*ROW))
     verdict = velocity_policy(rules).verdict()
     return counted.select(*ROW, "tx_count_24h", verdict.alias("velocity_verdict"))
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's country and device against what was known of the customer a day before."""
-    known = history.with_history(inputs.transaction_gold(spark, data_dir))
-    return decisions.with_policies(known).select(
-        *ROW, "usual_countries", "known_device_count", "geo_verdict", "device_verdict"
+    return _with_history(spark, data_dir).select(
+        *ROW,
+        "usual_countries",
+        "known_device_count",
+        geo_policy().verdict().alias("geo_verdict"),
+        device_policy().verdict().alias("device_verdict"),
     )
 
 
@@ -49,6 +52,12 @@ def scenario_accuracy_with_history(
     return reports.scenario_accuracy(decisions.decide(_with_all_inputs(spark, data_dir), rules))
 
 
+def _with_history(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    gold = inputs.transaction_gold(spark, data_dir)
+    return history.with_history(gold.select(*ROW, "country", "device_id", *more))
+
+
 def _with_all_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    known = history.with_history(inputs.transaction_gold(spark, data_dir))
+    scored = ("amount", "normalised_amount", "channel", "hour_of_day")
+    known = _with_history(spark, data_dir, *scored, "label", "scenario_type", "dataset_source")
     return replay.with_stored_components(known, inputs.feature_store(spark, data_dir))

@@ -1,52 +1,102 @@
-"""The derived tables that many jobs start from, as lazy plans over the input tables."""
+"""The derived tables that many jobs start from.
+
+If an earlier job has stored one in the data folder, it is read from there. Otherwise it is a lazy
+plan over the input tables, so that any job can also run by itself.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import audit, layers, prompts, requests
+from riskloom.operators import audit, layers, prompts, replay, requests
 from riskloom.operators.decisions import assess
 from riskloom.settings import Rules
+from riskloom.sources import lakehouse, layout
+from riskloom.sources.lakehouse import Lakehouse
 from riskloom.sources.tables import on_all_cores, read_table, table_path
 
 
 def card_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Card rows with event time and lineage."""
+    """The raw card rows with event time and lineage."""
     raw = read_table(spark, data_dir, "card_rows")
     return layers.card_bronze(raw, table_path(data_dir, "card_rows"))
 
 
+def fresh_card_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card gold as it follows from the raw rows, whatever is stored."""
+    return layers.card_gold(layers.card_silver(card_bronze(spark, data_dir)))
+
+
 def card_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete card rows with ids and features."""
-    return layers.card_gold(layers.card_silver(card_bronze(spark, data_dir)))
+    lake = Lakehouse(spark, data_dir)
+    if lake.has(lakehouse.CARD_GOLD):
+        return lake.read(lakehouse.CARD_GOLD)
+    return fresh_card_gold(spark, data_dir)
 
 
 def transaction_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions with parsed time and lineage."""
+    """The raw transactions with parsed time and lineage."""
     raw = read_table(spark, data_dir, "raw_transactions")
     return layers.transaction_bronze(raw, table_path(data_dir, "raw_transactions"))
 
 
-def transaction_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions that have a readable time and a finite amount, with features."""
+def fresh_transaction_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction gold as it follows from the raw rows, whatever is stored."""
     amounts = read_table(spark, data_dir, "raw_transactions")
     return layers.transaction_gold(transaction_bronze(spark, data_dir), scale=amounts)
 
 
+def transaction_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that have a readable time and a finite amount, with features."""
+    lake = Lakehouse(spark, data_dir)
+    if lake.has(lakehouse.TRANSACTION_GOLD):
+        return lake.read(lakehouse.TRANSACTION_GOLD)
+    return fresh_transaction_gold(spark, data_dir)
+
+
 def gold_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Both gold tables, under the names that reports give them."""
     return {"cards": card_gold(spark, data_dir), "transactions": transaction_gold(spark, data_dir)}
 
 
+def replay_results(spark: SparkSession, data_dir: str, needs_cards: bool = True) -> DataFrame:
+    """The decision for every gold transaction and, where the caller needs them, every card row."""
+    lake = Lakehouse(spark, data_dir)
+    if lake.has(lakehouse.REPLAY_RESULTS):
+        return lake.read(lakehouse.REPLAY_RESULTS)
+    transactions, store = transaction_gold(spark, data_dir), feature_store(spark, data_dir)
+    if needs_cards:
+        return replay.replay_both(card_gold(spark, data_dir), transactions, store)
+    return replay.replay(replay.transaction_inputs(transactions, store))
+
+
+def model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics of all recorded model runs."""
+    lake = Lakehouse(spark, data_dir)
+    if lake.has_runs(lakehouse.MODEL_METRICS):
+        return lake.read_runs(lakehouse.MODEL_METRICS)
+    return read_table(spark, data_dir, "model_runs")
+
+
 def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest feature map of each transaction."""
+    store = layout.feature_store(spark, data_dir)
+    if store.versions():
+        return store.read()
     return requests.latest_loads(read_table(spark, data_dir, "feature_loads"))
 
 
+def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest profile of each customer."""
+    store = layout.profile_store(spark, data_dir)
+    return store.read() if store.versions() else read_table(spark, data_dir, "customer_profiles")
+
+
 def review_queue(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     """The valid scoring requests that have a high risk and a failed policy."""
     ready = requests.ready_to_decide(
         read_table(spark, data_dir, "score_requests"),
         feature_store(spark, data_dir),
-        read_table(spark, data_dir, "customer_profiles"),
+        profiles(spark, data_dir),
     )
     return prompts.review_queue(assess(ready, rules))
 
@@ -58,4 +108,7 @@ def audit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid events of the audit log, each once."""
+    stored = layout.audit_events(spark, data_dir)
+    if stored.exists():
+        return stored.read()
     return audit.distinct_events(audit.parse_lines(audit_lines(spark, data_dir)))

@@ -20,40 +20,26 @@ from riskloom.operators.baseline import (
 )
 from riskloom.operators.layers import AmountScale
 from riskloom.plans import inputs
+from riskloom.sources import layout
 from riskloom.sources.lakehouse import CARD_GOLD, MODEL_METRICS, Lakehouse, MissingTableError
 from riskloom.sources.scratch import checkpointed, output_folder
-from riskloom.sources.stores import Snapshots
 from riskloom.sources.tables import read_table
 from riskloom.vocabulary import ADVERSE_DECISIONS
 
 BASELINE_VERSION = "lr-baseline-v1"
 CARD_DATASET = "kaggle_creditcard"
 
-_SAVED_MODEL = schemas.record(
-    terms=schemas.STRINGS,
-    coefficients=schemas.DOUBLES,
-    intercept=schemas.DOUBLE,
-    fraud_weight=schemas.DOUBLE,
-    mean=schemas.DOUBLE,
-    deviation=schemas.DOUBLE,
-)
-
-
-def saved_models(spark: SparkSession, folder: str) -> Snapshots:
-    """The published versions of the baseline, each a single row."""
-    return Snapshots(spark, f"{folder}/models/baseline", _SAVED_MODEL)
-
 
 def save_baseline(spark: SparkSession, folder: str, model: Baseline, scale: AmountScale) -> None:
     """Publish a model together with the amount scale that its features were built with."""
     values = {**asdict(model), **asdict(scale), "terms": list(model.terms)}
     row = spark.range(1).select(*(F.lit(value).alias(name) for name, value in values.items()))
-    saved_models(spark, folder).publish(row)
+    layout.baseline_models(spark, folder).publish(row)
 
 
 def load_baseline(spark: SparkSession, folder: str) -> tuple[Baseline, AmountScale]:
     """The model that was published last, and its amount scale."""
-    saved = saved_models(spark, folder).read().first()
+    saved = layout.baseline_models(spark, folder).read().first()
     if saved is None:
         raise MissingTableError(f"No baseline model has been saved in {folder}.")
     model = Baseline(saved.terms, saved.coefficients, saved.intercept, saved.fraud_weight)
@@ -118,7 +104,7 @@ def baseline_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         F.array_append("terms", F.lit("intercept")).alias("term"),
         F.array_append("coefficients", F.col("intercept")).alias("coefficient"),
     )
-    return saved_models(spark, folder).read().select(F.inline(terms), "fraud_weight")
+    return layout.baseline_models(spark, folder).read().select(F.inline(terms), "fraud_weight")
 
 
 def baseline_predictions(
@@ -139,7 +125,7 @@ def baseline_train_evaluate(
 ) -> DataFrame:
     """Build card gold, evaluate the baseline on held-out rows, and record the run's metrics."""
     lake = Lakehouse.at(spark, out_dir)
-    lake.replace(CARD_GOLD, inputs.card_gold(spark, data_dir))
+    lake.replace(CARD_GOLD, inputs.fresh_card_gold(spark, data_dir))
     start_history(lake, read_table(spark, data_dir, "model_runs"))
     return train_and_evaluate(lake)
 

@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom import schemas
 from riskloom.operators import external, replay, reports
 from riskloom.operators.frames import union_all
 from riskloom.parallel import side_by_side
 from riskloom.plans import inputs
 from riskloom.settings import DEFAULT_RULES, Rules
+from riskloom.sources import layout
 from riskloom.sources.dated import DatedTable, distinct_dates, on_dates
 from riskloom.sources.http_services import Post, service_scorer
 from riskloom.sources.lakehouse import (
@@ -35,12 +35,6 @@ def replay_gold(lake: Lakehouse, store: DataFrame, rules: Rules = DEFAULT_RULES)
     return lake.replace(REPLAY_RESULTS, replay.replay_both(cards, transactions, store, rules))
 
 
-def daily_results(spark: SparkSession, folder: str) -> DatedTable:
-    """Row-level replay results, stored by date."""
-    schema = schemas.record(*schemas.REPLAY_RESULTS, transaction_date=schemas.DATE)
-    return DatedTable(spark, f"{folder}/results/daily_decisions", schema, "transaction_date")
-
-
 def replay_days(
     gold: DataFrame,
     store: DataFrame,
@@ -74,8 +68,8 @@ def batch_replay(
     lake = Lakehouse.at(spark, out_dir)
     side_by_side(
         spark,
-        lambda: lake.replace(CARD_GOLD, inputs.card_gold(spark, data_dir)),
-        lambda: lake.replace(TRANSACTION_GOLD, inputs.transaction_gold(spark, data_dir)),
+        lambda: lake.replace(CARD_GOLD, inputs.fresh_card_gold(spark, data_dir)),
+        lambda: lake.replace(TRANSACTION_GOLD, inputs.fresh_transaction_gold(spark, data_dir)),
     )
     return replay_gold(lake, inputs.feature_store(spark, data_dir), rules)
 
@@ -89,9 +83,9 @@ def incremental_replay(
 ) -> DataFrame:
     """Backfill the early dates, catch up on the rest and redo single ones; sum up per date."""
     lake = Lakehouse.at(spark, out_dir)
-    gold = lake.replace(TRANSACTION_GOLD, inputs.transaction_gold(spark, data_dir))
+    gold = lake.replace(TRANSACTION_GOLD, inputs.fresh_transaction_gold(spark, data_dir))
     store = checkpointed(inputs.feature_store(spark, data_dir))
-    results = daily_results(spark, lake.root)
+    results = layout.daily_results(spark, lake.root)
     replay_days(gold, store, results, last=backfill_through)
     replay_days(gold, store, results)
     for day in redo:
@@ -132,26 +126,20 @@ def replay_against_service(
 
 def decision_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each decision occurs in a replay of both sources."""
-    return reports.decision_share(_results(spark, data_dir))
+    return reports.decision_share(inputs.replay_results(spark, data_dir))
 
 
 def replay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A replay summed up by source and decision."""
-    return reports.replay_summary(_results(spark, data_dir))
+    return reports.replay_summary(inputs.replay_results(spark, data_dir))
 
 
 def scenario_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How accurate the replayed decisions are for each attack scenario, worst first."""
-    gold, store = inputs.transaction_gold(spark, data_dir), inputs.feature_store(spark, data_dir)
-    return reports.scenario_accuracy(replay.replay(replay.transaction_inputs(gold, store)))
+    return reports.scenario_accuracy(inputs.replay_results(spark, data_dir, needs_cards=False))
 
 
 def decision_eval(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record the accuracy, precision and recall of the replayed decisions for each source."""
-    metrics = reports.decision_metrics(_results(spark, data_dir))
+    metrics = reports.decision_metrics(inputs.replay_results(spark, data_dir))
     return Lakehouse.at(spark, out_dir).replace(DECISION_METRICS, metrics)
-
-
-def _results(spark: SparkSession, data_dir: str) -> DataFrame:
-    gold = inputs.gold_tables(spark, data_dir)
-    return replay.replay_both(**gold, store=inputs.feature_store(spark, data_dir))

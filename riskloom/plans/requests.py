@@ -112,8 +112,7 @@ def _scorable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profiled(spark: SparkSession, data_dir: str) -> DataFrame:
-    profiles = read_table(spark, data_dir, "customer_profiles")
-    return requests.with_profiles(_requests(spark, data_dir), profiles)
+    return requests.with_profiles(_requests(spark, data_dir), inputs.profiles(spark, data_dir))
 
 
 def _results(rows: DataFrame, policy: policies.Policy) -> DataFrame:

@@ -4,15 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import prompts
-from riskloom.operators.investigation import (
-    Investigator,
-    call_ledger,
-    investigate,
-    recorded_investigator,
-)
+from riskloom.operators.investigation import Investigator, investigate, recorded_investigator
 from riskloom.operators.skew import lookup
 from riskloom.plans import inputs
 from riskloom.settings import DEFAULT_LIMITS, DEFAULT_RULES, ReviewLimits, Rules
+from riskloom.sources import layout
 from riskloom.sources.http_services import Post, chat_model
 from riskloom.sources.scratch import checkpointed, output_folder
 from riskloom.sources.stores import replace_table
@@ -23,7 +19,7 @@ def review(
     queue: DataFrame, investigator: Investigator, folder: str, limits: ReviewLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Investigate a queue and store its verdicts, with the prompts' hashes but not their text."""
-    ledger = call_ledger(queue.sparkSession, f"{folder}/review_calls")
+    ledger = layout.review_calls(queue.sparkSession, folder)
     verdicts = investigate(checkpointed(queue), investigator, ledger, limits).select(
         "request_id",
         "transaction_id",
@@ -43,8 +39,8 @@ def investigation_queue(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The high-risk requests with a failed policy, and the evidence on which each is reviewed."""
-    shown = {"policy_names": prompts.objections()["policy_name"], "evidence": prompts.evidence()}
-    return inputs.review_queue(spark, data_dir, rules).withColumns(shown).drop("policy_results")
+    shown = {"policy_names": F.col("objections.policy_name"), "evidence": prompts.evidence()}
+    return inputs.review_queue(spark, data_dir, rules).withColumns(shown).drop("objections")
 
 
 def fingerprint_prompts(

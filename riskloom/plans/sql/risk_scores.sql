@@ -1,7 +1,7 @@
 -- uses: featured_requests
 WITH inputs AS (
     SELECT request_id, amount, features AS f,
-           nullif(features['normalised_amount'], 'nan'::DOUBLE) AS z,
+           if(isnan(features['normalised_amount']), NULL, features['normalised_amount']) AS z,
            try_cast(amount::VARCHAR AS DECIMAL(38, 2)) AS shown
     FROM featured_requests
     WHERE isfinite(amount)

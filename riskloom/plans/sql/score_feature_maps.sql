@@ -6,7 +6,8 @@ SELECT load_id, transaction_id,
            + if(f['V3'] < -5, 0.05e0, 0)) AS risk_score
 FROM (
     SELECT load_id, transaction_id, features AS f,
-           nullif(coalesce(features['amount'], features['Amount']), 'nan'::DOUBLE) AS amount,
-           nullif(features['normalised_amount'], 'nan'::DOUBLE) AS z
+           coalesce(features['amount'], features['Amount']) AS given,
+           if(isnan(given), NULL, given) AS amount,
+           if(isnan(features['normalised_amount']), NULL, features['normalised_amount']) AS z
     FROM feature_loads
 )

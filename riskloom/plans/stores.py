@@ -9,27 +9,17 @@ from pyspark.sql import functions as F
 from riskloom import schemas
 from riskloom.operators import history, requests
 from riskloom.plans import inputs
+from riskloom.sources import layout
 from riskloom.sources.scratch import output_folder
 from riskloom.sources.stores import Snapshots
 from riskloom.sources.tables import read_table
 
 
-def feature_store(spark: SparkSession, folder: str) -> Snapshots:
-    """The latest feature load of each transaction."""
-    return Snapshots(spark, f"{folder}/feature_store", schemas.FEATURE_LOADS)
-
-
 def upsert_features(store: Snapshots, loads: DataFrame) -> None:
     """Insert new transactions and replace the maps of known ones, unless a load is the older."""
     store.publish(requests.latest_loads(store.read().unionByName(loads)))
 
 
-def profile_store(spark: SparkSession, folder: str) -> Snapshots:
-    """Customer profiles, with the time of the refresh that added each, if one did."""
-    schema = schemas.record(*schemas.CUSTOMER_PROFILES, added_at=schemas.TIMESTAMP)
-    return Snapshots(spark, f"{folder}/profile_store", schema)
-
-
 def refresh_profiles(
     store: Snapshots, transactions: DataFrame, as_of: datetime, initial: DataFrame | None = None
 ) -> None:
@@ -47,7 +37,7 @@ def feature_store_upsert(
     cutoffs: Sequence[datetime] = (datetime(2024, 1, 16, tzinfo=UTC),),
 ) -> DataFrame:
     """Upsert the feature loads in one run up to each cutoff and a last run for the rest."""
-    store = feature_store(spark, output_folder(spark, out_dir))
+    store = layout.feature_store(spark, output_folder(spark, out_dir))
     remaining = read_table(spark, data_dir, "feature_loads")
     for cutoff in sorted(cutoffs):
         upsert_features(store, remaining.where(F.col("loaded_at") < cutoff))
@@ -64,7 +54,7 @@ def customer_profile_refresh(
     as_of: datetime = datetime(2024, 1, 31, tzinfo=UTC),
 ) -> DataFrame:
     """Update the profile store from the transactions, so that the policies see current facts."""
-    store = profile_store(spark, output_folder(spark, out_dir))
+    store = layout.profile_store(spark, output_folder(spark, out_dir))
     initial = read_table(spark, data_dir, "customer_profiles")
     refresh_profiles(store, inputs.transaction_gold(spark, data_dir), as_of, initial)
     is_new = F.col("added_at").eqNullSafe(as_of)

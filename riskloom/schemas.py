@@ -238,6 +238,17 @@ DECISIONS = record(
     model_version=STRING,
 )
 
+# A call to the language model. page_ran_out marks the last call of a page that left work to do.
+MODEL_REPLIES = record(
+    batch_date=DATE,
+    received_at=TIMESTAMP,
+    request_id=LONG,
+    prompt_hash=STRING,
+    response=STRING,
+    latency_ms=DOUBLE,
+    page_ran_out=BOOLEAN,
+)
+
 # An audit event as it is written to the JSON-lines log.
 AUDIT_RECORDS = record(
     schema_version=STRING,

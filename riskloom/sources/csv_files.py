@@ -18,7 +18,7 @@ _DIALECT = {
 
 _UTC_INSTANTS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 
-_ROWS_PER_FILE = 2_000_000
+_ROWS_PER_FILE = 500_000
 
 
 def read_card_csv(spark: SparkSession, path: str) -> DataFrame:

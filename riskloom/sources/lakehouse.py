@@ -30,9 +30,20 @@ TRANSACTION_BRONZE = Table(
 )
 TRANSACTION_GOLD = Table("gold.synthetic_features", schemas.TRANSACTION_GOLD, "transaction_date")
 REPLAY_RESULTS = Table("results.agent_decisions", schemas.REPLAY_RESULTS)
-MODEL_METRICS = Table("metrics.model_eval", schemas.MODEL_RUNS)
 DECISION_METRICS = Table("metrics.agent_eval", schemas.DECISION_METRICS)
 
+# The tables that are replaced whole, and the history to which each run is added.
+LAYERS = (
+    CARD_BRONZE,
+    CARD_SILVER,
+    CARD_GOLD,
+    TRANSACTION_BRONZE,
+    TRANSACTION_GOLD,
+    REPLAY_RESULTS,
+    DECISION_METRICS,
+)
+MODEL_METRICS = Table("metrics.model_eval", schemas.MODEL_RUNS)
+
 _ALL_RUNS = {"mergeSchema": "true", "recursiveFileLookup": "true"}
 
 
@@ -102,8 +113,16 @@ class Lakehouse:
 
     def refresh(self, table: Table) -> None:
         """Tell the catalog about dates that a partitioned table has gained."""
-        if self.spark.catalog.tableExists(self.sql_name(table)):
-            self.spark.catalog.recoverPartitions(self.sql_name(table))
+        self.spark.catalog.recoverPartitions(self._register(table))
+
+    def attach(self) -> None:
+        """Offer the stored tables to SQL in a session whose catalog does not know them yet."""
+        for table in filter(self.has, LAYERS):
+            self._register(table)
+            if table.date_column:
+                self.refresh(table)
+        if self.has_runs(MODEL_METRICS):
+            self._register(MODEL_METRICS, **_ALL_RUNS)
 
     def has_runs(self, table: Table) -> bool:
         """Whether any run has been added to a history table."""
@@ -115,17 +134,13 @@ class Lakehouse:
         Every run has a folder of its own: earlier ones are never rewritten, and a run that is
         repeated replaces only itself.
         """
-        self._create_database(table)
         stored = replace_table(rows, f"{self.path(table)}/{files.folder_name(run_id)}")
-        catalog, name = self.spark.catalog, self.sql_name(table)
-        if catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": self.path(table)})
-        else:
-            catalog.createTable(name, self.path(table), "parquet", **_ALL_RUNS)
+        name = self._register(table, **_ALL_RUNS)
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": self.path(table)})
         known = self.spark.table(name).columns
         if added := [field for field in stored.schema if field.name not in known]:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
-        catalog.refreshTable(name)
+        self.spark.catalog.refreshTable(name)
         return stored
 
     def read_runs(self, table: Table) -> DataFrame:
@@ -144,6 +159,13 @@ class Lakehouse:
                 f"Table {table.name} is missing from {self.root}. Run the job that builds it first."
             )
 
+    def _register(self, table: Table, **options: str) -> str:
+        name = self.sql_name(table)
+        if not self.spark.catalog.tableExists(name):
+            self._create_database(table)
+            self.spark.catalog.createTable(name, self.path(table), "parquet", **options)
+        return name
+
     def _create_database(self, table: Table) -> None:
         database = table.name.partition(".")[0]
         self.spark.sql(

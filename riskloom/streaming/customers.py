@@ -177,9 +177,14 @@ def stream_customer_context(
 
 
 def stream_velocity_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+    max_lateness: str | None = None,
 ) -> DataFrame:
     """Follow the transactions and alert when a customer makes ten within a two-minute window."""
     job = VelocityAlerts(spark, output_folder(spark, out_dir))
-    job.start(stream_table(spark, data_dir, "raw_transactions"), interval).awaitTermination()
+    arriving = stream_table(spark, data_dir, "raw_transactions")
+    job.start(arriving, interval, max_lateness=max_lateness).awaitTermination()
     return job.alerts()

@@ -12,7 +12,7 @@ from riskloom.plans import inputs
 from riskloom.plans.analysis import DecisionRecords
 from riskloom.settings import DEFAULT_RULES, Rules
 from riskloom.sources.scratch import checkpointed, output_folder
-from riskloom.sources.tables import read_table, stream_table
+from riskloom.sources.tables import stream_table
 from riskloom.streaming.runtime import stream_writer
 
 
@@ -45,7 +45,8 @@ class LiveDecisions:
     def reconciled(self) -> DataFrame:
         """Each decision with the number of events that the audit log holds for it."""
         logged = self.records.audit_log.read().groupBy(audit.logged_request_id()).count()
-        return self.records.decisions.read().join(logged, "request_id", "left").select(
+        counted = self.records.decisions.read().join(logged, "request_id", "left")
+        return counted.select(
             "request_id",
             "transaction_id",
             "decision",
@@ -66,7 +67,7 @@ def stream_decisions(
     """Follow the scoring requests, writing decisions, audit events and a quarantine."""
     job = LiveDecisions(
         checkpointed(inputs.feature_store(spark, data_dir)),
-        read_table(spark, data_dir, "customer_profiles"),
+        inputs.profiles(spark, data_dir),
         output_folder(spark, out_dir),
         rules,
     )

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom import schemas
 from riskloom.operators import layers
 from riskloom.plans import inputs, model
+from riskloom.sources import layout
 from riskloom.sources.scratch import output_folder
 from riskloom.sources.tables import stream_table
 from riskloom.streaming.runtime import stream_writer
@@ -44,7 +45,7 @@ def stream_model_scoring(
 ) -> DataFrame:
     """Follow the card rows and score them with the saved baseline, fitting one if there is none."""
     folder = output_folder(spark, out_dir)
-    if not model.saved_models(spark, folder).versions():
+    if not layout.baseline_models(spark, folder).versions():
         model.fit_and_save(inputs.card_gold(spark, data_dir), folder)
     job = LiveScoring(spark, folder)
     job.start(stream_table(spark, data_dir, "card_rows"), interval).awaitTermination()

@@ -9,6 +9,7 @@ from riskloom import schemas
 from riskloom.operators import audit
 from riskloom.operators.quality import QualityError
 from riskloom.plans import audit as audit_jobs
+from riskloom.sources import layout
 from riskloom.sources.dated import DatedTable
 from tests.support import at, column, event_line, files_under, frame, rows_of
 
@@ -54,7 +55,8 @@ def test_loading_keeps_the_first_line_of_an_event_in_any_order(spark, out_dir):
     assert (first["line_id"], first["log_date"], first["latency_ms"]) == (0, MONDAY, 1.0)
     assert (first["metadata"], first["schema_version"]) == ('{"a":[1]}', "1.1.0")
     assert (other["dataset_source"], other["reasons"], other["llm_used"]) == ("live", [], False)
-    assert column(audit_jobs.quarantine(spark, out_dir).read(), "line", by="line_id") == {7: "torn"}
+    refused = layout.refused_audit_lines(spark, out_dir).read()
+    assert column(refused, "line", by="line_id") == {7: "torn"}
 
 
 def test_trails_follow_stage_order_and_show_gaps(spark):
@@ -98,7 +100,7 @@ def test_compaction_keeps_every_line_and_only_redoes_changed_weeks(spark, daily,
     daily("2024/01/08", '{"a": "é"}\n\n {"torn\nsame\nsame\n')
     daily("2024/01/14", "same")
     root = daily("year=2024/month=01/day=15/batch=x", "next\n")
-    weekly = audit_jobs.weekly_log(spark, out_dir)
+    weekly = layout.weekly_audit_log(spark, out_dir)
     assert audit_jobs.compact_log(root, weekly) == [MONDAY, NEXT_MONDAY]
     assert audit_jobs.compact_log(root, weekly) == []
     summary = sorted(map(tuple, audit_jobs.weekly_summary(weekly).collect()))
@@ -116,7 +118,7 @@ def test_compaction_keeps_every_line_and_only_redoes_changed_weeks(spark, daily,
 
 def test_a_week_that_fails_its_count_is_done_again(spark, daily, out_dir, monkeypatch):
     root = daily("2024/01/08", "one\ntwo\n")
-    weekly = audit_jobs.weekly_log(spark, out_dir)
+    weekly = layout.weekly_audit_log(spark, out_dir)
     overwrite = DatedTable.overwrite_dates
     with monkeypatch.context() as patch, pytest.raises(QualityError, match="2024-01-08"):
         patch.setattr(DatedTable, "overwrite_dates", lambda to, rows: overwrite(to, rows.limit(1)))

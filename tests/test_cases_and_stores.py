@@ -5,10 +5,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.plans import cases, stores
+from riskloom.plans import cases, requests, stores
+from riskloom.sources import layout
 from riskloom.sources.tables import read_table
 from tests.jobs import run_side_by_side
-from tests.support import PlainSql, assert_same_rows, at, column, payment, rows_of, write_tables
+from tests.support import (
+    PlainSql,
+    assert_same_rows,
+    at,
+    column,
+    payment,
+    request,
+    rows_of,
+    write_tables,
+)
 
 STATUSES = ["open", "under_review", "resolved_fraud", "resolved_legit", "closed", "Closed", None]
 
@@ -73,7 +83,7 @@ def test_broken_cases_are_quarantined_with_their_violations(spark, tmp_path, out
 
 
 def test_the_feature_store_ignores_order_repeats_and_failed_runs(spark, data_dir, plain, out_dir):
-    store = stores.feature_store(spark, out_dir)
+    store = layout.feature_store(spark, out_dir)
     loads = read_table(spark, data_dir, "feature_loads")
     stores.upsert_features(store, loads.where(F.col("loaded_at") > at()))
     before = store.read().count()
@@ -105,3 +115,11 @@ def test_a_second_profile_refresh_changes_nothing(spark, tmp_path, out_dir):
             ("c", 1, ["DE", "US"], ["d"], False),
             ("n", 1, [], [], True),
         ]
+
+
+def test_policies_read_the_profiles_that_a_refresh_stored_beside_the_inputs(spark, tmp_path):
+    earlier = [payment("t", at(days=-2))]
+    tables = write_tables(tmp_path, raw_transactions=earlier, score_requests=[request(1)])
+    assert requests.check_geo(spark, tables).first().verdict == "warn"
+    stores.customer_profile_refresh(spark, tables, tables, as_of=at())
+    assert requests.check_geo(spark, tables).first().verdict == "pass"

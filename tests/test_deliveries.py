@@ -5,6 +5,7 @@ import pytest
 from riskloom import schemas
 from riskloom.operators.deliveries import parse_lines
 from riskloom.plans import deliveries, inputs
+from riskloom.sources import layout
 from riskloom.sources.dated import DatedTable
 from riskloom.sources.lakehouse import TRANSACTION_BRONZE, Lakehouse
 from riskloom.sources.tables import read_table
@@ -105,7 +106,7 @@ def test_merge_touches_only_changed_dates_and_repeats_as_a_no_op(spark, tables,
 
     deliveries.merge_deliveries(lake, lines)
     assert files_under(out_dir) == written
-    refusals = column(deliveries.quarantine(spark, out_dir).read(), "refusal", by="line_no")
+    refusals = column(layout.refused_delivery_lines(spark, out_dir).read(), "refusal", by="line_no")
     assert refusals == {6: "malformed", 7: "no transaction_id", 8: "unreadable timestamp"}
 
 

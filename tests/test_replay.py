@@ -13,6 +13,7 @@ import pytest
 from riskloom.operators.external import score_externally
 from riskloom.operators.replay import SCORER_COLUMNS
 from riskloom.plans import inputs, replay
+from riskloom.sources import layout
 from riskloom.sources.dated import DatedTable
 from riskloom.sources.http_services import json_endpoint
 from riskloom.sources.lakehouse import Lakehouse, MissingTableError
@@ -47,7 +48,7 @@ def test_replay_says_which_gold_table_is_missing(spark, data_dir):
 def test_days_are_replayed_once_and_redone_singly(spark, tmp_path, out_dir, monkeypatch):
     rows = [payment(f"t{n}", at(days=n % 3)) for n in range(6)]
     tables = write_tables(tmp_path / "in", raw_transactions=rows)
-    results = replay.daily_results(spark, out_dir)
+    results = layout.daily_results(spark, out_dir)
     first, second, third = (date(2024, 1, day) for day in (10, 11, 12))
 
     def run(**options):
