@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import ratio, summable_parts
+from riskloom.functions.policies import device_policy, geo_policy
 from riskloom.functions.times import micros, period_start
-from riskloom.operators.decisions import with_policies
 from riskloom.operators.frames import union_all
 from riskloom.operators.history import CUSTOMER, is_identified, on_timeline, timeline_history
-from riskloom.operators.running import AT, MAX, SUM, as_of, interval_events, trailing_totals
+from riskloom.operators.running import AT, MIN, SUM, as_of, interval_events, trailing_totals
 from riskloom.operators.skew import heavy_keys, lookup
 from riskloom.sources.scratch import checkpointed
 
@@ -68,13 +68,14 @@ def account_takeover(
     """The large purchases from a new country and a new device that closely follow another."""
     timeline = on_timeline(transactions)
     is_heavy = heavy_keys(timeline, CUSTOMER)
-    foreign = (F.col("geo_verdict") == "fail") & (F.col("device_verdict") == "fail")
+    foreign = (geo_policy().verdict() == "fail") & (device_policy().verdict() == "fail")
     suspects = (
-        with_policies(timeline_history(timeline, is_heavy))
+        timeline_history(timeline, is_heavy)
         .where(foreign & (F.col("amount") >= min_amount))
         .select(*timeline.columns)
     )
     if is_heavy is not None:
+        # Light and heavy customers are read apart, which must not build the history twice.
         suspects = checkpointed(suspects)
     exact, outsized = summable_parts(F.col("amount"))
     totals = {"suspect_count": F.lit(1), "_exact": exact, "_outsized": outsized}
@@ -152,18 +153,13 @@ def matched_refunds(transactions: DataFrame, within: timedelta = timedelta(days=
     payments = transactions.select(*columns)
     traceable = on_timeline(payments.dropna(subset="merchant_id"))
     traceable = traceable.withColumn("_size", F.abs("amount"))
-    # A charge only takes effect a microsecond after its time, since equal times do not match.
-    charges = (
-        traceable.where("amount > 0")
-        .groupBy(*keys, "transaction_timestamp")
-        .agg(F.min("transaction_id").alias("transaction_id"))
-        .select(
-            *keys,
-            (F.unix_micros("transaction_timestamp") + 1).alias(AT),
-            F.struct("transaction_timestamp", "transaction_id").alias("charge"),
-        )
+    # A charge takes effect a microsecond after its time, since equal times do not match. With the
+    # time negated, the smallest charge is the latest one and, among those, has the smallest id.
+    charge = F.struct((-F.col(AT)).alias("recency"), "transaction_id", "transaction_timestamp")
+    charges = traceable.where("amount > 0").select(
+        *keys, (F.col(AT) + 1).alias(AT), charge.alias("charge")
     )
-    traced = as_of(traceable.where("amount < 0"), charges, keys, MAX, heavy_keys(traceable, keys))
+    traced = as_of(traceable.where("amount < 0"), charges, keys, MIN, heavy_keys(traceable, keys))
     untraceable = payments.where("amount < 0").where(~is_identified() | F.isnull("merchant_id"))
     age = F.col(AT) - F.unix_micros("charge.transaction_timestamp")
     match = F.when(age <= micros(within), F.col("charge"))

@@ -77,7 +77,8 @@ def _verdict_reader() -> tuple[Column, Steps]:
     """The ``_reply`` object in a response, and the columns that follow from it."""
     response, reply, parsed = F.coalesce("response", F.lit("")), F.col("_reply"), F.col("parsed")
     given = {key: strict_json.field(reply, key) for key in ("decision", "confidence", "reasoning")}
-    decision = F.lower(strict_json.as_string(given["decision"]))
+    decision = strict_json.as_string(given["decision"])
+    known = (F.when(parsed & decision.rlike(rf"(?iu)\A{name}\z"), name) for name in DECISIONS)
     confidence = F.coalesce(
         strict_json.as_number(given["confidence"]),
         decimal_number(strict_json.as_string(given["confidence"])),
@@ -94,7 +95,7 @@ def _verdict_reader() -> tuple[Column, Steps]:
     return strict_json.parse(response, given), [
         {"parsed": strict_json.is_object(reply) & typed},
         {
-            "decision": F.when(parsed & decision.isin(*DECISIONS), decision).otherwise("escalate"),
+            "decision": F.coalesce(*known, F.lit("escalate")),
             "confidence": F.coalesce(F.when(parsed, confidence), F.lit(0.0)),
             "reasoning": F.when(parsed, reasoning).otherwise(complaint),
         },

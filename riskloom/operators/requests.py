@@ -1,5 +1,7 @@
 """Preparing scoring requests: validation, defaults, features and customer profiles."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,20 +55,20 @@ def latest_loads(loads: DataFrame) -> DataFrame:
     return last_per_key(loads, ["transaction_id"], ["loaded_at", "load_id"])
 
 
-def with_stored_features(rows: DataFrame, store: DataFrame) -> DataFrame:
-    """Rows with their transaction's ``stored_features``, from a store with one map for each."""
-    maps = store.select("transaction_id", F.col("features").alias("stored_features"))
-    return lookup(rows, maps, ["transaction_id"])
-
+def with_features(
+    requests: DataFrame, store: DataFrame, keep: Callable[[str], Column] = F.col
+) -> DataFrame:
+    """Requests whose ``features`` are their own if they sent any, else the stored ones, else null.
 
-def with_features(requests: DataFrame, store: DataFrame) -> DataFrame:
-    """Requests whose ``features`` are their own if they sent any, else the stored ones."""
-    inline, stored = F.size("features") > 0, F.size("stored_features") > 0
-    chosen = {
-        "feature_source": F.when(inline, "inline").when(stored, "store").otherwise("none"),
-        "features": F.when(inline, F.col("features")).otherwise(F.col("stored_features")),
-    }
-    return with_stored_features(requests, store).withColumns(chosen).drop("stored_features")
+    ``feature_source`` says which. ``keep`` may reduce the maps before they are shuffled.
+    """
+    kept = F.when(F.size("features") > 0, keep("features"))
+    maps = store.select("transaction_id", kept.alias("_stored"))
+    joined = lookup(requests.withColumn("features", kept), maps, ["transaction_id"])
+    source = F.when(F.isnotnull("features"), "inline").when(F.isnotnull("_stored"), "store")
+    return joined.withColumns(
+        {"feature_source": source.otherwise("none"), "features": F.coalesce("features", "_stored")}
+    ).drop("_stored")
 
 
 def component_inputs(features: str) -> dict[str, Column]:
@@ -104,16 +106,20 @@ def with_profiles(rows: DataFrame, profiles: DataFrame) -> DataFrame:
         "tx_count_24h": F.coalesce("tx_count_24h", F.lit(1)),
         "usual_countries": F.coalesce("usual_countries", F.array()),
         "known_device_count": F.coalesce(F.array_size("known_devices"), F.lit(0)),
-        "device_known": F.array_contains("known_devices", F.col("device_id")),
+        "device_known": F.array_contains("known_devices", F.col("device_id")).eqNullSafe(True),
     }
     return lookup(rows, known, ["customer_id"]).withColumns(context).drop("known_devices")
 
 
 def with_score_inputs(requests: DataFrame, store: DataFrame) -> DataFrame:
     """Requests with their defaults, and with the hour and the features that the scores read."""
-    featured = with_features(with_defaults(requests), store)
-    inputs = {"hour_of_day": utc_hour("timestamp"), **feature_inputs("features")}
-    return featured.withColumns(inputs).drop("features", "feature_source", "defaulted")
+
+    def scored_values(features: str) -> Column:
+        return F.struct(*(value.alias(name) for name, value in feature_inputs(features).items()))
+
+    featured = with_features(with_defaults(requests), store, keep=scored_values)
+    unpacked = featured.select("*", "features.*", utc_hour("timestamp").alias("hour_of_day"))
+    return unpacked.drop("features", "feature_source", "defaulted")
 
 
 def ready_to_decide(requests: DataFrame, store: DataFrame, profiles: DataFrame) -> DataFrame:

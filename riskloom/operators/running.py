@@ -20,6 +20,8 @@ from riskloom.sources.scratch import checkpointed
 
 # The column that places a row on its timeline, in microseconds since the epoch.
 AT = "_at"
+
+# The column that numbers the slices of a timeline or of a range of values.
 SLICE = "_slice"
 
 _SLICES_PER_TASK = 4
@@ -36,6 +38,7 @@ class Fold:
 
 SUM = Fold(F.sum, lambda left, right: F.coalesce(F.col(left) + F.col(right), left, right))
 MAX = Fold(F.max, F.greatest)
+MIN = Fold(F.min, F.least)
 
 
 def fold_before(

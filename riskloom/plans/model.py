@@ -130,6 +130,12 @@ def baseline_train_evaluate(
     return train_and_evaluate(lake)
 
 
+def baseline_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline's predictions against the labels in both splits; a gap shows overfitting."""
+    scored = _held_out_scores(inputs.card_gold(spark, data_dir).select("features", "label"))
+    return metrics.confusion_matrix(scored, "split")
+
+
 def transaction_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which attack scenarios a baseline on the four transaction features catches."""
     labelled = inputs.transaction_gold(spark, data_dir).where(F.col("label").isin(0, 1))

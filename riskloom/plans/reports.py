@@ -46,7 +46,7 @@ def scenario_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded model evaluations, newest first."""
-    return reports.model_history(read_table(spark, data_dir, "model_runs"))
+    return reports.model_history(inputs.model_runs(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,13 @@ def attach_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return featured.select("request_id", "feature_source", *requests.listed_features("features"))
 
 
+def attach_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the policies know of each request's customer from the profile store."""
+    return _profiled(spark, data_dir).select(
+        "request_id", "tx_count_24h", "usual_countries", "known_device_count", "device_known"
+    )
+
+
 def triage_scores(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The cheap triage score of each request, whether that approves it at once, and why."""
     return decisions.with_triage(_scorable(spark, data_dir), rules).select(
@@ -93,8 +100,7 @@ def compliance_summary(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """All four policies on each request, also on those that triage would approve unchecked."""
-    checkable = _profiled(spark, data_dir).where(is_finite("amount") & F.isnotnull("country"))
-    return decisions.with_policies(checkable, rules).select(
+    return _with_policies(spark, data_dir, rules).select(
         "request_id",
         F.array(*POLICIES.values()).alias("policy_verdicts"),
         "any_failed",
@@ -102,6 +108,26 @@ def compliance_summary(
     )
 
 
+def policy_results(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per request and policy, with the verdict and the figures behind it."""
+    return _with_policies(spark, data_dir, rules).select("request_id", F.inline("policy_results"))
+
+
+def decide_without_context(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Decide each valid request from its amount, channel and features alone.
+
+    This is what a stateless scoring service can do. It knows neither the hour nor the customer,
+    so only the amount can fail a policy. Against the full decisions, it shows what context adds.
+    """
+    valid = requests.accepted(_requests(spark, data_dir))
+    bare = requests.with_score_inputs(valid, inputs.feature_store(spark, data_dir))
+    return decisions.decide(bare.drop("hour_of_day"), rules).select(
+        "request_id", "transaction_id", "decision", "risk_score", "risk_level", "model_version"
+    )
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_requests")
 
@@ -115,5 +141,10 @@ def _profiled(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.with_profiles(_requests(spark, data_dir), inputs.profiles(spark, data_dir))
 
 
+def _with_policies(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+    checkable = _profiled(spark, data_dir).where(is_finite("amount") & F.isnotnull("country"))
+    return decisions.with_policies(checkable, rules)
+
+
 def _results(rows: DataFrame, policy: policies.Policy) -> DataFrame:
     return rows.withColumn("result", policy.result()).select("request_id", "result.*")

@@ -64,7 +64,6 @@ def list_daily_files(spark: SparkSession, root: str) -> DataFrame:
 
 def read_daily_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every ``line`` in the daily folders, unparsed, with the columns of its file."""
-    lines = spark.read.text(root, recursiveFileLookup=True)
-    return lines.select(F.col("value").alias("line"), *_file_columns()).where(
-        F.isnotnull("log_date")
-    )
+    text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
+    lines = text.select(F.col("value").alias("line"), *_file_columns())
+    return lines.where(F.isnotnull("log_date"))

@@ -92,6 +92,15 @@ def test_held_out_metrics_are_good_and_join_the_history(spark, data_dir, plain,
     assert_same_rows(history, [*plain("model_runs"), run.asDict()])
 
 
+def test_the_confusion_matrix_covers_all_rows_and_is_mostly_right(spark, data_dir, plain):
+    cells = model.baseline_confusion_matrix(spark, data_dir).collect()
+    counts = Counter({(row.split, row.label, row.prediction): row.row_count for row in cells})
+    labels = Counter(label for _, label, _ in counts.elements())
+    assert labels == Counter(row["label"] for row in plain("clean_card_rows", "label"))
+    for label in labels:
+        assert counts["test", label, label] > 2 * counts["test", label, 1 - label]
+
+
 def test_appending_to_the_history_leaves_earlier_files_alone(spark, data_dir, plain, out_dir):
     rule_quality.metrics_history_append(spark, data_dir, out_dir)
     earlier = files_under(out_dir)
