@@ -1,7 +1,8 @@
 """The four policies, as expressions over a payment and what is known of its customer.
 
-That knowledge is the columns ``tx_count_24h``, ``usual_countries``, ``known_device_count`` and
-``device_known``. They come from a stored profile or from the customer's own earlier payments.
+That knowledge comes from a stored profile or from the customer's own earlier payments. It is the
+columns ``tx_count_24h``, ``known_country_count``, ``country_known``, ``known_device_count`` and
+``device_known``, and for the wording of the details also ``usual_countries``.
 """
 
 from dataclasses import dataclass
@@ -68,9 +69,9 @@ def geo_policy() -> Policy:
     return Policy(
         "geo_mismatch",
         [
-            (F.size(usual) == 0, "warn", no_history),
+            (F.col("known_country_count") == 0, "warn", no_history),
             (country.isNull(), "warn", F.lit("No country provided")),
-            (~F.array_contains(usual, country), "fail", unusual),
+            (~F.col("country_known"), "fail", unusual),
         ],
         passed=F.format_string("Country %s matches usual pattern", country),
     )

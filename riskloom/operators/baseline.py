@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.metrics import is_fraud
-from riskloom.operators.skew import lookup
+from riskloom.operators.skew import broadcast_if_small, lookup
 from riskloom.sources.scratch import checkpointed
 
 TEST_FRACTION = 0.2
@@ -51,7 +51,8 @@ def stratified_split(
         .agg(F.max(F.when(F.col("fits"), F.col("_bin"))).alias("_last_test_bin"))
     )
     split = F.when(F.col("_bin") <= F.col("_last_test_bin"), "test").otherwise("train")
-    return lookup(binned, cuts, ["_class"]).select(*rows.columns, split.alias("split"))
+    with_cuts = lookup(binned, broadcast_if_small(cuts), ["_class"])
+    return with_cuts.select(*rows.columns, split.alias("split"))
 
 
 @dataclass(frozen=True)

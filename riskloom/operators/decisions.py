@@ -62,6 +62,8 @@ def no_history() -> dict[str, Column]:
     return {
         "tx_count_24h": F.lit(1).cast("long"),
         "usual_countries": F.array().cast("array<string>"),
+        "known_country_count": F.lit(0).cast("long"),
+        "country_known": F.lit(False),
         "known_device_count": F.lit(0).cast("long"),
         "device_known": F.lit(False),
     }

@@ -11,7 +11,7 @@ from riskloom.functions.times import micros, period_start
 from riskloom.operators.frames import union_all
 from riskloom.operators.history import CUSTOMER, is_identified, on_timeline, timeline_history
 from riskloom.operators.running import AT, MIN, SUM, as_of, interval_events, trailing_totals
-from riskloom.operators.skew import heavy_keys, lookup
+from riskloom.operators.skew import broadcast_if_small, heavy_keys, lookup
 from riskloom.sources.scratch import checkpointed
 
 BURST_WINDOW = timedelta(seconds=120)
@@ -176,7 +176,7 @@ def matched_refunds(transactions: DataFrame, within: timedelta = timedelta(days=
 
 def evaluate_detectors(transactions: DataFrame) -> DataFrame:
     """The precision and recall of each detector, among the rows that have a scenario."""
-    abusers = refund_abuse(transactions).select("merchant_id")
+    abusers = broadcast_if_small(refund_abuse(transactions).select("merchant_id"))
     flagged = {
         "card_testing": card_testing(transactions),
         "account_takeover": account_takeover(transactions),

@@ -21,7 +21,7 @@ from riskloom.operators.running import (
     trailing_totals,
     up_to,
 )
-from riskloom.operators.skew import by_key_weight, heavy_keys, lookup
+from riskloom.operators.skew import broadcast_if_small, by_key_weight, heavy_keys, lookup
 from riskloom.vocabulary import UNKNOWN
 
 CUSTOMER = ("customer_id",)
@@ -54,8 +54,7 @@ def with_velocity(transactions: DataFrame) -> DataFrame:
 def with_history(transactions: DataFrame) -> DataFrame:
     """Add the columns that the policies read, from the customer's own earlier payments.
 
-    They are ``tx_count_24h``, ``usual_countries``, ``known_device_count`` and ``device_known``.
-    Later rows never change them.
+    ``functions.policies`` lists them. Later rows never change them.
     """
     timeline = on_timeline(transactions)
     known = timeline_history(timeline, heavy_keys(timeline, CUSTOMER)).drop(AT)
@@ -72,7 +71,7 @@ def _is_settled(first_seen: Column) -> Column:
 
 
 def _history_in_windows(rows: DataFrame) -> DataFrame:
-    """All four columns from one shuffle by customer."""
+    """All history columns from one shuffle by customer."""
     same_device = Window.partitionBy(*CUSTOMER, "device_id").orderBy(AT)
     has_device = F.isnotnull("device_id")
     marked = rows.repartition(*CUSTOMER).withColumns(
@@ -82,43 +81,53 @@ def _history_in_windows(rows: DataFrame) -> DataFrame:
         }
     )
     settled = up_to(CUSTOMER, DAY)
-    return marked.withColumns(
+    counted = marked.withColumns(
         {
             "tx_count_24h": trailing_sum(F.lit(1), CUSTOMER, DAY),
             "usual_countries": F.sort_array(F.collect_set("country").over(settled)),
             "known_device_count": F.count_if("_first_use").over(settled),
         }
-    ).drop("_first_use")
+    )
+    return counted.drop("_first_use").withColumns(
+        {
+            "known_country_count": F.size("usual_countries"),
+            "country_known": F.array_contains("usual_countries", F.col("country")).eqNullSafe(True),
+        }
+    )
 
 
 def _history_in_slices(rows: DataFrame) -> DataFrame:
-    """The same columns without ever gathering a customer's rows or devices in one place."""
-
-    def first_seen(column: str) -> DataFrame:
-        return rows.dropna(subset=column).groupBy(*CUSTOMER, column).agg(F.min(AT).alias("_since"))
+    """The same columns from the first sighting of each country and device.
 
-    devices = first_seen("device_id")
-    countries = (
-        first_seen("country")
-        .groupBy(*CUSTOMER)
-        .agg(F.sort_array(F.collect_list(F.struct("country", "_since"))).alias("_countries"))
+    Only ``usual_countries`` gathers anything per customer, and only for callers that read it.
+    """
+    columns = {"country": "country", "device": "device_id"}
+    sightings = {
+        kind: broadcast_if_small(
+            rows.dropna(subset=column).groupBy(*CUSTOMER, column).agg(F.min(AT).alias("_since"))
+        )
+        for kind, column in columns.items()
+    }
+    settles_at = (F.col("_since") + micros(DAY)).alias(AT)
+    discoveries = (
+        seen.select(*CUSTOMER, settles_at, F.lit(1).alias(f"known_{kind}_count"))
+        for kind, seen in sightings.items()
     )
     payments = interval_events(
         rows, CUSTOMER, F.col(AT), F.col(AT) + micros(DAY), {"tx_count_24h": F.lit(1)}
     )
-    new_devices = devices.select(
-        *CUSTOMER, (F.col("_since") + micros(DAY)).alias(AT), F.lit(1).alias("known_device_count")
-    )
-    counted = as_of_in_slices(rows, union_all([payments, new_devices]), CUSTOMER, SUM)
-    joined = lookup(lookup(counted, devices, [*CUSTOMER, "device_id"]), countries, CUSTOMER)
+    known = as_of_in_slices(rows, union_all([payments, *discoveries]), CUSTOMER, SUM)
+    for kind, column in columns.items():
+        known = (
+            lookup(known, sightings[kind], [*CUSTOMER, column])
+            .withColumn(f"{kind}_known", _is_settled(F.col("_since")).eqNullSafe(True))
+            .fillna(0, [f"known_{kind}_count"])
+            .drop("_since")
+        )
+    listed = F.sort_array(F.collect_list(F.struct("country", "_since"))).alias("_countries")
     usual = F.filter("_countries", lambda seen: _is_settled(seen["_since"]))["country"]
-    return joined.withColumns(
-        {
-            "usual_countries": F.coalesce(usual, F.array()),
-            "known_device_count": F.coalesce("known_device_count", F.lit(0)),
-            "device_known": F.coalesce(_is_settled(F.col("_since")), F.lit(False)),
-        }
-    ).drop("_countries", "_since")
+    with_lists = lookup(known, sightings["country"].groupBy(*CUSTOMER).agg(listed), CUSTOMER)
+    return with_lists.withColumn("usual_countries", F.coalesce(usual, F.array())).drop("_countries")
 
 
 def refreshed_profiles(profiles: DataFrame, transactions: DataFrame, as_of: datetime) -> DataFrame:

@@ -23,7 +23,7 @@ from riskloom.functions.times import micros, utc_date
 from riskloom.operators.decisions import no_review
 from riskloom.operators.frames import Steps, with_steps
 from riskloom.operators.prompts import ARRIVAL, with_prompts, with_verdicts
-from riskloom.operators.skew import last_per_key, leading_rows, lookup
+from riskloom.operators.skew import broadcast_if_small, last_per_key, leading_rows, lookup
 from riskloom.settings import DEFAULT_LIMITS, ReviewLimits
 from riskloom.sources.stores import AppendLog
 
@@ -72,8 +72,8 @@ def investigate(
 def with_findings(requests: DataFrame, investigated: DataFrame) -> DataFrame:
     """Requests with the finding of their investigation, if they had one, for ``decide``."""
     unreviewed = no_review()
-    findings = investigated.select("request_id", *unreviewed)
-    return requests.join(findings, "request_id", "left").withColumns(
+    findings = investigated.where(F.col("outcome") != "gated").select("request_id", *unreviewed)
+    return requests.join(broadcast_if_small(findings), "request_id", "left").withColumns(
         {name: F.coalesce(name, default) for name, default in unreviewed.items()}
     )
 

@@ -105,6 +105,8 @@ def with_profiles(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     context = {
         "tx_count_24h": F.coalesce("tx_count_24h", F.lit(1)),
         "usual_countries": F.coalesce("usual_countries", F.array()),
+        "known_country_count": F.coalesce(F.array_size("usual_countries"), F.lit(0)),
+        "country_known": F.array_contains("usual_countries", F.col("country")).eqNullSafe(True),
         "known_device_count": F.coalesce(F.array_size("known_devices"), F.lit(0)),
         "device_known": F.array_contains("known_devices", F.col("device_id")).eqNullSafe(True),
     }

@@ -15,7 +15,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import micros
-from riskloom.operators.skew import by_key_weight, heavy_key_rows, lookup
+from riskloom.operators.skew import (
+    broadcast_if_small,
+    by_key_weight,
+    heavy_key_rows,
+    is_small,
+    lookup,
+)
 from riskloom.sources.scratch import checkpointed
 
 # The column that places a row on its timeline, in microseconds since the epoch.
@@ -139,7 +145,8 @@ def as_of_in_slices(
     states = fold_before(with_slices(instants, AT), keys, [SLICE, AT], values, fold).select(
         *keys, AT, *(fold.combine(f"{name}_before", name).alias(name) for name in values)
     )
-    return lookup(rows, states, [*keys, AT])
+    # Few instants mean that the key is heavy with copies, and then no row needs to move.
+    return lookup(rows, broadcast_if_small(states) if is_small(instants) else states, [*keys, AT])
 
 
 def as_of(

@@ -13,6 +13,8 @@ _HEAVY_KEY_ROWS = 100_000
 _PROBES_PER_HEAVY_KEY = 200
 _LISTED_HEAVY_KEYS = 50_000
 _SALTS = 64
+_BROADCAST_ROWS = 200_000
+_BROADCAST_BYTES = 32 * 2**20
 
 
 def heavy_key_rows(spark: SparkSession) -> int:
@@ -33,6 +35,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a checkpointed table is measured to be small enough to broadcast."""
+    if table.count() > _BROADCAST_ROWS:
+        return False
+    as_text = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (as_text or 0) <= _BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute a table that is usually small, and mark it for broadcast if it really is.
+
+    Left to itself, Spark only learns a derived table's size after shuffling the other side too.
+    """
+    table = checkpointed(table)
+    return F.broadcast(table) if is_small(table) else table
+
+
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from riskloom.operators import layers, quality, reports
 from riskloom.plans import inputs
 from riskloom.sources.csv_files import read_card_csv
 from riskloom.sources.lakehouse import CARD_BRONZE, CARD_GOLD, CARD_SILVER, Lakehouse
+from riskloom.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -27,10 +28,14 @@ def check_source(
     """
     raw = read_card_csv(spark, csv_path)
     raw.createOrReplaceTempView(view)
+    enough = F.col("total_rows") > row_floor
+    balance = quality.class_balance(raw, "class").withColumn("enough_rows", enough)
     if strict:
-        quality.enforce(quality.gate(raw, "card_rows", required=(), row_floor=row_floor))
-    balance = quality.class_balance(raw, "class")
-    return balance.withColumn("enough_rows", F.col("total_rows") > row_floor)
+        balance = checkpointed(balance)
+        found = balance.agg(F.sum("row_count")).first()[0] or 0
+        if found <= row_floor:
+            raise quality.QualityError(f"{csv_path} fails min_rows: {found} <= {row_floor}")
+    return balance
 
 
 def load_bronze(lake: Lakehouse, csv_path: str) -> DataFrame:

@@ -11,6 +11,7 @@ from riskloom.plans import inputs
 from riskloom.plans.model import run_record, start_history
 from riskloom.settings import DEFAULT_RULES, Rules
 from riskloom.sources.lakehouse import MODEL_METRICS, Lakehouse
+from riskloom.sources.scratch import checkpointed
 from riskloom.sources.tables import read_table
 
 
@@ -46,7 +47,8 @@ def metrics_history_append(
     lake = Lakehouse.at(spark, out_dir)
     start_history(lake, read_table(spark, data_dir, "model_runs"))
     flagged = F.col("risk_score") >= rules.flag_from
-    measured = metrics.evaluation(_scored(spark, data_dir), "risk_score", flagged)
+    scored = checkpointed(_scored(spark, data_dir).select("risk_score", "label"))
+    measured = metrics.evaluation(scored, "risk_score", flagged)
     record = run_record(measured, "rules-v1", "all", 0, evaluated_at)
     record = record.withColumn("threshold", F.lit(float(rules.flag_from)))
     lake.add_run(MODEL_METRICS, record, f"rules-{evaluated_at:%Y%m%dT%H%M%S}")

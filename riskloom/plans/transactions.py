@@ -19,9 +19,9 @@ from riskloom.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def load_bronze(lake: Lakehouse, csv_path: str, multiline: bool = True) -> DataFrame:
+def load_bronze(lake: Lakehouse, csv_path: str) -> DataFrame:
     """Replace the bronze table by a CSV file or folder, and report its rows per scenario."""
-    raw = read_transactions_csv(lake.spark, csv_path, multiline)
+    raw = read_transactions_csv(lake.spark, csv_path)
     bronze = lake.replace(TRANSACTION_BRONZE, layers.transaction_bronze(raw, csv_path))
     lake.report("transaction_bronze", bronze.groupBy("scenario_type", "label").count())
     return bronze

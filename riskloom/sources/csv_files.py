@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import schemas
+from riskloom.parallel import side_by_side
 from riskloom.sources.scratch import checkpointed
 from riskloom.sources.tables import FILES_PER_BATCH
 
@@ -19,6 +20,7 @@ _DIALECT = {
 _UTC_INSTANTS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 
 _ROWS_PER_FILE = 500_000
+_BYTES_PER_TASK = 128 * 2**20
 
 
 def read_card_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -26,14 +28,22 @@ def read_card_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CARD_ROWS).options(**_DIALECT).csv(path)
 
 
-def read_transactions_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """A payment feed, file or folder, with its 12 fixed columns. The time stays text.
+def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A payment feed, file or folder, with its 12 fixed columns. The time stays text."""
+    reader = spark.read.schema(schemas.TRANSACTIONS).options(**_DIALECT)
+    return reader.csv(path, multiLine=not _should_split_files(spark, path))
+
 
-    Allowing line breaks inside quotes makes each file one task. For a feed of a few huge files
-    without such breaks, turn ``multiline`` off so that Spark can split them.
+def _should_split_files(spark: SparkSession, path: str) -> bool:
+    """Whether a file is too large for one task, and the feed can safely be cut at line ends.
+
+    It cannot if a line break lies inside quotes, which leaves a line with an odd number of them.
     """
-    reader = spark.read.schema(schemas.TRANSACTIONS).options(**_DIALECT)
-    return reader.csv(path, multiLine=multiline)
+    sizes = spark.read.load(path, "binaryFile")
+    if sizes.where(F.col("length") > _BYTES_PER_TASK).isEmpty():
+        return False
+    quotes = F.regexp_count("value", F.lit('"'))
+    return spark.read.text(path).where(quotes.bitwiseAND(1) == 1).isEmpty()
 
 
 def stream_transactions_csv(
@@ -44,9 +54,11 @@ def stream_transactions_csv(
     return reader.option("maxFilesPerTrigger", files_per_batch).csv(folder, multiLine=True)
 
 
-def write_csv(rows: DataFrame, folder: str, mode: str = "overwrite") -> None:
+def write_csv(
+    rows: DataFrame, folder: str, mode: str = "overwrite", rows_per_file: int = _ROWS_PER_FILE
+) -> None:
     """Write size-bounded files that the readers above return unchanged."""
-    writer = rows.write.options(**_DIALECT, **_UTC_INSTANTS, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer = rows.write.options(**_DIALECT, **_UTC_INSTANTS, maxRecordsPerFile=rows_per_file)
     writer.csv(folder, mode=mode)
 
 
@@ -58,5 +70,8 @@ def export_in_time_order(transactions: DataFrame, csv_folder: str, parquet_folde
     """
     numbered = transactions.withColumn("_tie", F.monotonically_increasing_id())
     ordered = checkpointed(numbered.orderBy("timestamp", "_tie").drop("_tie"))
-    write_csv(ordered, csv_folder)
-    ordered.write.parquet(parquet_folder, mode="overwrite")
+    side_by_side(
+        ordered.sparkSession,
+        lambda: write_csv(ordered, csv_folder),
+        lambda: ordered.write.parquet(parquet_folder, mode="overwrite"),
+    )

@@ -90,12 +90,12 @@ class Lakehouse:
         return rows
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace a table, data and schema, and return it as stored."""
+        """Replace a table, data and schema, and return it as stored.
+
+        Feeds arrive roughly in time order, so each task writes few dates and no shuffle is needed.
+        """
         self._create_database(table)
-        rows = rows.selectExpr(*table.schema.names)
-        if table.date_column:
-            rows = rows.hint("rebalance", table.date_column)
-        rows.write.saveAsTable(
+        rows.selectExpr(*table.schema.names).write.saveAsTable(
             self.sql_name(table),
             format="parquet",
             mode="overwrite",

@@ -4,6 +4,7 @@ import random
 import pytest
 
 from riskloom.operators.linkage import connected_components
+from riskloom.operators.skew import HEAVY_KEY_SETTING
 from riskloom.plans import detectors, history
 from tests.jobs import run_side_by_side
 from tests.support import (
@@ -15,6 +16,7 @@ from tests.support import (
     frame,
     payment,
     rows_of,
+    session_settings,
     write_tables,
 )
 
@@ -85,6 +87,12 @@ def test_history_of_ordinary_customers_takes_one_shuffle(spark, data_dir):
     assert final_plan(history.customer_history(spark, data_dir)).count("Exchange") == 1
 
 
+def test_verdicts_of_heavy_customers_gather_no_list(spark, data_dir):
+    with session_settings(spark, {HEAVY_KEY_SETTING: "100"}):
+        verdicts = history.customer_history(spark, data_dir).drop("usual_countries")
+        assert "collect_list" not in final_plan(verdicts)
+
+
 def test_an_enormous_purchase_does_not_blur_later_sums(spark, tmp_path):
     stranger = {"country": "BR", "device_id": "other"}
     rows = [

@@ -11,7 +11,7 @@ from riskloom import schemas
 from riskloom.operators import layers
 from riskloom.operators.quality import QualityError
 from riskloom.plans import cards, quality, transactions
-from riskloom.sources import lakehouse
+from riskloom.sources import csv_files, lakehouse
 from riskloom.sources.csv_files import read_card_csv, write_csv
 from riskloom.sources.lakehouse import Lakehouse, MissingTableError
 from riskloom.sources.tables import read_table
@@ -143,6 +143,19 @@ def test_transactions_survive_csv_and_a_second_load(spark, lake, tmp_path):
     assert_same_rows(transactions.build_gold(lake), plain("transaction_gold_features"))
 
 
+@pytest.mark.parametrize(("device", "tasks"), [('10", large', 2), ("two\nlines", 1)])
+def test_a_large_file_is_split_unless_that_would_tear_a_field(
+    spark, tmp_path, monkeypatch, device, tasks
+):
+    rows = [payment(str(n), device_id=device) for n in range(100)]
+    write_csv(frame(spark, schemas.TRANSACTIONS, rows).coalesce(1), str(tmp_path / "feed"))
+    monkeypatch.setattr(csv_files, "_BYTES_PER_TASK", 5000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        feed = csv_files.read_transactions_csv(spark, str(tmp_path / "feed"))
+        assert feed.rdd.getNumPartitions() == tasks
+        assert_same_rows(feed, rows)
+
+
 def test_exports_never_go_back_in_time_and_replace_the_last(spark, data_dir, tmp_path, out_dir):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         transactions.export_transactions(spark, data_dir, out_dir)

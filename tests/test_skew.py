@@ -1,5 +1,6 @@
 from datetime import timedelta
 
+import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -60,6 +61,16 @@ def test_a_hot_key_is_split_when_looked_up_in_an_aggregate(spark):
         assert "skew=true" in final_plan(regrouped.where("size > 1"))
 
 
+@pytest.mark.parametrize(
+    ("rows", "width", "small"), [(10, 10, True), (300_000, 1, False), (40, 1_000_000, False)]
+)
+def test_only_tables_measured_as_small_are_broadcast(spark, rows, width, small):
+    table = spark.range(rows).selectExpr("id AS key", f"repeat('x', {width}) AS text")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = skew.lookup(lopsided(spark, 3), skew.broadcast_if_small(table), KEY)
+        assert ("BroadcastHashJoin" in final_plan(joined)) == small
+
+
 def test_leading_rows_are_reduced_before_they_are_shuffled(spark):
     first = skew.leading_rows(lopsided(spark, 9_000).where("key = 0"), "key", ["id"], 3)
     assert "Partial" in final_plan(first)
