@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TAG = "~"
-_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
+_REST_OF_STRING = r'([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 

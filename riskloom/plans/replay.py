@@ -50,9 +50,11 @@ def replay_days(
     results are committed, so one that a stop left unfinished is taken up again.
     """
     in_range = gold.where(F.col("transaction_date").between(str(first), str(last)))
-    due = set(distinct_dates(in_range, "transaction_date"))
-    if not redo:
-        due -= results.done_dates()
+    present = set(distinct_dates(in_range, "transaction_date"))
+    done = {day for day in results.done_dates() if first <= day <= last}
+    due = present if redo else present - done
+    if redo:
+        results.empty_dates(done - present)
     if due:
         rows = replay.transaction_inputs(gold.where(on_dates("transaction_date", due)), store)
         results.overwrite_dates(replay.replay(rows, rules))

@@ -63,6 +63,12 @@ class DatedTable:
         writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=self.rows_per_file)
         writer.parquet(self.path, mode="overwrite", partitionBy=self.date_column)
 
+    def empty_dates(self, dates: Collection[date | None]) -> None:
+        """Replace dates by no rows, which ``overwrite_dates`` cannot express."""
+        nothing = files.no_rows(self.spark, self.schema).drop(self.date_column)
+        for day in dates:
+            nothing.write.parquet(self._folder(day), mode="overwrite")
+
     def rewrite_dates(self, rows: DataFrame, dates: Collection[date | None]) -> None:
         """Make the rows the whole content of ``dates``, even if they stem from this table.
 
@@ -111,7 +117,5 @@ class DatedTable:
         content = self.spark.read.schema(schema).parquet(staged)
         self.overwrite_dates(content.where("_is_row"))
         sizes = content.groupBy(self.date_column).agg(F.count("_is_row").alias("size"))
-        nothing = files.no_rows(self.spark, self.schema).drop(self.date_column)
-        for emptied in distinct_dates(sizes.where("size = 0"), self.date_column):
-            nothing.write.parquet(self._folder(emptied), mode="overwrite")
+        self.empty_dates(distinct_dates(sizes.where("size = 0"), self.date_column))
         files.mark(self.spark, staged, _PUBLISHED)

@@ -69,6 +69,10 @@ def test_days_are_replayed_once_and_redone_singly(spark, tmp_path, out_dir, monk
     }
     assert len(column(results.read(), "decision", by="transaction_id")) == len(rows)
 
+    write_tables(tmp_path / "in", raw_transactions=rows[:1])
+    assert run(first=third, redo=True) == []
+    assert column(results.read(), "label", by="transaction_id").keys() == {"t0", "t1", "t3", "t4"}
+
 
 def test_the_sample_is_the_first_rows_of_each_table(spark, data_dir, plain):
     def first_rows(name):
