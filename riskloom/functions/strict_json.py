@@ -1,8 +1,9 @@
 """Strict reading of JSON objects.
 
-``from_json`` ignores whatever follows the first value, and reads 5 and "5" as the same string.
-So every string in the text, key or value, is first tagged with a leading mark. A field's text then
-shows its JSON type, and an untagged key after the text can only be one that was put there.
+``from_json`` reads 5 and "5" as the same string, and ignores whatever follows the first value.
+So every string in the text, key or value, is first tagged with a leading mark, after which a
+field's text shows its JSON type. The text is then parsed as the first item of a list whose second
+item has an untagged key. That key is only found in its place if the text is a single value.
 """
 
 from collections.abc import Iterable
@@ -12,25 +13,31 @@ from pyspark.sql import functions as F
 
 _TAG = "~"
 _REST_OF_STRING = r'([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
-_STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 
 
 def parse(text: Column, fields: Iterable[str]) -> Column:
     """The named top-level fields of a text, for ``is_object`` and ``field`` to read."""
     tagged = F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_TAG}$1')
-    listed = F.concat(F.lit("["), tagged, F.lit(',{"end":true}]'))
+    listed = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":true}]}'))
     columns = ", ".join(f"`{_TAG}{name}` string" for name in fields)
-    return F.from_json(listed, f"array<struct<{columns}, end boolean>>", _STANDARD_ONLY)
+    schema = f"items array<struct<{columns}, end boolean>>, damage string"
+    return F.from_json(listed, schema, _OPTIONS)
 
 
 def is_object(parsed: Column) -> Column:
     """Whether the parsed text was exactly one standard JSON object."""
-    return F.get(parsed, 0).isNotNull() & F.get(parsed, 1)["end"].isNotNull()
+    first, second = (F.get(parsed["items"], place) for place in (0, 1))
+    return parsed["damage"].isNull() & first.isNotNull() & second["end"].isNotNull()
 
 
 def field(parsed: Column, name: str) -> Column:
     """A field for the functions below; null if absent or JSON null. Of repeats, the last counts."""
-    return F.get(parsed, 0)[_TAG + name]
+    return F.get(parsed["items"], 0)[_TAG + name]
 
 
 def as_string(value: Column) -> Column:

@@ -17,6 +17,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             # On inputs this small, the optimizing Java compiler costs more than it gains.
