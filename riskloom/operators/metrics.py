@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import ratio
 from riskloom.operators.running import totals_below
+from riskloom.sources.scratch import checkpointed
 
 
 def is_fraud() -> Column:
@@ -66,7 +67,7 @@ def ranking_metrics(rows: DataFrame, score: str) -> DataFrame:
     points = rows.groupBy((-F.col(score)).cast("double").alias("rank")).agg(
         F.count_if(is_fraud()).alias("frauds"), F.count_if(~is_fraud()).alias("others")
     )
-    curve = totals_below(points, [], "rank", ["frauds", "others"])
+    curve = totals_below(checkpointed(points), [], "rank", ["frauds", "others"])
     frauds, others = F.col("frauds"), F.col("others")
     caught, mistaken = F.col("frauds_before"), F.col("others_before")
     precision = (caught + frauds) / (caught + frauds + mistaken + others)

@@ -10,7 +10,8 @@ from riskloom.functions.numbers import ratio, rounded, rounded_share
 from riskloom.operators.history import is_identified
 from riskloom.operators.metrics import confusion_counts, fraud_class_metrics, is_fraud
 from riskloom.operators.running import totals_below
-from riskloom.operators.skew import lookup
+from riskloom.operators.skew import broadcast_if_small, lookup
+from riskloom.sources.scratch import checkpointed
 from riskloom.vocabulary import ADVERSE_DECISIONS, DECISIONS, POLICIES
 
 RAW_HOT_DAYS = 90
@@ -46,21 +47,28 @@ def amount_stats_by_label(gold: DataFrame) -> DataFrame:
     Spark's exact percentile holds all of a group's values in one task's memory. Here the middle
     ranks are read off running counts of the distinct amounts instead.
     """
-    labelled = gold.select(F.struct("label").alias("class"), "amount")
-    moments = labelled.groupBy("class").agg(
-        _count("cnt"),
-        rounded(F.min("amount"), 2).alias("min_amount"),
-        rounded(F.avg("amount"), 2).alias("avg_amount"),
-        rounded(F.max("amount"), 2).alias("max_amount"),
-        rounded(F.stddev_samp("amount"), 2).alias("std_amount"),
+    amount, rows, size = F.col("amount"), F.col("rows"), F.col("cnt")
+    amounts = checkpointed(
+        gold.groupBy(F.struct("label").alias("class"), amount).agg(_count("rows"))
     )
-    amounts = labelled.groupBy("class", "amount").agg(_count("rows"))
-    ranked = lookup(totals_below(amounts, ["class"], "amount", ["rows"]), moments, ["class"])
-    half, amount = F.col("cnt") / 2, F.col("amount")
-    lower = F.max(F.when(F.col("rows_before") < half, amount))
-    upper = F.max(F.when(F.col("rows_before") <= half, amount))
-    return ranked.groupBy("class.label", *moments.columns[1:]).agg(
-        rounded(lower / 2 + upper / 2, 2).alias("median_amount")
+    classes = amounts.groupBy("class").agg(
+        F.sum(rows).alias("cnt"), (F.sum(rows * amount) / F.sum(rows)).alias("mean")
+    )
+    ranked = totals_below(amounts, ["class"], "amount", ["rows"])
+    variance = F.try_divide(F.sum(rows * (amount - F.col("mean")) ** 2), size - 1)
+    lower_middle = F.max(F.when(F.col("rows_before") < size / 2, amount))
+    upper_middle = F.max(F.when(F.col("rows_before") <= size / 2, amount))
+    figures = {
+        "min_amount": F.min(amount),
+        "avg_amount": F.first("mean"),
+        "max_amount": F.max(amount),
+        "std_amount": F.sqrt(variance),
+        "median_amount": (lower_middle + upper_middle) / 2,
+    }
+    return (
+        lookup(ranked, broadcast_if_small(classes), ["class"])
+        .groupBy("class.label", size)
+        .agg(*(rounded(figure, 2).alias(name) for name, figure in figures.items()))
     )
 
 

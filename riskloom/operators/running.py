@@ -90,10 +90,10 @@ def totals_below(
 ) -> DataFrame:
     """Add ``<count>_before``: each count summed over the key's points with a smaller ``value``.
 
-    Points are unique on ``keys`` and the numeric ``value``. They are sliced unless they are
-    counted to be few enough for one task.
+    Points are checkpointed, and unique on ``keys`` and the numeric ``value``. They are sliced
+    unless they are counted to be few enough for one task.
     """
-    points, order = checkpointed(points), [value]
+    order = [value]
     if points.count() > heavy_key_rows(points.sparkSession):
         points, order = with_slices(points, value), [SLICE, value]
     totals = fold_before(points, keys, order, counts, SUM).drop(SLICE)

@@ -2,9 +2,10 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
-from riskloom import ReviewLimits, Rules, cli
+from riskloom import ReviewLimits, Rules, cli, schemas
 from riskloom.jobs import table_jobs
-from tests.support import column, request, write_tables
+from riskloom.sources.csv_files import write_csv
+from tests.support import column, frame, payment, request, write_tables
 
 
 def parameters(job, **settings):
@@ -60,3 +61,18 @@ def test_a_missing_table_ends_with_a_message(tables, out_dir, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["replay-days", "--data", tables, "--out", out_dir])
     assert "gold.synthetic_features is missing" in capsys.readouterr().err
+
+
+def test_the_log_is_compacted_from_the_command_line(spark, tables, tmp_path, out_dir, capsys):
+    day = tmp_path / "log" / "2024" / "01" / "09"
+    day.mkdir(parents=True)
+    (day / "events.jsonl").write_text("a\nbc\na\n")
+    cli.main(["compact-audit-log", "--log", str(tmp_path / "log"), "--out", out_dir])
+    assert "|2024-01-08|1|3|2|4|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_landed_files_are_loaded_from_the_command_line(spark, tables, tmp_path, out_dir, capsys):
+    landing = str(tmp_path / "landing")
+    write_csv(frame(spark, schemas.TRANSACTIONS, [payment("t", label=1)]), landing)
+    cli.main(["ingest-stream", "--landing", landing, "--out", out_dir])
+    assert "|2024-01-10|1|1|20.0|" in capsys.readouterr().out.replace(" ", "")

@@ -41,7 +41,7 @@ def test_a_failed_check_stops_everything_after_it(run, out_dir):
     assert not files_under(out_dir)
 
 
-def test_a_stopped_run_resumes_without_redoing_or_doubling(run, out_dir, monkeypatch):
+def test_a_stopped_run_resumes_without_redoing_or_doubling(spark, run, out_dir, monkeypatch):
     mark = files.mark
 
     def fail_after_the_baseline(spark, folder, marker):
@@ -65,3 +65,7 @@ def test_a_stopped_run_resumes_without_redoing_or_doubling(run, out_dir, monkeyp
         ("silver.creditcard_cleaned", 40, 10),
     ]
     assert finished <= files_under(out_dir)
+
+    Lakehouse(spark, out_dir, prefix="later_").attach()
+    for name, rows, _ in run().collect():
+        assert spark.sql(f"SELECT count(*) FROM later_{name}").first()[0] == rows
