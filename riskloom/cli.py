@@ -16,6 +16,7 @@ from riskloom.operators import reports
 from riskloom.operators.quality import CARD_ROW_FLOOR, QualityError
 from riskloom.plans import audit, inputs, nightly, replay
 from riskloom.session import build_session
+from riskloom.sources import layout
 from riskloom.sources.http_services import json_endpoint
 from riskloom.sources.lakehouse import TRANSACTION_GOLD, Lakehouse, MissingTableError
 from riskloom.sources.tables import read_table
@@ -125,13 +126,13 @@ def _nightly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _replay_days(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     lake = Lakehouse.at(spark, options.out)
     gold, store = lake.read(TRANSACTION_GOLD), inputs.feature_store(spark, options.data)
-    results = replay.daily_results(spark, lake.root)
+    results = layout.daily_results(spark, lake.root)
     replay.replay_days(gold, store, results, options.first, options.last, options.redo)
     return reports.daily_decisions(results.read()).orderBy("transaction_date", "decision")
 
 
 def _compact_audit_log(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    weekly = audit.weekly_log(spark, options.out)
+    weekly = layout.weekly_audit_log(spark, options.out)
     audit.compact_log(options.log, weekly)
     return audit.weekly_summary(weekly).orderBy("week_start")
 

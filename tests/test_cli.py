@@ -49,7 +49,8 @@ def test_unusable_settings_are_named(job, settings, complaint, monkeypatch):
 @pytest.fixture
 def tables(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    return write_tables(tmp_path / "in", score_requests=[request(1, amount=20.0)])
+    rows = {"score_requests": [request(1)], "raw_transactions": [payment("t")]}
+    return write_tables(tmp_path / "in", **rows)
 
 
 def test_a_job_runs_with_its_settings_and_saves_its_result(spark, tables, out_dir):
@@ -63,6 +64,14 @@ def test_a_missing_table_ends_with_a_message(tables, out_dir, capsys):
     assert "gold.synthetic_features is missing" in capsys.readouterr().err
 
 
+def test_stored_gold_is_replayed_and_queried(tables, out_dir, capsys):
+    cli.main(["run", "transaction_gold_features", "--data", tables, "--out", out_dir])
+    cli.main(["replay-days", "--data", tables, "--out", out_dir])
+    cli.main(["sql", "--out", out_dir, "SELECT amount + 1 FROM gold.synthetic_features"])
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|2024-01-10|approve|1|0|0.0|" in shown and "|21.0|" in shown
+
+
 def test_the_log_is_compacted_from_the_command_line(spark, tables, tmp_path, out_dir, capsys):
     day = tmp_path / "log" / "2024" / "01" / "09"
     day.mkdir(parents=True)
