@@ -82,6 +82,11 @@ def _outlying(component: str) -> Column:
     return F.col(component) < OUTLYING_COMPONENT
 
 
+def has_outlying_component() -> Column:
+    """Whether any component fires a signal. If none does, a row scores as if it had none."""
+    return F.least(*COMPONENT_WEIGHTS) < OUTLYING_COMPONENT
+
+
 def score(signals: list[Signal]) -> Column:
     """The weights of the signals that fire, capped at 1. A missing input fires nothing.
 

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import schemas
-from riskloom.functions.scores import COMPONENT_WEIGHTS
+from riskloom.functions.scores import COMPONENT_WEIGHTS, has_outlying_component
 from riskloom.functions.validation import all_hold, request_rules, violations
 from riskloom.operators.decisions import decide
 from riskloom.operators.frames import union_all, with_absent_columns
 from riskloom.operators.requests import component_inputs
-from riskloom.operators.skew import lookup
+from riskloom.operators.skew import broadcast_if_small, lookup
 from riskloom.settings import DEFAULT_RULES, Rules
 from riskloom.vocabulary import REFUSED, UNKNOWN
 
@@ -53,9 +53,13 @@ def card_inputs(gold: DataFrame, *more: str) -> DataFrame:
 
 
 def with_stored_components(gold: DataFrame, store: DataFrame) -> DataFrame:
-    """Gold transactions with the card components that the feature store holds for them."""
+    """Gold transactions with their card components from the feature store, where those matter.
+
+    Most stored maps fire no signal, and leaving them out keeps the joined side small.
+    """
     components = (value.alias(name) for name, value in component_inputs("features").items())
-    return lookup(gold, store.select("transaction_id", *components), ["transaction_id"])
+    telling = store.select("transaction_id", *components).where(has_outlying_component())
+    return lookup(gold, broadcast_if_small(telling), ["transaction_id"])
 
 
 def transaction_inputs(gold: DataFrame, store: DataFrame) -> DataFrame:

@@ -77,7 +77,9 @@ def with_slices(points: DataFrame, value: str) -> DataFrame:
     The cuts are the column's quantiles, so a burst is cut as finely as a lull is coarsely. This
     reads the points, which should be checkpointed.
     """
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = points.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    tasks = int(initial or settings.get("spark.sql.shuffle.partitions"))
     count = min(_SLICES_PER_TASK * tasks, _MAX_SLICES)
     cuts = points.approxQuantile(value, [step / count for step in range(1, count)], 0.25 / count)
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})

@@ -83,17 +83,16 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that have too many rows for one task; None if no key has.
 
     Sizes are estimated, which is safe: the answer only routes rows between two exact methods.
-    If the heavy keys are too many to list, all keys count as heavy.
+    If there are very many, the heaviest 50,000 are named; each other then has less than a
+    50,000th of all rows, which is about a task's fair share.
     """
     limit = heavy_key_rows(rows.sparkSession)
     fraction = min(1.0, _PROBES_PER_HEAVY_KEY / limit)
     key_hash = f"xxhash64(`{'`, `'.join(keys)}`)"
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.expr(key_hash)).count()
-    found = sizes.where(F.col("count") > limit * fraction).take(_LISTED_HEAVY_KEYS + 1)
-    if len(found) > _LISTED_HEAVY_KEYS:
-        return F.lit(True)
-    listed = ", ".join(str(row[0]) for row in found)
-    return F.expr(f"{key_hash} IN ({listed})") if found else None
+    heaviest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
+    listed = ", ".join(str(row[0]) for row in heaviest.take(_LISTED_HEAVY_KEYS))
+    return F.expr(f"{key_hash} IN ({listed})") if listed else None
 
 
 def by_key_weight(

@@ -78,11 +78,13 @@ def run_record(
 def train_and_evaluate(lake: Lakehouse, run_id: str | None = None) -> DataFrame:
     """Fit on most of card gold, measure on the rest, and add the result to the metrics history.
 
-    The class counts and confusion matrices of both splits are kept as a report.
+    The class counts of both splits are logged, and their confusion matrices kept as a report.
     """
     scored = _held_out_scores(lake.read(CARD_GOLD).select("features", "label"))
     cells = lake.report("baseline_confusion", metrics.confusion_matrix(scored, "split"))
-    train_size = cells.where("split = 'train'").agg(F.sum("row_count")).first()[0] or 0
+    classes = cells.groupBy("split", metrics.is_fraud()).sum("row_count").collect()
+    log.info("Rows by split and whether they are fraud: %s", sorted(map(tuple, classes)))
+    train_size = sum(rows for split, _, rows in classes if split == "train")
     measured = metrics.evaluation(scored.where(_is_test()), "probability", _predicts_fraud())
     record = run_record(measured, BASELINE_VERSION, "test", train_size, datetime.now(UTC))
     return lake.add_run(MODEL_METRICS, record, run_id or uuid.uuid4().hex)

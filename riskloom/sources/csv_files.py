@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom import schemas
 from riskloom.parallel import side_by_side
 from riskloom.sources.scratch import checkpointed
-from riskloom.sources.tables import FILES_PER_BATCH
+from riskloom.sources.tables import BYTES_PER_TASK, FILES_PER_BATCH
 
 # RFC 4180 quoting with padding kept. A header that differs from the schema fails the read.
 _DIALECT = {
@@ -20,7 +20,6 @@ _DIALECT = {
 _UTC_INSTANTS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 
 _ROWS_PER_FILE = 500_000
-_BYTES_PER_TASK = 128 * 2**20
 
 
 def read_card_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -40,7 +39,7 @@ def _should_split_files(spark: SparkSession, path: str) -> bool:
     It cannot if a line break lies inside quotes, which leaves a line with an odd number of them.
     """
     sizes = spark.read.load(path, "binaryFile")
-    if sizes.where(F.col("length") > _BYTES_PER_TASK).isEmpty():
+    if sizes.where(F.col("length") > BYTES_PER_TASK).isEmpty():
         return False
     quotes = F.regexp_count("value", F.lit('"'))
     return spark.read.text(path).where(quotes.bitwiseAND(1) == 1).isEmpty()

@@ -1,6 +1,7 @@
 """Marker files and folder listings, through the file system that Spark itself uses for a path."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of a file, named by a URI as Spark reports it."""
+    system, location = hadoop_path(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def mark(spark: SparkSession, folder: str, marker: str) -> None:
     """Leave an empty marker file in a folder, creating the folder if need be."""
     system, location = hadoop_path(spark, f"{folder}/{marker}")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import schemas
-from riskloom.sources.files import literal_pattern
+from riskloom.sources import files
 
 INPUT_TABLES = {
     "raw_transactions": schemas.TRANSACTIONS,
@@ -20,9 +20,7 @@ INPUT_TABLES = {
 }
 
 FILES_PER_BATCH = 1000
-
-# A table with fewer than one file for this many cores may leave most of them idle.
-_SPARSE = 2
+BYTES_PER_TASK = 128 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -36,9 +34,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def on_all_cores(table: DataFrame) -> DataFrame:
-    """Spread a table of very few files before costly work on its rows. Others are left alone."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if len(table.inputFiles()) * _SPARSE < cores else table
+    """Spread a table of a few small files before costly work on its rows. Others stay as read."""
+    spark, paths = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    leaves_cores_idle = 2 * len(paths) < cores
+    if leaves_cores_idle and all(files.size(spark, path) <= BYTES_PER_TASK for path in paths):
+        return table.repartition(cores)
+    return table
 
 
 def stream_table(
@@ -46,6 +48,6 @@ def stream_table(
 ) -> DataFrame:
     """An input table as a stream of the files that it has and gains."""
     # A file stream takes a single file only if it is named by a pattern.
-    pattern = table_path(literal_pattern(str(data_dir)), f"{{{name}}}")
+    pattern = table_path(files.literal_pattern(str(data_dir)), f"{{{name}}}")
     reader = spark.readStream.schema(INPUT_TABLES[name])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

@@ -149,7 +149,7 @@ def test_a_large_file_is_split_unless_that_would_tear_a_field(
 ):
     rows = [payment(str(n), device_id=device) for n in range(100)]
     write_csv(frame(spark, schemas.TRANSACTIONS, rows).coalesce(1), str(tmp_path / "feed"))
-    monkeypatch.setattr(csv_files, "_BYTES_PER_TASK", 5000)
+    monkeypatch.setattr(csv_files, "BYTES_PER_TASK", 5000)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
         feed = csv_files.read_transactions_csv(spark, str(tmp_path / "feed"))
         assert feed.rdd.getNumPartitions() == tasks

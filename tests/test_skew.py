@@ -40,11 +40,11 @@ def test_heavy_keys_are_found_and_light_ones_are_not(spark):
         assert skew.heavy_keys(lopsided(spark, 6_000), KEY) is None
 
 
-def test_all_keys_count_as_heavy_if_too_many_are(spark, monkeypatch):
+def test_the_heaviest_keys_are_named_if_too_many_are_heavy(spark, monkeypatch):
     monkeypatch.setattr(skew, "_LISTED_HEAVY_KEYS", 3)
-    rows = spark.range(50).selectExpr("if(id < 40, id % 4, id) AS key")
+    rows = spark.range(100).selectExpr("floor(sqrt(id)) AS key")
     with session_settings(spark, {skew.HEAVY_KEY_SETTING: "5"}):
-        assert rows.where(skew.heavy_keys(rows, KEY)).count() == 50
+        assert {row.key for row in rows.where(skew.heavy_keys(rows, KEY)).collect()} == {7, 8, 9}
 
 
 def test_a_hot_key_is_split_when_looked_up_in_an_aggregate(spark):
