@@ -55,9 +55,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable
 ) -> DataFrame:
-    rest = F.struct(*(name for name in rows.columns if name not in keys))
-    chosen = rows.groupBy(*keys).agg(pick(rest, F.struct(*order)).alias("_row"))
-    return chosen.select(*keys, "_row.*")
+    """Each column is picked by itself, so that Spark can drop those that nothing reads.
+
+    That needs an ``order`` in which only equal rows tie.
+    """
+    place = F.struct(*order) if len(order) > 1 else F.col(*order)
+    picked = (pick(name, place).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*picked)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

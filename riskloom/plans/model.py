@@ -1,5 +1,6 @@
 """Training, saving and evaluating the logistic baseline."""
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict
@@ -26,6 +27,8 @@ from riskloom.sources.scratch import checkpointed, output_folder
 from riskloom.sources.tables import read_table
 from riskloom.vocabulary import ADVERSE_DECISIONS
 
+log = logging.getLogger(__name__)
+
 BASELINE_VERSION = "lr-baseline-v1"
 CARD_DATASET = "kaggle_creditcard"
 
