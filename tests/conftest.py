@@ -7,6 +7,10 @@ from riskloom.operators.skew import HEAVY_KEY_SETTING
 from riskloom.session import build_session
 from tests.support import PlainSql, session_settings
 
+# On inputs this small, the optimizing Java compiler and the default collector cost more than they
+# gain.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,8 +24,7 @@ def spark():
             "spark.stage.maxConsecutiveAttempts": "50",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # On inputs this small, the optimizing Java compiler costs more than it gains.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
