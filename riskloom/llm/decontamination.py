@@ -17,6 +17,7 @@ from riskloom.operators.skew import broadcast_if_small
 from riskloom.sources.scratch import checkpointed
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+_STRETCH_WORDS = 64
 _BROADCAST_BYTES = 64 * 2**20
 _FILTER_SLOTS = 2**22
 
@@ -59,25 +60,41 @@ class SpacedSeeds:
         return range(self.shortest_mask - self.window, self.window)
 
 
-def _seeds(rows: DataFrame, owner: Column, scheme: SpacedSeeds) -> DataFrame:
-    """A ``seed`` for each word ``position`` and mask, with the hashes of the words around it."""
+def _stretches(rows: DataFrame, owner: Column, scheme: SpacedSeeds) -> DataFrame:
+    """Word hashes in short stretches with their context, so later rows never carry a whole text."""
     words = F.regexp_extract_all(F.upper("text"), F.lit(_WORD), 0)
-    hashed = rows.select(owner, F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
+    margin = F.array_repeat(F.lit(None).cast("long"), -scheme.context.start)
+    hashes = F.concat(margin, F.transform(words, lambda word: F.xxhash64(word)))
+    n_words = F.size("hashes") + scheme.context.start
+    last = F.greatest(n_words - scheme.shortest_mask, F.lit(0))
+
+    def stretch(first: Column) -> Column:
+        return F.struct(
+            first.alias("first"),
+            F.least(first + _STRETCH_WORDS - 1, last).alias("last"),
+            F.slice("hashes", first + 1, _STRETCH_WORDS + len(scheme.context)).alias("words"),
+            n_words.alias("n_words"),
+        )
+
+    stretches = F.transform(F.sequence(F.lit(0), last, F.lit(_STRETCH_WORDS)), stretch)
+    return rows.select(owner, hashes.alias("hashes")).select("*", F.inline(stretches)).drop("hashes")
 
-    def word_at(offset: int) -> Column:
-        return F.get("words", F.col("position") + offset)
+
+def _seeds(rows: DataFrame, owner: Column, scheme: SpacedSeeds) -> DataFrame:
+    """A ``seed`` for each word ``position`` and mask, with the words around it as ``context``."""
+    place = F.col("place")
 
     def seed(number: int, mask: str) -> Column:
-        return F.xxhash64(F.lit(number), *(word_at(n) for n, bit in enumerate(mask) if bit == "1"))
+        offsets = (n - scheme.context.start for n, bit in enumerate(mask) if bit == "1")
+        return F.xxhash64(F.lit(number), *(F.get("words", place + offset) for offset in offsets))
 
-    last = F.greatest(F.size("words") - scheme.shortest_mask, F.lit(0))
     seeds = F.array(*(seed(number, mask) for number, mask in enumerate(scheme.masks)))
-    around = {"context": F.array(*map(word_at, scheme.context)), "n_words": F.size("words")}
     return (
-        hashed.withColumn("position", F.explode(F.sequence(F.lit(0), last)))
+        _stretches(rows, owner, scheme)
+        .select("*", F.posexplode(F.sequence("first", "last")).alias("place", "position"))
         .withColumn("seed", F.explode(seeds))
-        .withColumns(around)
-        .drop("words")
+        .withColumn("context", F.slice("words", place + 1, len(scheme.context)))
+        .drop("first", "last", "words", "place")
     )
 
 
@@ -116,10 +133,8 @@ def _windows(
     seeds = _seeds(documents, document_key().alias("key"), scheme)
     hits = _hits(seeds, wanted, wanted.count() * row_bytes <= broadcast_bytes)
 
-    agreeing = sum(
-        F.when(F.col("context")[n] == F.col("expected")[n], F.lit(1 << n).cast("long")).otherwise(0)
-        for n in range(len(scheme.context))
-    )
+    same = F.zip_with("context", "expected", lambda a, b: F.when(a == b, 1).otherwise(0))
+    agreeing = F.aggregate(F.reverse(same), F.lit(0).cast("long"), lambda bits, bit: 2 * bits + bit)
     shifted = hits.withColumn("agreeing", agreeing).withColumn(
         "shift", F.explode(F.sequence("earliest", "latest"))
     )
