@@ -7,7 +7,8 @@ _DECIMAL = r"\A[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _INTEGER = r"\A[+-]?\d++\z"
 
 # A quoted or a bare CSV field. Possessive quantifiers keep long fields off the regex stack.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf'{_QUOTED}|[^",]*+'
 
 
 def empty_as_null(text: Column) -> Column:
@@ -32,10 +33,23 @@ def csv_fields(line: Column) -> Column:
     return F.when(well_quoted, F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"), 1))
 
 
+def loose_csv_fields(line: Column) -> Column:
+    """Like ``csv_fields``, but a quote that does not enclose a whole field is ordinary text."""
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"), 1)
+    return F.when(line.contains('"'), matched).otherwise(F.split(line, ","))
+
+
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a CSV line that starts a record ends inside a quoted field."""
+    earlier_fields = rf'(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+'
+    return line.contains('"') & line.rlike(rf'\A{earlier_fields}"(?:[^"]++|"")*+\z')
+
+
 def csv_value(field: Column) -> Column:
     """The text that one of ``csv_fields`` stands for; null if that is empty."""
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(field.isin("", '""'), None).when(is_quoted, inside).otherwise(field)
 
 
 def joined_or(separator: str, pieces: list[Column], fallback: str) -> Column:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 _LOCAL_TIME = r"(?!0000)\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _ZONE = r"(?:Z|[+-]\d\d:[0-5]\d)"
 
+# Options with which Spark's CSV and JSON writers give instants in UTC, to the microsecond.
+UTC_INSTANTS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
+
 _SECONDS_PER_DAY = 86_400
 _SECONDS_PER_HOUR = 3_600
 
@@ -30,6 +33,11 @@ def parse_instant(text: Column) -> Column:
     return zoned.try_cast("timestamp")
 
 
+def iso_text(instant: str) -> Column:
+    """An instant as ISO-8601 text in UTC, whatever the session's zone."""
+    return F.get_json_object(F.to_json(F.array(instant), UTC_INSTANTS), "$[0]")
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.times import UTC_INSTANTS
+
 # Groups of new columns, where each group may read those of the groups before it.
 Steps = Sequence[dict[str, Column]]
 
@@ -34,3 +36,13 @@ def with_absent_columns(rows: DataFrame, defaults: Mapping[str, Column]) -> Data
     present = set(rows.columns)
     absent = (value.alias(name) for name, value in defaults.items() if name not in present)
     return rows.select("*", *absent)
+
+
+def row_hash(columns: Sequence[Column | str]) -> Column:
+    """A 64-bit hash of columns of any type, in which it matters which of them are null."""
+    return F.xxhash64(F.to_json(F.struct(*columns), UTC_INSTANTS))
+
+
+def checksum(columns: Sequence[Column | str]) -> Column:
+    """An aggregate: the number of rows and the sum of their hashes, as text."""
+    return F.concat_ws("_", F.count("*"), F.sum(row_hash(columns).cast("decimal(28)")))

@@ -1,12 +1,20 @@
 """Header CSV files of card rows and transactions, and time-ordered exports."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import schemas
+from riskloom.functions.text import csv_fields, csv_value, leaves_quote_open, loose_csv_fields
+from riskloom.functions.times import UTC_INSTANTS
+from riskloom.operators.frames import with_costly_column
+from riskloom.operators.quality import QualityError
+from riskloom.operators.running import SUM, fold_before
+from riskloom.operators.skew import broadcast_if_small, lookup
 from riskloom.parallel import side_by_side
 from riskloom.sources.scratch import checkpointed
-from riskloom.sources.tables import BYTES_PER_TASK, FILES_PER_BATCH
+from riskloom.sources.text_lines import numbered, read_lines
 
 # RFC 4180 quoting with padding kept. A header that differs from the schema fails the read.
 _DIALECT = {
@@ -17,9 +25,13 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_UTC_INSTANTS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
+_HEADER = ",".join(f'"?{name}"?' for name in schemas.TRANSACTIONS.names)
+_FILE = ["source_file"]
+_LONGEST_RECORD = 64 * 2**20
 
 _ROWS_PER_FILE = 500_000
+# Spark's file names only sort in order while these two counters keep their width.
+_MOST_TASKS, _MOST_FILES_PER_TASK = 100_000, 1000
 
 
 def read_card_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -28,49 +40,115 @@ def read_card_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A payment feed, file or folder, with its 12 fixed columns. The time stays text."""
-    reader = spark.read.schema(schemas.TRANSACTIONS).options(**_DIALECT)
-    return reader.csv(path, multiLine=not _should_split_files(spark, path))
+    """A payment feed, file or folder, as ``parse_transactions`` reads it. A broken file raises."""
+    rows, broken = parse_transactions(read_lines(spark.read, path))
+    if examples := broken.take(3):
+        raise QualityError("; ".join(f"{file} has {fault}" for file, fault in examples))
+    return rows.drop(*_FILE)
 
 
-def _should_split_files(spark: SparkSession, path: str) -> bool:
-    """Whether a file is too large for one task, and the feed can safely be cut at line ends.
+def parse_transactions(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows in payment CSV lines, and each broken ``source_file`` with its ``fault``.
 
-    It cannot if a line break lies inside quotes, which leaves a line with an odd number of them.
+    Rows have the 12 fixed columns, with the time as text, and ``source_file``. A record ends at LF
+    or CRLF outside quotes, and blank ones are skipped. Missing fields and unreadable numbers are
+    null. A file without the header, or in which a quoted field runs over a line end and the quotes
+    do not pair up, is broken and gives no rows, since its records cannot be told apart.
     """
-    sizes = spark.read.load(path, "binaryFile")
-    if sizes.where(F.col("length") > BYTES_PER_TASK).isEmpty():
-        return False
-    quotes = F.regexp_count("value", F.lit('"'))
-    return spark.read.text(path).where(quotes.bitwiseAND(1) == 1).isEmpty()
+    line = F.col("line")
+    surveyed = lines.groupBy(*_FILE).agg(
+        F.bool_or(_is_header(line)).alias("has_header"),
+        F.bool_and(_is_blank(line)).alias("is_blank"),
+        F.bool_or(leaves_quote_open(line)).alias("wraps"),
+    )
+    unusual = checkpointed(surveyed.where("wraps OR NOT (has_header OR is_blank)"))
+    broken = unusual.where("NOT has_header").select(
+        *_FILE, F.lit("no matching header").alias("fault")
+    )
+    records = lines.select(*_FILE, "line")
+    if not unusual.isEmpty():
+        joined, misquoted = _wrapped_records(numbered(lines, unusual.where("has_header")))
+        broken = broken.union(misquoted.withColumn("fault", F.lit("an unclosed or stray quote")))
+        records = _without(records, unusual).unionByName(_without(joined, misquoted))
+
+    body = records.where(~_is_header(line) & ~_is_blank(line))
+    split = with_costly_column(body, "fields", loose_csv_fields(_unterminated(line)))
+    values = (
+        csv_value(F.get("fields", place)).try_cast(field.dataType).alias(field.name)
+        for place, field in enumerate(schemas.TRANSACTIONS)
+    )
+    return split.select(*values, *_FILE), broken
+
+
+def _is_header(line: Column) -> Column:
+    return line.rlike(rf"(?i)\A{_HEADER}\r?\z")
+
+
+def _is_blank(line: Column) -> Column:
+    return F.trim(line).isin("", "\r")
 
 
-def stream_transactions_csv(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The payment files that land in a folder, as a stream."""
-    reader = spark.readStream.schema(schemas.TRANSACTIONS).options(**_DIALECT)
-    return reader.option("maxFilesPerTrigger", files_per_batch).csv(folder, multiLine=True)
+def _unterminated(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _without(records: DataFrame, some_files: DataFrame) -> DataFrame:
+    return lookup(records, broadcast_if_small(some_files.select(*_FILE)), _FILE, "left_anti")
+
+
+def _wrapped_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Numbered lines joined while a quote is open, and the files in which that goes wrong."""
+    order, record = ["block", "line_no"], [*_FILE, "ends_before"]
+    quoted = lines.withColumn("quotes", F.regexp_count("line", F.lit('"')))
+    counted = fold_before(quoted, _FILE, order, ["quotes"], SUM)
+    ends = 1 - (F.zeroifnull("quotes_before") + F.col("quotes")) % 2
+    grouped = fold_before(
+        checkpointed(counted.withColumn("ends", ends)), _FILE, order, ["ends"], SUM
+    )
+    grouped = checkpointed(grouped.fillna(0, ["ends_before"]))
+
+    runs_away = (F.max("ends") == 0) | (F.sum(F.octet_length("line")) > _LONGEST_RECORD)
+    sized = grouped.groupBy(*record).agg(runs_away.alias("runs_away"))
+    unclosed = sized.where("runs_away").select(*_FILE)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+    joined = _without(grouped, unclosed).groupBy(*record).agg(
+        text.alias("line")
+    ).drop("ends_before")
+    line = F.col("line")
+    stray = joined.where(line.contains("\n") & csv_fields(_unterminated(line)).isNull())
+    return joined, checkpointed(unclosed.union(stray.select(*_FILE)).distinct())
 
 
 def write_csv(
     rows: DataFrame, folder: str, mode: str = "overwrite", rows_per_file: int = _ROWS_PER_FILE
 ) -> None:
     """Write size-bounded files that the readers above return unchanged."""
-    writer = rows.write.options(**_DIALECT, **_UTC_INSTANTS, maxRecordsPerFile=rows_per_file)
+    writer = rows.write.options(**_DIALECT, **UTC_INSTANTS, maxRecordsPerFile=rows_per_file)
     writer.csv(folder, mode=mode)
 
 
-def export_in_time_order(transactions: DataFrame, csv_folder: str, parquet_folder: str) -> None:
+def export_in_time_order(
+    transactions: DataFrame,
+    csv_folder: str,
+    parquet_folder: str,
+    rows_per_file: int = _ROWS_PER_FILE,
+) -> None:
     """Replace two folders by files that, taken in name order, never go back in ``timestamp``.
 
     One distributed sort serves both formats. Row numbers break ties, so that even a flood of
-    copies at one instant is spread over several files.
+    copies at one instant is spread over several files. Files grow beyond ``rows_per_file`` only
+    where their names would otherwise sort wrongly.
     """
-    numbered = transactions.withColumn("_tie", F.monotonically_increasing_id())
-    ordered = checkpointed(numbered.orderBy("timestamp", "_tie").drop("_tie"))
+    spark = transactions.sparkSession
+    rows = checkpointed(transactions.withColumn("_tie", F.monotonically_increasing_id()))
+    tasks = max(rows.count() // _ROWS_PER_FILE + 1, spark.sparkContext.defaultParallelism)
+    ranges = rows.repartitionByRange(min(tasks, _MOST_TASKS), "timestamp", "_tie")
+    ordered = checkpointed(ranges.sortWithinPartitions("timestamp", "_tie").drop("_tie"))
+    fullest = ordered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0
+    rows_per_file = max(rows_per_file, math.ceil(fullest / _MOST_FILES_PER_TASK))
+    parquet = ordered.write.option("maxRecordsPerFile", rows_per_file)
     side_by_side(
-        ordered.sparkSession,
-        lambda: write_csv(ordered, csv_folder),
-        lambda: ordered.write.parquet(parquet_folder, mode="overwrite"),
+        spark,
+        lambda: write_csv(ordered, csv_folder, rows_per_file=rows_per_file),
+        lambda: parquet.parquet(parquet_folder, mode="overwrite"),
     )
