@@ -52,6 +52,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
+def matching(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key has arrived. They are not shuffled if such keys are few."""
+    if stored.isEmpty():
+        return stored
+    return lookup(stored, broadcast_if_small(arrived.select(*keys).distinct()), keys, "left_semi")
+
+
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable
 ) -> DataFrame:

@@ -21,7 +21,7 @@ def upsert_by_line(
     if not table.exists():
         table.overwrite_dates(incoming)
         return
-    table.finish_rewrites()
+    table.finish_changes()
     day = table.date_column
     stored = table.read()
     incoming = checkpointed(incoming)

@@ -7,8 +7,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run the actions at once and return their results. A failure is raised once all have ended."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+def side_by_side(
+    spark: SparkSession, *actions: Callable[[], object], at_once: int | None = None
+) -> list:
+    """Run the actions, all or some at once, and return their results.
+
+    A failure is raised once all have ended.
+    """
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -68,6 +68,9 @@ FEATURE_LOADS = record(
     load_id=LONG, transaction_id=STRING, loaded_at=TIMESTAMP, features=FEATURE_MAP
 )
 
+# gold_table names the table that a map was published from; it is null on bulk loads.
+STORED_FEATURES = record(*FEATURE_LOADS, gold_table=STRING)
+
 CUSTOMER_PROFILES = record(
     customer_id=STRING, tx_count_24h=LONG, usual_countries=STRINGS, known_devices=STRINGS
 )
@@ -192,6 +195,7 @@ TRANSACTION_GOLD = record(
     label=INT,
     scenario_type=STRING,
     dataset_source=STRING,
+    line_id=LONG,
 )
 
 REPLAY_RESULTS = record(
@@ -207,6 +211,15 @@ REPLAY_RESULTS = record(
     reasons=STRING,
 )
 
+TRANSACTION_DECISIONS = record(
+    *REPLAY_RESULTS,
+    transaction_timestamp=TIMESTAMP,
+    amount=DOUBLE,
+    line_id=LONG,
+    hour_of_day=INT,
+    normalised_amount=DOUBLE,
+)
+
 DECISION_METRICS = record(
     dataset_source=STRING,
     error_rows=LONG,
@@ -271,11 +284,14 @@ AUDIT_RECORDS = record(
     metadata=T.MapType(STRING, STRING),
 )
 
-# An audit event as it is loaded from the log; free-form metadata stays JSON text.
+# An audit event as it is loaded from the log; free-form metadata stays JSON text. The file and
+# line number are known if it was loaded from the daily folders.
 AUDIT_EVENTS = record(
     *(field for field in AUDIT_RECORDS if field.name not in ("timestamp", "metadata")),
     event_time=TIMESTAMP,
     metadata=STRING,
     line_id=LONG,
+    source_file=STRING,
+    line_no=LONG,
     log_date=DATE,
 )

@@ -7,6 +7,7 @@ from riskloom import schemas
 from riskloom.functions.times import utc_date
 from riskloom.sources.dated import distinct_dates
 from riskloom.sources.stores import AppendLog
+from riskloom.sources.text_lines import read_lines
 
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -20,6 +21,7 @@ class AuditLog:
     def __init__(self, spark: SparkSession, path: str):
         folders = dict.fromkeys(("year", "month", "day"), schemas.STRING)
         schema = schemas.record(*schemas.AUDIT_RECORDS, **folders)
+        self.path = path
         self._log = AppendLog(spark, path, schema, tuple(folders), "json", _JSON_OPTIONS)
 
     def read(self) -> DataFrame:
@@ -47,23 +49,18 @@ def _day() -> Column:
     return F.concat_ws("-", "year", "month", "day").try_cast("date")
 
 
-def _file_columns() -> list[Column]:
-    path = F.col("_metadata.file_path")
-    return [
-        F.regexp_replace(path, _DAY_IN_PATH, "$1-$2-$3").try_cast("date").alias("log_date"),
-        path.alias("source_file"),
-        F.col("_metadata.file_size").alias("source_bytes"),
-    ]
+def _in_daily_folders(rows: DataFrame) -> DataFrame:
+    day = F.regexp_replace("source_file", _DAY_IN_PATH, "$1-$2-$3").try_cast("date")
+    return rows.withColumn("log_date", day).where(F.isnotnull("log_date"))
 
 
 def list_daily_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``log_date``, ``source_file`` and ``source_bytes`` of each file, without reading it."""
+    """The ``source_file``, ``source_bytes`` and ``log_date`` of each file, without reading it."""
     listed = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
-    return listed.select(*_file_columns()).where(F.isnotnull("log_date"))
+    sized = listed.select("_metadata.file_path", "_metadata.file_size")
+    return _in_daily_folders(sized.toDF("source_file", "source_bytes"))
 
 
 def read_daily_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``line`` in the daily folders, unparsed, with the columns of its file."""
-    text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
-    lines = text.select(F.col("value").alias("line"), *_file_columns())
-    return lines.where(F.isnotnull("log_date"))
+    """Every ``line`` in the daily folders, unparsed. A filter on ``log_date`` skips whole files."""
+    return _in_daily_folders(read_lines(spark.read.option("recursiveFileLookup", True), root))

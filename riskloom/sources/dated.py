@@ -1,9 +1,12 @@
-"""Parquet tables with a folder per date, changed a few dates at a time."""
+"""Parquet tables with a folder per date, changed a few dates at a time.
+
+Dates are named by their ISO text, as in the folders. Python's own dates would not do: an instant
+with an offset can fall in the UTC year 0 or 10000.
+"""
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,18 +22,19 @@ _DONE = "_DONE"
 _PUBLISHED = "_PUBLISHED"
 
 
-def distinct_dates(rows: DataFrame, column: Column | str) -> list[date | None]:
+def distinct_dates(rows: DataFrame, column: Column | str) -> list[str | None]:
     """The dates that occur in a column. The calendar bounds their number."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+    days = rows.select(column).toDF("day")
+    return [row[0] for row in days.distinct().select(F.col("day").cast("string")).collect()]
 
 
-def on_dates(column: str, dates: Collection[date | None]) -> Column:
+def on_dates(column: str, dates: Collection[str | None]) -> Column:
     """A filter for the given dates, None standing for null, that prunes partitions."""
     listed = F.expr(f"`{column}` IN ({_literals(dates)})") if dates else F.lit(False)
     return listed | F.isnull(column) if None in dates else listed
 
 
-def _literals(dates: Collection[date | None]) -> str:
+def _literals(dates: Collection[str | None]) -> str:
     return ", ".join(f"DATE '{day}'" if day else "CAST(NULL AS DATE)" for day in dates)
 
 
@@ -55,25 +59,20 @@ class DatedTable:
         return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
 
     def overwrite_dates(self, rows: DataFrame) -> None:
-        """Replace the dates that the rows have, and leave all others alone.
-
-        Rebalancing gathers a small date into one file and spreads a large one over many tasks.
-        """
-        writer = rows.selectExpr(*self.schema.names).hint("rebalance", self.date_column).write
-        writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=self.rows_per_file)
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.date_column)
+        """Replace the dates that the rows have, and leave all others alone."""
+        self._write(rows, self.path, "dynamic")
 
-    def empty_dates(self, dates: Collection[date | None]) -> None:
+    def empty_dates(self, dates: Collection[str | None]) -> None:
         """Replace dates by no rows, which ``overwrite_dates`` cannot express."""
         nothing = files.no_rows(self.spark, self.schema).drop(self.date_column)
         for day in dates:
             nothing.write.parquet(self._folder(day), mode="overwrite")
 
-    def rewrite_dates(self, rows: DataFrame, dates: Collection[date | None]) -> None:
+    def rewrite_dates(self, rows: DataFrame, dates: Collection[str | None]) -> None:
         """Make the rows the whole content of ``dates``, even if they stem from this table.
 
         A stop in the middle of an overwrite could lose rows that exist nowhere else. So unless all
-        dates are new, the rows are first staged, and ``finish_rewrites`` can complete the change.
+        dates are new, the rows are first staged, and ``finish_changes`` can complete the change.
         """
         if not any(files.exists(self.spark, self._folder(day)) for day in dates):
             self.overwrite_dates(rows)
@@ -88,28 +87,75 @@ class DatedTable:
         system.delete(own.suffix(f"/{files.COMMITTED}"), False)
         system.delete(own, True)
 
-    def finish_rewrites(self) -> None:
-        """Complete a rewrite that was stopped after staging. Call this before reading to write."""
-        staged = files.marked_folders(self.spark, self._staging, files.COMMITTED)
-        published = files.marked_folders(self.spark, self._staging, _PUBLISHED)
-        for name in set(staged) - set(published):
+    def append(self, rows: DataFrame, name: str | None = None) -> None:
+        """Add rows without rewriting any. Using a name again adds nothing twice.
+
+        The files are written beside the table and then moved in, which ``finish_changes`` resumes.
+        """
+        staged = f"{self._appends}/{name or uuid.uuid4().hex}"
+        if not files.exists(self.spark, f"{staged}/{files.COMMITTED}"):
+            self._write(rows, staged, "static")
+        self._move_in(self._waiting_files())
+
+    def has_unfinished_changes(self) -> bool:
+        """Whether a rewrite or an append was stopped, so that rows may be missing."""
+        return bool(self._waiting_rewrites() or self._waiting_files())
+
+    def finish_changes(self) -> None:
+        """Complete what was stopped after staging. Call this before reading to write."""
+        for name in self._waiting_rewrites():
             self._publish(f"{self._staging}/{name}")
+        self._move_in(self._waiting_files())
+
+    def mark_done(self, dates: Mapping[str, str]) -> None:
+        """Record that dates are complete, each with a checksum. Replacing a date unmarks it."""
+        for day, checksum in dates.items():
+            files.write_note(self.spark, f"{self._folder(day)}/{_DONE}", {"checksum": checksum})
+
+    def done_dates(self) -> dict[str, str]:
+        """The dates that are marked as complete, with their checksums."""
+        notes = {
+            name.partition("=")[2]: files.read_note(self.spark, f"{self.path}/{name}/{_DONE}")
+            for name in files.marked_folders(self.spark, self.path, _DONE)
+        }
+        return {day: note["checksum"] for day, note in notes.items() if note}
+
+    def _write(self, rows: DataFrame, folder: str, overwrite_mode: str) -> None:
+        """Rebalancing gives a small date one file and spreads a large one over many tasks."""
+        writer = rows.selectExpr(*self.schema.names).hint("rebalance", self.date_column).write
+        writer.options(partitionOverwriteMode=overwrite_mode, maxRecordsPerFile=self.rows_per_file)
+        writer.parquet(folder, mode="overwrite", partitionBy=self.date_column)
 
-    def mark_done(self, dates: Collection[date]) -> None:
-        """Record that dates are complete. Replacing a date takes its mark away."""
-        for day in dates:
-            files.mark(self.spark, self._folder(day), _DONE)
+    def _waiting_rewrites(self) -> set[str]:
+        staged = files.marked_folders(self.spark, self._staging, files.COMMITTED)
+        return set(staged) - set(files.marked_folders(self.spark, self._staging, _PUBLISHED))
+
+    def _waiting_files(self) -> list:
+        pattern = f"{files.literal_pattern(self._appends)}/*/{self.date_column}=*/part-*"
+        system, location = files.hadoop_path(self.spark, pattern)
+        paths = (status.getPath() for status in system.globStatus(location) or [])
+        marker = f"/{files.COMMITTED}"
+        return [
+            path for path in paths if system.exists(path.getParent().getParent().suffix(marker))
+        ]
+
+    def _move_in(self, paths: list) -> None:
+        system, table = files.hadoop_path(self.spark, self.path)
+        for path in paths:
+            folder = table.suffix(f"/{path.getParent().getName()}")
+            system.mkdirs(folder)
+            if not system.rename(path, folder.suffix(f"/{path.getName()}")):
+                raise OSError(f"Could not move {path} into {self.path}.")
 
-    def done_dates(self) -> set[date]:
-        """The dates that are marked as complete."""
-        names = files.marked_folders(self.spark, self.path, _DONE)
-        return {date.fromisoformat(name.partition("=")[2]) for name in names}
+    @property
+    def _appends(self) -> str:
+        return f"{self.path}/_appends"
 
     @property
     def _staging(self) -> str:
         return f"{self.path}/_rewrites"
 
-    def _folder(self, day: date | None) -> str:
+    def _folder(self, day: str | None) -> str:
         return f"{self.path}/{self.date_column}={day or _NULL_DATE_FOLDER}"
 
     def _publish(self, staged: str) -> None:

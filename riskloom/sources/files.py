@@ -1,6 +1,9 @@
 """Marker files and folder listings, through the file system that Spark itself uses for a path."""
 
+import hashlib
+import json
 import re
+from contextlib import closing, suppress
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +55,37 @@ def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in found)
 
 
+def write_note(spark: SparkSession, path: str, content: dict) -> None:
+    """Keep a few facts about a table in a small JSON file."""
+    system, location = hadoop_path(spark, path)
+    with closing(system.create(location)) as file:
+        file.write(json.dumps(content).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """What ``write_note`` kept; None if it never did or was cut off."""
+    system, location = hadoop_path(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as file, suppress(ValueError):
+        return json.loads(spark._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(file))
+    return None
+
+
+def fingerprint(spark: SparkSession, path: str) -> str | None:
+    """Text that changes with the data files under a path; None if it is absent. None is opened."""
+    system, location = hadoop_path(spark, path)
+    if not system.exists(location):
+        return None
+    status = system.getFileStatus(location)
+    if status.isFile():
+        return f"{status.getLen()}-{status.getModificationTime()}"
+    listing = spark.read.load(literal_pattern(path), "binaryFile", recursiveFileLookup=True)
+    names = sorted("/".join(uri.split("/")[-2:]) for uri in listing.inputFiles())
+    total_bytes = listing._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return f"{total_bytes}-{hashlib.sha256(repr(names).encode()).hexdigest()}"
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins against it cost nothing."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

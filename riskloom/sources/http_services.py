@@ -10,7 +10,7 @@ import urllib.request
 from collections.abc import Callable, Mapping
 from http.client import HTTPException
 
-from riskloom.settings import DEFAULT_LIMITS, ReviewLimits
+from riskloom.settings import HOSTED_LIMITS, ReviewLimits
 from riskloom.vocabulary import UNKNOWN
 
 # Sends a JSON body, and returns the status and the text of the answer.
@@ -53,13 +53,15 @@ def service_scorer(post: Post) -> Callable[[Mapping], Mapping]:
         sent = {name: value for name, value in row.items() if value is not None}
         if sent.get("scenario_type") == UNKNOWN:
             del sent["scenario_type"]
+        if "features" in sent:
+            sent["features"] = dict(sent["features"])
         status, text = post({**placeholders, **sent})
         return json.loads(text) if status == _OK else {"refusal": f"HTTP {status}: {text}"}
 
     return score
 
 
-def chat_model(post: Post, limits: ReviewLimits = DEFAULT_LIMITS) -> Callable[[Mapping], str]:
+def chat_model(post: Post, limits: ReviewLimits = HOSTED_LIMITS) -> Callable[[Mapping], str]:
     """A function that puts a queue row's evidence to a chat completions endpoint.
 
     If the model cannot be reached or understood, the reply is empty and the request escalates.

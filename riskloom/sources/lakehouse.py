@@ -15,21 +15,33 @@ from riskloom.sources.stores import replace_table
 
 @dataclass(frozen=True)
 class Table:
-    """A stored layer: its ``database.table`` name, its columns and its partition column."""
+    """A stored layer: its ``database.table`` name, columns, partition column and direct sources."""
 
     name: str
     schema: StructType
     date_column: str | None = None
+    sources: tuple["Table", ...] = ()
 
+    def upstream(self) -> list["Table"]:
+        """All layers that this one follows from."""
+        return [table for source in self.sources for table in (source, *source.upstream())]
 
-CARD_BRONZE = Table("bronze.creditcard_transactions", schemas.CARD_BRONZE, "transaction_date")
-CARD_SILVER = Table("silver.creditcard_cleaned", schemas.CARD_SILVER)
-CARD_GOLD = Table("gold.cc_features", schemas.CARD_GOLD)
-TRANSACTION_BRONZE = Table(
-    "bronze.synthetic_transactions", schemas.TRANSACTION_BRONZE, "transaction_date"
+
+_DATE = "transaction_date"
+
+CARD_BRONZE = Table("bronze.creditcard_transactions", schemas.CARD_BRONZE, _DATE)
+CARD_SILVER = Table("silver.creditcard_cleaned", schemas.CARD_SILVER, sources=(CARD_BRONZE,))
+CARD_GOLD = Table("gold.cc_features", schemas.CARD_GOLD, sources=(CARD_SILVER,))
+TRANSACTION_BRONZE = Table("bronze.synthetic_transactions", schemas.TRANSACTION_BRONZE, _DATE)
+TRANSACTION_GOLD = Table(
+    "gold.synthetic_features", schemas.TRANSACTION_GOLD, _DATE, (TRANSACTION_BRONZE,)
+)
+TRANSACTION_DECISIONS = Table(
+    "results.transaction_decisions", schemas.TRANSACTION_DECISIONS, sources=(TRANSACTION_GOLD,)
+)
+REPLAY_RESULTS = Table(
+    "results.agent_decisions", schemas.REPLAY_RESULTS, sources=(CARD_GOLD, TRANSACTION_GOLD)
 )
-TRANSACTION_GOLD = Table("gold.synthetic_features", schemas.TRANSACTION_GOLD, "transaction_date")
-REPLAY_RESULTS = Table("results.agent_decisions", schemas.REPLAY_RESULTS)
 DECISION_METRICS = Table("metrics.agent_eval", schemas.DECISION_METRICS)
 
 # The tables that are replaced whole, and the history to which each run is added.
@@ -39,16 +51,19 @@ LAYERS = (
     CARD_GOLD,
     TRANSACTION_BRONZE,
     TRANSACTION_GOLD,
+    TRANSACTION_DECISIONS,
     REPLAY_RESULTS,
     DECISION_METRICS,
 )
 MODEL_METRICS = Table("metrics.model_eval", schemas.MODEL_RUNS)
 
 _ALL_RUNS = {"mergeSchema": "true", "recursiveFileLookup": "true"}
+_ORIGIN = "_ORIGIN"
+_AMENDED = "_AMENDED"
 
 
 class MissingTableError(RuntimeError):
-    """A job needs a table that no earlier job has finished writing."""
+    """A job needs a table that no earlier job has finished writing, or that is out of date."""
 
 
 @dataclass(frozen=True)
@@ -80,22 +95,47 @@ class Lakehouse:
         """Whether a table has been written to the end."""
         return files.exists(self.spark, f"{self.path(table)}/{files.COMMITTED}")
 
+    def is_amended(self, table: Table) -> bool:
+        """Whether a table has taken merged or landed rows, or given up old ones, since its load."""
+        return files.exists(self.spark, f"{self.path(table)}/{_AMENDED}")
+
+    def is_current(self, table: Table, input_path: str | None = None) -> bool:
+        """Whether a table is complete and no layer before it has changed since it was written.
+
+        One that was built from an input table must also match the one at ``input_path``, if that
+        exists. An amended table always counts as current, because nothing could rebuild it.
+        """
+        origin = self._origin(table)
+        if self.is_amended(table) or origin is None:
+            return self.is_amended(table) and self.has(table)
+        given = input_path and origin["input"] and files.fingerprint(self.spark, input_path)
+        same_input = given in (None, origin["input"])
+        return self.has(table) and same_input and origin["layers"] == self._upstream_files(table)
+
     def read(self, table: Table, view: str | None = None) -> DataFrame:
-        """The rows of a table, optionally also as a temporary view."""
+        """The rows of a complete and current table, optionally also as a temporary view."""
         self._require(table)
-        stored = self.spark.read.schema(table.schema).parquet(self.path(table))
-        rows = stored.selectExpr(*table.schema.names)
+        if table.date_column and self._dated(table).has_unfinished_changes():
+            raise MissingTableError(f"A change to {table.name} was stopped. Run that job again.")
+        if not self.is_current(table):
+            raise MissingTableError(f"Table {table.name} is out of date. Build it again.")
+        rows = self._scan(table)
         if view:
             rows.createOrReplaceTempView(view)
         return rows
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace a table, data and schema, and return it as stored.
+    def replace(self, table: Table, rows: DataFrame, input_path: str | None = None) -> DataFrame:
+        """Replace a table, data and schema, note what it was built from, and return it as stored.
 
-        Feeds arrive roughly in time order, so each task writes few dates and no shuffle is needed.
+        Rebalancing gathers a small date into one file and spreads a large one over many tasks.
         """
+        given = files.fingerprint(self.spark, input_path) if input_path else self._inherited(table)
+        origin = {"layers": self._upstream_files(table), "input": given}
         self._create_database(table)
-        rows.selectExpr(*table.schema.names).write.saveAsTable(
+        rows = rows.selectExpr(*table.schema.names)
+        if table.date_column:
+            rows = rows.hint("rebalance", table.date_column)
+        rows.write.saveAsTable(
             self.sql_name(table),
             format="parquet",
             mode="overwrite",
@@ -104,12 +144,14 @@ class Lakehouse:
             partitionOverwriteMode="static",
             maxRecordsPerFile=ROWS_PER_FILE,
         )
-        return self.read(table)
+        files.write_note(self.spark, f"{self.path(table)}/{_ORIGIN}", origin)
+        return self._scan(table)
 
     def by_date(self, table: Table) -> DatedTable:
         """A partitioned table for changes to single dates. Follow those with ``refresh``."""
         self._require(table)
-        return DatedTable(self.spark, self.path(table), table.schema, table.date_column)
+        files.mark(self.spark, self.path(table), _AMENDED)
+        return self._dated(table)
 
     def refresh(self, table: Table) -> None:
         """Tell the catalog about dates that a partitioned table has gained."""
@@ -153,6 +195,25 @@ class Lakehouse:
         """Keep a job's summary under ``reports/`` and return it."""
         return replace_table(rows, f"{self.root}/reports/{name}")
 
+    def _dated(self, table: Table) -> DatedTable:
+        return DatedTable(self.spark, self.path(table), table.schema, table.date_column)
+
+    def _origin(self, table: Table) -> dict | None:
+        return files.read_note(self.spark, f"{self.path(table)}/{_ORIGIN}")
+
+    def _inherited(self, table: Table) -> str | None:
+        """The input table behind a layer's one source, while that holds nothing else."""
+        if len(table.sources) != 1 or self.is_amended(*table.sources):
+            return None
+        return (self._origin(*table.sources) or {}).get("input")
+
+    def _upstream_files(self, table: Table) -> dict[str, str | None]:
+        return {up.name: files.fingerprint(self.spark, self.path(up)) for up in table.upstream()}
+
+    def _scan(self, table: Table) -> DataFrame:
+        stored = self.spark.read.schema(table.schema).parquet(self.path(table))
+        return stored.selectExpr(*table.schema.names)
+
     def _require(self, table: Table) -> None:
         if not self.has(table):
             raise MissingTableError(

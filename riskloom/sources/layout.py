@@ -1,18 +1,31 @@
 """Where the stores, logs and quarantines lie under an output folder, and what each holds."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from riskloom import schemas
+from riskloom.operators.requests import latest_loads
+from riskloom.operators.skew import last_per_key
 from riskloom.schemas import DATE, DOUBLE, DOUBLES, LONG, STRING, STRINGS, TIMESTAMP, record
 from riskloom.sources.dated import DatedTable
+from riskloom.sources.rolling import RollingTable
 from riskloom.sources.stores import AppendLog, Snapshots
 
 _LINES_PER_WEEKLY_FILE = 1_000_000
 
 
-def feature_store(spark: SparkSession, folder: str) -> Snapshots:
+def feature_store(spark: SparkSession, folder: str) -> RollingTable:
     """The latest feature load of each transaction."""
-    return Snapshots(spark, f"{folder}/feature_store", schemas.FEATURE_LOADS)
+    path = f"{folder}/feature_store"
+    return RollingTable(spark, path, schemas.STORED_FEATURES, "transaction_id", latest_loads)
+
+
+def live_profiles(spark: SparkSession, folder: str) -> RollingTable:
+    """The profile of each customer in the payment stream, as of their latest payment."""
+    schema = record(*schemas.CUSTOMER_PROFILES, last_seen=TIMESTAMP, batch_id=LONG)
+    newest = partial(last_per_key, keys=["customer_id"], order=["batch_id"])
+    return RollingTable(spark, f"{folder}/live_profiles/profiles", schema, "customer_id", newest)
 
 
 def profile_store(spark: SparkSession, folder: str) -> Snapshots:
@@ -34,6 +47,12 @@ def baseline_models(spark: SparkSession, folder: str) -> Snapshots:
     return Snapshots(spark, f"{folder}/models/baseline", schema)
 
 
+def bronze_archive(spark: SparkSession, folder: str) -> DatedTable:
+    """The transactions that have left the hot bronze table, with their lineage."""
+    path = f"{folder}/archive/synthetic_transactions"
+    return DatedTable(spark, path, schemas.TRANSACTION_BRONZE, "transaction_date")
+
+
 def daily_results(spark: SparkSession, folder: str) -> DatedTable:
     """Row-level replay results, stored by date."""
     schema = record(*schemas.REPLAY_RESULTS, transaction_date=DATE)
@@ -51,6 +70,17 @@ def audit_events(spark: SparkSession, folder: str) -> DatedTable:
     return DatedTable(spark, f"{folder}/audit_events", schemas.AUDIT_EVENTS, "log_date")
 
 
+def audit_load_note(folder: str) -> str:
+    """Where a load of the audit events notes its source and whether it has finished."""
+    return f"{folder}/audit_loads/_last"
+
+
+def loaded_audit_files(spark: SparkSession, folder: str) -> AppendLog:
+    """The daily log files whose events are loaded, each with the size that it had then."""
+    schema = record(source_file=STRING, source_bytes=LONG)
+    return AppendLog(spark, f"{folder}/audit_loads/files", schema)
+
+
 def weekly_audit_log(spark: SparkSession, folder: str) -> DatedTable:
     """The compacted log: every line as it was written, with its date and the file it was in."""
     schema = record(
@@ -61,7 +91,7 @@ def weekly_audit_log(spark: SparkSession, folder: str) -> DatedTable:
 
 def refused_audit_lines(spark: SparkSession, folder: str) -> AppendLog:
     """The log lines that hold no valid event, with their ``violations``."""
-    schema = record(*schemas.AUDIT_LINES, violations=STRINGS)
+    schema = record(*schemas.AUDIT_LINES, source_file=STRING, line_no=LONG, violations=STRINGS)
     return AppendLog(spark, f"{folder}/quarantine/audit_lines", schema)
 
 
@@ -69,3 +99,9 @@ def refused_delivery_lines(spark: SparkSession, folder: str) -> AppendLog:
     """The delivered lines that were set aside, with their file, line number and ``refusal``."""
     schema = record(*schemas.DELIVERY_LINES, refusal=STRING)
     return AppendLog(spark, f"{folder}/quarantine/delivery_lines", schema)
+
+
+def refused_landing_files(spark: SparkSession, folder: str) -> AppendLog:
+    """The landed files that could not be read as payment CSV, with their ``fault``."""
+    schema = record(source_file=STRING, fault=STRING)
+    return AppendLog(spark, f"{folder}/quarantine/landed_files", schema)

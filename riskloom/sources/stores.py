@@ -47,14 +47,15 @@ class AppendLog:
         writer.save(self.path, self.file_format, "overwrite", [*self.partition_by, "batch"])
         return batch
 
-    def append_new(self, rows: DataFrame, key: str, within: Column | None = None) -> str:
-        """Add the rows whose unique ``key`` is not stored yet, and return the batch's name.
+    def append_new(self, rows: DataFrame, *keys: str, within: Column | None = None) -> str:
+        """Add the rows whose unique ``keys`` are not stored yet, and return the batch's name.
 
         ``within`` narrows the search to the stored partitions that could hold such a key.
         """
         if self.exists():
             stored = self.read() if within is None else self.read().where(within)
-            rows = rows.join(stored.select(key).distinct(), key, "left_anti")
+            known = stored.select(F.struct(*keys).alias("_key")).distinct()
+            rows = rows.join(known, F.struct(*keys) == F.col("_key"), "left_anti")
         return self.append(rows)
 
 
