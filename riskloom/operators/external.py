@@ -19,8 +19,8 @@ Scorer = Callable[[Mapping], Mapping]
 CONCURRENCY = 4
 
 
-def score_externally(rows: DataFrame, scorer: Scorer, concurrency: int = CONCURRENCY) -> DataFrame:
-    """One result per row, with at most ``concurrency`` calls under way at a time.
+def score_externally(rows: DataFrame, scorer: Scorer) -> DataFrame:
+    """One result per row, with one call under way in each task.
 
     Each call is timed, and a refusal or an error becomes that row's result. Every action on the
     returned frame calls the scorer again, so write it before reading it.
@@ -56,7 +56,7 @@ def score_externally(rows: DataFrame, scorer: Scorer, concurrency: int = CONCURR
         for batch in batches:
             yield pa.RecordBatch.from_pylist(list(map(timed, batch.to_pylist())), arrow_schema)
 
-    return rows.repartition(concurrency).mapInArrow(score_batches, schemas.REPLAY_RESULTS)
+    return rows.mapInArrow(score_batches, schemas.REPLAY_RESULTS)
 
 
 def amount_limit_scorer(limit: float = 5000.0) -> Scorer:

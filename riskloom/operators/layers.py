@@ -69,6 +69,13 @@ def feature_vector(names: tuple[str, ...]) -> Column:
     return F.array(*names).cast("array<double>")
 
 
+def named_features(gold: DataFrame) -> Column:
+    """The feature vector of either gold table as a map, under the names that scoring reads."""
+    terms = schemas.CARD_FEATURES if "v1" in gold.columns else schemas.TRANSACTION_FEATURES
+    names = [term.upper() if term in schemas.COMPONENTS else term for term in terms]
+    return F.map_from_arrays(F.lit(names), F.col("features"))
+
+
 def card_bronze(raw: DataFrame, source: Column | str) -> DataFrame:
     """Card rows with lineage and an event time, which is null outside the years 1 to 9999."""
     origin = {**lineage(source), "dataset_source": F.lit(CARD_SOURCE)}

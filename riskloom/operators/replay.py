@@ -6,10 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import schemas
-from riskloom.functions.scores import COMPONENT_WEIGHTS, has_outlying_component
+from riskloom.functions.scores import (
+    COMPONENT_WEIGHTS,
+    OUTLYING_AMOUNT_SIGMAS,
+    has_outlying_component,
+)
+from riskloom.functions.times import iso_text
 from riskloom.functions.validation import all_hold, request_rules, violations
 from riskloom.operators.decisions import decide
-from riskloom.operators.frames import union_all, with_absent_columns
+from riskloom.operators.frames import checksum, union_all, with_absent_columns
+from riskloom.operators.layers import named_features
 from riskloom.operators.requests import component_inputs
 from riskloom.operators.skew import broadcast_if_small, lookup
 from riskloom.settings import DEFAULT_RULES, Rules
@@ -36,6 +42,13 @@ def aligned(gold: DataFrame, *more: Column | str) -> DataFrame:
     return complete.select(*SCORER_COLUMNS, *more)
 
 
+def service_requests(gold: DataFrame) -> DataFrame:
+    """Either gold table as a scoring service takes it, with the parties, time and features."""
+    known = [name for name in ("customer_id", "merchant_id", "currency") if name in gold.columns]
+    time = iso_text("transaction_timestamp").alias("timestamp")
+    return aligned(gold, *known, time, named_features(gold).alias("features"))
+
+
 def capped_sample(gold_tables: Iterable[DataFrame], size: int) -> DataFrame:
     """The first ``size`` aligned rows of each table by id, whatever the order of its files."""
     return union_all(aligned(gold).orderBy(*SCORER_COLUMNS).limit(size) for gold in gold_tables)
@@ -62,12 +75,24 @@ def with_stored_components(gold: DataFrame, store: DataFrame) -> DataFrame:
     return lookup(gold, broadcast_if_small(telling), ["transaction_id"])
 
 
-def transaction_inputs(gold: DataFrame, store: DataFrame) -> DataFrame:
+def transaction_inputs(gold: DataFrame, store: DataFrame, *more: str) -> DataFrame:
     """Gold transactions, ready for ``replay``. A missing country is no reason to refuse one."""
     checked = ("amount", "country", "dataset_source", "scenario_type", "label")
     rules = {name: request_rules()[name] for name in checked}
     rules["country"] |= F.isnull("country")
-    return with_stored_components(aligned(gold, *_RULE_INPUTS, _refusal(rules)), store)
+    return with_stored_components(aligned(gold, *_RULE_INPUTS, *more, _refusal(rules)), store)
+
+
+def daily_checksums(inputs: DataFrame) -> dict[str, str]:
+    """For each date, a checksum of all that its results depend on.
+
+    Every new row shifts all z-scores a little, so only those that fire a signal count, as worded.
+    """
+    z_score = F.col("normalised_amount")
+    signal = F.when(z_score > OUTLYING_AMOUNT_SIGMAS, F.format_string("%.2f", z_score))
+    days = inputs.withColumn("normalised_amount", signal).groupBy("transaction_date")
+    sums = days.agg(checksum(inputs.columns).alias("checksum"))
+    return dict(sums.select(F.col("transaction_date").cast("string"), "checksum").collect())
 
 
 def replay(inputs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -1,7 +1,5 @@
 """The card extract, from its first check through bronze and silver to gold."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +10,6 @@ from riskloom.sources.csv_files import read_card_csv
 from riskloom.sources.lakehouse import CARD_BRONZE, CARD_GOLD, CARD_SILVER, Lakehouse
 from riskloom.sources.scratch import checkpointed
 
-log = logging.getLogger(__name__)
-
 
 def check_source(
     spark: SparkSession,
@@ -47,36 +43,38 @@ def load_bronze(lake: Lakehouse, csv_path: str) -> DataFrame:
 
 
 def build_silver(lake: Lakehouse) -> DataFrame:
-    """Replace the silver table, unless a required column of bronze holds a null."""
+    """Replace the silver table, unless a required column of bronze holds a null.
+
+    The nulls of each column and the number of incomplete rows that are dropped are reported.
+    """
     bronze = lake.read(CARD_BRONZE)
     checked = (*quality.REQUIRED_CARD_COLUMNS, *schemas.COMPONENTS)
-    found = bronze.agg(
+    counts = bronze.agg(
         *(F.count_if(F.isnull(name)).alias(name) for name in checked),
         (F.count("*") - F.count_if(layers.is_complete_card_row())).alias("dropped"),
-    ).first()
-    nulls = {name: found[name] for name in checked if found[name]}
-    if fatal := [name for name in quality.REQUIRED_CARD_COLUMNS if name in nulls]:
+    )
+    nulls = lake.report("card_silver", counts).first()
+    if fatal := [name for name in quality.REQUIRED_CARD_COLUMNS if nulls[name]]:
         raise quality.QualityError(f"{CARD_BRONZE.name} has nulls in {', '.join(fatal)}")
-    log.info("Dropping %d incomplete card rows; null components: %s", found.dropped, nulls)
     return lake.replace(CARD_SILVER, layers.card_silver(bronze))
 
 
 def build_gold(lake: Lakehouse) -> DataFrame:
     """Replace the gold table, and report how many of its rows share an id."""
     gold = lake.replace(CARD_GOLD, layers.card_gold(lake.read(CARD_SILVER)))
-    log.info("Card gold: %s", quality.key_collisions(gold, "transaction_id").first().asDict())
+    lake.report("card_gold", quality.key_collisions(gold, "transaction_id"))
     return gold
 
 
 def card_silver_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the card rows as bronze, then check and clean them into the silver table."""
     lake = Lakehouse.at(spark, out_dir)
-    lake.replace(CARD_BRONZE, inputs.card_bronze(spark, data_dir))
+    inputs.stored_layer(lake, CARD_BRONZE, data_dir)
     return build_silver(lake)
 
 
 def card_gold_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the clean card rows as silver, then give them ids and feature vectors in gold."""
     lake = Lakehouse.at(spark, out_dir)
-    lake.replace(CARD_SILVER, layers.card_silver(inputs.card_bronze(spark, data_dir)))
+    inputs.stored_layer(lake, CARD_SILVER, data_dir)
     return build_gold(lake)

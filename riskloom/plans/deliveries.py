@@ -42,7 +42,6 @@ def delivery_csv_parse(spark: SparkSession, data_dir: str, out_dir: str | None =
 def delivery_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the delivered lines into the bronze table, which starts as the raw transactions."""
     lake = Lakehouse.at(spark, out_dir)
-    if not lake.has(TRANSACTION_BRONZE):
-        lake.replace(TRANSACTION_BRONZE, inputs.transaction_bronze(spark, data_dir))
+    inputs.ensure_transaction_bronze(lake, data_dir)
     merged = merge_deliveries(lake, read_table(spark, data_dir, "delivery_lines"))
     return merged.drop("ingestion_timestamp", "source_file")

@@ -1,56 +1,87 @@
 """The derived tables that many jobs start from.
 
-If an earlier job has stored one in the data folder, it is read from there. Otherwise it is a lazy
-plan over the input tables, so that any job can also run by itself.
+If an earlier job has stored one in the data folder and it is still current, it is read from there.
+Otherwise it is a lazy plan over the layer before it or the input tables, so that any job can also
+run by itself.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom import schemas
 from riskloom.operators import audit, layers, prompts, replay, requests
 from riskloom.operators.decisions import assess
 from riskloom.settings import Rules
-from riskloom.sources import lakehouse, layout
-from riskloom.sources.lakehouse import Lakehouse
+from riskloom.sources import files, lakehouse, layout
+from riskloom.sources.lakehouse import Lakehouse, MissingTableError, Table
 from riskloom.sources.tables import on_all_cores, read_table, table_path
 
+_INPUT_OF = {
+    lakehouse.CARD_BRONZE.name: "card_rows",
+    lakehouse.TRANSACTION_BRONZE.name: "raw_transactions",
+}
 
-def card_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw card rows with event time and lineage."""
-    raw = read_table(spark, data_dir, "card_rows")
-    return layers.card_bronze(raw, table_path(data_dir, "card_rows"))
+
+def _input_path(table: Table, data_dir: str) -> str:
+    bronze = [table, *table.upstream()][-1]
+    return table_path(data_dir, _INPUT_OF[bronze.name])
+
+
+def _derived(lake: Lakehouse, table: Table, data_dir: str) -> DataFrame:
+    path = _input_path(table, data_dir)
+    if not table.sources:
+        load = layers.card_bronze if table is lakehouse.CARD_BRONZE else layers.transaction_bronze
+        return load(read_table(lake.spark, data_dir, _INPUT_OF[table.name]), path)
+    (source,) = table.sources
+    rows = layer(lake, source, data_dir)
+    if table is lakehouse.CARD_SILVER:
+        return layers.card_silver(rows)
+    if table is lakehouse.CARD_GOLD:
+        return layers.card_gold(rows)
+    if lake.is_current(source, path):
+        return layers.transaction_gold(rows)
+    # The raw amounts give the same scale, without every time being parsed for it.
+    return layers.transaction_gold(rows, read_table(lake.spark, data_dir, "raw_transactions"))
+
+
+def layer(lake: Lakehouse, table: Table, data_dir: str) -> DataFrame:
+    """A bronze, silver or gold layer: as stored if it is current, and otherwise as a plan."""
+    if lake.is_current(table, _input_path(table, data_dir)):
+        return lake.read(table)
+    return _derived(lake, table, data_dir)
+
+
+def stored_layer(lake: Lakehouse, table: Table, data_dir: str) -> DataFrame:
+    """A bronze, silver or gold layer as stored, after building it if it is missing or stale."""
+    path = _input_path(table, data_dir)
+    if lake.is_current(table, path):
+        return lake.read(table)
+    return lake.replace(table, _derived(lake, table, data_dir), path)
+
+
+def ensure_transaction_bronze(lake: Lakehouse, data_dir: str) -> None:
+    """Load the raw transactions as bronze, unless that is current or has taken other rows."""
+    if not lake.is_amended(lakehouse.TRANSACTION_BRONZE):
+        stored_layer(lake, lakehouse.TRANSACTION_BRONZE, data_dir)
 
 
-def fresh_card_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Card gold as it follows from the raw rows, whatever is stored."""
-    return layers.card_gold(layers.card_silver(card_bronze(spark, data_dir)))
+def card_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw card rows with event time and lineage."""
+    return layer(Lakehouse(spark, data_dir), lakehouse.CARD_BRONZE, data_dir)
 
 
 def card_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete card rows with ids and features."""
-    lake = Lakehouse(spark, data_dir)
-    if lake.has(lakehouse.CARD_GOLD):
-        return lake.read(lakehouse.CARD_GOLD)
-    return fresh_card_gold(spark, data_dir)
+    return layer(Lakehouse(spark, data_dir), lakehouse.CARD_GOLD, data_dir)
 
 
 def transaction_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw transactions with parsed time and lineage."""
-    raw = read_table(spark, data_dir, "raw_transactions")
-    return layers.transaction_bronze(raw, table_path(data_dir, "raw_transactions"))
-
-
-def fresh_transaction_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transaction gold as it follows from the raw rows, whatever is stored."""
-    amounts = read_table(spark, data_dir, "raw_transactions")
-    return layers.transaction_gold(transaction_bronze(spark, data_dir), scale=amounts)
+    """The transactions with parsed time and lineage, merged and landed ones included."""
+    return layer(Lakehouse(spark, data_dir), lakehouse.TRANSACTION_BRONZE, data_dir)
 
 
 def transaction_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that have a readable time and a finite amount, with features."""
-    lake = Lakehouse(spark, data_dir)
-    if lake.has(lakehouse.TRANSACTION_GOLD):
-        return lake.read(lakehouse.TRANSACTION_GOLD)
-    return fresh_transaction_gold(spark, data_dir)
+    return layer(Lakehouse(spark, data_dir), lakehouse.TRANSACTION_GOLD, data_dir)
 
 
 def gold_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -61,8 +92,10 @@ def gold_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def replay_results(spark: SparkSession, data_dir: str, needs_cards: bool = True) -> DataFrame:
     """The decision for every gold transaction and, where the caller needs them, every card row."""
     lake = Lakehouse(spark, data_dir)
-    if lake.has(lakehouse.REPLAY_RESULTS):
-        return lake.read(lakehouse.REPLAY_RESULTS)
+    stored = lakehouse.REPLAY_RESULTS
+    golds = (lake.is_current(gold, _input_path(gold, data_dir)) for gold in stored.sources)
+    if lake.is_current(stored) and all(golds):
+        return lake.read(stored)
     transactions, store = transaction_gold(spark, data_dir), feature_store(spark, data_dir)
     if needs_cards:
         return replay.replay_both(card_gold(spark, data_dir), transactions, store)
@@ -80,15 +113,21 @@ def model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest feature map of each transaction."""
     store = layout.feature_store(spark, data_dir)
-    if store.versions():
+    if store.exists():
         return store.read()
     return requests.latest_loads(read_table(spark, data_dir, "feature_loads"))
 
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest profile of each customer."""
-    store = layout.profile_store(spark, data_dir)
-    return store.read() if store.versions() else read_table(spark, data_dir, "customer_profiles")
+    """The latest profile of each customer. One that the payment stream keeps goes first."""
+    store, live = layout.profile_store(spark, data_dir), layout.live_profiles(spark, data_dir)
+    known = store.read() if store.versions() else read_table(spark, data_dir, "customer_profiles")
+    if not live.exists():
+        return known
+    followed = live.read().select(*schemas.CUSTOMER_PROFILES.names)
+    return followed.union(
+        known.join(followed, "customer_id", "left_anti").select(*followed.columns)
+    )
 
 
 def review_queue(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
@@ -107,8 +146,24 @@ def audit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid events of the audit log, each once."""
+    """The valid events of the audit log, each once.
+
+    If the last load from the table of lines was stopped, or that table has changed since, its
+    lines are parsed again. A stopped load from daily folders is refused.
+    """
     stored = layout.audit_events(spark, data_dir)
-    if stored.exists():
+    load = files.read_note(spark, layout.audit_load_note(data_dir))
+    if load and load["table"] is None:
+        if not load["finished"]:
+            raise MissingTableError("The last load of the audit events was stopped. Run it again.")
+        return stored.read()
+    finished = bool(load and load["finished"])
+    if finished and audit_lines_version(spark, data_dir) in (load["table"], None):
         return stored.read()
-    return audit.distinct_events(audit.parse_lines(audit_lines(spark, data_dir)))
+    events = audit.distinct_events(audit.parse_lines(audit_lines(spark, data_dir)))
+    return audit.first_lines(events.unionByName(stored.read())) if finished else events
+
+
+def audit_lines_version(spark: SparkSession, data_dir: str) -> str | None:
+    """Text that changes whenever the table of audit lines does."""
+    return files.fingerprint(spark, table_path(data_dir, "audit_lines"))

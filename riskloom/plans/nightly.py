@@ -34,6 +34,7 @@ def run_nightly(
     earlier_runs: DataFrame | None = None,
     card_row_floor: int = quality.CARD_ROW_FLOOR,
     rules: Rules = DEFAULT_RULES,
+    discard_changes: bool = False,
 ) -> DataFrame:
     """Run the night's tasks in order, and return the size of every table that they wrote.
 
@@ -51,13 +52,16 @@ def run_nightly(
             model.start_history(lake, earlier_runs)
         model.train_and_evaluate(lake, f"nightly-{run_id}")
 
+    def load_transactions() -> None:
+        transactions.load_bronze(lake, transaction_csv, discard_changes)
+
     tasks = {
         "card_source": check_cards,
         "card_bronze": lambda: cards.load_bronze(lake, card_csv),
         "card_silver": lambda: cards.build_silver(lake),
         "card_gold": lambda: cards.build_gold(lake),
         "baseline": evaluate_baseline,
-        "transaction_bronze": lambda: transactions.load_bronze(lake, transaction_csv),
+        "transaction_bronze": load_transactions,
         "transaction_gold": lambda: transactions.build_gold(lake),
         "replay": lambda: replay.replay_gold(lake, store, rules),
     }

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,20 +11,21 @@ from pyspark.sql import functions as F
 from riskloom.operators import external, replay, reports
 from riskloom.operators.frames import union_all
 from riskloom.parallel import side_by_side
-from riskloom.plans import inputs
+from riskloom.plans import inputs, transactions
 from riskloom.settings import DEFAULT_RULES, Rules
 from riskloom.sources import layout
+from riskloom.sources.chunks import process_in_chunks
 from riskloom.sources.dated import DatedTable, distinct_dates, on_dates
 from riskloom.sources.http_services import Post, service_scorer
 from riskloom.sources.lakehouse import (
     CARD_GOLD,
     DECISION_METRICS,
     REPLAY_RESULTS,
+    TRANSACTION_DECISIONS,
     TRANSACTION_GOLD,
     Lakehouse,
 )
-from riskloom.sources.scratch import checkpointed, output_folder
-from riskloom.sources.stores import replace_table
+from riskloom.sources.scratch import output_folder
 from riskloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -35,43 +37,59 @@ def replay_gold(lake: Lakehouse, store: DataFrame, rules: Rules = DEFAULT_RULES)
     return lake.replace(REPLAY_RESULTS, replay.replay_both(cards, transactions, store, rules))
 
 
+def decide_bronze(lake: Lakehouse, store: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Decide all that the stored bronze table holds, be it loaded, landed or merged.
+
+    Gold is built again if bronze has changed since. Bronze itself is only read.
+    """
+    is_current = lake.is_current(TRANSACTION_GOLD)
+    gold = lake.read(TRANSACTION_GOLD) if is_current else transactions.build_gold(lake)
+    rows = replay.transaction_inputs(gold, store, "transaction_timestamp", "line_id")
+    return lake.replace(TRANSACTION_DECISIONS, replay.replay(rows, rules))
+
+
 def replay_days(
     gold: DataFrame,
     store: DataFrame,
     results: DatedTable,
-    first: date = date.min,
-    last: date = date.max,
+    first: date | None = None,
+    last: date | None = None,
     redo: bool = False,
     rules: Rules = DEFAULT_RULES,
-) -> list[date]:
-    """Decide the gold transactions of the dates from ``first`` to ``last`` and return those dates.
+) -> list[str]:
+    """Decide the gold dates from ``first`` to ``last``, by default all, and return those decided.
 
-    Dates that are done are skipped unless ``redo`` is set. A date only counts as done once its
-    results are committed, so one that a stop left unfinished is taken up again.
+    A date is skipped while its rows and their features are the ones it was last decided on, unless
+    ``redo`` is set. So late and corrected rows are taken up, and results vanish with their rows. A
+    date only counts as done once its results are committed.
     """
-    in_range = gold.where(F.col("transaction_date").between(str(first), str(last)))
-    present = set(distinct_dates(in_range, "transaction_date"))
-    done = {day for day in results.done_dates() if first <= day <= last}
-    due = present if redo else present - done
-    if redo:
-        results.empty_dates(done - present)
+    rows = replay.transaction_inputs(_between(gold, first, last), store)
+    present, done = replay.daily_checksums(rows), results.done_dates()
+    due = {day: checksum for day, checksum in present.items() if redo or done.get(day) != checksum}
+    orphans = _between(results.read(), first, last).where(~on_dates("transaction_date", present))
+    results.empty_dates(distinct_dates(orphans, "transaction_date"))
     if due:
-        rows = replay.transaction_inputs(gold.where(on_dates("transaction_date", due)), store)
-        results.overwrite_dates(replay.replay(rows, rules))
+        results.overwrite_dates(replay.replay(rows.where(on_dates("transaction_date", due)), rules))
         results.mark_done(due)
     log.info("Replayed %d dates", len(due))
     return sorted(due)
 
 
+def _between(rows: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    day = F.col("transaction_date")
+    rows = rows.where(day >= str(first)) if first else rows
+    return rows.where(day <= str(last)) if last else rows
+
+
 def batch_replay(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Build both gold tables and replay all of their rows into the results table."""
+    """Replay all rows of both gold tables, built only if missing or stale, into the results."""
     lake = Lakehouse.at(spark, out_dir)
     side_by_side(
         spark,
-        lambda: lake.replace(CARD_GOLD, inputs.fresh_card_gold(spark, data_dir)),
-        lambda: lake.replace(TRANSACTION_GOLD, inputs.fresh_transaction_gold(spark, data_dir)),
+        lambda: inputs.stored_layer(lake, CARD_GOLD, data_dir),
+        lambda: inputs.stored_layer(lake, TRANSACTION_GOLD, data_dir),
     )
     return replay_gold(lake, inputs.feature_store(spark, data_dir), rules)
 
@@ -85,9 +103,8 @@ def incremental_replay(
 ) -> DataFrame:
     """Backfill the early dates, catch up on the rest and redo single ones; sum up per date."""
     lake = Lakehouse.at(spark, out_dir)
-    gold = lake.replace(TRANSACTION_GOLD, inputs.fresh_transaction_gold(spark, data_dir))
-    store = checkpointed(inputs.feature_store(spark, data_dir))
-    results = layout.daily_results(spark, lake.root)
+    gold = inputs.stored_layer(lake, TRANSACTION_GOLD, data_dir)
+    store, results = inputs.feature_store(spark, data_dir), layout.daily_results(spark, lake.root)
     replay_days(gold, store, results, last=backfill_through)
     replay_days(gold, store, results)
     for day in redo:
@@ -109,8 +126,9 @@ def external_scoring(
 ) -> DataFrame:
     """Run a scorer, by default a plain amount limit, over the raw transactions and store it all."""
     rows = read_table(spark, data_dir, "raw_transactions")
-    scored = external.score_externally(rows, scorer or external.amount_limit_scorer(), concurrency)
-    return replace_table(scored, f"{output_folder(spark, out_dir)}/results/external_scores")
+    score = partial(external.score_externally, scorer=scorer or external.amount_limit_scorer())
+    path = f"{output_folder(spark, out_dir)}/results/external_scores"
+    return process_in_chunks(rows, score, path, concurrency)
 
 
 def replay_against_service(
@@ -121,9 +139,10 @@ def replay_against_service(
     concurrency: int = external.CONCURRENCY,
 ) -> DataFrame:
     """Send every gold row to a scoring service, and store its answers, errors and latencies."""
-    rows = union_all(map(replay.aligned, inputs.gold_tables(spark, data_dir).values()))
-    scored = external.score_externally(rows, service_scorer(endpoint), concurrency)
-    return replace_table(scored, f"{output_folder(spark, out_dir)}/results/service_decisions")
+    rows = union_all(map(replay.service_requests, inputs.gold_tables(spark, data_dir).values()))
+    score = partial(external.score_externally, scorer=service_scorer(endpoint))
+    path = f"{output_folder(spark, out_dir)}/results/service_decisions"
+    return process_in_chunks(rows, score, path, concurrency)
 
 
 def decision_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """The payment feed: loading it, building its gold table, and copies of it for other uses."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from riskloom import schemas
 from riskloom.functions.times import parse_instant
 from riskloom.operators import layers
 from riskloom.operators.frames import union_all
+from riskloom.operators.quality import QualityError
 from riskloom.plans import inputs
 from riskloom.sources.csv_files import export_in_time_order, read_transactions_csv
 from riskloom.sources.lakehouse import TRANSACTION_BRONZE, TRANSACTION_GOLD, Lakehouse
@@ -16,11 +15,17 @@ from riskloom.sources.scratch import output_folder
 from riskloom.sources.stores import replace_table
 from riskloom.sources.tables import read_table
 
-log = logging.getLogger(__name__)
 
+def load_bronze(lake: Lakehouse, csv_path: str, discard_changes: bool = False) -> DataFrame:
+    """Replace the bronze table by a CSV file or folder, and report its rows per scenario.
 
-def load_bronze(lake: Lakehouse, csv_path: str) -> DataFrame:
-    """Replace the bronze table by a CSV file or folder, and report its rows per scenario."""
+    A table that has been amended since its load is only replaced with ``discard_changes``.
+    """
+    if lake.is_amended(TRANSACTION_BRONZE) and not discard_changes:
+        raise QualityError(
+            f"{TRANSACTION_BRONZE.name} has merged, landed or archived rows, which a load would "
+            "undo. Ask to discard the changes if that is meant."
+        )
     raw = read_transactions_csv(lake.spark, csv_path)
     bronze = lake.replace(TRANSACTION_BRONZE, layers.transaction_bronze(raw, csv_path))
     lake.report("transaction_bronze", bronze.groupBy("scenario_type", "label").count())
@@ -28,19 +33,24 @@ def load_bronze(lake: Lakehouse, csv_path: str) -> DataFrame:
 
 
 def build_gold(lake: Lakehouse) -> DataFrame:
-    """Replace the gold table by the usable bronze rows with their features."""
+    """Replace the gold table by the usable stored bronze rows, and report how many they are."""
+    if lake.is_amended(TRANSACTION_BRONZE):
+        lake.by_date(TRANSACTION_BRONZE).finish_changes()
     gold = lake.replace(TRANSACTION_GOLD, layers.transaction_gold(lake.read(TRANSACTION_BRONZE)))
-    log.info("Transaction gold: %d rows", gold.count())
+    lake.report("transaction_gold", gold.agg(F.count("*").alias("row_count")))
     return gold
 
 
 def transaction_gold_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Take the raw transactions through bronze to a gold table that is ready for training."""
+    """Take the raw transactions through bronze to a gold table that is ready for training.
+
+    A bronze table that has taken merged or landed rows is used as it is, not loaded again.
+    """
     lake = Lakehouse.at(spark, out_dir)
-    lake.replace(TRANSACTION_BRONZE, inputs.transaction_bronze(spark, data_dir))
-    return build_gold(lake)
+    inputs.ensure_transaction_bronze(lake, data_dir)
+    return build_gold(lake).drop("line_id")
 
 
 def export_transactions(

@@ -1,36 +1,54 @@
-"""Appending payment files to a bronze table as they land."""
+"""Appending payment files to the bronze table as they land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom import schemas
 from riskloom.functions.numbers import is_finite
 from riskloom.operators.layers import transaction_bronze
 from riskloom.operators.metrics import is_fraud
-from riskloom.sources.csv_files import stream_transactions_csv
+from riskloom.sources import files, layout
+from riskloom.sources.csv_files import parse_transactions
+from riskloom.sources.lakehouse import TRANSACTION_BRONZE, Lakehouse
+from riskloom.sources.tables import FILES_PER_BATCH
+from riskloom.sources.text_lines import read_lines
 from riskloom.streaming.runtime import stream_writer
 
 
 class LandingIngest:
-    """Loads each CSV file of a landing folder exactly once, into a table partitioned by date."""
+    """Adds each CSV file of a landing folder exactly once to the lakehouse's bronze table.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = f"{folder}/landed_transactions"
-        self._table = f"{self._folder}/bronze"
+    Files are read by the same rule as in a batch load, but a broken one is listed in a quarantine
+    and does not stop the stream. Progress is kept inside the table, so if the table is replaced,
+    the landed files are loaded again.
+    """
+
+    def __init__(self, lake: Lakehouse):
+        self._lake = lake
 
     def start(self, landing: str, interval: str | None = None) -> StreamingQuery:
         """Start loading the files that no earlier run has taken."""
-        landed = stream_transactions_csv(self._spark, landing)
-        named = landed.withColumn("source_file", F.col("_metadata.file_path"))
-        bronze = transaction_bronze(named, F.col("source_file"))
-        writer = stream_writer(bronze, self._folder, interval)
-        return writer.start(self._table, "parquet", partitionBy="transaction_date")
+        spark, table = self._lake.spark, self._lake.path(TRANSACTION_BRONZE)
+        if not files.exists(spark, table):
+            self._lake.replace(TRANSACTION_BRONZE, files.no_rows(spark, TRANSACTION_BRONZE.schema))
+        self._lake.by_date(TRANSACTION_BRONZE).finish_changes()
+        lines = read_lines(spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH), landing)
+        return stream_writer(lines, f"{table}/_landing", interval).foreachBatch(self.apply).start()
+
+    def apply(self, lines: DataFrame, batch_id: int) -> None:
+        """Append the rows in one micro-batch of lines. Replaying it does no harm."""
+        lake, batch = self._lake, f"stream-{batch_id}"
+        rows, broken = parse_transactions(lines)
+        if not broken.isEmpty():
+            layout.refused_landing_files(lake.spark, lake.root).append(broken, batch)
+        lake.by_date(TRANSACTION_BRONZE).append(
+            transaction_bronze(rows, F.col("source_file")), batch
+        )
+        lake.refresh(TRANSACTION_BRONZE)
 
     def bronze(self) -> DataFrame:
-        """The rows of all committed batches."""
-        return self._spark.read.schema(schemas.TRANSACTION_BRONZE).parquet(self._table)
+        """The whole bronze table."""
+        return self._lake.read(TRANSACTION_BRONZE)
 
     def daily_totals(self) -> DataFrame:
         """The rows, frauds and charged amount of each date, to reconcile with the sender."""

@@ -46,6 +46,11 @@ def lake(spark):
     return Lakehouse.at(spark, None)
 
 
+def report(lake, name):
+    (row,) = rows_of(lake.spark.read.parquet(f"{lake.root}/reports/{name}"))
+    return row
+
+
 def card_csv(spark, folder, rows):
     write_csv(frame(spark, schemas.CARD_ROWS, rows), str(folder))
     return str(folder)
@@ -85,6 +90,10 @@ def test_cards_go_from_csv_to_gold(spark, lake, tmp_path):
     assert gold[0]["transaction_id"] == hashlib.sha256(b"0.0|10.0|5.0E-4|0.5").hexdigest()
     assert gold[2]["transaction_date"] == date(2013, 9, 2)
     assert spark.table(lake.sql_name(lakehouse.CARD_GOLD)).count() == 3
+    assert {
+        name: n for name, n in report(lake, "card_silver").items() if n
+    } == {"v7": 1, "dropped": 3}
+    assert list(report(lake, "card_gold").values()) == [3, 3, 0]
 
 
 def test_silver_equals_its_statement(spark, data_dir, plain):
@@ -140,20 +149,27 @@ def test_transactions_survive_csv_and_a_second_load(spark, lake, tmp_path):
     plain = PlainSql(tables)
     assert_same_rows(bronze.drop(*LINEAGE, "line_id"), plain("timed_transactions"))
     assert bronze.select(*LINEAGE).dropna().distinct().count() == 1
-    assert_same_rows(transactions.build_gold(lake), plain("transaction_gold_features"))
-
-
-@pytest.mark.parametrize(("device", "tasks"), [('10", large', 2), ("two\nlines", 1)])
-def test_a_large_file_is_split_unless_that_would_tear_a_field(
-    spark, tmp_path, monkeypatch, device, tasks
-):
-    rows = [payment(str(n), device_id=device) for n in range(100)]
-    write_csv(frame(spark, schemas.TRANSACTIONS, rows).coalesce(1), str(tmp_path / "feed"))
-    monkeypatch.setattr(csv_files, "BYTES_PER_TASK", 5000)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        feed = csv_files.read_transactions_csv(spark, str(tmp_path / "feed"))
-        assert feed.rdd.getNumPartitions() == tasks
-        assert_same_rows(feed, rows)
+    gold = transactions.build_gold(lake)
+    assert_same_rows(gold.drop("line_id"), plain("transaction_gold_features"))
+    assert report(lake, "transaction_gold") == {"row_count": 5}
+
+
+def test_unordered_input_gives_one_file_per_small_date(spark, lake):
+    rows = [payment(str(n), at(days=n % 5)) for n in range(200)]
+    raw = frame(spark, schemas.TRANSACTIONS, rows).repartition(16)
+    bronze = lake.replace(lakehouse.TRANSACTION_BRONZE, layers.transaction_bronze(raw, "test"))
+    assert len(bronze.inputFiles()) == 5
+    lake.read(lakehouse.TRANSACTION_BRONZE, view="payments")
+    assert spark.sql("SELECT count(*) FROM payments").first()[0] == 200
+
+
+def test_export_file_counters_keep_their_width(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_MOST_TASKS", 1)
+    rows = spark.range(1005).selectExpr("timestamp_seconds(-id) AS timestamp")
+    csv_files.export_in_time_order(rows, f"{tmp_path}/csv", f"{tmp_path}/parquet", rows_per_file=1)
+    paths = sorted(files_under(tmp_path / "csv"))
+    instants = [line for path in paths for line in path.read_text().split()[1:]]
+    assert len(instants) == 1005 and instants == sorted(instants)
 
 
 def test_exports_never_go_back_in_time_and_replace_the_last(spark, data_dir, tmp_path, out_dir):

@@ -6,6 +6,7 @@ import urllib.error
 import urllib.request
 import urllib.response
 from datetime import date
+from functools import partial
 from itertools import accumulate
 
 import pytest
@@ -14,6 +15,7 @@ from riskloom.operators.external import score_externally
 from riskloom.operators.replay import SCORER_COLUMNS
 from riskloom.plans import inputs, replay
 from riskloom.sources import layout
+from riskloom.sources.chunks import process_in_chunks
 from riskloom.sources.dated import DatedTable
 from riskloom.sources.http_services import json_endpoint
 from riskloom.sources.lakehouse import Lakehouse, MissingTableError
@@ -55,15 +57,15 @@ def test_days_are_replayed_once_and_redone_singly(spark, tmp_path, out_dir, monk
         gold, store = inputs.transaction_gold(spark, tables), inputs.feature_store(spark, tables)
         return replay.replay_days(gold, store, results, **options)
 
-    assert run(last=first) == [first]
+    assert run(last=first) == ["2024-01-10"]
     with monkeypatch.context() as patch:
         patch.setattr(DatedTable, "mark_done", lambda table, dates: None)
         run(last=second)
-    assert run() == [second, third]
+    assert run() == ["2024-01-11", "2024-01-12"]
     assert run() == []
 
     before = files_under(out_dir)
-    assert run(first=second, last=second, redo=True) == [second]
+    assert run(first=second, last=second, redo=True) == ["2024-01-11"]
     assert {path.parent.name for path in before ^ files_under(out_dir)} == {
         "transaction_date=2024-01-11"
     }
@@ -74,6 +76,27 @@ def test_days_are_replayed_once_and_redone_singly(spark, tmp_path, out_dir, monk
     assert column(results.read(), "label", by="transaction_id").keys() == {"t0", "t1", "t3", "t4"}
 
 
+def test_late_and_corrected_rows_are_decided_by_the_next_run(spark, tmp_path, out_dir):
+    results = layout.daily_results(spark, out_dir)
+
+    def run(*rows):
+        tables = write_tables(tmp_path / "in", raw_transactions=list(rows))
+        gold, store = inputs.transaction_gold(spark, tables), inputs.feature_store(spark, tables)
+        return replay.replay_days(gold, store, results)
+
+    steady = [
+        payment("first", "0001-01-01T00:00:00+05:00"), payment("last", "9999-12-31T23:59:59-05:00")
+    ]
+    assert len(
+        run(*steady, payment("a"), payment("b", at(days=1)), payment("gone", at(days=2)))
+    ) == 5
+    changed = [payment("a"), payment("late"), payment("b", at(days=1), amount=6000.0)]
+    assert run(*steady, *changed) == ["2024-01-10", "2024-01-11"]
+    approved = dict.fromkeys(["first", "last", "a", "late"], "approve")
+    decided = results.read().drop("transaction_date")
+    assert column(decided, "decision", by="transaction_id") == {**approved, "b": "flag"}
+
+
 def test_the_sample_is_the_first_rows_of_each_table(spark, data_dir, plain):
     def first_rows(name):
         rows = [{"scenario_type": "unknown"} | row for row in plain(name)]
@@ -99,19 +122,54 @@ def test_the_default_scorer_answers_refuses_and_fails(spark, tmp_path):
     assert found == rows_of(results.orderBy("transaction_id"))
 
 
-def test_calls_are_timed_and_limited_in_number(spark):
+def test_calls_are_timed_and_limited_in_number(spark, out_dir):
     def scorer(row):
         started = time.time()
         time.sleep(0.05)
         return {"decision": "approve", "reasons": [started, time.time()]}
 
     rows = spark.range(24).selectExpr("cast(id AS string) AS transaction_id")
-    results = rows_of(score_externally(rows, scorer, concurrency=2))
+    results = rows_of(
+        process_in_chunks(rows, partial(score_externally, scorer=scorer), out_dir, 2, 4)
+    )
+    assert len(results) == 24
     edges = sorted(edge for row in results for edge in zip(json.loads(row["reasons"]), (1, -1)))
     assert max(accumulate(change for _, change in edges)) <= 2
     assert all(row["latency_ms"] >= 50 for row in results)
 
 
+def test_a_stopped_run_does_not_call_finished_chunks_again(spark, tmp_path, out_dir):
+    calls, started = tmp_path / "calls", []
+
+    def scorer(row):
+        with calls.open("a") as file:
+            print(row["transaction_id"], file=file)
+        return {"decision": "approve"}
+
+    def lose_the_third_chunk(chunk):
+        started.append(chunk)
+        if len(started) == 3:
+            raise OSError("storage went away")
+        return score_externally(chunk, scorer)
+
+    rows = spark.range(20, numPartitions=1).selectExpr("cast(id AS string) AS transaction_id")
+    with pytest.raises(OSError):
+        process_in_chunks(rows, lose_the_third_chunk, out_dir, concurrency=1, chunk_rows=5)
+    assert len(calls.read_text().split()) == 15
+    assert process_in_chunks(rows, lose_the_third_chunk, out_dir, concurrency=1).count() == 20
+    assert sorted(map(int, calls.read_text().split())) == list(range(20))
+
+
+def test_a_service_gets_the_real_ids_time_and_features(spark, tmp_path):
+    def echo(body):
+        return 200, json.dumps({"decision": "approve", "reasons": [body]})
+
+    tables = write_tables(tmp_path, raw_transactions=[payment("t", amount=0.0)])
+    (sent,) = json.loads(replay.replay_against_service(spark, tables, echo).first().reasons)
+    features = {"amount": 0.0, "normalised_amount": 0.0, "log_amount": 0.0, "hour_of_day": 12.0}
+    assert sent == payment("t", "2024-01-10T12:00:00.000000+00:00", amount=0.0, features=features)
+
+
 def test_a_service_gets_every_gold_row_with_placeholders(spark, tmp_path):
     def endpoint(body):
         if body["amount"] == 2:
