@@ -1,13 +1,17 @@
 """The case store for human review, and reports on how cases move through it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import schemas
 from riskloom.functions.validation import case_rules, violations
 from riskloom.operators import cases
+from riskloom.operators.skew import broadcast_if_small, last_per_key, lookup
 from riskloom.plans.analysis import decide_request_table
-from riskloom.sources.scratch import output_folder
+from riskloom.sources.rolling import RollingTable
+from riskloom.sources.scratch import checkpointed, output_folder
 from riskloom.sources.stores import AppendLog, Snapshots, write_checked
 from riskloom.sources.tables import read_table
 
@@ -24,7 +28,8 @@ class CaseStore:
         self.saved = AppendLog(spark, f"{folder}/cases/saved", saved)
         self.updates = AppendLog(spark, f"{folder}/cases/updates", schemas.CASE_UPDATES)
         self.unmatched = Snapshots(spark, f"{folder}/quarantine/case_updates", schemas.CASE_UPDATES)
-        self._merged = Snapshots(spark, f"{folder}/cases/merged", merged)
+        fullest = partial(last_per_key, keys=["case_id"], order=["update_count", "updated_at"])
+        self._merged = RollingTable(spark, f"{folder}/cases/merged", merged, "case_id", fullest)
 
     def load(self, existing: DataFrame) -> None:
         """Take over cases from an earlier store. Those already here are left as they are."""
@@ -38,12 +43,23 @@ class CaseStore:
     def merge(self, updates: DataFrame) -> DataFrame:
         """Apply a change feed and return all cases. Updates of unknown cases are set aside.
 
-        Those take effect in the first merge after their case has arrived.
+        Those take effect in the first merge after their case has arrived. Only the cases that are
+        new or have a new update are worked out and written again. The updates are recorded last,
+        so a stopped merge is completed by repeating it.
         """
-        self.updates.append_new(cases.distinct_updates(updates), "update_id")
-        saved, received = self.saved.read(), self.updates.read()
-        self.unmatched.publish(cases.updates_without_case(saved, received))
-        self._merged.publish(cases.current_cases(saved, received))
+        earlier = self.updates.read()
+        new = checkpointed(cases.distinct_updates(updates).join(earlier, "update_id", "left_anti"))
+        saved, received = self.saved.read(), earlier.unionByName(new)
+        unmerged = saved.join(self._merged.read(), "case_id", "left_anti")
+        touched = broadcast_if_small(
+            unmerged.select("case_id").union(new.select("case_id")).distinct()
+        )
+        if not touched.isEmpty():
+            due = [lookup(rows, touched, ["case_id"], "left_semi") for rows in (saved, received)]
+            self._merged.add(checkpointed(cases.current_cases(*due)))
+            waiting = cases.distinct_updates(self.unmatched.read().unionByName(new))
+            self.unmatched.publish(cases.updates_without_case(saved, waiting))
+            self.updates.append(new)
         return self._merged.read()
 
     def current(self) -> DataFrame:
@@ -111,5 +127,11 @@ def _loaded_store(spark: SparkSession, data_dir: str, folder: str) -> CaseStore:
 
 
 def _cases_and_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    feed = read_table(spark, data_dir, "case_updates")
-    return read_table(spark, data_dir, "review_cases"), cases.distinct_updates(feed)
+    """The input tables, and whatever else a case store in the data folder holds."""
+    saved, feed = (read_table(spark, data_dir, name) for name in ("review_cases", "case_updates"))
+    store = CaseStore(spark, data_dir)
+    if store.saved.exists():
+        stored = store.saved.read().drop("request_id")
+        saved = stored.unionByName(saved.join(stored, "case_id", "left_anti"))
+        feed = feed.unionByName(store.updates.read())
+    return saved, cases.distinct_updates(feed)

@@ -1,6 +1,6 @@
 """The two stores that scoring reads: transaction features and customer profiles."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,16 +8,51 @@ from pyspark.sql import functions as F
 
 from riskloom import schemas
 from riskloom.operators import history, requests
+from riskloom.operators.frames import union_all
+from riskloom.operators.layers import named_features
+from riskloom.operators.skew import last_per_key
 from riskloom.plans import inputs
 from riskloom.sources import layout
-from riskloom.sources.scratch import output_folder
+from riskloom.sources.lakehouse import CARD_GOLD, TRANSACTION_GOLD, Lakehouse
+from riskloom.sources.rolling import RollingTable
+from riskloom.sources.scratch import checkpointed, output_folder
 from riskloom.sources.stores import Snapshots
 from riskloom.sources.tables import read_table
 
 
-def upsert_features(store: Snapshots, loads: DataFrame) -> None:
+def upsert_features(store: RollingTable, loads: DataFrame) -> None:
     """Insert new transactions and replace the maps of known ones, unless a load is the older."""
-    store.publish(requests.latest_loads(store.read().unionByName(loads)))
+    latest = requests.latest_loads(loads).withColumn("gold_table", F.lit(None).cast("string"))
+    store.add(checkpointed(latest))
+
+
+def publish_gold_features(store: RollingTable, gold_tables: Mapping[str, DataFrame]) -> None:
+    """Make the store hold one feature map for each gold id, and nothing about people or labels.
+
+    Of rows that share an id, the earlier table wins, then the latest time, then the greatest
+    features. A map counts as loaded at its transaction's time, so later bulk loads replace it.
+    """
+    offers = union_all(
+        gold.select(
+            "transaction_id",
+            F.lit(-place).cast("long").alias("load_id"),
+            F.col("transaction_timestamp").alias("loaded_at"),
+            F.col("features").alias("vector"),
+            named_features(gold).alias("features"),
+            F.lit(name).alias("gold_table"),
+        )
+        for place, (name, gold) in enumerate(gold_tables.items(), start=1)
+    )
+    winners = last_per_key(offers, ["transaction_id"], ["load_id", "loaded_at", "vector"])
+    store.replace(checkpointed(winners.drop("vector")))
+
+
+def look_up_features(ids: DataFrame, store: DataFrame) -> DataFrame:
+    """The stored features of each distinct ``transaction_id``; empty lists if there are none."""
+    wanted = ids.select("transaction_id").dropna().distinct()
+    return wanted.join(store, "transaction_id", "left").select(
+        "transaction_id", "gold_table", *requests.listed_features("features")
+    )
 
 
 def refresh_profiles(
@@ -47,6 +82,25 @@ def feature_store_upsert(
     return store.read().select("transaction_id", "load_id", "loaded_at", *listed)
 
 
+def gold_feature_lookup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """Publish the features of both gold tables, and look up every gold and requested id.
+
+    The store lies apart from the bulk loads. With the data folder as ``store_dir``, it takes their
+    place for the scoring jobs.
+    """
+    lake = Lakehouse.at(spark, out_dir)
+    tables = {"cards": CARD_GOLD, "transactions": TRANSACTION_GOLD}
+    golds = {name: inputs.stored_layer(lake, table, data_dir) for name, table in tables.items()}
+    store = layout.feature_store(spark, store_dir or f"{lake.root}/gold_features")
+    publish_gold_features(store, golds)
+    asking = (*golds.values(), read_table(spark, data_dir, "score_requests"))
+    return look_up_features(
+        union_all(rows.select("transaction_id") for rows in asking), store.read()
+    )
+
+
 def customer_profile_refresh(
     spark: SparkSession,
     data_dir: str,

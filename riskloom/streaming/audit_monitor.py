@@ -10,10 +10,11 @@ from riskloom import schemas
 from riskloom.functions.numbers import FIXED_POINT_SUM, summable_parts
 from riskloom.functions.times import period_start
 from riskloom.operators import audit
-from riskloom.operators.skew import first_per_key, lookup
-from riskloom.sources.scratch import output_folder
+from riskloom.operators.skew import first_per_key, matching
+from riskloom.sources.rolling import COMPACT_EVERY, RollingTable
+from riskloom.sources.scratch import checkpointed, output_folder
 from riskloom.sources.tables import stream_table
-from riskloom.streaming.runtime import COMPACT_EVERY, RollingTable, stream_writer
+from riskloom.streaming.runtime import stream_writer
 
 _EVENT = ("event_id",)
 _GROUP = ("hour_start", "agent_name")
@@ -68,11 +69,13 @@ class AuditMonitor:
     """
 
     def __init__(self, spark: SparkSession, folder: str, compact_every: int = COMPACT_EVERY):
-        self._folder = f"{folder}/audit_monitor"
+        self._folder = path = f"{folder}/audit_monitor"
         self._counted = RollingTable(
-            spark, f"{self._folder}/events", _EVENTS, _first_lines, compact_every
+            spark, f"{path}/events", _EVENTS, "event_id", _first_lines, None, compact_every
+        )
+        self._hours = RollingTable(
+            spark, f"{path}/hours", _HOURS, "agent_name", _summed, "hour_start", compact_every
         )
-        self._hours = RollingTable(spark, f"{self._folder}/hours", _HOURS, _summed, compact_every)
 
     def start(self, arriving: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start following a stream of raw log lines. Bad lines are passed over."""
@@ -80,12 +83,14 @@ class AuditMonitor:
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch into the totals. Replaying it does no harm."""
-        arrived = self._counted.add(audit.distinct_events(audit.parse_lines(lines)), batch_id)
-        earlier = self._counted.unfolded(before=batch_id)
-        held = _first_lines(lookup(earlier, arrived.select(*_EVENT), _EVENT, "left_semi"))
+        arrived = checkpointed(
+            audit.distinct_events(audit.parse_lines(lines)).select(*_EVENTS.names)
+        )
+        held = _first_lines(matching(self._counted.near(arrived, batch_id), arrived, _EVENT))
         winners = _first_lines(held.unionByName(arrived))
         changes = _contributions(winners, 1).unionByName(_contributions(held, -1))
-        self._hours.add(_summed(changes), batch_id)
+        self._hours.add(checkpointed(_summed(changes)), batch_id)
+        self._counted.add(arrived, batch_id)
 
     def summary(self) -> DataFrame:
         """Events, escalations, language model calls and mean latency per hour and stage."""

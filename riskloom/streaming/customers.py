@@ -1,17 +1,24 @@
 """Following each customer in the payment stream: current profiles and velocity alerts."""
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom import schemas
-from riskloom.functions.times import micros
+from riskloom.functions.times import micros, period_start
 from riskloom.operators import layers
+from riskloom.operators.frames import union_all
 from riskloom.operators.history import CUSTOMER, DAY, is_identified
-from riskloom.operators.skew import last_per_key, lookup
-from riskloom.sources.scratch import output_folder
+from riskloom.operators.skew import lookup, matching
+from riskloom.parallel import side_by_side
+from riskloom.sources import layout
+from riskloom.sources.rolling import COMPACT_EVERY, RollingTable
+from riskloom.sources.scratch import checkpointed, output_folder
 from riskloom.sources.tables import stream_table
-from riskloom.streaming.runtime import COMPACT_EVERY, RollingTable, stream_writer
+from riskloom.streaming.runtime import stream_writer
 
 # A fact is about one of: an instant at which a customer paid, a country, or a device.
 _SUBJECTS = ("paid_at", "country", "device_id")
@@ -24,13 +31,11 @@ _FACTS = schemas.record(
     first_seen=schemas.TIMESTAMP,
     payments=schemas.LONG,
 )
-_PROFILES = schemas.record(
+_MINUTES = schemas.record(
     customer_id=schemas.STRING,
-    last_seen=schemas.TIMESTAMP,
-    tx_count_24h=schemas.LONG,
-    usual_countries=schemas.STRINGS,
-    known_devices=schemas.STRINGS,
-    batch_id=schemas.LONG,
+    minute=schemas.TIMESTAMP,
+    tx_count=schemas.LONG,
+    max_amount=schemas.DOUBLE,
 )
 _ALERTS = schemas.record(
     customer_id=schemas.STRING,
@@ -60,26 +65,20 @@ def _live_facts(facts: DataFrame) -> DataFrame:
     )
 
 
-def _newest_profiles(profiles: DataFrame) -> DataFrame:
-    return last_per_key(profiles, CUSTOMER, ["batch_id"])
-
-
 class LiveProfiles:
     """Keeps each customer's 24-hour count, usual countries and known devices current.
 
     The state is a table of small, mergeable facts rather than one value per customer. So a
     customer with a flood of payments is spread over all tasks, and a late row is just one more
-    fact. Each batch recomputes and upserts only the customers that it touched.
+    fact. Each batch reads only the buckets of its customers, and upserts only those customers.
     """
 
     def __init__(self, spark: SparkSession, folder: str, compact_every: int = COMPACT_EVERY):
         self._folder = f"{folder}/live_profiles"
         self._facts = RollingTable(
-            spark, f"{self._folder}/facts", _FACTS, _live_facts, compact_every
-        )
-        self._profiles = RollingTable(
-            spark, f"{self._folder}/profiles", _PROFILES, _newest_profiles, compact_every
+            spark, f"{self._folder}/facts", _FACTS, *CUSTOMER, _live_facts, None, compact_every
         )
+        self._profiles = replace(layout.live_profiles(spark, folder), compact_every=compact_every)
 
     def start(self, arriving: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start following a stream of raw transactions."""
@@ -93,9 +92,8 @@ class LiveProfiles:
             .groupingSets([(*CUSTOMER, subject) for subject in _SUBJECTS], *CUSTOMER, *_SUBJECTS)
             .agg(F.min("transaction_timestamp").alias("first_seen"), F.count("*").alias("payments"))
         )
-        new = self._facts.add(observed, batch_id)
-        touched = new.select(*CUSTOMER).distinct()
-        earlier = lookup(self._facts.unfolded(before=batch_id), touched, CUSTOMER, "left_semi")
+        new = checkpointed(observed)
+        earlier = matching(self._facts.near(new, batch_id), new, CUSTOMER)
         settled = F.col("is_settled")
 
         def established(name: str) -> Column:
@@ -112,55 +110,88 @@ class LiveProfiles:
                 F.lit(batch_id).cast("long").alias("batch_id"),
             )
         )
-        self._profiles.add(profiles, batch_id)
+        side_by_side(
+            arrived.sparkSession,
+            lambda: self._profiles.add(checkpointed(profiles), batch_id),
+            lambda: self._facts.add(new, batch_id),
+        )
 
     def profiles(self) -> DataFrame:
         """One row per customer, as of their latest payment."""
-        return self._profiles.read().drop("batch_id")
+        return self._profiles.read().select(
+            *CUSTOMER, "last_seen", "tx_count_24h", "usual_countries", "known_devices"
+        )
 
 
-def _fullest_alerts(alerts: DataFrame) -> DataFrame:
+def _fullest(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy(*CUSTOMER, "window_start", "window_end").agg(
         F.max("tx_count").alias("tx_count"), F.max("max_amount").alias("max_amount")
     )
 
 
+def _totals() -> list[Column]:
+    return [F.sum("tx_count").alias("tx_count"), F.max("max_amount").alias("max_amount")]
+
+
+def _summed_minutes(minutes: DataFrame) -> DataFrame:
+    return minutes.groupBy(*CUSTOMER, "minute").agg(*_totals())
+
+
+def _minutes_later(instant: str, count: int) -> Column:
+    return F.timestamp_seconds(F.unix_seconds(instant) + 60 * count)
+
+
+def _each_shift(*counts: int) -> Column:
+    return F.explode(F.array(*(_minutes_later("minute", count) for count in counts)))
+
+
 class VelocityAlerts:
-    """Raises an alert for each two-minute window, starting on the minute, that is too busy."""
+    """Raises an alert for each two-minute window, starting on the minute, that is too busy.
 
-    def __init__(self, spark: SparkSession, folder: str, compact_every: int = COMPACT_EVERY):
-        self._folder = f"{folder}/velocity_alerts"
-        self._alerts = RollingTable(
-            spark, f"{self._folder}/alerts", _ALERTS, _fullest_alerts, compact_every
-        )
+    The state is a table of counts per customer and minute, stored by day. A batch reads only the
+    days that it touches and works out only the windows that it changes, however late its rows are.
+    """
 
-    def start(
+    def __init__(
         self,
-        arriving: DataFrame,
-        interval: str | None = None,
+        spark: SparkSession,
+        folder: str,
         min_count: int = 10,
-        max_lateness: str | None = None,
-    ) -> StreamingQuery:
-        """Start following a stream of raw transactions. Late rows update or raise alerts.
-
-        By default every window stays open for good. A ``max_lateness`` such as "7 days" bounds
-        the state instead, for a feed that is known never to be later than that.
-        """
-        payments = _payments(arriving)
-        if max_lateness is not None:
-            payments = payments.withWatermark("transaction_timestamp", max_lateness)
-        windows = payments.groupBy(
-            *CUSTOMER, F.window("transaction_timestamp", "2 minutes", "1 minute")
-        ).agg(F.count("*").alias("tx_count"), F.max("amount").alias("max_amount"))
-        alerts = windows.where(F.col("tx_count") >= min_count).withColumns(
-            {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+        compact_every: int = COMPACT_EVERY,
+    ):
+        self._folder = path = f"{folder}/velocity_alerts"
+        self._min_count = min_count
+        self._minutes = RollingTable(
+            spark, f"{path}/minutes", _MINUTES, *CUSTOMER, _summed_minutes, "minute", compact_every
+        )
+        self._alerts = RollingTable(
+            spark, f"{path}/alerts", _ALERTS, *CUSTOMER, _fullest, "window_end", compact_every
         )
-        writer = stream_writer(alerts, self._folder, interval).outputMode("update")
-        return writer.foreachBatch(self.apply).start()
 
-    def apply(self, alerts: DataFrame, batch_id: int) -> None:
-        """Store the alerts that one micro-batch raised or updated. Replaying it does no harm."""
-        self._alerts.add(alerts, batch_id)
+    def start(self, arriving: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start following a stream of raw transactions. Late rows update or raise alerts."""
+        return stream_writer(arriving, self._folder, interval).foreachBatch(self.apply).start()
+
+    def apply(self, arrived: DataFrame, batch_id: int) -> None:
+        """Count one micro-batch and store the alerts that it changes. Replaying it does no harm."""
+        minute = period_start(F.unix_micros("transaction_timestamp"), timedelta(minutes=1))
+        ones = _payments(arrived).select(*CUSTOMER, F.timestamp_micros(minute), F.lit(1), "amount")
+        new = checkpointed(_summed_minutes(ones.toDF(*_MINUTES.names)))
+        around = new.select(*CUSTOMER, _each_shift(-1, 0, 1).alias("minute"))
+        earlier = matching(self._minutes.near(around, batch_id), around, around.columns)
+        counts = union_all([new.withColumn("is_new", F.lit(True)), earlier])
+        alerts = (
+            counts.withColumn("window_start", _each_shift(-1, 0))
+            .groupBy(*CUSTOMER, "window_start")
+            .agg(*_totals(), F.bool_or("is_new").alias("is_changed"))
+            .where(F.col("is_changed") & (F.col("tx_count") >= self._min_count))
+            .withColumn("window_end", _minutes_later("window_start", 2))
+        )
+        side_by_side(
+            arrived.sparkSession,
+            lambda: self._alerts.add(checkpointed(alerts), batch_id),
+            lambda: self._minutes.add(new, batch_id),
+        )
 
     def alerts(self) -> DataFrame:
         """One row per customer and window, with its latest figures."""
@@ -177,14 +208,9 @@ def stream_customer_context(
 
 
 def stream_velocity_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    interval: str | None = None,
-    max_lateness: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Follow the transactions and alert when a customer makes ten within a two-minute window."""
     job = VelocityAlerts(spark, output_folder(spark, out_dir))
-    arriving = stream_table(spark, data_dir, "raw_transactions")
-    job.start(arriving, interval, max_lateness=max_lateness).awaitTermination()
+    job.start(stream_table(spark, data_dir, "raw_transactions"), interval).awaitTermination()
     return job.alerts()

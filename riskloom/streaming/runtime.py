@@ -1,14 +1,7 @@
-"""Starting streams, and the tables in which their micro-batches build up results."""
+"""Starting streams."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
-
-from riskloom.sources.stores import Snapshots
-
-COMPACT_EVERY = 10
 
 
 def stream_writer(rows: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
@@ -20,47 +13,3 @@ def stream_writer(rows: DataFrame, folder: str, interval: str | None) -> DataStr
     if interval is None:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=interval)
-
-
-class RollingTable:
-    """A table to which each micro-batch adds only its changes; ``fold`` merges them on reading.
-
-    Changes are stored under their batch's number, so a batch that is replayed after a failure
-    replaces its own. Every few batches they are folded into a new base, to keep reads short.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        fold: Callable[[DataFrame], DataFrame],
-        compact_every: int = COMPACT_EVERY,
-    ):
-        self._changes = Snapshots(spark, f"{path}/changes", schema)
-        self._bases = Snapshots(spark, f"{path}/bases", schema)
-        self._fold = fold
-        self._compact_every = compact_every
-
-    def read(self) -> DataFrame:
-        """The table as it stands."""
-        return self._fold(self.unfolded(before=max(self._changes.versions(), default=-1) + 1))
-
-    def unfolded(self, before: int) -> DataFrame:
-        """The last base and the changes since, leaving out the given batch and later ones."""
-        base, changes = [], []
-        for batch_id in reversed(range(before)):
-            if self._bases.has(batch_id):
-                base.append(batch_id)
-                break
-            changes.append(batch_id)
-        return self._bases.read(base).unionByName(self._changes.read(changes))
-
-    def add(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's changes and return them as stored."""
-        self._changes.publish(changes, batch_id)
-        stored = self._changes.read([batch_id])
-        if (batch_id + 1) % self._compact_every == 0:
-            everything = self.unfolded(before=batch_id).unionByName(stored)
-            self._bases.publish(self._fold(everything), batch_id)
-        return stored

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom import schemas
 from riskloom.plans import cases, requests, stores
 from riskloom.sources import layout
 from riskloom.sources.tables import read_table
@@ -13,7 +14,10 @@ from tests.support import (
     PlainSql,
     assert_same_rows,
     at,
+    card,
     column,
+    files_under,
+    frame,
     payment,
     request,
     rows_of,
@@ -66,6 +70,14 @@ def test_merging_late_and_repeated_updates_gives_the_same_cases(spark, tangled,
     assert_same_rows(store.current().select(*merged.columns), merged)
     assert {row["case_id"] for row in rows_of(store.unmatched.read())} == {"c99"}
 
+    before = files_under(f"{out_dir}/cases/merged")
+    closing = {"update_id": 1, "case_id": "c0", "status": "closed", "updated_at": at(days=30)}
+    assert column(
+        store.merge(frame(spark, schemas.CASE_UPDATES, [closing])), "status", "case_id"
+    )["c0"] == "closed"
+    (written,) = files_under(f"{out_dir}/cases/merged") ^ before
+    assert spark.read.parquet(str(written)).count() == 1
+
 
 def test_broken_cases_are_quarantined_with_their_violations(spark, tmp_path, out_dir):
     passed = {"policy_name": "", "verdict": "pass"}
@@ -89,7 +101,7 @@ def test_the_feature_store_ignores_order_repeats_and_failed_runs(spark, data_dir
     before = store.read().count()
 
     # What a run leaves behind when it is killed while writing.
-    unfinished = Path(out_dir, "feature_store", f"{2:010d}")
+    unfinished = Path(out_dir, "feature_store", "part=0", "slot=1")
     unfinished.mkdir()
     (unfinished / "part-00000.parquet").write_text("torn")
     assert store.read().count() == before
@@ -99,6 +111,26 @@ def test_the_feature_store_ignores_order_repeats_and_failed_runs(spark, data_dir
     latest = plain("latest_feature_loads", "transaction_id, load_id")
     assert_same_rows(store.read().select("transaction_id", "load_id"), latest)
 
+    written = files_under(out_dir)
+    stores.upsert_features(store, loads.limit(1))
+    assert len(files_under(out_dir) ^ written) == 1
+
+
+def test_gold_features_are_published_for_scoring_and_follow_gold(spark, tmp_path):
+    def publish(*payments):
+        rows = {"card_rows": [card()], "raw_transactions": list(payments)}
+        tables = write_tables(tmp_path, **rows, score_requests=[request(1), request(2)])
+        found = stores.gold_feature_lookup(spark, tables, tables, store_dir=tables).collect()
+        return {row.transaction_id[:2]: (row.gold_table, row.feature_values[:2]) for row in found}
+
+    tied = [payment("t1", amount=amount) for amount in (5.0, 7.0)]
+    found = publish(*tied, payment("t1", at(hours=-1), amount=9.0))
+    assert (found.pop("t1"), found.pop("t2")) == (("transactions", [7.0, 12.0]), (None, []))
+    assert list(found.values()) == [("cards", [0.5, 0.5])]
+    assert publish(payment("t2"))["t1"] == (None, [])
+    attached = requests.attach_features(spark, str(tmp_path))
+    assert column(attached, "feature_source", by="request_id") == {1: "none", 2: "store"}
+
 
 def test_a_second_profile_refresh_changes_nothing(spark, tmp_path, out_dir):
     stored = {"customer_id": "c", "tx_count_24h": 9, "usual_countries": ["US", None, "", "US"]}

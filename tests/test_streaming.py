@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from riskloom import schemas
 from riskloom.plans import inputs, model
 from riskloom.sources.csv_files import write_csv
+from riskloom.sources.lakehouse import Lakehouse
+from riskloom.sources.rolling import RollingTable
 from riskloom.sources.tables import read_table, stream_table, table_path
 from riskloom.streaming.audit_monitor import AuditMonitor
 from riskloom.streaming.customers import LiveProfiles, VelocityAlerts
 from riskloom.streaming.decisions import LiveDecisions
 from riskloom.streaming.ingest import LandingIngest
 from riskloom.streaming.scoring import LiveScoring
-from tests.support import assert_same_rows, at, event_line, frame, rows_of
+from tests.support import assert_same_rows, at, event_line, files_under, frame, payment, rows_of
 
 PARTS = 3
 
@@ -69,12 +71,54 @@ def test_profiles_equal_the_batch_result(spark, plain, follow, out_dir):
     job = follow("raw_transactions", lambda: LiveProfiles(spark, out_dir, compact_every=2))
     assert_same_rows(job.profiles(), plain("stream_customer_context"))
 
+    dormant = {"customer_id": "only in the snapshot", "tx_count_24h": 5}
+    frame(
+        spark, schemas.CUSTOMER_PROFILES, [dormant]
+    ).write.parquet(table_path(out_dir, "customer_profiles"))
+    offered = inputs.profiles(spark, out_dir).select(*dormant)
+    assert_same_rows(offered, [dormant, *plain("stream_customer_context", ", ".join(dormant))])
+
 
 def test_alerts_equal_the_batch_result(spark, plain, follow, out_dir):
     job = follow("raw_transactions", lambda: VelocityAlerts(spark, out_dir, compact_every=2))
     assert_same_rows(job.alerts(), plain("stream_velocity_alerts"))
 
 
+def test_a_late_batch_only_touches_its_own_days(spark, out_dir):
+    midnight = {"days": 3, "hours": 12}
+    history = [payment("t", at(days=day)) for day in range(30)]
+    history += [payment("t", at(**midnight, seconds=-1))] * 9
+    job = VelocityAlerts(spark, out_dir)
+    job.apply(frame(spark, schemas.TRANSACTIONS, history), 0)
+    assert job.alerts().isEmpty()
+
+    # The other days are deliberately damaged, so that reading any of them would fail.
+    before = files_under(out_dir)
+    far = [path for path in before if path.parts[-3] not in ("part=19735", "part=19736")]
+    for path in far:
+        path.write_text("torn")
+    job.apply(frame(spark, schemas.TRANSACTIONS, [payment("t", at(**midnight), amount=99.0)]), 1)
+    assert [tuple(row.values()) for row in rows_of(job.alerts())] == [
+        ("c", at(**midnight, minutes=-1), at(**midnight, minutes=1), 10, 99.0)
+    ]
+    assert len(far) == 28 and len(files_under(out_dir) ^ before) == 2
+
+
+def test_keyed_state_is_read_by_bucket_and_does_not_pile_up(spark, out_dir):
+    def summed(rows):
+        return rows.groupBy("id").agg(F.sum("total").alias("total"))
+
+    everyone = spark.range(200, numPartitions=1).selectExpr("id", "1L AS total")
+    table = RollingTable(spark, out_dir, everyone.schema, "id", summed, compact_every=2)
+    table.add(everyone)
+    before, one = files_under(out_dir), everyone.where("id = 7")
+    for version in (1, 2, 2, 3, 4, 5, 6):
+        assert len(table.near(one, before=version).inputFiles()) <= 2
+        table.add(one, version)
+    assert dict(table.read().collect()) == {**dict.fromkeys(range(200), 1), 7: 7}
+    assert len(before - files_under(out_dir)) == 1 and len(files_under(out_dir)) == len(before) + 2
+
+
 def test_the_audit_summary_equals_the_batch_result(spark, plain, follow, out_dir):
     job = follow("audit_lines", lambda: AuditMonitor(spark, out_dir, compact_every=2))
     assert_same_rows(job.summary(), plain("stream_audit_monitor"))
@@ -106,8 +150,8 @@ def test_landed_files_are_loaded_exactly_once(spark, data_dir, plain, tmp_path,
     early = F.xxhash64("transaction_id") < 0
     for wave in (raw.where(early), raw.where(~early), raw.limit(0)):
         write_csv(wave, landing, mode="append")
-        LandingIngest(spark, out_dir).start(landing).awaitTermination()
-    bronze = LandingIngest(spark, out_dir).bronze()
+        LandingIngest(Lakehouse.at(spark, out_dir)).start(landing).awaitTermination()
+    bronze = LandingIngest(Lakehouse.at(spark, out_dir)).bronze()
     lineage = ("ingestion_timestamp", "source_file")
     assert_same_rows(bronze.drop(*lineage, "line_id"), plain("timed_transactions"))
     assert bronze.select(*lineage).dropna().distinct().count() == 2
