@@ -13,10 +13,10 @@ from riskloom.functions.privacy import count_card_numbers, mask_card_numbers
 from riskloom.functions.reuse import built_once
 from riskloom.functions.times import parse_instant, utc_date
 from riskloom.functions.validation import all_hold, violations
-from riskloom.operators.frames import with_costly_column
+from riskloom.operators.frames import with_absent_columns, with_costly_column
 from riskloom.operators.skew import first_per_key, last_per_key
 from riskloom.settings import DEFAULT_LIMITS, DEFAULT_RULES, ReviewLimits, Rules
-from riskloom.vocabulary import STAGES
+from riskloom.vocabulary import CLOSING_AGENT, STAGES
 
 AGENTS = [agent for agent, _, _ in STAGES]
 
@@ -87,6 +87,23 @@ def _event_fields() -> dict[str, Column]:
     }
 
 
+def closing_events(decisions: DataFrame) -> DataFrame:
+    """One audit record with each final decision, whichever stage it came from."""
+    closed = decisions.withColumns({"agent_name": F.lit(CLOSING_AGENT), "action": F.lit("decide")})
+    shared = ("schema_version", "event_id", "policy_result", "latency_ms", "timestamp", "metadata")
+    events = closed.withColumns({name: _event_fields()[name] for name in shared})
+    return events.selectExpr(*schemas.AUDIT_RECORDS.names)
+
+
+def final_decisions(events: DataFrame) -> DataFrame:
+    """From loaded events alone: each request's closing event, and its ``agents`` in stage order."""
+    request_id = F.get_json_object("metadata", "$.request_id").try_cast("long").alias("request_id")
+    closing = F.max(F.when(F.col("agent_name") == CLOSING_AGENT, F.struct(*events.columns)))
+    agents = F.array_intersect(F.lit([*AGENTS, CLOSING_AGENT]), F.collect_set("agent_name"))
+    requests = events.groupBy(request_id).agg(agents.alias("agents"), closing.alias("closing"))
+    return requests.dropna().select("request_id", "agents", "closing.*")
+
+
 def logged_request_id() -> Column:
     """The request that an audit record written by ``events_of`` belongs to."""
     return F.col("metadata")["request_id"].try_cast("long").alias("request_id")
@@ -98,6 +115,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line that is not exactly one JSON object has the single violation ``json``.
     """
     record, values, fields = _line_reader()
+    unplaced = {"source_file": F.lit(None).cast("string"), "line_no": F.lit(None).cast("long")}
+    lines = with_absent_columns(lines, unplaced)
     parsed = with_costly_column(with_costly_column(lines, "_record", record), "_values", values)
     return parsed.withColumns(fields).drop("_record", "_values")
 
@@ -132,8 +151,12 @@ def _line_reader() -> tuple[Column, Column, dict[str, Column]]:
 
 def distinct_events(parsed: DataFrame) -> DataFrame:
     """The events of the good lines. Of an event written several times, the first line counts."""
-    good = parsed.where("is_good").selectExpr(*schemas.AUDIT_EVENTS.names)
-    return first_per_key(good, ["event_id"], ["line_id"])
+    return first_lines(parsed.where("is_good").selectExpr(*schemas.AUDIT_EVENTS.names))
+
+
+def first_lines(events: DataFrame) -> DataFrame:
+    """Each event as its earliest line has it."""
+    return first_per_key(events, ["event_id"], ["line_id", "source_file"])
 
 
 def redacted(events: DataFrame, mask: str = "[card]") -> DataFrame:

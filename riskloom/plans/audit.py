@@ -1,7 +1,6 @@
 """The audit log as data: loading it, compacting it, and compliance reports over it."""
 
 import logging
-from datetime import date
 from operator import lt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,29 +12,57 @@ from riskloom.operators.quality import QualityError
 from riskloom.operators.skew import lookup
 from riskloom.operators.upserts import upsert_by_line
 from riskloom.plans import inputs
+from riskloom.plans.analysis import decide_request_table
 from riskloom.settings import DEFAULT_LIMITS, ReviewLimits
-from riskloom.sources import layout
+from riskloom.sources import files, layout
 from riskloom.sources.audit_log import list_daily_files, read_daily_lines
 from riskloom.sources.dated import DatedTable, distinct_dates, on_dates
 from riskloom.sources.scratch import checkpointed, output_folder
 from riskloom.sources.tables import read_table
+from riskloom.sources.text_lines import numbered, with_byte_order_marks
 
 log = logging.getLogger(__name__)
 
+_LINE_IDS_PER_DAY = 2**40
 
-def load_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Add log lines to the events table and return it. Loading a line again changes nothing."""
-    spark = lines.sparkSession
+
+def load_lines(lines: DataFrame, folder: str, table_version: str | None = None) -> DataFrame:
+    """Add log lines to the events table and return it. Loading a line again changes nothing.
+
+    Readers are told that a load is under way until it has finished, and which version of the
+    table of lines it took, if it took one.
+    """
+    spark, note = lines.sparkSession, layout.audit_load_note(folder)
+    files.write_note(spark, note, {"table": table_version, "finished": False})
     is_bad = ~F.col("is_good")
     text_if_bad = F.when(is_bad, F.col("line"))
     parsed = checkpointed(audit.parse_lines(lines).withColumn("line", text_if_bad))
-    layout.refused_audit_lines(spark, folder).append_new(parsed.where(is_bad), "line_id")
+    quarantine = layout.refused_audit_lines(spark, folder)
+    quarantine.append_new(parsed.where(is_bad), "line_id", "source_file")
     events = layout.audit_events(spark, folder)
     upsert_by_line(events, audit.distinct_events(parsed), "event_id", beats=lt)
+    files.write_note(spark, note, {"table": table_version, "finished": True})
     return events.read()
 
 
-def compact_log(daily_root: str, weekly: DatedTable) -> list[date]:
+def load_daily_folders(spark: SparkSession, daily_root: str, folder: str) -> DataFrame:
+    """Add the events of the daily log files that are new or have grown, and return all events.
+
+    Each event is taken from its earliest date and line, and keeps that ``source_file`` and
+    ``line_no``; bad lines are quarantined with theirs. The log files are only read.
+    """
+    loaded = layout.loaded_audit_files(spark, folder)
+    listed = list_daily_files(spark, daily_root)
+    due = checkpointed(listed.join(loaded.read(), loaded.schema.names, "left_anti"))
+    on_due_dates = on_dates("log_date", distinct_dates(due, "log_date"))
+    lines = numbered(read_daily_lines(spark, daily_root).where(on_due_dates), due)
+    line_id = F.unix_date("log_date").cast("long") * _LINE_IDS_PER_DAY + F.col("line_no")
+    events = load_lines(lines.withColumn("line_id", line_id), folder)
+    loaded.append(due)
+    return events
+
+
+def compact_log(daily_root: str, weekly: DatedTable) -> list[str]:
     """Copy the daily files into few weekly ones, and return the weeks that were written.
 
     A week counts as compacted once its line count is verified, and is only taken up again if it
@@ -43,7 +70,7 @@ def compact_log(daily_root: str, weekly: DatedTable) -> list[date]:
     weekly files when their daily file has expired.
     """
     spark, week = weekly.spark, weekly.date_column
-    weekly.finish_rewrites()
+    weekly.finish_changes()
     stored = weekly.read()
     present = list_daily_files(spark, daily_root).withColumn(week, week_start(F.col("log_date")))
     version = ["source_file", "source_bytes"]
@@ -52,15 +79,20 @@ def compact_log(daily_root: str, weekly: DatedTable) -> list[date]:
     if not due:
         return []
 
+    def line_counts(rows: DataFrame) -> dict[str, int]:
+        counted = rows.where(on_dates(week, due)).groupBy(F.col(week).cast("string")).count()
+        return dict.fromkeys(due, 0) | dict(counted.collect())
+
     current = read_daily_lines(spark, daily_root).withColumn(week, week_start(F.col("log_date")))
+    current = with_byte_order_marks(current.where(on_dates(week, due))).drop("block")
     expired = lookup(stored, present.select("source_file"), ["source_file"], "left_anti")
-    lines = current.unionByName(expired).where(on_dates(week, due))
-    expected = dict(lines.groupBy(week).count().collect())
+    lines = current.unionByName(expired.where(on_dates(week, due)))
+    expected = line_counts(lines)
     weekly.rewrite_dates(lines, due)
-    written = dict(weekly.read().where(on_dates(week, due)).groupBy(week).count().collect())
-    if wrong := sorted(str(day) for day in due if written.get(day) != expected.get(day)):
+    written = line_counts(weekly.read())
+    if wrong := sorted(day for day in due if written[day] != expected[day]):
         raise QualityError(f"Line counts changed while compacting the weeks of {', '.join(wrong)}")
-    weekly.mark_done(due)
+    weekly.mark_done({day: str(count) for day, count in written.items()})
     log.info("Compacted %d lines into %d weeks", sum(written.values()), len(due))
     return sorted(due)
 
@@ -82,12 +114,39 @@ def weekly_summary(weekly: DatedTable) -> DataFrame:
 
 def audit_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the raw audit lines into a typed, validated table that has each event once."""
-    events = load_lines(inputs.audit_lines(spark, data_dir), output_folder(spark, out_dir))
+    version = inputs.audit_lines_version(spark, data_dir)
+    events = load_lines(inputs.audit_lines(spark, data_dir), output_folder(spark, out_dir), version)
     leading = ("event_id", "line_id", "log_date")
-    rest = events.drop(*leading, "schema_version", "metadata").columns
+    rest = events.drop(*leading, "schema_version", "metadata", "source_file", "line_no").columns
     return events.select(*leading, *rest)
 
 
+def final_decision_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Log every final decision, load that log back, and show from it what was decided and why.
+
+    This log lies apart from the usual one, which only records the stages.
+    """
+    folder = f"{output_folder(spark, out_dir)}/final_audit"
+    records = decide_request_table(spark, data_dir, folder)
+    records.audit_log.append_new(audit.closing_events(records.decisions.read()))
+    events = load_daily_folders(spark, records.audit_log.path, folder)
+    return audit.final_decisions(events).select(
+        "request_id",
+        "trace_id",
+        "event_id",
+        "transaction_id",
+        "agents",
+        "decision",
+        "risk_score",
+        "reasons",
+        "llm_used",
+        "model_version",
+        "event_time",
+    )
+
+
 def audit_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each daily file break each field, to show when a writer went wrong."""
     parsed = audit.parse_lines(inputs.audit_lines(spark, data_dir))

@@ -30,6 +30,9 @@ STAGES = (
     ("investigation", "investigate", "Investigation: "),
 )
 
+# The audit agent name of the event that records a final decision.
+CLOSING_AGENT = "orchestrator"
+
 SCHEMA_VERSION = "1.0.0"
 CARD_SOURCE = "kaggle"
 

@@ -11,7 +11,20 @@ from riskloom.operators.quality import QualityError
 from riskloom.plans import audit as audit_jobs
 from riskloom.sources import layout
 from riskloom.sources.dated import DatedTable
-from tests.support import at, column, event_line, files_under, frame, rows_of
+from riskloom.sources.lakehouse import MissingTableError
+from tests.support import (
+    assert_same_rows,
+    at,
+    column,
+    event_line,
+    files_under,
+    frame,
+    request,
+    risky_request,
+    rows_of,
+    session_settings,
+    write_tables,
+)
 
 MONDAY = date(2024, 1, 8)
 NEXT_MONDAY = date(2024, 1, 15)
@@ -101,18 +114,18 @@ def test_compaction_keeps_every_line_and_only_redoes_changed_weeks(spark, daily,
     daily("2024/01/14", "same")
     root = daily("year=2024/month=01/day=15/batch=x", "next\n")
     weekly = layout.weekly_audit_log(spark, out_dir)
-    assert audit_jobs.compact_log(root, weekly) == [MONDAY, NEXT_MONDAY]
+    assert audit_jobs.compact_log(root, weekly) == ["2024-01-08", "2024-01-15"]
     assert audit_jobs.compact_log(root, weekly) == []
     summary = sorted(map(tuple, audit_jobs.weekly_summary(weekly).collect()))
     assert summary == [(MONDAY, 2, 6, 4, 30), (NEXT_MONDAY, 1, 1, 1, 4)]
 
     before = stored_lines(weekly)
     daily("2024/01/14", "same\nlate\n")
-    assert audit_jobs.compact_log(root, weekly) == [MONDAY]
+    assert audit_jobs.compact_log(root, weekly) == ["2024-01-08"]
     assert stored_lines(weekly) == before + Counter([(14, "late")])
 
     after_expiry = daily("2024/01/09", "later still\n", root="what is left")
-    assert audit_jobs.compact_log(after_expiry, weekly) == [MONDAY]
+    assert audit_jobs.compact_log(after_expiry, weekly) == ["2024-01-08"]
     assert stored_lines(weekly) == before + Counter([(14, "late"), (9, "later still")])
 
 
@@ -123,6 +136,84 @@ def test_a_week_that_fails_its_count_is_done_again(spark, daily, out_dir, monkey
     with monkeypatch.context() as patch, pytest.raises(QualityError, match="2024-01-08"):
         patch.setattr(DatedTable, "overwrite_dates", lambda to, rows: overwrite(to, rows.limit(1)))
         audit_jobs.compact_log(root, weekly)
-    assert weekly.done_dates() == set()
-    assert audit_jobs.compact_log(root, weekly) == [MONDAY]
+    assert weekly.done_dates() == {}
+    assert audit_jobs.compact_log(root, weekly) == ["2024-01-08"]
     assert stored_lines(weekly) == Counter([(8, "one"), (8, "two")])
+
+
+def test_compaction_keeps_a_byte_order_mark(spark, daily, out_dir):
+    daily("2024/01/08", "\ufeffab\nab\n")
+    daily("2024/01/09", "\ufeffunterminated")
+    weekly = layout.weekly_audit_log(spark, out_dir)
+    audit_jobs.compact_log(daily("2024/01/10", "plain\n"), weekly)
+    lines = [(8, "\ufeffab"), (8, "ab"), (9, "\ufeffunterminated"), (10, "plain")]
+    assert stored_lines(weekly) == Counter(lines)
+
+
+def fail(*arguments):
+    raise OSError("storage went away")
+
+
+def test_growing_daily_files_are_loaded_with_their_line_numbers(spark, daily, out_dir, monkeypatch):
+    def load():
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+            events = audit_jobs.load_daily_folders(spark, root, out_dir).collect()
+        return sorted((row.event_id, row.log_date.day, row.line_no) for row in events)
+
+    first = f"\ufeff{event_line('a')}\n\ntorn\n{event_line('a')}\n{event_line('b')}\n"
+    daily("2024/01/08", first)
+    root = daily("2024/01/09", f"{event_line('c')}\n{event_line('d')}")
+    assert load() == [("a", 8, 1), ("b", 8, 5), ("c", 9, 1), ("d", 9, 2)]
+
+    daily("2024/01/08", first + event_line("c"))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(DatedTable, "overwrite_dates", fail)
+        load()
+    with pytest.raises(MissingTableError, match="was stopped"):
+        audit_jobs.audit_trail(spark, out_dir)
+    assert load() == [("a", 8, 1), ("b", 8, 5), ("c", 8, 6), ("d", 9, 2)]
+
+    written = files_under(out_dir)
+    assert len(load()) == 4 and files_under(out_dir) == written
+    assert audit_jobs.audit_trail(spark, out_dir).first().agents == ["triage"] * 4
+    refused = layout.refused_audit_lines(spark, out_dir).read()
+    assert column(refused, "line", by="line_no") == {2: "", 3: "torn"}
+    assert refused.first().source_file.endswith("2024/01/08/events.jsonl")
+
+
+def test_reports_see_past_a_failed_or_outdated_load(spark, tmp_path, monkeypatch):
+    def write_lines(count):
+        texts = (event_line(str(n), trace_id=str(n)) for n in range(count))
+        lines = [{"line_id": n, "log_date": MONDAY, "line": text} for n, text in enumerate(texts)]
+        return write_tables(tmp_path, audit_lines=lines)
+
+    tables = write_lines(1)
+    (tmp_path / "audit_events").mkdir()
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(DatedTable, "overwrite_dates", fail)
+        audit_jobs.audit_log_ingest(spark, tables, tables)
+    assert audit_jobs.audit_trail(spark, tables).count() == 1
+    audit_jobs.audit_log_ingest(spark, tables, tables)
+    assert audit_jobs.audit_trail(spark, write_lines(2)).count() == 2
+
+
+def test_final_decisions_are_rebuilt_from_the_log_alone(spark, tmp_path, out_dir):
+    requests = [
+        request(1, trace_id="retried"),
+        request(2, trace_id="retried", amount=6000.0),
+        risky_request(3, at(days=1)),
+        request(4, amount=-1.0),
+    ]
+    tables = write_tables(tmp_path / "in", score_requests=requests)
+    found = rows_of(audit_jobs.final_decision_audit(spark, tables, out_dir).orderBy("request_id"))
+    assert [(row["decision"], row["agents"], len(row["reasons"])) for row in found] == [
+        (decision, [*audit.AGENTS[:stages], "orchestrator"], stages)
+        for decision, stages in (("approve", 1), ("flag", 3), ("escalate", 4))
+    ]
+    assert [row["event_time"] for row in found] == [at(), at(), at(days=1)]
+
+    logged = files_under(f"{out_dir}/final_audit/audit_log")
+    text = "".join(path.read_text() for path in logged)
+    assert text.count("\n") == 11 and "customer_id" not in text and '"device_id"' not in text
+    assert_same_rows(audit_jobs.final_decision_audit(spark, tables, out_dir), found)
+    assert files_under(f"{out_dir}/final_audit/audit_log") == logged
