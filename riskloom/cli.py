@@ -6,7 +6,7 @@ import logging
 import os
 import typing
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import fields, is_dataclass
+from dataclasses import fields, is_dataclass, replace
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.jobs import table_jobs
 from riskloom.operators import reports
 from riskloom.operators.quality import CARD_ROW_FLOOR, QualityError
-from riskloom.plans import audit, inputs, nightly, replay
+from riskloom.plans import audit, inputs, nightly, replay, retention
 from riskloom.session import build_session
 from riskloom.sources import layout
 from riskloom.sources.http_services import json_endpoint
@@ -64,7 +64,7 @@ def job_parameters(job: Callable, settings: Mapping[str, str]) -> dict[str, obje
         if is_dataclass(kind):
             given = [field for field in fields(kind) if field.name in unused]
             values = {field.name: _convert(unused.pop(field.name), field.type) for field in given}
-            chosen[name] = kind(**values)
+            chosen[name] = replace(parameter.default, **values)
         elif name == "salt":
             chosen[name] = os.environ.get(SALT_VARIABLE)
             if not chosen[name]:
@@ -120,6 +120,7 @@ def _nightly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.run_id,
         read_table(spark, options.data, "model_runs"),
         options.card_row_floor,
+        discard_changes=options.discard_changes,
     )
 
 
@@ -131,6 +132,22 @@ def _replay_days(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return reports.daily_decisions(results.read()).orderBy("transaction_date", "decision")
 
 
+def _decide_bronze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    store = inputs.feature_store(spark, options.data)
+    return reports.decision_share(replay.decide_bronze(Lakehouse.at(spark, options.out), store))
+
+
+def _archive(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    lake = Lakehouse.at(spark, options.out)
+    retention.archive_bronze(lake, options.as_of, options.hot_days)
+    return retention.rows_by_tier(lake).groupBy("tier").count().orderBy("tier")
+
+
+def _load_audit_log(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    events = audit.load_daily_folders(spark, options.log, options.out)
+    return events.groupBy("log_date").count().orderBy("log_date")
+
+
 def _compact_audit_log(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     weekly = layout.weekly_audit_log(spark, options.out)
     audit.compact_log(options.log, weekly)
@@ -138,7 +155,7 @@ def _compact_audit_log(spark: SparkSession, options: argparse.Namespace) -> Data
 
 
 def _ingest_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    job = LandingIngest(spark, options.out)
+    job = LandingIngest(Lakehouse.at(spark, options.out))
     job.start(options.landing, options.interval).awaitTermination()
     return job.daily_totals().orderBy("transaction_date")
 
@@ -172,13 +189,24 @@ def _parser() -> argparse.ArgumentParser:
     night.add_argument("--data", required=True, help="folder with feature_loads and model_runs")
     night.add_argument("--run-id", default=str(datetime.now(UTC).date()), help="repeat to resume")
     night.add_argument("--card-row-floor", type=int, default=CARD_ROW_FLOOR)
+    night.add_argument("--discard-changes", action="store_true", help="reload an amended bronze")
+
+    decide = command("decide-bronze", _decide_bronze, "update gold and decide the stored bronze")
+    decide.add_argument("--data", required=True, help="folder with feature_loads")
 
-    days = command("replay-days", _replay_days, "decide the gold dates that are not done yet")
+    archive = command("archive", _archive, "move old bronze transactions to the archive")
+    archive.add_argument("--as-of", type=date.fromisoformat, required=True)
+    archive.add_argument("--hot-days", type=int, default=retention.HOT_DAYS)
+
+    days = command("replay-days", _replay_days, "decide the gold dates that are new or changed")
     days.add_argument("--data", required=True, help="folder with feature_loads")
-    days.add_argument("--first", type=date.fromisoformat, default=date.min)
-    days.add_argument("--last", type=date.fromisoformat, default=date.max)
+    days.add_argument("--first", type=date.fromisoformat)
+    days.add_argument("--last", type=date.fromisoformat)
     days.add_argument("--redo", action="store_true", help="also decide the dates that are done")
 
+    load = command("load-audit-log", _load_audit_log, "load daily log files into the events table")
+    load.add_argument("--log", required=True, help="root of the daily folders")
+
     compact = command("compact-audit-log", _compact_audit_log, "copy daily log files into weeks")
     compact.add_argument("--log", required=True, help="root of the daily folders")
 

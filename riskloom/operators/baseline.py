@@ -17,14 +17,34 @@ TEST_FRACTION = 0.2
 SEED = 42
 
 _HASH_BINS = 2**16
+_COPIES_PER_BLOCK = 100_000
+
+
+def with_identity(gold: DataFrame) -> DataFrame:
+    """Add ``identity``, a hash of a gold row. It skips the z-score, whose last digits can vary."""
+    exact = gold.drop("normalised_amount", "features").columns
+    return gold.withColumn("identity", F.xxhash64(*exact))
 
 
 def random_split(
     rows: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SEED
 ) -> DataFrame:
-    """Add ``split``, drawn for each row. The draw is checkpointed so that it never changes."""
-    drawn = F.when(F.rand(seed) < test_fraction, "test").otherwise("train")
-    return checkpointed(rows.withColumn("split", drawn))
+    """Add ``split``, drawn from the seed and each row's ``identity``, and checkpoint the rows.
+
+    The draw does not depend on the order or the files of the rows. Copies of a row are counted and
+    then drawn one by one, so even a flood of them keeps the share.
+    """
+    last = F.col("_copies") - 1
+    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_BLOCK)))
+    blocks = rows.groupBy(*rows.columns).agg(
+        F.count("*").alias("_copies")
+    ).withColumn("_first", firsts)
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    spread = blocks.where("_first = 0").union(blocks.where("_first > 0").repartition(tasks))
+    numbers = F.sequence("_first", F.least(F.col("_first") + _COPIES_PER_BLOCK - 1, last))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "identity", "_copy"), _HASH_BINS) / _HASH_BINS
+    split = F.when(draw < test_fraction, "test").otherwise("train").alias("split")
+    return checkpointed(spread.withColumn("_copy", F.explode(numbers)).select(*rows.columns, split))
 
 
 def stratified_split(

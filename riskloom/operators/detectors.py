@@ -1,5 +1,6 @@
 """Detectors for four attack patterns. They read gold transactions and never their labels."""
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,9 @@ from riskloom.sources.scratch import checkpointed
 BURST_WINDOW = timedelta(seconds=120)
 BURST_SIZE = 10
 
+# Finds the customers that are too heavy for one task; callers that know them pass their own.
+SkewProbe = Callable[[DataFrame, Sequence[str]], Column | None]
+
 
 def _spans(rows: DataFrame, keys: list[str], width: timedelta, *measures: Column) -> DataFrame:
     """One row per key and period of ``width``: its ``first`` and ``last`` time and the measures.
@@ -37,6 +41,7 @@ def card_testing(
     window: timedelta = timedelta(minutes=5),
     min_probes: int = 5,
     min_merchants: int = 3,
+    find_heavy: SkewProbe = heavy_keys,
 ) -> DataFrame:
     """The tiny charges that end a run of such charges at several merchants.
 
@@ -54,7 +59,7 @@ def card_testing(
             visits, CUSTOMER, counted_from, F.col("last") + width, {"merchant_count": F.lit(1)}
         ),
     ]
-    counted = as_of(probes, union_all(events), CUSTOMER, SUM, heavy_keys(probes, CUSTOMER))
+    counted = as_of(probes, union_all(events), CUSTOMER, SUM, find_heavy(probes, CUSTOMER))
     enough = (F.col("probe_count") >= min_probes) & (F.col("merchant_count") >= min_merchants)
     return counted.fillna(0, ["merchant_count"]).where(enough).drop(AT)
 
@@ -64,10 +69,11 @@ def account_takeover(
     min_amount: float = 500.0,
     window: timedelta = timedelta(hours=1),
     min_purchases: int = 2,
+    find_heavy: SkewProbe = heavy_keys,
 ) -> DataFrame:
     """The large purchases from a new country and a new device that closely follow another."""
     timeline = on_timeline(transactions)
-    is_heavy = heavy_keys(timeline, CUSTOMER)
+    is_heavy = find_heavy(timeline, CUSTOMER)
     foreign = (geo_policy().verdict() == "fail") & (device_policy().verdict() == "fail")
     suspects = (
         timeline_history(timeline, is_heavy)
@@ -88,12 +94,15 @@ def account_takeover(
 
 
 def velocity_hits(
-    transactions: DataFrame, window: timedelta = BURST_WINDOW, min_count: int = BURST_SIZE
+    transactions: DataFrame,
+    window: timedelta = BURST_WINDOW,
+    min_count: int = BURST_SIZE,
+    find_heavy: SkewProbe = heavy_keys,
 ) -> DataFrame:
     """The transactions whose ``burst_count``, the customer's count in ``window``, is high."""
     timeline = on_timeline(transactions)
     counted = trailing_totals(
-        timeline, CUSTOMER, window, {"burst_count": F.lit(1)}, heavy_keys(timeline, CUSTOMER)
+        timeline, CUSTOMER, window, {"burst_count": F.lit(1)}, find_heavy(timeline, CUSTOMER)
     )
     return counted.where(F.col("burst_count") >= min_count).drop(AT)
 
@@ -175,12 +184,18 @@ def matched_refunds(transactions: DataFrame, within: timedelta = timedelta(days=
 
 
 def evaluate_detectors(transactions: DataFrame) -> DataFrame:
-    """The precision and recall of each detector, among the rows that have a scenario."""
+    """The precision and recall of each detector, among the rows that have a scenario.
+
+    The rows are prepared once for all four detectors, and probed once for heavy customers.
+    """
+    transactions = checkpointed(transactions.drop("transaction_id"))
+    is_heavy = heavy_keys(on_timeline(transactions), CUSTOMER)
+    probed = {"find_heavy": lambda rows, keys: is_heavy}
     abusers = broadcast_if_small(refund_abuse(transactions).select("merchant_id"))
     flagged = {
-        "card_testing": card_testing(transactions),
-        "account_takeover": account_takeover(transactions),
-        "velocity_attack": velocity_hits(transactions),
+        "card_testing": card_testing(transactions, **probed),
+        "account_takeover": account_takeover(transactions, **probed),
+        "velocity_attack": velocity_hits(transactions, **probed),
         "merchant_fraud": lookup(transactions, abusers, ["merchant_id"], "left_semi"),
     }
     truth = F.col("scenario_type")

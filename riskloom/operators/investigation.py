@@ -25,6 +25,8 @@ from riskloom.operators.frames import Steps, with_steps
 from riskloom.operators.prompts import ARRIVAL, with_prompts, with_verdicts
 from riskloom.operators.skew import broadcast_if_small, last_per_key, leading_rows, lookup
 from riskloom.settings import DEFAULT_LIMITS, ReviewLimits
+from riskloom.sources.dated import distinct_dates, on_dates
+from riskloom.sources.scratch import checkpointed
 from riskloom.sources.stores import AppendLog
 
 _PAGE_ROWS_PER_CALL = 4
@@ -61,12 +63,17 @@ def investigate(
     day is gated and escalates. The queue is read several times, so it should be checkpointed.
     """
     prompts = with_prompts(queue, limits).withColumn("batch_date", utc_date("received_at"))
+    unfinished = prompts
     # Every page makes a call, so there are at most as many pages as the budget has calls.
     while True:
-        waiting = _settled(prompts, ledger, limits).where(F.isnull("outcome"))
+        waiting = _settled(unfinished, ledger, limits).where(F.isnull("outcome"))
         batch = ledger.append(with_verdicts(_call_next_page(waiting, investigator, limits)))
-        if ledger.read(batch).where("page_ran_out").isEmpty():
+        days = distinct_dates(ledger.read(batch).where("page_ran_out"), "batch_date")
+        if not days:
             return _findings(_settled(prompts, ledger, limits))
+        unfinished = checkpointed(
+            waiting.where(on_dates("batch_date", days)).select(prompts.columns)
+        )
 
 
 def with_findings(requests: DataFrame, investigated: DataFrame) -> DataFrame:

@@ -85,9 +85,10 @@ def ranking_metrics(rows: DataFrame, score: str) -> DataFrame:
 
 
 def evaluation(rows: DataFrame, score: str, predicted: Column) -> DataFrame:
-    """One row with ``test_size`` and all classification and ranking metrics."""
+    """One row with ``test_size`` and all metrics, for which the rows are scored only once."""
+    rows = checkpointed(rows.select("label", score, predicted.alias("predicted")))
     areas = ranking_metrics(rows, score).first()
-    return classification_metrics(rows, predicted).withColumns(
+    return classification_metrics(rows, F.col("predicted")).withColumns(
         {
             "test_size": F.lit(areas.row_count).cast("long"),
             "pr_auc": F.lit(areas.pr_auc).cast("double"),

@@ -81,7 +81,7 @@ def _verdict_reader() -> tuple[Column, Steps]:
     known = (F.when(parsed & decision.rlike(rf"(?iu)\A{name}\z"), name) for name in DECISIONS)
     confidence = F.coalesce(
         strict_json.as_number(given["confidence"]),
-        decimal_number(strict_json.as_string(given["confidence"])),
+        decimal_number(F.btrim(strict_json.as_string(given["confidence"]), F.lit(" \t\n\r"))),
     )
     reasoning = F.nvl(strict_json.as_string(given["reasoning"]), F.lit("No reasoning provided"))
     complaint = F.concat(

@@ -90,7 +90,8 @@ def listed_features(features: str) -> list[Column]:
 def with_profiles(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Rows with what the policies need to know of the customer, from stored profiles.
 
-    A customer without a profile has made this one payment and has no history.
+    A customer without a profile has made this one payment and has no history. Devices are joined
+    one by one, so a long list of them is neither copied to nor searched for each request.
     """
 
     def entries(name: str) -> Column:
@@ -100,17 +101,20 @@ def with_profiles(rows: DataFrame, profiles: DataFrame) -> DataFrame:
         "customer_id",
         F.coalesce("tx_count_24h", F.lit(0)).alias("tx_count_24h"),
         entries("usual_countries"),
-        entries("known_devices"),
+        F.array_size(entries("known_devices")).alias("known_device_count"),
     )
+    device = F.explode(F.array_distinct("known_devices")).alias("device_id")
+    devices = profiles.select("customer_id", device, F.lit(True).alias("device_known"))
     context = {
         "tx_count_24h": F.coalesce("tx_count_24h", F.lit(1)),
         "usual_countries": F.coalesce("usual_countries", F.array()),
         "known_country_count": F.coalesce(F.array_size("usual_countries"), F.lit(0)),
         "country_known": F.array_contains("usual_countries", F.col("country")).eqNullSafe(True),
-        "known_device_count": F.coalesce(F.array_size("known_devices"), F.lit(0)),
-        "device_known": F.array_contains("known_devices", F.col("device_id")).eqNullSafe(True),
+        "known_device_count": F.coalesce("known_device_count", F.lit(0)),
+        "device_known": F.isnotnull("device_known"),
     }
-    return lookup(rows, known, ["customer_id"]).withColumns(context).drop("known_devices")
+    with_device = lookup(rows, devices, ["customer_id", "device_id"])
+    return lookup(with_device, known, ["customer_id"]).withColumns(context)
 
 
 def with_score_inputs(requests: DataFrame, store: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def decide_requests(
     if investigator is not None:
         queue = checkpointed(review_queue(decisions.assess(ready, rules)))
         ready = with_findings(ready, investigate(queue, investigator, records.calls, limits))
-    decided = checkpointed(decisions.decide(ready, rules).selectExpr(*schemas.DECISIONS.names))
+    decided = decisions.decide(ready, rules).selectExpr(*schemas.DECISIONS.names)
     records.audit_log.append_new(audit.events_of(decided))
     records.decisions.append(decided)
 

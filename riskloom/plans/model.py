@@ -18,6 +18,7 @@ from riskloom.operators.baseline import (
     fit_baseline,
     random_split,
     stratified_split,
+    with_identity,
 )
 from riskloom.operators.layers import AmountScale
 from riskloom.plans import inputs
@@ -83,7 +84,7 @@ def train_and_evaluate(lake: Lakehouse, run_id: str | None = None) -> DataFrame:
 
     The class counts of both splits are logged, and their confusion matrices kept as a report.
     """
-    scored = _held_out_scores(lake.read(CARD_GOLD).select("features", "label"))
+    scored = _held_out_scores(with_identity(lake.read(CARD_GOLD)))
     cells = lake.report("baseline_confusion", metrics.confusion_matrix(scored, "split"))
     classes = cells.groupBy("split", metrics.is_fraud()).sum("row_count").collect()
     log.info("Rows by split and whether they are fraud: %s", sorted(map(tuple, classes)))
@@ -130,22 +131,22 @@ def baseline_train_evaluate(
 ) -> DataFrame:
     """Build card gold, evaluate the baseline on held-out rows, and record the run's metrics."""
     lake = Lakehouse.at(spark, out_dir)
-    lake.replace(CARD_GOLD, inputs.fresh_card_gold(spark, data_dir))
+    inputs.stored_layer(lake, CARD_GOLD, data_dir)
     start_history(lake, read_table(spark, data_dir, "model_runs"))
     return train_and_evaluate(lake)
 
 
 def baseline_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's predictions against the labels in both splits; a gap shows overfitting."""
-    scored = _held_out_scores(inputs.card_gold(spark, data_dir).select("features", "label"))
+    scored = _held_out_scores(with_identity(inputs.card_gold(spark, data_dir)))
     return metrics.confusion_matrix(scored, "split")
 
 
 def transaction_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which attack scenarios a baseline on the four transaction features catches."""
     labelled = inputs.transaction_gold(spark, data_dir).where(F.col("label").isin(0, 1))
-    rows = labelled.select("features", "label", "scenario_type")
-    scored = _held_out_scores(rows, schemas.TRANSACTION_FEATURES)
+    rows = with_identity(labelled)
+    scored = _held_out_scores(rows, "scenario_type", terms=schemas.TRANSACTION_FEATURES)
     area = metrics.ranking_metrics(scored.where(_is_test()), "probability").select("roc_auc")
     scenarios = scored.groupBy("scenario_type").agg(
         F.count("*").alias("row_count"),
@@ -158,9 +159,9 @@ def transaction_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rules_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule decisions and the learned baseline, measured on the same held-out card rows."""
-    rows = replay.card_inputs(inputs.card_gold(spark, data_dir), "features")
-    decided = replay.replay(rows).select("features", "label", "decision")
-    scored = _held_out_scores(decided)
+    gold = with_identity(inputs.card_gold(spark, data_dir))
+    decided = replay.replay(replay.card_inputs(gold, "features", "identity"))
+    scored = _held_out_scores(decided, "decision")
     methods = {
         BASELINE_VERSION: _predicts_fraud(),
         "rules-v1": F.col("decision").isin(*ADVERSE_DECISIONS),
@@ -170,9 +171,11 @@ def rules_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.select("model_version", gold_rows, *compared.columns[1:])
 
 
-def _held_out_scores(rows: DataFrame, terms: Sequence[str] = schemas.CARD_FEATURES) -> DataFrame:
+def _held_out_scores(
+    rows: DataFrame, *carried: str, terms: Sequence[str] = schemas.CARD_FEATURES
+) -> DataFrame:
     """All rows with a random ``split``, scored by a model that saw only the training rows."""
-    split = random_split(rows)
+    split = random_split(rows.select("identity", "features", "label", *carried))
     return fit_baseline(split.where(~_is_test()), terms).predict(split)
 
 

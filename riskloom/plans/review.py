@@ -7,7 +7,7 @@ from riskloom.operators import prompts
 from riskloom.operators.investigation import Investigator, investigate, recorded_investigator
 from riskloom.operators.skew import lookup
 from riskloom.plans import inputs
-from riskloom.settings import DEFAULT_LIMITS, DEFAULT_RULES, ReviewLimits, Rules
+from riskloom.settings import DEFAULT_LIMITS, DEFAULT_RULES, HOSTED_LIMITS, ReviewLimits, Rules
 from riskloom.sources import layout
 from riskloom.sources.http_services import Post, chat_model
 from riskloom.sources.scratch import checkpointed, output_folder
@@ -96,7 +96,7 @@ def hosted_review_calls(
     endpoint: Post,
     out_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
-    limits: ReviewLimits = DEFAULT_LIMITS,
+    limits: ReviewLimits = HOSTED_LIMITS,
 ) -> DataFrame:
     """Review the queue with a hosted language model, within the call and token limits."""
     investigator = Investigator(chat_model(endpoint, limits))

@@ -9,7 +9,7 @@ WITH objects AS (
         AND coalesce(json_type(j, 'decision'), 'VARCHAR') = 'VARCHAR'
         AND (json_type(j, 'confidence') IS NULL
              OR regexp_full_match(coalesce(j ->> 'confidence', ''),
-                                  '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) AS parsed
+                                  '[ \t\n\r]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[ \t\n\r]*')) AS parsed
     FROM objects
 )
 SELECT reply_id, transaction_id, parsed,

@@ -5,7 +5,7 @@ import pytest
 from riskloom import ReviewLimits, Rules, cli, schemas
 from riskloom.jobs import table_jobs
 from riskloom.sources.csv_files import write_csv
-from tests.support import column, frame, payment, request, write_tables
+from tests.support import column, event_line, frame, payment, request, write_tables
 
 
 def parameters(job, **settings):
@@ -23,6 +23,9 @@ def test_settings_become_typed_parameters():
         "rules": Rules(velocity_limit=3),
         "limits": ReviewLimits(cache_lifetime=timedelta(minutes=1)),
     }
+    assert "JSON" in parameters(
+        "hosted_review_calls", endpoint="x", max_tokens="9"
+    )["limits"].system_text
     assert parameters("quality_gate", strict="true") == {"strict": True}
     assert parameters("retention_tiers", as_of="2030-01-01") == {"as_of": [date(2030, 1, 1)]}
     assert parameters("customer_profile_refresh", as_of="2024-03-01", out_dir="x") == {
@@ -79,9 +82,18 @@ def test_the_log_is_compacted_from_the_command_line(spark, tables, tmp_path, out
     cli.main(["compact-audit-log", "--log", str(tmp_path / "log"), "--out", out_dir])
     assert "|2024-01-08|1|3|2|4|" in capsys.readouterr().out.replace(" ", "")
 
+    (day / "more.jsonl").write_text(event_line())
+    cli.main(["load-audit-log", "--log", str(tmp_path / "log"), "--out", out_dir])
+    assert "|2024-01-09|1|" in capsys.readouterr().out.replace(" ", "")
+
 
 def test_landed_files_are_loaded_from_the_command_line(spark, tables, tmp_path, out_dir, capsys):
     landing = str(tmp_path / "landing")
     write_csv(frame(spark, schemas.TRANSACTIONS, [payment("t", label=1)]), landing)
     cli.main(["ingest-stream", "--landing", landing, "--out", out_dir])
     assert "|2024-01-10|1|1|20.0|" in capsys.readouterr().out.replace(" ", "")
+
+    cli.main(["decide-bronze", "--data", tables, "--out", out_dir])
+    cli.main(["archive", "--as-of", "2024-01-12", "--hot-days", "1", "--out", out_dir])
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|approve|1|1.0|" in shown and "|archive|1|" in shown

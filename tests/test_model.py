@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from riskloom import schemas
 from riskloom.operators import metrics
-from riskloom.operators.baseline import fit_baseline, stratified_split
+from riskloom.operators.baseline import fit_baseline, random_split, stratified_split
 from riskloom.plans import model, rule_quality
 from riskloom.sources.lakehouse import MODEL_METRICS, Lakehouse, MissingTableError
-from tests.support import assert_same_rows, column, files_under, frame, rows_of
+from riskloom.sources.tables import read_table, table_path
+from riskloom.streaming.scoring import stream_model_scoring
+from tests.support import assert_same_rows, card, column, files_under, frame, rows_of, write_tables
 
 
 class Objective:
@@ -121,6 +123,36 @@ def test_rules_and_baseline_are_measured_on_the_same_rows(spark, data_dir, plain
         assert row.tp + row.fp + row.tn + row.fn == row.test_size == learned.test_size
 
 
+def test_card_jobs_hold_out_the_same_rows_under_any_file_layout(spark, data_dir, tmp_path):
+    cards = read_table(spark, data_dir, "card_rows")
+    cards.repartition(7).write.parquet(table_path(str(tmp_path), "card_rows"))
+    run = model.baseline_train_evaluate(spark, data_dir).first()
+    learned = model.rules_vs_baseline(spark, str(tmp_path)).orderBy("model_version").first()
+    assert (run.tp, run.fp, run.tn, run.fn) == (learned.tp, learned.fp, learned.tn, learned.fn)
+
+
+def test_a_flood_of_copies_is_split_like_other_rows(spark):
+    split = random_split(spark.range(250_000).select(F.lit(1).alias("identity")))
+    sizes = dict(split.groupBy("split").count().collect())
+    assert sum(sizes.values()) == 250_000 and sizes["test"] == pytest.approx(50_000, rel=0.02)
+
+
+def test_the_split_job_holds_out_a_fifth_of_each_label(spark, tmp_path):
+    tables = write_tables(
+        tmp_path, card_rows=[card(float(n), fraud=int(n < 10)) for n in range(50)]
+    )
+    held_out = model.train_test_split(spark, tables).where("split = 'test'")
+    assert dict(held_out.groupBy("label").count().collect()) == {0: 8, 1: 2}
+
+
+def test_the_scoring_stream_fits_a_model_if_there_is_none(spark, tmp_path):
+    rows = [card(float(n), fraud=n % 2, v14=-8.0 * (n % 2)) for n in range(20)]
+    scores = stream_model_scoring(spark, write_tables(tmp_path, card_rows=[*rows, card(v1=None)]))
+    assert Counter(
+        (row.label, row.prediction) for row in scores.collect()
+    ) == {(0, 0): 10, (1, 1): 10}
+
+
 def test_the_transaction_baseline_beats_chance(spark, data_dir, plain):
     gold = plain("transaction_gold_features", "scenario_type, label")
     sizes = Counter(row["scenario_type"] for row in gold if row["label"] in (0, 1))

@@ -39,6 +39,7 @@ def test_replies_are_read_defensively(spark):
         ' {"decision": " flag", "confidence": 7, "reasoning": ""}\n': ("escalate", 7.0, ""),
         '{"decision": 1, "decision": "flag", "reasoning": 5}': ("flag", 0.0, unexplained),
         '{"Decision": "flag", "x": {"decision": "approve"}}': ("escalate", 0.0, unexplained),
+        '{"confidence": " +5.e-1\\t\\n"}': ("escalate", 0.5, unexplained),
         '{"confidence": -1e-1, "reasoning": "caf\\u00e9"}': ("escalate", -0.1, "café"),
         '{"decision": "flag", "reasoning": {"a": 1, "a": 2}}': ("flag", 0.0, unexplained),
     }
@@ -46,7 +47,7 @@ def test_replies_are_read_defensively(spark):
         *(None, "", "[1]", "null", f"{BLOCK} Hope that helps.", f"```json\n{BLOCK}\n```"),
         *('{"decision": null}', '{"decision": ["flag"]}', '{"decision": {"a": 1, "a": 2}}'),
         *('{"confidence": null}', '{"confidence": true}', '{"confidence": "high"}'),
-        *('{"confidence": " 0.9"}', '{"confidence": "NaN"}', "😀" * 300),
+        *('{"confidence": "0. 9"}', '{"confidence": "NaN"}', "😀" * 300),
     ]
     complaint = "LLM response parse failed — escalating. Raw: "
     expected = {text: (True, *verdict) for text, verdict in readable.items()} | {
