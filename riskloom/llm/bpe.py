@@ -78,7 +78,9 @@ class Merges:
         known = self._verdicts.take(pairs % _REMEMBERED_PAIRS)
         if len(missing := np.flatnonzero(known >> 1 != pairs)):
             new, places = np.unique(pairs[missing], return_inverse=True)
-            judged = new << 1 | [self.stay_apart(*divmod(n, len(self.tokens))) for n in new.tolist()]
+            judged = new << 1 | [
+                self.stay_apart(*divmod(n, len(self.tokens))) for n in new.tolist()
+            ]
             self._verdicts[new % _REMEMBERED_PAIRS], known[missing] = judged, judged[places]
         return known & 1 == 1
 
@@ -174,8 +176,12 @@ class Tokenizer:
         sizes = pc.binary_length(pieces).to_numpy()
         is_long = sizes > _SHORT_PIECE_BYTES
         short = pieces.filter(~is_long)
-        encoded = [self._encode_short(short[some]) for some in blocks(sizes[~is_long], _BLOCK_BYTES)]
-        alone = [PrefixTable(self.merges, piece).ids() for piece in pieces.filter(is_long).to_pylist()]
+        encoded = [
+            self._encode_short(short[some]) for some in blocks(sizes[~is_long], _BLOCK_BYTES)
+        ]
+        alone = [
+            PrefixTable(self.merges, piece).ids() for piece in pieces.filter(is_long).to_pylist()
+        ]
         encoded.append(pa.array(alone, pa.list_(pa.int32())))
         return pa.concat_arrays(encoded).take(np.argsort(np.argsort(is_long, kind="stable")))
 

@@ -77,7 +77,9 @@ def _stretches(rows: DataFrame, owner: Column, scheme: SpacedSeeds) -> DataFrame
         )
 
     stretches = F.transform(F.sequence(F.lit(0), last, F.lit(_STRETCH_WORDS)), stretch)
-    return rows.select(owner, hashes.alias("hashes")).select("*", F.inline(stretches)).drop("hashes")
+    return rows.select(
+        owner, hashes.alias("hashes")
+    ).select("*", F.inline(stretches)).drop("hashes")
 
 
 def _seeds(rows: DataFrame, owner: Column, scheme: SpacedSeeds) -> DataFrame:
@@ -127,7 +129,7 @@ def _hits(seeds: DataFrame, wanted: DataFrame, fits_broadcast: bool) -> DataFram
 def _windows(
     documents: DataFrame, benchmark: DataFrame, scheme: SpacedSeeds, broadcast_bytes: int
 ) -> DataFrame:
-    """The verified overlaps: document ``key``, ``item_id``, and words from ``start`` to ``stop``."""
+    """The verified overlaps: document ``key``, ``item_id`` and the words [start, stop)."""
     wanted = _benchmark_seeds(benchmark, scheme)
     row_bytes = 8 * len(scheme.context) + 96
     seeds = _seeds(documents, document_key().alias("key"), scheme)

@@ -86,7 +86,9 @@ class _Segments:
         query_words, query_keys = self._unpacked(queries, segment)
         ids, bounds = entries.field("id").to_numpy(), queries.field("bound").to_numpy()
         radii = queries.field("radius_left").to_numpy()
-        for asker, found in _candidates(entry_keys, query_keys, radii, self.width - self.prefix_width):
+        for asker, found in _candidates(
+            entry_keys, query_keys, radii, self.width - self.prefix_width
+        ):
             apart = np.bitwise_count(query_words[asker] ^ entry_words[found]).sum(1, dtype=np.int32)
             near = np.flatnonzero(apart <= bounds[asker])
             near = near[np.lexsort((ids[found[near]], apart[near], asker[near]))]
@@ -180,7 +182,9 @@ def nearest_codes(
     for radius in range(8 * width + 1):
         searches = _widen(searches, index, segments, radius, k, pack_rows)
         worst = F.get("best", min(k, size) - 1)["distance"]
-        covered = F.coalesce(worst, F.lit(8 * longest if size else 0)) < segments.count * (radius + 1)
+        covered = F.coalesce(
+            worst, F.lit(8 * longest if size else 0)
+        ) < segments.count * (radius + 1)
         answers, searches = answers.union(searches.where(covered)), searches.where(~covered)
         if searches.isEmpty():
             break

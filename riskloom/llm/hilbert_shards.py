@@ -113,7 +113,7 @@ def write_shards(assigned: DataFrame, folder: str) -> DataFrame:
 
 
 def shard_boxes(assigned: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """For each shard, ``min`` and ``max`` of every dimension, to choose shards without opening any."""
+    """For each shard, ``min`` and ``max`` of every dimension, to choose which ones to open."""
     boxes = (
         F.struct(F.min(name).alias("min"), F.max(name).alias("max")).alias(name)
         for name in dimensions

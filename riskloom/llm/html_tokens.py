@@ -7,16 +7,21 @@ from typing import NamedTuple
 
 # Zones: in or outside the page's article element, anywhere on a page that has none, and in menus,
 # adverts and the like, either beside the article or set into it.
-ARTICLE, OUTSIDE, UNMARKED, FURNITURE, INSET = "article", "outside", "unmarked", "furniture", "inset"
+ARTICLE, OUTSIDE, UNMARKED = "article", "outside", "unmarked"
+FURNITURE, INSET = "furniture", "inset"
 WORDS, LINK_WORDS = "#words", "#link words"
 
 # HTML elements by their part in a page.
-PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th caption figcaption".split())
+PARAGRAPHS = frozenset(
+    "p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th caption figcaption".split()
+)
 CONTAINERS = frozenset(
     "html body main article section div center nav aside header footer form fieldset address menu "
     "dialog details summary figure hgroup hr ul ol dl table thead tbody tfoot tr".split()
 )
-INLINE = frozenset("a b i u s q em strong span small sub sup code mark abbr cite time br img".split())
+INLINE = frozenset(
+    "a b i u s q em strong span small sub sup code mark abbr cite time br img".split()
+)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("li dt dd td th tr option a".split())
 _FURNITURE_TAGS = frozenset(
@@ -26,9 +31,9 @@ _FURNITURE_TAGS = frozenset(
 # Words by which class, id and role attributes commonly name furniture.
 _FURNITURE_NAMES = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager footer contentinfo sidebar "
-    "aside complementary widget related recommended ad ads advert adverts advertisement banner promo "
+    "aside complementary widget related recommended ad ads advert adverts advertisement banner "
     "sponsor sponsored cookie cookies consent notice alert popup modal newsletter subscribe signup "
-    "login search share sharing social comment comments reply replies".split()
+    "promo login search share sharing social comment comments reply replies".split()
 )
 _HEADER_NAMES = frozenset(("header", "masthead", "topbar"))
 

@@ -34,7 +34,9 @@ _LANE, _RUN_UP = 512, 48
 def _folding() -> np.ndarray:
     """For each code point: its lower case if it is a letter or a mark, else a space."""
     characters = map(chr, range(sys.maxunicode + 1))
-    folded = (ord(c.lower()[0]) if unicodedata.category(c)[0] in "LM" else _SPACE for c in characters)
+    folded = (
+        ord(c.lower()[0]) if unicodedata.category(c)[0] in "LM" else _SPACE for c in characters
+    )
     return np.fromiter(folded, "<u4")
 
 
@@ -149,7 +151,10 @@ class LanguageModel:
 
 
 def fit_languages(
-    labelled: DataFrame, sample_texts: int = 400, sample_passages: int = 1000, max_languages: int = 64
+    labelled: DataFrame,
+    sample_texts: int = 400,
+    sample_passages: int = 1000,
+    max_languages: int = 64,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, leaving out rows with a null label or without a letter.
 
@@ -178,13 +183,17 @@ def fit_languages(
     samples = leading_rows(passages, "lang", ["draw", "passage"], sample_passages)
     learned = samples.groupBy("lang").applyInArrow(learn, "lang string, size long, cells binary")
     languages = [
-        Language(name, size, np.frombuffer(cells, np.int64)) for name, size, cells in learned.collect()
+        Language(
+            name, size, np.frombuffer(cells, np.int64)
+        ) for name, size, cells in learned.collect()
     ]
     return LanguageModel(languages, folding)
 
 
 def _predicted(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    predict = model_function(documents.sparkSession, model.predict, "lang_pred string, score double")
+    predict = model_function(
+        documents.sparkSession, model.predict, "lang_pred string, score double"
+    )
     rows = wrapped(documents, prediction=predict(F.col("text").cast("binary")))
     return rows.select("row", F.inline(F.array("prediction")))
 

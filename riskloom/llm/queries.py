@@ -32,7 +32,8 @@ WITH codes AS (
     FROM codes q, codes c
     WHERE q.vec_id % 20 = 0
 )
-SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY distance, neighbor_id)::INT AS rank,
+SELECT query_id,
+       row_number() OVER (PARTITION BY query_id ORDER BY distance, neighbor_id)::INT AS rank,
        neighbor_id, distance
 FROM pairs
 QUALIFY rank <= 10
@@ -51,7 +52,9 @@ def _is_held_out(folds: int, fold: int) -> Column:
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For every twentieth embedding, the k of all rows, itself included, with the nearest signs."""
     code = hamming_search.sign_code(F.col("embedding")).alias("code")
-    codes = read_corpus_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), code)
+    codes = read_corpus_table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), code
+    )
     return hamming_search.nearest_codes(codes.where(F.col("id") % 20 == 0), codes, k)
 
 
@@ -84,7 +87,9 @@ def document_shards(
     """
     documents = read_corpus_table(spark, data_dir, "documents")
     assigned = hilbert_shards.assign_shards(documents, ["lang", "source", "n_chars"], shards)
-    stored = hilbert_shards.write_shards(assigned, f"{output_folder(spark, out_dir)}/document_shards")
+    stored = hilbert_shards.write_shards(
+        assigned, f"{output_folder(spark, out_dir)}/document_shards"
+    )
     text = F.coalesce("text", F.lit(""))
     return stored.select(
         "doc_id",
@@ -130,7 +135,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every page's main text, with weights from the pages that mark their article."""
     pages = read_corpus_table(spark, data_dir, "pages")
     extracted = main_text.extract_main_text(pages, main_text.fit_weights(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def training_sequences(

@@ -143,7 +143,9 @@ def fingerprint_links(
     for depth in range(_LEVELS_PER_STEP, 65, _LEVELS_PER_STEP):
         node = F.shiftrightunsigned("fingerprint", 64 - depth)
         leaves = checkpointed(leaves.withColumn("node", node))
-        nodes = checkpointed(leaves.groupBy("node").agg((F.count("*") <= subtree_size).alias("fits")))
+        nodes = checkpointed(
+            leaves.groupBy("node").agg((F.count("*") <= subtree_size).alias("fits"))
+        )
         pairs = checkpointed(_descend(pairs, nodes, max_distance))
         small = lookup(leaves, nodes.where("fits"), ["node"], "left_semi")
         subtrees = small.groupBy("node").agg(F.sort_array(F.collect_list("fingerprint")))

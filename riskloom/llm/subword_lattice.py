@@ -6,7 +6,6 @@ and a batch runs the forward recursion once for each distinct word.
 """
 
 import os
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 
@@ -15,7 +14,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.llm.automata import NOTHING, Trie
 from riskloom.llm.batches import blocks, broadcast_model, flat_bytes, model_function
@@ -156,7 +154,9 @@ def _expected_uses(model: SubwordModel, counts: DataFrame) -> np.ndarray:
             uses += shared.value.expected_uses(batch["word"], batch["count"].to_numpy())
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
-    sums = counts.mapInArrow(add_up, "piece long, uses double").groupBy("piece").sum("uses").toArrow()
+    sums = counts.mapInArrow(
+        add_up, "piece long, uses double"
+    ).groupBy("piece").sum("uses").toArrow()
     return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), len(model.pieces))
 
 

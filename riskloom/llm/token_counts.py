@@ -54,7 +54,9 @@ def document_lengths(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, total, first, size in zip(*batch.to_pydict().values()):
-                ids = np.frombuffer(read_bytes(file, first * token_bytes, size * token_bytes), stored)
+                ids = np.frombuffer(
+                    read_bytes(file, first * token_bytes, size * token_bytes), stored
+                )
                 ends = first + np.flatnonzero(ids == end_id)
                 if first + size == total and ids[-1] != end_id:
                     ends = np.append(ends, total)

@@ -146,10 +146,14 @@ def write_training_order(documents: DataFrame, folder: str, layout: Layout, key:
     folder = output_folder(spark, folder)
     if files.exists(spark, f"{folder}/manifest/{files.COMMITTED}"):
         raise FileExistsError(f"{folder} already holds a training order.")
-    padding = np.full(layout.sequence_tokens, layout.end_id, token_type(layout.token_bytes)).tobytes()
+    padding = np.full(
+        layout.sequence_tokens, layout.end_id, token_type(layout.token_bytes)
+    ).tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, shard in groupby(batches, lambda batch: layout.locate(batch["slot"][0].as_py())[0]):
+        for name, shard in groupby(
+            batches, lambda batch: layout.locate(batch["slot"][0].as_py())[0]
+        ):
             with new_file(f"{folder}/shards/{name}") as file:
                 for batch in shard:
                     for data in map(zstandard.decompress, batch["compressed"].to_pylist()):
@@ -158,14 +162,18 @@ def write_training_order(documents: DataFrame, folder: str, layout: Layout, key:
 
     sequences, count = _sequences(documents, layout)
     slot = model_function(spark, partial(permute, count=count, key=key), "long")("sequence_id")
-    slotted = sequences.select(slot.alias("slot"), "sequence_id", "n_tokens", "doc_ids", "compressed")
+    slotted = sequences.select(
+        slot.alias("slot"), "sequence_id", "n_tokens", "doc_ids", "compressed"
+    )
     shard = F.expr(f"int(slot DIV {layout.shard_sequences})")
     ranges = slotted.repartitionById(max(math.ceil(count / layout.shard_sequences), 1), shard)
     index = ranges.sortWithinPartitions("slot").mapInArrow(write, slotted.drop("compressed").schema)
     index.write.mode("overwrite").parquet(f"{folder}/index")
 
     facts = {**asdict(layout), "sequences": count}
-    manifest = spark.range(1, numPartitions=1).select(*(F.lit(v).alias(k) for k, v in facts.items()))
+    manifest = spark.range(1, numPartitions=1).select(
+        *(F.lit(v).alias(k) for k, v in facts.items())
+    )
     manifest.write.mode("overwrite").json(f"{folder}/manifest")
     return spark.read.schema(index.schema).parquet(f"{folder}/index")
 

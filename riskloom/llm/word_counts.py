@@ -62,7 +62,9 @@ class _CommonWords:
         columns = {
             "n_tokens": np.bincount(rows, minlength=len(texts)) + 1,
             "log_counts": np.bincount(rows, logs[words.indices], len(texts)) + logs[-1],
-            "rare": pa.ListArray.from_arrays(rare_starts, words.filter(is_rare).dictionary_decode()),
+            "rare": pa.ListArray.from_arrays(
+                rare_starts, words.filter(is_rare).dictionary_decode()
+            ),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
@@ -103,7 +105,9 @@ def add_one_scores(
     )
     tokens = F.col("n_tokens")
     common_known = tokens - F.size("rare") - int(total == 0)
-    rows = rows.withColumn("common_known", common_known).drop("rare").join(rare_sums, "place", "left")
+    rows = rows.withColumn(
+        "common_known", common_known
+    ).drop("rare").join(rare_sums, "place", "left")
     logs = F.col("log_counts") + F.zeroifnull("rare_logs")
     results = {
         "n_known": F.col("common_known") + F.zeroifnull("rare_known"),

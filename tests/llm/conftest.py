@@ -17,7 +17,9 @@ def tokenizer() -> Tokenizer:
 def encode_plainly(tokenizer):
     """The same vocabulary in the tiktoken library."""
     ranks = tokenizer.merges.ranks
-    plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    plain = tiktoken.Encoding(
+        "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return plain.encode_ordinary
 
 

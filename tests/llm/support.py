@@ -43,7 +43,9 @@ def write_corpus(folder: Path, **tables: list[dict]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, columns in TABLES.items():
         schema = to_arrow_schema(StructType.fromDDL(columns))
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 

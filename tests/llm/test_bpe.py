@@ -13,7 +13,7 @@ from riskloom.llm.pieces import SPLIT_PATTERN, character_classes, piece_starts
 from tests.llm.support import documents, plan_of, prose, with_clashes
 from tests.support import assert_same_rows, frame
 
-TEXTS = st.text("   '''strelvdmaaa\n\t\r12é!= 　漢😀\0", max_size=24)
+TEXTS = st.text("   '''strelvdmaaa\n\t\r12é!=\xa0\u3000漢😀\0", max_size=24)
 CLASSES = character_classes()
 
 
@@ -22,7 +22,9 @@ CLASSES = character_classes()
 def test_pieces_are_the_matches_of_the_pattern(texts):
     data, offsets = flat_bytes(pa.array(texts, pa.string()))
     pieces = cut_bytes(data, piece_starts(data, offsets, CLASSES)).to_pylist()
-    assert pieces == [found.encode() for text in texts for found in regex.findall(SPLIT_PATTERN, text)]
+    assert pieces == [
+        found.encode() for text in texts for found in regex.findall(SPLIT_PATTERN, text)
+    ]
 
 
 @settings(max_examples=200, deadline=None)

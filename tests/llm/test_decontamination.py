@@ -25,7 +25,9 @@ def plain_overlap(text: str, items: list[str]) -> set[int]:
 def test_any_two_substitutions_are_caught_and_no_three(spark):
     item = prose(1, 13).split()
     changes = [changed for count in range(4) for changed in combinations(range(13), count)]
-    texts = (" ".join("other" if n in changed else w for n, w in enumerate(item)) for changed in changes)
+    texts = (
+        " ".join("other" if n in changed else w for n, w in enumerate(item)) for changed in changes
+    )
     benchmark = frame(spark, TABLES["benchmark"], [(5, " ".join(item))])
     flags = flag_contamination(documents(spark, enumerate(texts)), benchmark)
     assert not runs_python(flags)
@@ -38,7 +40,9 @@ def test_spans_equal_brute_force_on_either_join(spark, broadcast_bytes):
     items = [" ".join(chance.choices("abc", k=size)) for size in (5, 8, 10, 13, 20, 40)]
     texts = [" ".join(chance.choices("abc", k=chance.randrange(120))) for _ in range(60)] + items
     benchmark = frame(spark, TABLES["benchmark"], enumerate(items))
-    flags = flag_contamination(documents(spark, enumerate(texts)), benchmark, broadcast_bytes=broadcast_bytes)
+    flags = flag_contamination(
+        documents(spark, enumerate(texts)), benchmark, broadcast_bytes=broadcast_bytes
+    )
     result = flags.collect()
     assert len(result) == len(texts) and 10 < sum(row.contaminated for row in result) < 50
     for row in result:
@@ -49,7 +53,9 @@ def test_spans_equal_brute_force_on_either_join(spark, broadcast_bytes):
 
 def test_odd_rows_on_both_sides(spark):
     leak, nameless = prose(1, 20) + " straße", prose(2, 15)
-    items = [(4, leak), (9, leak), (9, leak), (None, nameless), (1, None), (2, ""), (3, "too short")]
+    items = [
+        (4, leak), (9, leak), (9, leak), (None, nameless), (1, None), (2, ""), (3, "too short")
+    ]
     clean = [(1, None), (2, ""), (3, "too short"), (7, "same id"), (None, "no id"), (None, "no id")]
     shouted, buried = leak.upper().replace(" ", "!!\n"), f"{prose(3, 100_000)} {leak}"
     leaked = [(7, shouted), (8, buried), (8, buried), (None, nameless)]
@@ -70,7 +76,7 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 def test_the_documents_table_is_flagged_where_it_quotes_an_item(spark, data_dir, table):
     def spaced(row):
-        return f" {' '.join(re.findall(r'[^\W_]+', row['text'].upper()))} "
+        return " ".join(["", *re.findall(r"[^\W_]+", row["text"].upper()), ""])
 
     items = {row["item_id"]: spaced(row) for row in table("benchmark")}
     texts = {row["doc_id"]: spaced(row) for row in table("documents")}

@@ -25,7 +25,9 @@ def plain_nearest(asked, codes, k: int) -> list[tuple]:
 
 
 def search(spark, asked, codes, k: int, **settings) -> list[tuple]:
-    tables = (with_clashes(frame(spark, CODES, rows), "best segment rank") for rows in (asked, codes))
+    tables = (
+        with_clashes(frame(spark, CODES, rows), "best segment rank") for rows in (asked, codes)
+    )
     return sorted(map(tuple, nearest_codes(*tables, k, **settings).collect()))
 
 
@@ -33,7 +35,9 @@ def search(spark, asked, codes, k: int, **settings) -> list[tuple]:
 def test_search_equals_brute_force_with_ties_and_a_hot_code(spark, code_bytes, segment_bytes):
     chance, bits = random.Random(code_bytes), 8 * code_bytes
     centres = [chance.getrandbits(bits) for _ in range(6)]
-    noise = (sum(1 << bit for bit in chance.sample(range(bits), chance.randrange(8))) for _ in range(200))
+    noise = (
+        sum(1 << bit for bit in chance.sample(range(bits), chance.randrange(8))) for _ in range(200)
+    )
     values = [chance.choice(centres) ^ flips for flips in noise] + centres[:1] * 100
     chance.shuffle(values)
     codes = [(n, value.to_bytes(code_bytes, "little")) for n, value in enumerate(values)]

@@ -26,7 +26,9 @@ def test_the_curve_visits_every_cell_by_unit_steps(spark, dimensions, bits):
     axes = list("wxyz"[:dimensions])
     cells = product(range(2**bits), repeat=dimensions)
     grid = frame(spark, ", ".join(f"{axis} long" for axis in axes), cells)
-    indexed = with_steps(grid.withColumn("cell", F.array(*axes)), hilbert_shards.curve_steps(axes, bits))
+    indexed = with_steps(
+        grid.withColumn("cell", F.array(*axes)), hilbert_shards.curve_steps(axes, bits)
+    )
     path = sorted(indexed.select("curve_index", "cell").collect())
     assert [index for index, _ in path] == list(range(2 ** (bits * dimensions)))
     assert all(math.dist(here.cell, there.cell) == 1 for here, there in pairwise(path))
@@ -41,7 +43,9 @@ def test_a_skewed_grid_is_cut_into_squares_and_written_in_order(spark, out_dir):
     stored = hilbert_shards.write_shards(assigned, out_dir)
     boxes = hilbert_shards.shard_boxes(stored, ["x", "y"]).collect()
     assert len(boxes) == 16
-    assert {(box.x.max / box.x.min, int(box.y.max[-2:]) - int(box.y.min[-2:])) for box in boxes} == {(8, 3)}
+    assert {
+        (box.x.max / box.x.min, int(box.y.max[-2:]) - int(box.y.min[-2:])) for box in boxes
+    } == {(8, 3)}
     for path in files_under(out_dir):
         slots = pq.ParquetFile(path).read()["slot"].to_pylist()
         assert slots == list(range(slots[0], slots[-1] + 1))
@@ -52,7 +56,9 @@ def test_odd_rows_are_balanced_by_weight(spark):
     values = [None, math.nan, -math.inf, 0.0, 1.5]
     rows = [(n, chance.choice(values), chance.choice([None, "", "é"]), n % 50) for n in range(200)]
     rows += [(7, 1.5, "hot", 10)] * 100 + [(None, None, None, None)] * 3
-    table = with_clashes(frame(spark, "doc_id long, x double, y string, size long", rows), "key row slot")
+    table = with_clashes(
+        frame(spark, "doc_id long, x double, y string, size long", rows), "key row slot"
+    )
     result = rows_of(hilbert_shards.assign_shards(table, ["x", "y"], 7, F.col("size"), bits=3))
     assert len(result) == len(rows) and {row["key"] for row in result} == {"own key"}
     assert_gapless_runs(result)

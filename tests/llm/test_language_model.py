@@ -12,10 +12,20 @@ from hypothesis import strategies as st
 from riskloom.llm import queries, subword_lattice, word_counts
 from riskloom.llm.subword_lattice import SubwordModel
 from tests.llm.support import documents, prose, with_clashes
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows
 
 SMALL = SubwordModel.from_weights(
-    {b"a": 5, b"b": 4, b" ": 3, b"ab": 2, b" a": 2, b"bab": 1, b" abab": 1, "é".encode(): 1, b"a b": 9}
+    {
+        b"a": 5,
+        b"b": 4,
+        b" ": 3,
+        b"ab": 2,
+        b" a": 2,
+        b"bab": 1,
+        b" abab": 1,
+        "é".encode(): 1,
+        b"a b": 9,
+    }
 )
 CHANCES = dict(zip(SMALL.pieces, np.exp(SMALL.log_probabilities)))
 
@@ -47,7 +57,9 @@ def plain_baseline(text: str | None, counts: Counter) -> dict:
 @given(st.lists(st.none() | st.text("aabbAé?\0 \n\v", max_size=9), min_size=1))
 def test_the_score_sums_over_all_segmentations(texts):
     spelled = (b"".join(b" " + word for word in tokens_of(text)[:-1]) for text in texts)
-    expected = [math.log10(sum(map(chance, segmentations(data))) * CHANCES[b""]) for data in spelled]
+    expected = [
+        math.log10(sum(map(chance, segmentations(data))) * CHANCES[b""]) for data in spelled
+    ]
     assert SMALL.score(pa.array(texts, pa.string())).to_pylist() == pytest.approx(expected)
 
 
@@ -78,8 +90,12 @@ def test_odd_rows_are_scored_whichever_words_are_broadcast(spark, common_words):
     training = [prose(1, 400), "The the THE É é", None, "x" * 5000]
     texts = [*training, "", " \t", "unseen the", "unseen the", prose(2, 50_000)]
     counts = word_counts.count_words(documents(spark, enumerate(training)))
-    rows = with_clashes(documents(spark, [(None, text) for text in texts]), "place rare n_known score")
-    result = word_counts.add_one_scores(subword_lattice.score_texts(rows, SMALL), counts, common_words)
+    rows = with_clashes(
+        documents(spark, [(None, text) for text in texts]), "place rare n_known score"
+    )
+    result = word_counts.add_one_scores(
+        subword_lattice.score_texts(rows, SMALL), counts, common_words
+    )
     plain_counts = Counter(token for text in training for token in tokens_of(text))
     scores = SMALL.score(pa.array(texts)).to_pylist()
     assert all(-math.inf < score < 0 for score in scores)
@@ -99,10 +115,18 @@ def test_without_training_text_nothing_is_known(spark):
 
 
 def test_the_documents_table_learns_only_from_its_training_part(spark, data_dir, table):
-    rows = [{**row, "held_out": crc32(b"%d" % row["doc_id"]) % 7 == 2} for row in table("documents")]
-    counts = Counter(token for row in rows if not row["held_out"] for token in tokens_of(row["text"]))
+    rows = [
+        {**row, "held_out": crc32(b"%d" % row["doc_id"]) % 7 == 2} for row in table("documents")
+    ]
+    counts = Counter(
+        token for row in rows if not row["held_out"] for token in tokens_of(row["text"])
+    )
     expected = (
-        {"doc_id": row["doc_id"], "held_out": row["held_out"], **plain_baseline(row["text"], counts)}
+        {
+            "doc_id": row["doc_id"],
+            "held_out": row["held_out"],
+            **plain_baseline(row["text"], counts),
+        }
         for row in rows
     )
     assert_same_rows(queries.document_likelihoods(spark, data_dir).drop("score"), expected)

@@ -46,12 +46,16 @@ def test_the_scan_finds_the_best_run(scores):
     assert sum(scores[main_text.best_run(scores)]) == max(sums)
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' &#;!-px9İ", "<script", "<p", "</p", "<!--"])).map("".join))
+@given(
+    st.lists(st.sampled_from([*"<>/=\"' &#;!-px9İ", "<script", "<p", "</p", "<!--"])).map("".join)
+)
 def test_any_markup_gives_trimmed_blocks(page):
     assert all(block == " ".join(block.split()) for block in render(tokenize(page)).split("\n\n"))
 
 
-@pytest.mark.parametrize("piece", ["<", "<!--", "<a b='", "<div>", "</div>", "<script", "9", "<p a "])
+@pytest.mark.parametrize(
+    "piece", ["<", "<!--", "<a b='", "<div>", "</div>", "<script", "9", "<p a "]
+)
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
     tokenize("&#" + piece * 50_000)
@@ -60,13 +64,17 @@ def test_hostile_markup_takes_linear_time(piece):
 
 @pytest.fixture(scope="module")
 def weights(spark, data_dir):
-    return main_text.fit_weights(queries.read_corpus_table(spark, data_dir, "pages"), sample_pages=60)
+    return main_text.fit_weights(
+        queries.read_corpus_table(spark, data_dir, "pages"), sample_pages=60
+    )
 
 
 def test_odd_pages_of_other_layouts(spark, weights):
     long = f"<article>{f'<p>{BODY}</p>' * 3000}"
     pages = [*PAGES, long, long]
-    rows = with_clashes(frame(spark, TABLES["pages"], [(None, None, page) for page in pages]), "text")
+    rows = with_clashes(
+        frame(spark, TABLES["pages"], [(None, None, page) for page in pages]), "text"
+    )
     texts = [row.text for row in main_text.extract_main_text(rows, weights).collect()]
     assert texts[:-2] == list(PAGES.values())
     assert texts[-2:] == ["\n\n".join([BODY] * 3000)] * 2
@@ -91,7 +99,9 @@ def test_labels_teach_where_content_ends_on_unmarked_pages(spark):
 
 def test_the_scan_finds_articles_whose_element_was_renamed(spark, table, weights):
     pages = {row["page_id"]: row["html"] for row in table("pages")}
-    renamed = [(n, None, re.sub("<(/?)(article|nav)>", r"<\1div>", page)) for n, page in pages.items()]
+    renamed = [
+        (n, None, re.sub("<(/?)(article|nav)>", r"<\1div>", page)) for n, page in pages.items()
+    ]
     extracted = main_text.extract_main_text(frame(spark, TABLES["pages"], renamed), weights)
     texts = column(extracted, "text", "page_id")
     assert sum(texts[n] == article_text(page) for n, page in pages.items()) > 0.97 * len(pages)

@@ -15,8 +15,12 @@ def test_each_stage_drops_its_own_kind_of_document(spark, tmp_path, out_dir, enc
     unidentified = {20: None, 21: "", 22: "404 !!!", 23: "漢字だけ"}
     copies = {30: clean[1], 31: clean[2].upper(), 32: f"{long} postscript"}
     leaked = {40: f"{prose(40, 50)} {leak}", 41: leak.replace(leak.split()[15], "other")}
-    texts = [*(clean | unidentified | copies | leaked).items(), (3, clean[3]), (None, prose(50, 90))]
-    rows = [{"doc_id": n, "text": text, "lang": "xx" if n in range(6) else None} for n, text in texts]
+    texts = [
+        *(clean | unidentified | copies | leaked).items(), (3, clean[3]), (None, prose(50, 90))
+    ]
+    rows = [
+        {"doc_id": n, "text": text, "lang": "xx" if n in range(6) else None} for n, text in texts
+    ]
     source = write_corpus(tmp_path / "in", documents=rows, benchmark=[{"item_id": 1, "text": leak}])
     widened = with_clashes(spark.read.parquet(f"{source}/documents.parquet"), "row key score ids")
     pq.write_table(widened.toArrow(), f"{source}/documents.parquet")
@@ -31,7 +35,9 @@ def test_each_stage_drops_its_own_kind_of_document(spark, tmp_path, out_dir, enc
     assert len(result) == len(clean) + 1
     for row in result:
         assert row["ids"] == encode_plainly(dict(texts)[row["doc_id"]])
-        assert (row["round_trip"], row["n_tokens"], row["score"]) == (True, len(row["ids"]), "own score")
+        assert (
+            row["round_trip"], row["n_tokens"], row["score"]
+        ) == (True, len(row["ids"]), "own score")
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):

@@ -14,12 +14,16 @@ from tests.support import assert_same_rows, frame, rows_of
 def plain_fingerprint(text: str | None) -> int:
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     shingles = [words[n : n + 3] for n in range(max(len(words) - 2, 1))] if words else []
-    hashes = np.array([xxhash.xxh64(b" ".join(s), seed=42).intdigest() for s in shingles], np.uint64)
+    hashes = np.array(
+        [xxhash.xxh64(b" ".join(s), seed=42).intdigest() for s in shingles], np.uint64
+    )
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
 def plain_links(prints, budget: int) -> list[tuple[int, int]]:
-    return [(a, b) for a, b in combinations(sorted(set(prints)), 2) if (a ^ b).bit_count() <= budget]
+    return [
+        (a, b) for a, b in combinations(sorted(set(prints)), 2) if (a ^ b).bit_count() <= budget
+    ]
 
 
 def clustered(seed: int) -> list[int]:
@@ -27,7 +31,9 @@ def clustered(seed: int) -> list[int]:
     chance = random.Random(seed)
     centres = [0, 2**63, 2**64 - 1, *(chance.getrandbits(64) for _ in range(5))]
     shaky = [0, 1, 17, 40, 55, 59, 60, 62, 63]
-    flips = (sum(1 << bit for bit in chance.sample(shaky, chance.randint(0, 4))) for _ in range(400))
+    flips = (
+        sum(1 << bit for bit in chance.sample(shaky, chance.randint(0, 4))) for _ in range(400)
+    )
     return [chance.choice(centres) ^ flip for flip in flips]
 
 
@@ -59,7 +65,9 @@ def odd_rows(spark):
 def test_odd_rows_get_defined_groups(odd_rows):
     result = simhash.near_duplicate_groups(odd_rows).collect()
     components = [1, 1, 1, 4, 4, 6, 7, 8, 8, 10, 10, 10, 10, None]
-    expected = [(r.doc_id, plain_fingerprint(r.text), c) for r, c in zip(odd_rows.collect(), components)]
+    expected = [
+        (r.doc_id, plain_fingerprint(r.text), c) for r, c in zip(odd_rows.collect(), components)
+    ]
     found = [(doc_id, fingerprint % 2**64, component) for doc_id, fingerprint, component in result]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 

@@ -68,7 +68,9 @@ def test_the_shards_hold_every_token_once(written):
 def test_reading_resumes_at_any_slot(spark, written, first_slot):
     folder, _ = written
     expected = list(enumerate(row.tobytes() for row in stored_sequences(folder, LAYOUT)))
-    assert list(map(tuple, read_training_order(spark, folder, first_slot).collect())) == expected[first_slot:]
+    assert list(
+        map(tuple, read_training_order(spark, folder, first_slot).collect())
+    ) == expected[first_slot:]
 
 
 def test_an_unfinished_folder_is_not_read_but_written_again(spark, written, tmp_path):
@@ -88,8 +90,13 @@ def test_ids_that_cannot_be_stored_are_refused(token):
         with_end_ids(pa.array([[1, token]]), end_id=9, token_bytes=2)
 
 
-def test_the_documents_table_round_trips(spark, data_dir, out_dir, table, tokenizer, encode_plainly):
-    index = sorted(rows_of(queries.training_sequences(spark, data_dir, out_dir)), key=lambda row: row["sequence_id"])
+def test_the_documents_table_round_trips(
+    spark, data_dir, out_dir, table, tokenizer, encode_plainly
+):
+    index = sorted(
+        rows_of(queries.training_sequences(spark, data_dir, out_dir)),
+        key=lambda row: row["sequence_id"],
+    )
     stored = stored_sequences(f"{out_dir}/training_order", Layout(tokenizer.first_free_id))
     assert all(row["tokens_crc32"] == crc32(stored[row["slot"]]) for row in index)
     texts = {row["doc_id"]: row["text"] for row in table("documents")}
@@ -97,5 +104,7 @@ def test_the_documents_table_round_trips(spark, data_dir, out_dir, table, tokeni
     assert order.keys() == texts.keys()
     stream = np.concatenate([stored[row["slot"], : row["n_tokens"]] for row in index])
     assert stream.tolist() == [
-        token for doc_id in order for token in (*encode_plainly(texts[doc_id]), tokenizer.first_free_id)
+        token for doc_id in order for token in (
+            *encode_plainly(texts[doc_id]), tokenizer.first_free_id
+        )
     ]
