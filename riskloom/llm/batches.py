@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 MAX_MODEL_BYTES = 256 * 2**20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 * 2**20
+_BATCH_BYTES = 4 * 2**20
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Have Python get about 8 MB of rows at a time, unless the session names another size."""
+    """Have Python get about 4 MB of rows at a time, unless the session names another size."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
 
