@@ -9,7 +9,7 @@ prefix makes an append cost only its new bytes, and lets an edit keep all that l
 import base64
 import os
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from riskloom.llm.pieces import character_classes, opens_character, piece_starts
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-_SHORT_PIECE_BYTES = 64
+_SHORT_PIECE_BYTES = 512
 _BLOCK_BYTES = 2**18
 _REMEMBERED_PAIRS = 4_194_301
 
@@ -97,11 +97,11 @@ class PrefixTable:
     def append(self, more: bytes) -> None:
         """Add bytes. The entries of the earlier prefixes stay as they are."""
         self.data += more
-        last, merges = self.last_tokens, self._merges
+        last, stay_apart = self.last_tokens, lru_cache(2**16)(self._merges.stay_apart)
         for end in range(len(last) + 1, len(self.data) + 1):
             for start in reversed(range(end)):
-                token = merges.ranks.get(self.data[start:end])
-                if token is not None and (start == 0 or merges.stay_apart(last[start - 1], token)):
+                token = self._merges.ranks.get(self.data[start:end])
+                if token is not None and (start == 0 or stay_apart(last[start - 1], token)):
                     last.append(token)
                     break
 
@@ -142,7 +142,7 @@ class Tokenizer:
 
     def _last_tokens(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The prefix tables of many pieces, end to end. All grow by one byte at a time."""
-        matches = self._trie.matches(data)[:_SHORT_PIECE_BYTES]
+        matches = self._trie.matches(data)
         ending_at = np.full((len(matches), len(data)), NOTHING, np.int32)
         for extra, (starts, tokens) in enumerate(matches):
             ending_at[extra, starts + extra] = tokens
