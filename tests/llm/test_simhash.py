@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from riskloom.llm import queries, simhash
-from tests.llm.support import documents, prose, with_clashes
+from tests.llm.support import documents, prose, with_clashes, write_corpus
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -78,8 +78,11 @@ def test_one_unchanged_row_of_each_group_stays(odd_rows):
     assert_same_rows(simhash.drop_near_duplicates(odd_rows), kept)
 
 
-def test_the_documents_table_equals_brute_force(spark, data_dir, table):
-    prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in table("documents")}
+def test_the_documents_table_with_chains_of_edits_equals_brute_force(spark, tmp_path, table):
+    rows = table("documents")
+    shortened = (row["text"][cut:] for row in rows[:20] for cut in range(10, 200, 10))
+    rows += [{"doc_id": -n, "text": text} for n, text in enumerate(shortened, start=1)]
+    prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in rows}
     smallest = {value: doc_id for doc_id, value in sorted(prints.items(), reverse=True)}
     links = plain_links(smallest, 2)
     while uneven := [(a, b) for a, b in links if smallest[a] != smallest[b]]:
@@ -90,4 +93,6 @@ def test_the_documents_table_equals_brute_force(spark, data_dir, table):
         for doc_id, value in prints.items()
     )
     assert links
-    assert_same_rows(queries.near_duplicates(spark, data_dir), expected)
+    assert_same_rows(
+        queries.near_duplicates(spark, write_corpus(tmp_path, documents=rows)), expected
+    )
