@@ -20,6 +20,7 @@ ROWS_PER_FILE = 5_000_000
 _NULL_DATE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _DONE = "_DONE"
 _PUBLISHED = "_PUBLISHED"
+_APPENDED = "_appended"
 
 
 def distinct_dates(rows: DataFrame, column: Column | str) -> list[str | None]:
@@ -83,9 +84,7 @@ class DatedTable:
         staged = f"{self._staging}/{uuid.uuid4().hex}"
         content.unionByName(placeholders, allowMissingColumns=True).write.parquet(staged)
         self._publish(staged)
-        system, own = files.hadoop_path(self.spark, staged)
-        system.delete(own.suffix(f"/{files.COMMITTED}"), False)
-        system.delete(own, True)
+        self._discard(staged)
 
     def append(self, rows: DataFrame, name: str | None = None) -> None:
         """Add rows without rewriting any. Using a name again adds nothing twice.
@@ -93,9 +92,15 @@ class DatedTable:
         The files are written beside the table and then moved in, which ``finish_changes`` resumes.
         """
         staged = f"{self._appends}/{name or uuid.uuid4().hex}"
-        if not files.exists(self.spark, f"{staged}/{files.COMMITTED}"):
+        proofs = (f"{staged}/{files.COMMITTED}", f"{self.path}/{_APPENDED}/{name}")
+        is_new = not any(files.exists(self.spark, proof) for proof in proofs)
+        if is_new:
             self._write(rows, staged, "static")
         self._move_in(self._waiting_files())
+        if name:
+            files.mark(self.spark, f"{self.path}/{_APPENDED}", name)
+        if is_new:
+            self._discard(staged)
 
     def has_unfinished_changes(self) -> bool:
         """Whether a rewrite or an append was stopped, so that rows may be missing."""
@@ -126,6 +131,12 @@ class DatedTable:
         writer.options(partitionOverwriteMode=overwrite_mode, maxRecordsPerFile=self.rows_per_file)
         writer.parquet(folder, mode="overwrite", partitionBy=self.date_column)
 
+    def _discard(self, staged: str) -> None:
+        """Remove a staging folder that the calling method has just made, its mark first."""
+        system, own = files.hadoop_path(self.spark, staged)
+        system.delete(own.suffix(f"/{files.COMMITTED}"), False)
+        system.delete(own, True)
+
     def _waiting_rewrites(self) -> set[str]:
         staged = files.marked_folders(self.spark, self._staging, files.COMMITTED)
         return set(staged) - set(files.marked_folders(self.spark, self._staging, _PUBLISHED))

@@ -20,6 +20,7 @@ from tests.support import (
     assert_same_rows,
     at,
     card,
+    files_under,
     frame,
     payment,
     rows_of,

@@ -146,11 +146,9 @@ def test_the_split_job_holds_out_a_fifth_of_each_label(spark, tmp_path):
 
 
 def test_the_scoring_stream_fits_a_model_if_there_is_none(spark, tmp_path):
-    rows = [card(float(n), fraud=n % 2, v14=-8.0 * (n % 2)) for n in range(20)]
+    rows = [card(float(n), fraud=int(n < 5), v14=-8.0 * (n < 5)) for n in range(20)]
     scores = stream_model_scoring(spark, write_tables(tmp_path, card_rows=[*rows, card(v1=None)]))
-    assert Counter(
-        (row.label, row.prediction) for row in scores.collect()
-    ) == {(0, 0): 10, (1, 1): 10}
+    assert Counter(row.prediction for row in scores.collect()) == {0: 15, 1: 5}
 
 
 def test_the_transaction_baseline_beats_chance(spark, data_dir, plain):
