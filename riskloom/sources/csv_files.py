@@ -56,12 +56,12 @@ def parse_transactions(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     do not pair up, is broken and gives no rows, since its records cannot be told apart.
     """
     line = F.col("line")
-    surveyed = lines.groupBy(*_FILE).agg(
+    inspected = lines.groupBy(*_FILE).agg(
         F.bool_or(_is_header(line)).alias("has_header"),
         F.bool_and(_is_blank(line)).alias("is_blank"),
         F.bool_or(leaves_quote_open(line)).alias("wraps"),
     )
-    unusual = checkpointed(surveyed.where("wraps OR NOT (has_header OR is_blank)"))
+    unusual = checkpointed(inspected.where("wraps OR NOT (has_header OR is_blank)"))
     broken = unusual.where("NOT has_header").select(
         *_FILE, F.lit("no matching header").alias("fault")
     )

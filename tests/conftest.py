@@ -1,4 +1,5 @@
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -52,3 +53,24 @@ def either_weight(request, spark):
     settings = {HEAVY_KEY_SETTING: "5"} if request.param == "heavy keys" else {}
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def forgetful(spark):
+    """The session, made to keep losing all shuffle output and cached data."""
+    context = spark.sparkContext._jsc
+    blocks, shuffles = context.env().blockManager(), context.env().mapOutputTracker()
+    over = threading.Event()
+
+    def forget():
+        while not over.wait(2):
+            shuffles.removeOutputsOnExecutor(blocks.executorId())
+            for rdd_id in list(context.getPersistentRDDs()):
+                blocks.removeRdd(rdd_id)
+
+    saboteur = threading.Thread(target=forget)
+    saboteur.start()
+    yield spark
+    assert saboteur.is_alive()
+    over.set()
+    saboteur.join()

@@ -1,9 +1,5 @@
 """Jobs run while Spark keeps forgetting all shuffle output and cached data, as after a loss."""
 
-import threading
-
-import pytest
-
 from riskloom.operators.skew import HEAVY_KEY_SETTING
 from tests.jobs import run_side_by_side
 from tests.support import assert_same_rows, session_settings
@@ -12,26 +8,6 @@ from tests.support import assert_same_rows, session_settings
 DELICATE_JOBS = ("shared_device_groups", "export_transactions", "velocity_24h", "reuse_responses")
 
 
-@pytest.fixture
-def forgetful(spark):
-    context = spark.sparkContext._jsc
-    blocks, shuffles = context.env().blockManager(), context.env().mapOutputTracker()
-    over = threading.Event()
-
-    def forget():
-        while not over.wait(2):
-            shuffles.removeOutputsOnExecutor(blocks.executorId())
-            for rdd_id in list(context.getPersistentRDDs()):
-                blocks.removeRdd(rdd_id)
-
-    saboteur = threading.Thread(target=forget)
-    saboteur.start()
-    yield spark
-    assert saboteur.is_alive()
-    over.set()
-    saboteur.join()
-
-
 def test_results_do_not_change(forgetful, data_dir, plain):
     with session_settings(forgetful, {HEAVY_KEY_SETTING: "100"}):
         results = run_side_by_side(forgetful, data_dir, DELICATE_JOBS)
