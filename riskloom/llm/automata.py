@@ -36,6 +36,12 @@ def step(cells: np.ndarray, states: np.ndarray, data: np.ndarray) -> np.ndarray:
     return (found >> 8) * (found.astype(np.uint8) == data)
 
 
+def step_one(cells: np.ndarray, state: int, byte: int) -> int:
+    """``step`` for a single state."""
+    found = cells.item(state + byte)
+    return found >> 8 if found & 0xFF == byte else DEAD
+
+
 class Trie:
     """Finds all occurrences of some byte strings, each named by its place in their list."""
 

@@ -84,8 +84,8 @@ def phrase_starts(cells: np.ndarray, data: np.ndarray) -> np.ndarray:
     """Marks the bytes at which the longest match ends and the next one begins.
 
     The bytes are cut into lanes that advance together. A lane guesses its first state from the
-    bytes just before it, and runs again if the lane before it ends otherwise, so the result is
-    that of one pass from left to right.
+    bytes just before it, and runs again if the lane before it ends otherwise. Those that are still
+    wrong, as in periodic text, are mended in turn. So the result is that of a single pass.
     """
     restarts = automata.step(cells, np.full(256, automata.ROOT), np.arange(256))
     lanes = np.pad(data, (0, -len(data) % _LANE)).reshape(-1, _LANE).T.copy()
@@ -98,12 +98,23 @@ def phrase_starts(cells: np.ndarray, data: np.ndarray) -> np.ndarray:
             states += restarts.take(row) * ended
         return states, marks
 
+    def run_alone(state: int, lane: np.ndarray) -> tuple[int, list[bool]]:
+        marks = []
+        for byte in lane.tolist():
+            state = automata.step_one(cells, state, byte)
+            marks.append(state == automata.DEAD)
+            state = restarts.item(byte) if marks[-1] else state
+        return state, marks
+
     guesses, _ = run(np.full(lanes.shape[1], automata.DEAD), lanes[-_RUN_UP:])
     entries = np.append(automata.DEAD, guesses[:-1])
     exits, starts = run(entries, lanes)
-    while len(wrong := np.flatnonzero(entries[1:] != exits[:-1]) + 1):
+    if len(wrong := np.flatnonzero(entries[1:] != exits[:-1]) + 1):
         entries[wrong] = exits[wrong - 1]
         exits[wrong], starts[:, wrong] = run(entries[wrong], lanes[:, wrong])
+    for lane in range(1, len(entries)):
+        if entries[lane] != exits[lane - 1]:
+            exits[lane], starts[:, lane] = run_alone(int(exits[lane - 1]), lanes[:, lane])
     return starts.T.ravel()[: len(data)]
 
 

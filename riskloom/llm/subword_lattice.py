@@ -5,8 +5,10 @@ after one space. No piece spans two words, so the lattice of a text is a chain o
 and a batch runs the forward recursion once for each distinct word.
 """
 
+import math
 import os
-from collections.abc import Iterator, Mapping
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -24,6 +26,7 @@ DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 _END_PIECE = 0
 _END_SHARE = 1e-3
 _BLOCK_BYTES = 2**17
+_SHORT_WORD_BYTES = 2**13
 
 
 @dataclass(frozen=True)
@@ -88,6 +91,16 @@ def _fits_a_word(piece: bytes) -> bool:
     return rest == b"".join(rest.split())
 
 
+def _path_sums(nodes: Iterable[list[float]], longest: int) -> Iterator[float]:
+    """The recursion along one word, given the log weights that arrive at each node by length."""
+    recent = deque([0.0], longest)
+    for weights in nodes:
+        paths = [total + weight for total, weight in zip(recent, weights) if weight > -math.inf]
+        best = max(paths)
+        recent.appendleft(best + math.log(sum([math.exp(path - best) for path in paths])))
+        yield recent[0]
+
+
 class _Lattice:
     """All segmentations of some words. Node i lies before byte i of " word\\n word\\n..."."""
 
@@ -99,13 +112,22 @@ class _Lattice:
         self._edges = model.trie.matches(data)
 
     def _sweep(self, origins: np.ndarray, direction: int) -> np.ndarray:
-        """The log weight of all paths between each node and its word's origin, word by word."""
+        """The log weight of all paths between each node and its word's origin.
+
+        Words advance side by side, except for very long ones, which are quicker alone.
+        """
         arriving = np.full((len(self._edges), self._nodes), NOTHING, np.int32)
         for length, (nodes, pieces) in enumerate(self._edges, 1):
             arriving[length - 1, nodes + length * (direction > 0)] = pieces
         back = direction * np.arange(1, len(arriving) + 1)[:, None]
         sums, sizes = np.zeros(self._nodes), self.ends - self.starts
-        for distance in range(1, sizes.max() + 1):
+        is_long = sizes > _SHORT_WORD_BYTES
+        for origin, size in zip(origins[is_long], sizes[is_long]):
+            nodes = origin + direction * np.arange(1, size + 1)
+            weights = (self._weights.take(arriving[:, node]).tolist() for node in nodes)
+            sums[nodes] = np.fromiter(_path_sums(weights, len(arriving)), float, size)
+        origins, sizes = origins[~is_long], sizes[~is_long]
+        for distance in range(1, sizes.max(initial=0) + 1):
             origins, sizes = origins[sizes >= distance], sizes[sizes >= distance]
             nodes = origins + direction * distance
             paths = sums[nodes - back[:distance]] + self._weights[arriving[:distance, nodes]]

@@ -34,6 +34,12 @@ def test_phrases_are_the_longest_matches(sample, text):
     assert np.flatnonzero(marks).tolist() == plain_phrase_starts(sample, text)
 
 
+def test_a_long_periodic_text_keeps_its_phase():
+    cells = language_id.suffix_automaton(b"a" * 7)
+    marks = language_id.phrase_starts(cells, np.full(2_000_000, ord("a"), np.uint8))
+    assert np.array_equal(np.flatnonzero(marks), np.arange(0, 2_000_000, 7))
+
+
 @pytest.fixture(scope="module")
 def labelled():
     """One language has ten times the text of the others, and one text has many copies."""

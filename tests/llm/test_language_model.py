@@ -74,6 +74,17 @@ def test_expected_uses_weigh_every_segmentation():
     assert uses.tolist() == pytest.approx([expected[piece] for piece in SMALL.pieces])
 
 
+def test_long_words_score_alike_alone_and_side_by_side(monkeypatch):
+    words, counts = pa.array([b"abab" * 40, b"ab", b"bab" * 30]), np.array([1, 2, 3])
+
+    def results():
+        return [*SMALL.score(words.cast("string")).to_pylist(), *SMALL.expected_uses(words, counts)]
+
+    side_by_side = results()
+    monkeypatch.setattr(subword_lattice, "_SHORT_WORD_BYTES", 10)
+    assert results() == pytest.approx(side_by_side)
+
+
 def test_adapting_keeps_the_pieces_and_helps_on_unseen_text(spark):
     given_model = SubwordModel.from_file()
     counts = word_counts.count_words(documents(spark, [(n, prose(n, 300)) for n in range(20)]))

@@ -56,3 +56,14 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     source = write_corpus(tmp_path)
     with ThreadPoolExecutor(4) as pool:
         assert not any(pool.map(lambda job: job(spark, source).collect(), jobs))
+
+
+def test_numbering_survives_lost_shuffle_output(forgetful, data_dir, table, encode_plainly):
+    jobs = (queries.document_shards, queries.training_sequences)
+    with ThreadPoolExecutor(2) as pool:
+        shards, sequences = pool.map(lambda job: job(forgetful, data_dir).collect(), jobs)
+    texts = [row["text"] for row in table("documents")]
+    ranks = sorted(-(-row.shard * len(texts) // 24) + row.slot for row in shards)
+    assert ranks == list(range(len(texts)))
+    assert sorted(row.slot for row in sequences) == list(range(len(sequences)))
+    assert sum(row.n_tokens for row in sequences) == sum(len(encode_plainly(t)) + 1 for t in texts)
