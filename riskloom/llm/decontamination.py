@@ -77,9 +77,8 @@ def _stretches(rows: DataFrame, owner: Column, scheme: SpacedSeeds) -> DataFrame
         )
 
     stretches = F.transform(F.sequence(F.lit(0), last, F.lit(_STRETCH_WORDS)), stretch)
-    return rows.select(
-        owner, hashes.alias("hashes")
-    ).select("*", F.inline(stretches)).drop("hashes")
+    hashed = rows.select(owner, hashes.alias("hashes"))
+    return hashed.select("*", F.inline(stretches)).drop("hashes")
 
 
 def _seeds(rows: DataFrame, owner: Column, scheme: SpacedSeeds) -> DataFrame:

@@ -176,9 +176,8 @@ def _expected_uses(model: SubwordModel, counts: DataFrame) -> np.ndarray:
             uses += shared.value.expected_uses(batch["word"], batch["count"].to_numpy())
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
-    sums = counts.mapInArrow(
-        add_up, "piece long, uses double"
-    ).groupBy("piece").sum("uses").toArrow()
+    by_task = counts.mapInArrow(add_up, "piece long, uses double")
+    sums = by_task.groupBy("piece").sum("uses").toArrow()
     return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), len(model.pieces))
 
 

@@ -146,9 +146,7 @@ def write_training_order(documents: DataFrame, folder: str, layout: Layout, key:
     folder = output_folder(spark, folder)
     if files.exists(spark, f"{folder}/manifest/{files.COMMITTED}"):
         raise FileExistsError(f"{folder} already holds a training order.")
-    padding = np.full(
-        layout.sequence_tokens, layout.end_id, token_type(layout.token_bytes)
-    ).tobytes()
+    padding = layout.end_id.to_bytes(layout.token_bytes, "little") * layout.sequence_tokens
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, shard in groupby(

@@ -105,9 +105,8 @@ def add_one_scores(
     )
     tokens = F.col("n_tokens")
     common_known = tokens - F.size("rare") - int(total == 0)
-    rows = rows.withColumn(
-        "common_known", common_known
-    ).drop("rare").join(rare_sums, "place", "left")
+    rows = rows.withColumn("common_known", common_known).drop("rare")
+    rows = rows.join(rare_sums, "place", "left")
     logs = F.col("log_counts") + F.zeroifnull("rare_logs")
     results = {
         "n_known": F.col("common_known") + F.zeroifnull("rare_known"),
