@@ -36,9 +36,8 @@ def random_split(
     """
     last = F.col("_copies") - 1
     firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_BLOCK)))
-    blocks = rows.groupBy(*rows.columns).agg(
-        F.count("*").alias("_copies")
-    ).withColumn("_first", firsts)
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    blocks = counted.withColumn("_first", firsts)
     tasks = rows.sparkSession.sparkContext.defaultParallelism
     spread = blocks.where("_first = 0").union(blocks.where("_first > 0").repartition(tasks))
     numbers = F.sequence("_first", F.least(F.col("_first") + _COPIES_PER_BLOCK - 1, last))

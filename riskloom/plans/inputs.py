@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom import schemas
 from riskloom.operators import audit, layers, prompts, replay, requests
 from riskloom.operators.decisions import assess
+from riskloom.plans.retention import whole_bronze
 from riskloom.settings import Rules
 from riskloom.sources import files, lakehouse, layout
 from riskloom.sources.lakehouse import Lakehouse, MissingTableError, Table
@@ -32,13 +33,13 @@ def _derived(lake: Lakehouse, table: Table, data_dir: str) -> DataFrame:
         load = layers.card_bronze if table is lakehouse.CARD_BRONZE else layers.transaction_bronze
         return load(read_table(lake.spark, data_dir, _INPUT_OF[table.name]), path)
     (source,) = table.sources
+    if table is lakehouse.TRANSACTION_GOLD and lake.is_current(source, path):
+        return layers.transaction_gold(whole_bronze(lake))
     rows = layer(lake, source, data_dir)
     if table is lakehouse.CARD_SILVER:
         return layers.card_silver(rows)
     if table is lakehouse.CARD_GOLD:
         return layers.card_gold(rows)
-    if lake.is_current(source, path):
-        return layers.transaction_gold(rows)
     # The raw amounts give the same scale, without every time being parsed for it.
     return layers.transaction_gold(rows, read_table(lake.spark, data_dir, "raw_transactions"))
 

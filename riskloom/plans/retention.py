@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.frames import row_hash
 from riskloom.operators.quality import QualityError
-from riskloom.sources import layout
-from riskloom.sources.dated import distinct_dates, on_dates
-from riskloom.sources.lakehouse import TRANSACTION_BRONZE, Lakehouse
+from riskloom.sources import files, layout
+from riskloom.sources.dated import DatedTable, distinct_dates, on_dates
+from riskloom.sources.lakehouse import TRANSACTION_BRONZE, Lakehouse, MissingTableError
 
 log = logging.getLogger(__name__)
 
@@ -24,14 +24,27 @@ def archive_bronze(lake: Lakehouse, as_of: date, hot_days: int = HOT_DAYS) -> li
     their lineage, so a resumed run adds nothing twice, while a repeat that came later is added.
     Rows without a date stay hot.
     """
-    hot, archive = lake.by_date(TRANSACTION_BRONZE), layout.bronze_archive(lake.spark, lake.root)
-    hot.finish_changes()
+    archive, day = layout.bronze_archive(lake.spark, lake.root), TRANSACTION_BRONZE.date_column
+    lake.finish_changes(TRANSACTION_BRONZE)
     archive.finish_changes()
-    day = hot.date_column
-    due = distinct_dates(hot.read().where(F.col(day) < str(as_of - timedelta(hot_days))), day)
-    if not due:
-        return []
+    is_due = F.col(day) < str(as_of - timedelta(hot_days))
+    due = sorted(distinct_dates(lake.read(TRANSACTION_BRONZE).where(is_due), day))
+    if due or files.exists(lake.spark, _note(lake)):
+        files.write_note(lake.spark, _note(lake), {"finished": False})
+        if due:
+            _move(lake.by_date(TRANSACTION_BRONZE), archive, due)
+            lake.refresh(TRANSACTION_BRONZE)
+        files.write_note(lake.spark, _note(lake), {"finished": True})
+    log.info("Archived %d dates", len(due))
+    return due
+
+
+def _note(lake: Lakehouse) -> str:
+    return f"{lake.path(TRANSACTION_BRONZE)}/_ARCHIVED"
+
 
+def _move(hot: DatedTable, archive: DatedTable, due: list[str]) -> None:
+    day = hot.date_column
     leaving, archived = (table.read().where(on_dates(day, due)) for table in (hot, archive))
     archive.append(leaving if archived.isEmpty() else leaving.exceptAll(archived))
     archived = archive.read().where(on_dates(day, due))
@@ -39,9 +52,15 @@ def archive_bronze(lake: Lakehouse, as_of: date, hot_days: int = HOT_DAYS) -> li
     if short := sorted(distinct_dates(expected.exceptAll(found), day)):
         raise QualityError(f"The archive lacks rows of {', '.join(short)}; they all stay hot.")
     hot.empty_dates(due)
-    lake.refresh(TRANSACTION_BRONZE)
-    log.info("Archived %d dates", len(due))
-    return sorted(due)
+
+
+def whole_bronze(lake: Lakehouse) -> DataFrame:
+    """The bronze table with the rows that it gave to the archive, since gold keeps all history."""
+    if not files.exists(lake.spark, _note(lake)):
+        return lake.read(TRANSACTION_BRONZE)
+    if files.read_note(lake.spark, _note(lake)) != {"finished": True}:
+        raise MissingTableError(f"Archiving {TRANSACTION_BRONZE.name} was stopped. Run it again.")
+    return rows_by_tier(lake).drop("tier")
 
 
 def rows_by_tier(lake: Lakehouse) -> DataFrame:

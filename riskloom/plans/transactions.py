@@ -9,6 +9,7 @@ from riskloom.operators import layers
 from riskloom.operators.frames import union_all
 from riskloom.operators.quality import QualityError
 from riskloom.plans import inputs
+from riskloom.plans.retention import whole_bronze
 from riskloom.sources.csv_files import export_in_time_order, read_transactions_csv
 from riskloom.sources.lakehouse import TRANSACTION_BRONZE, TRANSACTION_GOLD, Lakehouse
 from riskloom.sources.scratch import output_folder
@@ -34,9 +35,8 @@ def load_bronze(lake: Lakehouse, csv_path: str, discard_changes: bool = False) -
 
 def build_gold(lake: Lakehouse) -> DataFrame:
     """Replace the gold table by the usable stored bronze rows, and report how many they are."""
-    if lake.is_amended(TRANSACTION_BRONZE):
-        lake.by_date(TRANSACTION_BRONZE).finish_changes()
-    gold = lake.replace(TRANSACTION_GOLD, layers.transaction_gold(lake.read(TRANSACTION_BRONZE)))
+    lake.finish_changes(TRANSACTION_BRONZE)
+    gold = lake.replace(TRANSACTION_GOLD, layers.transaction_gold(whole_bronze(lake)))
     lake.report("transaction_gold", gold.agg(F.count("*").alias("row_count")))
     return gold
 

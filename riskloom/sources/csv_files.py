@@ -62,9 +62,8 @@ def parse_transactions(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.bool_or(leaves_quote_open(line)).alias("wraps"),
     )
     unusual = checkpointed(inspected.where("wraps OR NOT (has_header OR is_blank)"))
-    broken = unusual.where("NOT has_header").select(
-        *_FILE, F.lit("no matching header").alias("fault")
-    )
+    headless = unusual.where("NOT has_header")
+    broken = headless.select(*_FILE, F.lit("no matching header").alias("fault"))
     records = lines.select(*_FILE, "line")
     if not unusual.isEmpty():
         joined, misquoted = _wrapped_records(numbered(lines, unusual.where("has_header")))
@@ -102,18 +101,15 @@ def _wrapped_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     quoted = lines.withColumn("quotes", F.regexp_count("line", F.lit('"')))
     counted = fold_before(quoted, _FILE, order, ["quotes"], SUM)
     ends = 1 - (F.zeroifnull("quotes_before") + F.col("quotes")) % 2
-    grouped = fold_before(
-        checkpointed(counted.withColumn("ends", ends)), _FILE, order, ["ends"], SUM
-    )
-    grouped = checkpointed(grouped.fillna(0, ["ends_before"]))
+    ended = checkpointed(counted.withColumn("ends", ends))
+    grouped = checkpointed(fold_before(ended, _FILE, order, ["ends"], SUM).fillna(0))
 
     runs_away = (F.max("ends") == 0) | (F.sum(F.octet_length("line")) > _LONGEST_RECORD)
     sized = grouped.groupBy(*record).agg(runs_away.alias("runs_away"))
     unclosed = sized.where("runs_away").select(*_FILE)
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
-    joined = _without(grouped, unclosed).groupBy(*record).agg(
-        text.alias("line")
-    ).drop("ends_before")
+    closed = _without(grouped, unclosed).groupBy(*record)
+    joined = closed.agg(text.alias("line")).drop("ends_before")
     line = F.col("line")
     stray = joined.where(line.contains("\n") & csv_fields(_unterminated(line)).isNull())
     return joined, checkpointed(unclosed.union(stray.select(*_FILE)).distinct())

@@ -153,6 +153,10 @@ class Lakehouse:
         files.mark(self.spark, self.path(table), _AMENDED)
         return self._dated(table)
 
+    def finish_changes(self, table: Table) -> None:
+        """Complete any stopped change to single dates of a table."""
+        self._dated(table).finish_changes()
+
     def refresh(self, table: Table) -> None:
         """Tell the catalog about dates that a partitioned table has gained."""
         self.spark.catalog.recoverPartitions(self._register(table))

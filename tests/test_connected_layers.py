@@ -122,6 +122,8 @@ def test_archiving_neither_loses_nor_doubles_a_row(spark, out_dir, monkeypatch):
         patch.setattr(DatedTable, "append", lambda table, rows: append(table, rows.distinct()))
         retention.archive_bronze(lake, as_of)
     assert lake.read(TRANSACTION_BRONZE).count() == len(rows)
+    with pytest.raises(MissingTableError, match="was stopped"):
+        transactions.build_gold(lake)
     assert retention.archive_bronze(lake, as_of) == ["2024-01-09", "2024-01-10"]
     assert retention.archive_bronze(lake, as_of) == []
     assert_same_rows(
@@ -132,3 +134,4 @@ def test_archiving_neither_loses_nor_doubles_a_row(spark, out_dir, monkeypatch):
     lake.by_date(TRANSACTION_BRONZE).append(bronze(old))
     assert retention.archive_bronze(lake, as_of) == ["2024-01-10"]
     assert retention.rows_by_tier(lake).where("tier = 'archive'").count() == 4
+    assert transactions.build_gold(lake).count() == 5

@@ -72,9 +72,8 @@ def test_profiles_equal_the_batch_result(spark, plain, follow, out_dir):
     assert_same_rows(job.profiles(), plain("stream_customer_context"))
 
     dormant = {"customer_id": "only in the snapshot", "tx_count_24h": 5}
-    frame(
-        spark, schemas.CUSTOMER_PROFILES, [dormant]
-    ).write.parquet(table_path(out_dir, "customer_profiles"))
+    snapshot = frame(spark, schemas.CUSTOMER_PROFILES, [dormant])
+    snapshot.write.parquet(table_path(out_dir, "customer_profiles"))
     offered = inputs.profiles(spark, out_dir).select(*dormant)
     assert_same_rows(offered, [dormant, *plain("stream_customer_context", ", ".join(dormant))])
 
