@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.automata import NOTHING, Trie
+from riskloom.llm.automata import Trie
 from riskloom.llm.batches import blocks, cut_bytes, flat_bytes, model_function
 from riskloom.llm.pieces import character_classes, opens_character, piece_starts
 
@@ -52,6 +52,11 @@ class Merges:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return self.ranks[parts[0]], self.ranks[parts[1]]
 
+    def longest_suffix(self, token: bytes) -> int:
+        """The longest other token with which this one ends; -1 for a single byte."""
+        suffixes = (token[start:] for start in range(1, len(token)))
+        return next((self.ranks[suffix] for suffix in suffixes if suffix in self.ranks), -1)
+
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether two tokens are the encoding of their joined bytes.
 
@@ -74,7 +79,7 @@ class Merges:
 
     def all_stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """``stay_apart`` for many pairs, remembering the answers in a table of fixed size."""
-        pairs = left.astype(np.int64) * len(self.tokens) + right
+        pairs = left * len(self.tokens) + right
         known = self._verdicts.take(pairs % _REMEMBERED_PAIRS)
         if len(missing := np.flatnonzero(known >> 1 != pairs)):
             new, places = np.unique(pairs[missing], return_inverse=True)
@@ -127,6 +132,9 @@ class Tokenizer:
         self._trie = Trie(self.merges.tokens)
         self._bytes = pa.array([token or None for token in self.merges.tokens], pa.large_binary())
         self._sizes = np.array([len(token) for token in self.merges.tokens])
+        self._suffixes = np.array(
+            [self.merges.longest_suffix(token) for token in self.merges.tokens]
+        )
         self._classes = character_classes()
 
     @classmethod
@@ -141,23 +149,23 @@ class Tokenizer:
         return len(self._bytes)
 
     def _last_tokens(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The prefix tables of many pieces, end to end. All grow by one byte at a time."""
-        matches = self._trie.matches(data)
-        ending_at = np.full((len(matches), len(data)), NOTHING, np.int32)
-        for extra, (starts, tokens) in enumerate(matches):
-            ending_at[extra, starts + extra] = tokens
-        last, sizes = np.empty(len(data), np.int32), np.diff(offsets)
+        """The prefix tables of many pieces, end to end. All grow by one byte at a time.
+
+        Each entry starts as the longest token that ends there, and gives way to ever shorter ones.
+        """
+        last, sizes = np.empty(len(data), np.int64), np.diff(offsets)
+        for extra, (starts, tokens) in enumerate(self._trie.matches(data)):
+            last[starts + extra] = tokens
         for prefix_size in range(1, sizes.max() + 1):
-            ends = offsets[:-1][sizes >= prefix_size] + prefix_size - 1
-            for token_size in range(1, prefix_size + 1):
-                last[ends] = tokens = ending_at[token_size - 1].take(ends)
-                valid = tokens != NOTHING
-                if token_size < prefix_size:
-                    tried = np.flatnonzero(valid)
-                    before = last.take(ends.take(tried) - token_size)
-                    valid[tried] = self.merges.all_stay_apart(before, tokens.take(tried))
-                if not len(ends := ends.compress(~valid)):
-                    break
+            ends = offsets[:-1].compress(sizes >= prefix_size) + prefix_size - 1
+            while len(ends):
+                tokens = last.take(ends)
+                token_sizes = self._sizes.take(tokens)
+                valid, inner = token_sizes == prefix_size, np.flatnonzero(token_sizes < prefix_size)
+                before = last.take((ends - token_sizes).take(inner))
+                valid[inner] = self.merges.all_stay_apart(before, tokens.take(inner))
+                ends = ends.compress(~valid)
+                last[ends] = self._suffixes.take(last.take(ends))
         return last
 
     def _encode_short(self, pieces: pa.Array) -> pa.Array:
@@ -169,7 +177,7 @@ class Tokenizer:
             ends = ends - self._sizes[last[ends]]
             starts, ends = starts[ends >= starts], ends[ends >= starts]
         used = np.flatnonzero(is_used)
-        return pa.ListArray.from_arrays(np.searchsorted(used, offsets), last[used])
+        return pa.ListArray.from_arrays(np.searchsorted(used, offsets), last[used].astype(np.int32))
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """Short pieces are encoded side by side. Long ones would hold them up, so they go alone."""
