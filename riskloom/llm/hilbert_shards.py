@@ -14,6 +14,8 @@ from riskloom.llm.ranges import KeyRanges, bounds_reached
 from riskloom.operators.frames import Steps, with_steps
 from riskloom.sources.scratch import checkpointed
 
+_PAGE_BYTES, _MOST_PAGES = 2048, 2**20
+
 
 def curve_steps(axes: Sequence[str], bits: int) -> Steps:
     """Steps that use up the long columns ``axes`` and add ``curve_index`` (Skilling, 2004)."""
@@ -69,6 +71,7 @@ def assign_shards(
     weight: Column | None = None,
     tie_break: str = "doc_id",
     bits: int = 8,
+    row_bytes: Column | None = None,
 ) -> DataFrame:
     """Add or replace ``curve_index``, ``shard`` and ``slot``, the gapless place in the shard.
 
@@ -78,7 +81,8 @@ def assign_shards(
     row's weight of the mean instead. A null weight or one below 1 counts as 1.
 
     A crowded cell is spread over tasks and shards by ``tie_break``. Repeated rows get consecutive
-    slots. With fewer rows than shards, some shards stay empty. Whole rows are shuffled once.
+    slots. With fewer rows than shards, some shards stay empty. Whole rows are shuffled once;
+    a rough ``row_bytes`` evens out the tasks and files of that shuffle and changes no result.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -86,13 +90,15 @@ def assign_shards(
     curve = curve_steps([f"{axis}_cell" for axis in axes], bits)
     load = F.lit(1) if weight is None else F.greatest(weight, F.lit(1))
     coordinates = dict(zip(axes, map(F.col, dimensions)))
-    whole = wrapped(rows, weight=load.cast("long"), tie=F.col(tie_break), **coordinates)
+    pages = F.least(F.greatest(F.lit(row_bytes), F.lit(0)) / _PAGE_BYTES, F.lit(_MOST_PAGES))
+    measures = {"weight": load.cast("long"), "bulk": pages.cast("int") + 1}
+    whole = wrapped(rows, tie=F.col(tie_break), **measures, **coordinates)
     points = checkpointed(whole.drop("row"))
 
     key = F.struct("curve_index", "tie", "weight")
     keying = [_quantisers(points, axes, bits), *curve, {"key": key}]
-    keys = checkpointed(with_steps(points, keying).select("key", "weight"))
-    ranges = KeyRanges.measure(keys)
+    keys = checkpointed(with_steps(points, keying).select("key", *measures))
+    ranges = KeyRanges.measure(keys, F.col("bulk"))
     share = f"CAST(weight_before AS DECIMAL(19)) * {shards} DIV {max(ranges.total_weight, 1)}"
     shard = F.expr(share).cast("int")
     first_rows = dict(ranges.place(keys).groupBy(shard).agg(F.min("rows_before")).collect())

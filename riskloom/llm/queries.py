@@ -52,9 +52,8 @@ def _is_held_out(folds: int, fold: int) -> Column:
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For every twentieth embedding, the k of all rows, itself included, with the nearest signs."""
     code = hamming_search.sign_code(F.col("embedding")).alias("code")
-    codes = read_corpus_table(spark, data_dir, "embeddings").select(
-        F.col("vec_id").alias("id"), code
-    )
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    codes = embeddings.select(F.col("vec_id").alias("id"), code)
     return hamming_search.nearest_codes(codes.where(F.col("id") % 20 == 0), codes, k)
 
 
@@ -86,10 +85,11 @@ def document_shards(
     The result lists what the written files hold.
     """
     documents = read_corpus_table(spark, data_dir, "documents")
-    assigned = hilbert_shards.assign_shards(documents, ["lang", "source", "n_chars"], shards)
-    stored = hilbert_shards.write_shards(
-        assigned, f"{output_folder(spark, out_dir)}/document_shards"
+    assigned = hilbert_shards.assign_shards(
+        documents, ["lang", "source", "n_chars"], shards, row_bytes=F.col("n_chars")
     )
+    folder = f"{output_folder(spark, out_dir)}/document_shards"
+    stored = hilbert_shards.write_shards(assigned, folder)
     text = F.coalesce("text", F.lit(""))
     return stored.select(
         "doc_id",

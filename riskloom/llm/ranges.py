@@ -36,9 +36,13 @@ class KeyRanges:
     weight_before: list[int]
 
     @classmethod
-    def measure(cls, rows: DataFrame) -> "KeyRanges":
-        """Cut the keys into ranges of about equally many rows, and add each range up."""
-        keys = rows.select("key").repartitionByRange(shuffle_partitions(rows.sparkSession), "key")
+    def measure(cls, rows: DataFrame, bulk: Column | int = 1) -> "KeyRanges":
+        """Cut the keys into ranges of about equally many rows, and add each range up.
+
+        In placing the cuts, a row counts ``bulk`` times.
+        """
+        keys = rows.select(F.explode(F.array_repeat("key", bulk)).alias("key"))
+        keys = keys.repartitionByRange(shuffle_partitions(rows.sparkSession), "key")
         firsts = keys.groupBy(F.spark_partition_id()).agg(F.to_json(F.min("key")))
         cuts = [first for _, first in firsts.collect()]
         number = bounds_reached(F.col("key"), cuts, rows.schema["key"].dataType)
