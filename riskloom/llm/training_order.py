@@ -25,6 +25,7 @@ from riskloom.sources import files
 from riskloom.sources.scratch import checkpointed, output_folder
 
 _FEISTEL_STEPS = 8
+_ZSTD_LEVEL = 4
 _READ_BYTES = 8 * 2**20
 _PACKED = pa.schema(
     {
@@ -113,7 +114,7 @@ def _sequences(documents: DataFrame, layout: Layout) -> tuple[DataFrame, int]:
     """The compressed sequences with a gapless ``sequence_id``, and their count."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor().compress
+        compress = zstandard.ZstdCompressor(_ZSTD_LEVEL).compress
         rows = (
             (number, len(tokens), doc_ids, compress(tokens.tobytes()))
             for number, (tokens, doc_ids) in enumerate(_cut(batches, layout))
