@@ -1,6 +1,8 @@
 """Groups of customers who are connected through shared devices."""
 
+import math
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,9 @@ from riskloom.operators.skew import lookup
 from riskloom.sources.scratch import checkpointed
 
 _ENDS = ("left", "right")
+# The more links a task sees together, the fewer passes are needed.
+_LINKS_PER_TASK = 200_000
+_BATCHES_AT_ONCE = 20
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
@@ -30,12 +35,14 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 def _nearby_minima(links: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with the ``root`` that hashes lowest among the nodes known to connect to it.
 
-    Those are its neighbours, and whatever else it reaches within one Arrow batch of links.
+    Those are its neighbours, and whatever else it reaches within a few Arrow batches of links.
     """
 
     def offer_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            encoded = pa.concat_arrays([batch["left"], batch["right"]]).dictionary_encode()
+        while some := list(islice(batches, _BATCHES_AT_ONCE)):
+            batch = pa.Table.from_batches(some)
+            both = pa.concat_arrays([*batch["left"].chunks, *batch["right"].chunks])
+            encoded = both.dictionary_encode()
             ends = encoded.indices.to_numpy()
             hashes = np.empty(len(encoded.dictionary), np.int64)
             hashes[ends] = np.concatenate([batch["left_hash"], batch["right_hash"]])
@@ -66,7 +73,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = _distinct_links(links)
     passes = []
-    while not links.isEmpty():
+    while count := links.count():
+        links = links.coalesce(math.ceil(count / _LINKS_PER_TASK))
         merges = checkpointed(_nearby_minima(links, seed=len(passes)))
         passes.append(merges)
         links = _distinct_links(_renamed(_renamed(links, "left", merges), "right", merges))
