@@ -120,6 +120,9 @@ def test_components_equal_those_found_by_merging_sets(spark, shape):
             groups.update(dict.fromkeys(small, large))
 
     found = {}
-    for node, root in connected_components(frame(spark, "left int, right int", links)).collect():
+    # Tiny batches make the contraction take several passes.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        components = connected_components(frame(spark, "left int, right int", links)).collect()
+    for node, root in components:
         found.setdefault(root, set()).add(node)
     assert set(map(frozenset, found.values())) == set(map(frozenset, groups.values()))
