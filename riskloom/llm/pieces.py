@@ -3,7 +3,7 @@
 import sys
 
 import numpy as np
-import regex
+import tiktoken
 
 # The pattern that goes with the rank files. ``piece_starts`` finds its matches for a whole batch.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -13,12 +13,20 @@ _BLANK, _LETTER, _NUMBER = 1, 2, 3
 
 
 def character_classes() -> np.ndarray:
-    """For each code point: white space, letter, number, or 0 for anything else."""
+    """For each code point: white space, letter, number, or 0 for anything else.
+
+    What is a letter depends on the Unicode version, so the classes are read off tiktoken's pattern
+    engine: with one token per byte, it returns just the characters that a pattern matches.
+    """
     characters = "".join(map(chr, range(sys.maxunicode + 1)))
     classes = np.zeros(len(characters), np.uint8)
-    for kind, pattern in {_BLANK: r"\s+", _LETTER: r"\p{L}+", _NUMBER: r"\p{N}+"}.items():
-        for run in regex.finditer(pattern, characters):
-            classes[run.start() : run.end()] = kind
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    for kind, pattern in {_BLANK: r"\s", _LETTER: r"\p{L}", _NUMBER: r"\p{N}"}.items():
+        matcher = tiktoken.Encoding(
+            "class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}
+        )
+        members = bytes(matcher.encode_ordinary(characters)).decode()
+        classes[list(map(ord, members))] = kind
     return classes
 
 

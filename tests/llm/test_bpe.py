@@ -1,3 +1,4 @@
+import sys
 from hashlib import sha256
 
 import pyarrow as pa
@@ -28,13 +29,22 @@ def test_pieces_are_the_matches_of_the_pattern(texts):
 
 
 @settings(max_examples=200, deadline=None)
-@given(texts=st.lists(TEXTS | st.text(st.characters(exclude_categories=["Cn", "Cs"]))))
+@given(texts=st.lists(TEXTS | st.text(st.characters(exclude_categories=["Cs"]))))
 def test_encoding_equals_tiktoken_and_decodes_back(tokenizer, encode_plainly, texts):
     ids = tokenizer.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [encode_plainly(text) for text in texts]
     assert tokenizer.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_character_is_cut_as_tiktoken_cuts_it(tokenizer, encode_plainly):
+    """A contraction is only a piece of its own after a letter, a number or a blank."""
+    points = [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]
+    for start in range(0, len(points), 2**16):
+        text = "".join(f"{chr(point)}'s" for point in points[start : start + 2**16])
+        ids = tokenizer.encode(pa.array([text])).flatten()
+        assert ids.equals(pa.array(encode_plainly(text), pa.int32())), hex(points[start])
+
+
 def test_every_token_that_is_text_encodes_like_tiktoken(tokenizer, encode_plainly):
     texts = [token.decode(errors="ignore") * 2 for token in tokenizer.merges.tokens]
     assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(encode_plainly, texts))
