@@ -1,5 +1,6 @@
 import math
 import re
+import struct
 from collections import Counter
 from zlib import crc32
 
@@ -63,6 +64,31 @@ def test_the_score_sums_over_all_segmentations(texts):
     assert SMALL.score(pa.array(texts, pa.string())).to_pylist() == pytest.approx(expected)
 
 
+def unigram_file(chances: dict[str, float]) -> bytes:
+    """A SentencePiece unigram model, spelled out in its wire format."""
+
+    def piece(text: str, score: float, kind: int) -> bytes:
+        name = text.encode()
+        fields = b"\x0a%c%b\x15%b\x18%c" % (len(name), name, struct.pack("<f", score), kind)
+        return b"\x0a%c%b" % (len(fields), fields)
+
+    normal, unknown = 1, 2
+    pieces = (piece(text, math.log(share), normal) for text, share in chances.items())
+    return piece("<unk>", 0, unknown) + b"".join(pieces)
+
+
+def test_the_scores_of_a_unigram_file_weight_the_segmentations(tmp_path):
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_file({"▁": 0.1, "a": 0.2, "b": 0.3, "▁a": 0.15, "ab": 0.25}))
+    model = SubwordModel.from_file(str(path))
+    # A word can hold 248 other bytes, each weighing as the rarest piece. The end weighs 0.001.
+    total = 1 + 248 * 0.1 + 0.001
+    word = 0.1 * 0.2 * 0.3 / total**3 + (0.15 * 0.3 + 0.1 * 0.25) / total**2
+    assert b"<unk>" not in model.pieces
+    score = model.score(pa.array(["AB"]))[0].as_py()
+    assert score == pytest.approx(math.log10(word * 0.001 / total))
+
+
 def test_expected_uses_weigh_every_segmentation():
     counts, expected = {b"abab": 3, b"bab": 1, b"": 2}, Counter({b"": 2})
     for word in (b"abab", b"bab"):
