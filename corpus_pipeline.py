@@ -32,8 +32,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``ids``, with ``n_tokens`` and whether they decode to the text."""
-    tokenizer = bpe.Tokenizer.from_file()
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, tokenizer), tokenizer)
+    decoded = bpe.encode_and_decode(docs, bpe.Tokenizer.from_file())
     checks = {
         "n_tokens": F.size("ids").cast("long"),
         "round_trip": F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary"),

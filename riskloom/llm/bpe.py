@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.automata import Trie
 from riskloom.llm.batches import blocks, cut_bytes, flat_bytes, model_function
+from riskloom.llm.frames import unwrapped, wrapped
 from riskloom.llm.pieces import character_classes, opens_character, piece_starts
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -214,6 +215,11 @@ class Tokenizer:
         ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
         return cut_bytes(data, offsets[np.append(0, ends)]).cast(pa.binary())
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        """The ``ids`` of each text, and the bytes ``decoded`` from those ids."""
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
+
     def _edit(self, ids: list | None, start: int | None, stop: int | None, text: str | None):
         """A space before printable ASCII always opens a piece, so only the bytes between two
         such places around the edit need to be encoded again.
@@ -255,6 +261,17 @@ def decode_ids(rows: DataFrame, tokenizer: Tokenizer, ids: str = "ids") -> DataF
     return rows.withColumn("decoded", decode(ids))
 
 
+def encode_and_decode(rows: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
+    """Add or replace ``ids`` and ``decoded``, as ``encode_texts`` and then ``decode_ids`` would.
+
+    Use this to keep both columns: given the two steps, Spark would encode once for each column.
+    """
+    returns = "ids array<int>, decoded binary"
+    round_trip = model_function(rows.sparkSession, tokenizer.round_trip, returns)
+    both = wrapped(rows, both=round_trip(F.make_valid_utf8(text)))
+    return unwrapped(both.select("row", "both.*"), "ids", "decoded")
+
+
 def edit_ids(
     rows: DataFrame, tokenizer: Tokenizer, start: Column, stop: Column, text: Column
 ) -> DataFrame:

@@ -60,8 +60,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 def encoding_digests(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its token count and the SHA-256 of both forms."""
     tokenizer = bpe.Tokenizer.from_file(rank_file)
-    encoded = bpe.encode_texts(read_corpus_table(spark, data_dir, "documents"), tokenizer)
-    return bpe.decode_ids(encoded, tokenizer).select(
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.encode_and_decode(documents, tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

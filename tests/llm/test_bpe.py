@@ -71,10 +71,15 @@ def test_an_edit_equals_a_fresh_encoding(tokenizer, encode_plainly, before, old,
     assert tokenizer.edit(ids, *change).to_pylist() == [encode_plainly(before + new + after)]
 
 
-def test_odd_rows_survive_the_round_trip(spark, tokenizer, encode_plainly):
+def in_two_steps(rows, tokenizer):
+    return bpe.decode_ids(bpe.encode_texts(rows, tokenizer), tokenizer)
+
+
+@pytest.mark.parametrize("round_trip", [in_two_steps, bpe.encode_and_decode])
+def test_odd_rows_survive_the_round_trip(spark, tokenizer, encode_plainly, round_trip):
     texts = [None, "", " ", "<|endoftext|>", "twice", "twice", "ab" * 9000, prose(1, 100_000)]
     rows = with_clashes(documents(spark, [(None, text) for text in texts]), "ids decoded row")
-    result = bpe.decode_ids(bpe.encode_texts(rows, tokenizer), tokenizer)
+    result = round_trip(rows, tokenizer)
     assert "Exchange" not in plan_of(result)
     assert [(row.ids, row.decoded, row.row) for row in result.collect()] == [
         (encode_plainly(text or ""), (text or "").encode(), "own row") for text in texts
@@ -117,4 +122,6 @@ def test_digests_of_the_documents_table(spark, data_dir, table, encode_plainly):
             "decoded_sha256": sha256(row["text"].encode()).hexdigest(),
         }
 
-    assert_same_rows(queries.encoding_digests(spark, data_dir), map(digests, table("documents")))
+    result = queries.encoding_digests(spark, data_dir)
+    assert plan_of(result).count("makeValid") == 1, "Each text is encoded once."
+    assert_same_rows(result, map(digests, table("documents")))
