@@ -8,7 +8,7 @@ prefix makes an append cost only its new bytes, and lets an edit keep all that l
 
 import base64
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.automata import Trie
-from riskloom.llm.batches import blocks, cut_bytes, flat_bytes, model_function
+from riskloom.llm.batches import (
+    blocks,
+    bound_batches,
+    broadcast_model,
+    cut_bytes,
+    flat_bytes,
+    model_function,
+)
 from riskloom.llm.frames import unwrapped, wrapped
 from riskloom.llm.pieces import character_classes, opens_character, piece_starts
 
@@ -252,6 +259,27 @@ def encode_texts(rows: DataFrame, tokenizer: Tokenizer, text: str = "text") -> D
     return rows.withColumn("ids", encode(F.make_valid_utf8(text)))
 
 
+def map_encoded(
+    documents: DataFrame,
+    tokenizer: Tokenizer,
+    consume: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    returns: str,
+) -> DataFrame:
+    """``mapInArrow`` over ``doc_id`` and the ``ids`` that ``encode_texts`` would add.
+
+    One Python worker does both steps, where two would each hold their memory and pass every id
+    through the JVM.
+    """
+    bound_batches(documents.sparkSession)
+    encode = broadcast_model(documents.sparkSession, tokenizer.encode)
+
+    def encoded(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch({"doc_id": batch["doc_id"], "ids": encode.value(batch["text"])})
+
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(lambda batches: consume(map(encoded, batches)), returns)
+
+
 def decode_ids(rows: DataFrame, tokenizer: Tokenizer, ids: str = "ids") -> DataFrame:
     """Add or replace ``decoded``: bytes, since a list of ids may end inside a character.
 

@@ -149,10 +149,10 @@ def training_sequences(
 ) -> DataFrame:
     """Write all documents as shuffled token shards, and list each sequence as it reads back."""
     tokenizer = bpe.Tokenizer.from_file(rank_file)
-    encoded = bpe.encode_texts(read_corpus_table(spark, data_dir, "documents"), tokenizer)
+    documents = read_corpus_table(spark, data_dir, "documents")
     layout = training_order.Layout(end_id=tokenizer.first_free_id)
     folder = f"{output_folder(spark, out_dir)}/training_order"
-    index = training_order.write_training_order(encoded, folder, layout, key)
+    index = training_order.write_training_order(documents, folder, layout, key, tokenizer)
     stored = training_order.read_training_order(spark, folder).select(
         "slot",
         F.expr(f"int(slot DIV {layout.shard_sequences})").alias("shard"),

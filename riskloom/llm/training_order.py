@@ -7,10 +7,9 @@ reads the files front to back, and resumes from nothing but the number of the ne
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,23 +17,19 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import bound_batches, model_function
+from riskloom.llm.batches import bound_batches
 from riskloom.llm.binary_files import new_file, read_bytes, token_type
+from riskloom.llm.bpe import Tokenizer, map_encoded
 from riskloom.llm.frames import long_array
 from riskloom.sources import files
 from riskloom.sources.scratch import checkpointed, output_folder
 
 _FEISTEL_STEPS = 8
-_ZSTD_LEVEL = 4
+_BLOCK_LEVEL, _SEQUENCE_LEVEL = 5, 1
+_ZSTD_MATCH_BYTES = 4
+_BLOCK_BYTES = 2**19
 _READ_BYTES = 8 * 2**20
-_PACKED = pa.schema(
-    {
-        "number": pa.int64(),
-        "n_tokens": pa.int32(),
-        "doc_ids": pa.list_(pa.int64()),
-        "compressed": pa.binary(),
-    }
-)
+_DOC_IDS = pa.list_(pa.int64())
 
 
 @dataclass(frozen=True)
@@ -110,30 +105,84 @@ def _cut(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[tuple[np
         yield np.concatenate(parts), doc_ids
 
 
-def _sequences(documents: DataFrame, layout: Layout) -> tuple[DataFrame, int]:
-    """The compressed sequences with a gapless ``sequence_id``, and their count."""
+def _compressor(level: int, size: int) -> Callable[[bytes], bytes]:
+    """Compresses about so many bytes of ids, in which even two that repeat are worth a match."""
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        level, source_size=size, min_match=_ZSTD_MATCH_BYTES
+    )
+    return zstandard.ZstdCompressor(compression_params=settings).compress
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(_ZSTD_LEVEL).compress
-        rows = (
-            (number, len(tokens), doc_ids, compress(tokens.tobytes()))
-            for number, (tokens, doc_ids) in enumerate(_cut(batches, layout))
-        )
-        for _, some in groupby(rows, lambda row: row[0] * layout.stride // _READ_BYTES):
-            yield pa.record_batch(list(map(list, zip(*some))), _PACKED)
-
-    returns = "number long, n_tokens int, doc_ids array<long>, compressed binary"
-    packed = documents.select("doc_id", "ids").mapInArrow(pack, returns)
-    packed = checkpointed(packed.withColumn("part", F.spark_partition_id()))
-    sizes = dict(packed.groupBy("part").count().collect())
-    firsts = [0, *accumulate(sizes.get(part, 0) for part in range(max(sizes, default=0) + 1))]
-    sequence_id = F.get(long_array(firsts), "part") + F.col("number")
-    return packed.withColumn("sequence_id", sequence_id), firsts[-1]
 
+def _staged(
+    documents: DataFrame, layout: Layout, tokenizer: Tokenizer | None
+) -> tuple[DataFrame, int]:
+    """Checkpointed blocks of sequences, numbered without gaps from ``first``, and their count.
 
-def write_training_order(documents: DataFrame, folder: str, layout: Layout, key: str) -> DataFrame:
+    No slot is known before the count is. Until then, neighbours are compressed together.
+    """
+    per_block = max(_BLOCK_BYTES // layout.stride, 1)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress, sequences = _compressor(_BLOCK_LEVEL, _BLOCK_BYTES), _cut(batches, layout)
+        first = 0
+        while block := list(islice(sequences, per_block)):
+            tokens, doc_ids = zip(*block)
+            yield pa.record_batch(
+                {
+                    "first": [first],
+                    "doc_ids": pa.array([doc_ids], pa.list_(_DOC_IDS)),
+                    "compressed": [compress(np.concatenate(tokens).tobytes())],
+                }
+            )
+            first += len(block)
+
+    returns = "first long, doc_ids array<array<long>>, compressed binary"
+    if tokenizer is None:
+        packed = documents.select("doc_id", "ids").mapInArrow(pack, returns)
+    else:
+        packed = map_encoded(documents, tokenizer, pack, returns)
+    packed = checkpointed(packed.withColumn("part", F.spark_partition_id()))
+    sizes = dict(packed.groupBy("part").agg(F.sum(F.size("doc_ids"))).collect())
+    before = [0, *accumulate(sizes.get(part, 0) for part in range(max(sizes, default=0) + 1))]
+    first = F.get(long_array(before), "part") + F.col("first")
+    return packed.select(first.alias("first"), "doc_ids", "compressed"), before[-1]
+
+
+def _slotted(blocks: DataFrame, layout: Layout, count: int, key: str) -> DataFrame:
+    """Each sequence with its ``slot``, compressed by itself for the shuffle."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = _compressor(_SEQUENCE_LEVEL, layout.stride)
+        for batch in batches:
+            for first, doc_ids, compressed in zip(*batch.columns):
+                sequences = _strides(zstandard.decompress(compressed.as_py()), layout.stride)
+                numbers = pa.array(first.as_py() + np.arange(len(sequences)))
+                sizes = [len(sequence) // layout.token_bytes for sequence in sequences]
+                yield pa.record_batch(
+                    {
+                        "slot": permute(numbers, count, key),
+                        "sequence_id": numbers,
+                        "n_tokens": pa.array(sizes, pa.int32()),
+                        "doc_ids": doc_ids.values,
+                        "compressed": list(map(compress, sequences)),
+                    }
+                )
+
+    returns = "slot long, sequence_id long, n_tokens int, doc_ids array<long>, compressed binary"
+    return blocks.mapInArrow(unpack, returns)
+
+
+def _strides(data: bytes, stride: int) -> list[bytes]:
+    return [data[at : at + stride] for at in range(0, len(data), stride)]
+
+
+def write_training_order(
+    documents: DataFrame, folder: str, layout: Layout, key: str, tokenizer: Tokenizer | None = None
+) -> DataFrame:
     """Write the ``ids`` of all documents as shuffled sequences, and return the stored index.
 
+    With a tokenizer, ``text`` is encoded on the way instead, which is cheaper than a step before.
+
     The documents of each input partition are joined in their order and cut into sequences; only
     its last one is padded. No token is lost. Null and empty lists are documents of just
     ``end_id``, repeated rows are written again, and an empty table gives no shard. The same
@@ -149,30 +198,27 @@ def write_training_order(documents: DataFrame, folder: str, layout: Layout, key:
         raise FileExistsError(f"{folder} already holds a training order.")
     padding = layout.end_id.to_bytes(layout.token_bytes, "little") * layout.sequence_tokens
 
+    def file_of(batch: pa.RecordBatch) -> str:
+        return layout.locate(batch["slot"][0].as_py())[0]
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, shard in groupby(
-            batches, lambda batch: layout.locate(batch["slot"][0].as_py())[0]
-        ):
+        for name, shard in groupby(batches, file_of):
             with new_file(f"{folder}/shards/{name}") as file:
                 for batch in shard:
                     for data in map(zstandard.decompress, batch["compressed"].to_pylist()):
                         file.write(data + padding[len(data) :])
                     yield batch.drop_columns(["compressed"])
 
-    sequences, count = _sequences(documents, layout)
-    slot = model_function(spark, partial(permute, count=count, key=key), "long")("sequence_id")
-    slotted = sequences.select(
-        slot.alias("slot"), "sequence_id", "n_tokens", "doc_ids", "compressed"
-    )
+    blocks, count = _staged(documents, layout, tokenizer)
+    slotted = _slotted(blocks, layout, count, key)
     shard = F.expr(f"int(slot DIV {layout.shard_sequences})")
     ranges = slotted.repartitionById(max(math.ceil(count / layout.shard_sequences), 1), shard)
     index = ranges.sortWithinPartitions("slot").mapInArrow(write, slotted.drop("compressed").schema)
     index.write.mode("overwrite").parquet(f"{folder}/index")
 
     facts = {**asdict(layout), "sequences": count}
-    manifest = spark.range(1, numPartitions=1).select(
-        *(F.lit(v).alias(k) for k, v in facts.items())
-    )
+    columns = (F.lit(value).alias(name) for name, value in facts.items())
+    manifest = spark.range(1, numPartitions=1).select(*columns)
     manifest.write.mode("overwrite").json(f"{folder}/manifest")
     return spark.read.schema(index.schema).parquet(f"{folder}/index")
 
@@ -197,8 +243,7 @@ def read_training_order(spark: SparkSession, folder: str, first_slot: int = 0) -
                 slots = np.arange(start, min(start + per_read, stop))
                 name, offset = layout.locate(start)
                 data = read_bytes(f"{folder}/shards/{name}", offset, len(slots) * stride)
-                tokens = [data[at : at + stride] for at in range(0, len(data), stride)]
-                yield pa.record_batch({"slot": slots, "tokens": tokens})
+                yield pa.record_batch({"slot": slots, "tokens": _strides(data, stride)})
 
     shards = range(first_slot // per_shard, math.ceil(count / per_shard))
     numbers = spark.range(shards.start, shards.stop, numPartitions=max(len(shards), 1))

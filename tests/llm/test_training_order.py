@@ -68,9 +68,20 @@ def test_the_shards_hold_every_token_once(written):
 def test_reading_resumes_at_any_slot(spark, written, first_slot):
     folder, _ = written
     expected = list(enumerate(row.tobytes() for row in stored_sequences(folder, LAYOUT)))
-    assert list(
-        map(tuple, read_training_order(spark, folder, first_slot).collect())
-    ) == expected[first_slot:]
+    rest = read_training_order(spark, folder, first_slot).collect()
+    assert list(map(tuple, rest)) == expected[first_slot:]
+
+
+@pytest.mark.parametrize("sequence_tokens", [1000, 300_000])
+def test_numbering_runs_on_across_blocks_and_partitions(spark, out_dir, sequence_tokens):
+    layout, size = Layout(0, sequence_tokens, shard_sequences=700, token_bytes=4), 700_000
+    ids = f"sequence(int(id * {size} + 1), int(id * {size} + {size})) AS ids"
+    rows = spark.range(3, numPartitions=4).selectExpr("id AS doc_id", ids)
+    index = write_training_order(rows, out_dir, layout, "key").orderBy("sequence_id").collect()
+    stored = stored_sequences(out_dir, layout)
+    stream = np.concatenate([stored[row.slot, : row.n_tokens] for row in index])
+    assert [row.sequence_id for row in index] == list(range(len(stored)))
+    assert np.array_equal(stream, np.insert(np.arange(3 * size) + 1, np.arange(1, 4) * size, 0))
 
 
 def test_an_unfinished_folder_is_not_read_but_written_again(spark, written, tmp_path):
@@ -103,8 +114,5 @@ def test_the_documents_table_round_trips(
     order = dict.fromkeys(doc_id for row in index for doc_id in row["doc_ids"])
     assert order.keys() == texts.keys()
     stream = np.concatenate([stored[row["slot"], : row["n_tokens"]] for row in index])
-    assert stream.tolist() == [
-        token for doc_id in order for token in (
-            *encode_plainly(texts[doc_id]), tokenizer.first_free_id
-        )
-    ]
+    ended = ([*encode_plainly(texts[doc_id]), tokenizer.first_free_id] for doc_id in order)
+    assert stream.tolist() == [token for ids in ended for token in ids]
