@@ -179,12 +179,11 @@ def nearest_codes(
     nothing = F.array().cast("array<struct<distance: int, id: long>>")
     searches = queries.select("code").distinct().withColumn("best", nothing)
     answers = searches.limit(0)
+    farthest_possible = F.lit(8 * longest if size else 0)
+    worst = F.coalesce(F.get("best", min(k, size) - 1)["distance"], farthest_possible)
     for radius in range(8 * width + 1):
         searches = _widen(searches, index, segments, radius, k, pack_rows)
-        worst = F.get("best", min(k, size) - 1)["distance"]
-        covered = F.coalesce(
-            worst, F.lit(8 * longest if size else 0)
-        ) < segments.count * (radius + 1)
+        covered = worst < segments.count * (radius + 1)
         answers, searches = answers.union(searches.where(covered)), searches.where(~covered)
         if searches.isEmpty():
             break

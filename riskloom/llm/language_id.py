@@ -194,9 +194,8 @@ def fit_languages(
     samples = leading_rows(passages, "lang", ["draw", "passage"], sample_passages)
     learned = samples.groupBy("lang").applyInArrow(learn, "lang string, size long, cells binary")
     languages = [
-        Language(
-            name, size, np.frombuffer(cells, np.int64)
-        ) for name, size, cells in learned.collect()
+        Language(name, size, np.frombuffer(cells, np.int64))
+        for name, size, cells in learned.collect()
     ]
     return LanguageModel(languages, folding)
 

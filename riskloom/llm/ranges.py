@@ -61,9 +61,8 @@ class KeyRanges:
         """Add ``rows_before`` and ``weight_before`` to rows with the measured keys and weights."""
         ranged = rows.withColumn("range", self.number)
         ranged = ranged.repartitionById(len(self.rows_before) - 1, "range")
-        so_far = Window.partitionBy("range").orderBy("key").rowsBetween(
-            Window.unboundedPreceding, 0
-        )
+        in_order = Window.partitionBy("range").orderBy("key")
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         earlier_rows = F.get(long_array(self.rows_before), "range")
         earlier_weight = F.get(long_array(self.weight_before), "range")
         totals = {

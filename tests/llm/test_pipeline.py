@@ -35,9 +35,8 @@ def test_each_stage_drops_its_own_kind_of_document(spark, tmp_path, out_dir, enc
     assert len(result) == len(clean) + 1
     for row in result:
         assert row["ids"] == encode_plainly(dict(texts)[row["doc_id"]])
-        assert (
-            row["round_trip"], row["n_tokens"], row["score"]
-        ) == (True, len(row["ids"]), "own score")
+        assert row["round_trip"] is True
+        assert (row["n_tokens"], row["score"]) == (len(row["ids"]), "own score")
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
