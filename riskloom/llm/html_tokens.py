@@ -5,10 +5,15 @@ import re
 from collections import Counter
 from typing import NamedTuple
 
-# Zones: in or outside the page's article element, anywhere on a page that has none, and in menus,
-# adverts and the like, either beside the article or set into it.
-ARTICLE, OUTSIDE, UNMARKED = "article", "outside", "unmarked"
-FURNITURE, INSET = "furniture", "inset"
+from riskloom.llm.page_zones import (
+    ARTICLE,
+    FURNITURE_ZONES,
+    OUTSIDE,
+    UNMARKED,
+    Element,
+    assign_zones,
+)
+
 WORDS, LINK_WORDS = "#words", "#link words"
 
 # HTML elements by their part in a page.
@@ -24,18 +29,6 @@ INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("li dt dd td th tr option a".split())
-_FURNITURE_TAGS = frozenset(
-    "nav aside footer form menu dialog button select label noscript template iframe svg object "
-    "audio video canvas".split()
-)
-# Words by which class, id and role attributes commonly name furniture.
-_FURNITURE_NAMES = frozenset(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager footer contentinfo sidebar "
-    "aside complementary widget related recommended ad ads advert adverts advertisement banner "
-    "sponsor sponsored cookie cookies consent notice alert popup modal newsletter subscribe signup "
-    "promo login search share sharing social comment comments reply replies".split()
-)
-_HEADER_NAMES = frozenset(("header", "masthead", "topbar"))
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -44,9 +37,6 @@ _MARKUP = re.compile(
     | <[!?/][^>]*+>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-# A name that tells what an element has or is about, as in "has-comments", not what it is.
-_MODIFIER = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*")
 _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
@@ -60,30 +50,14 @@ class Token(NamedTuple):
     ends_block: bool = False
 
 
-def _zone_inside(name: str, attributes: str, zone: str) -> str:
-    """The zone of an element's content, given the zone around the element."""
-    given = dict(_ATTRIBUTE.findall(attributes.lower())) if attributes else {}
-    labels = " ".join(given[key] for key in ("class", "id", "role", "itemprop") if key in given)
-    names = set(re.findall("[a-z]+", _MODIFIER.sub("", labels))) if labels else set()
-    if "hidden" in given or "display:none" in given.get("style", "").replace(" ", ""):
-        return INSET if zone in (ARTICLE, INSET) else FURNITURE
-    if name == "main" or given.get("role", "").strip("\"'") == "main":
-        return ARTICLE
-    if zone in (FURNITURE, INSET) or name in ("html", "body"):
-        return zone
-    if name in _FURNITURE_TAGS or names & _FURNITURE_NAMES:
-        return INSET if zone == ARTICLE else FURNITURE
-    if zone != ARTICLE and (name == "header" or names & _HEADER_NAMES):
-        return FURNITURE
-    return ARTICLE if name == "article" or "articlebody" in names else zone
-
-
-def _text_token(raw: str, zone: str, in_link: bool) -> Token:
+def _decoded(raw: str) -> str:
+    return html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
+
+
+def _count_words(text: str) -> int:
     """Scripts without spaces would make a sentence one word, so long runs count by length."""
-    text = html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
     words = text.split()
-    count = max(len(words), len(text) // 12) if words else 0
-    return Token(zone, LINK_WORDS if in_link else WORDS, text, count)
+    return max(len(words), len(text) // 12) if words else 0
 
 
 def tokenize(page: str) -> list[Token]:
@@ -91,34 +65,38 @@ def tokenize(page: str) -> list[Token]:
 
     A closing tag also closes what was left open inside it, and is ignored if nothing matches.
     """
-    tokens, opened, depths = [], [("", OUTSIDE)], Counter()
+    elements = [Element()]
+    found, opened, depths = [], elements.copy(), Counter()
 
     def close(name: str) -> None:
         while depths[name]:
-            closed, _ = opened.pop()
+            closed = opened.pop().name
             depths[closed] -= 1
             if closed == name:
                 return
 
     parts = _MARKUP.split(page) + [None] * 4
-    for text, slash, name, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
-        if text:
-            tokens.append(_text_token(text, opened[-1][1], depths["a"] > 0))
+    for raw, slash, name, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
+        if raw:
+            words = _count_words(text := _decoded(raw))
+            opened[-1].words += words
+            found.append((opened[-1], LINK_WORDS if depths["a"] else WORDS, text, words, False))
         if not name:
             continue
         name = name.lower()
         is_block = name in PARAGRAPHS or name in CONTAINERS
         if is_block and not slash:
             close("p")
-        if slash or name in _CLOSED_BY_SIBLING and opened[-1][0] == name:
+        if slash or name in _CLOSED_BY_SIBLING and opened[-1].name == name:
             close(name)
-        zone = opened[-1][1]
         kind = slash + (name if is_block or name in INLINE else "other")
-        tokens.append(Token(zone, kind, " " if name == "br" else "", 0, is_block))
+        found.append((opened[-1], kind, " " if name == "br" else "", 0, is_block))
         if not slash and name not in _VOID and (is_block or not attributes.endswith("/")):
-            opened.append((name, _zone_inside(name, attributes, zone)))
+            elements.append(opened[-1].child(name, attributes))
+            opened.append(elements[-1])
             depths[name] += 1
-    return tokens
+    assign_zones(elements)
+    return [Token(holder.zone, *fields) for holder, *fields in found]
 
 
 def without_article_marks(tokens: list[Token]) -> list[Token]:
@@ -132,6 +110,6 @@ def render(tokens: list[Token]) -> str:
     for token in tokens:
         if token.ends_block and blocks[-1]:
             blocks.append([])
-        elif token.text and token.zone not in (FURNITURE, INSET):
+        elif token.text and token.zone not in FURNITURE_ZONES:
             blocks[-1].append(token.text)
     return "\n\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))

@@ -18,21 +18,17 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import bound_batches, model_function
 from riskloom.llm.html_tokens import (
-    ARTICLE,
     CONTAINERS,
-    FURNITURE,
     INLINE,
-    INSET,
     LINK_WORDS,
-    OUTSIDE,
     PARAGRAPHS,
-    UNMARKED,
     WORDS,
     Token,
     render,
     tokenize,
     without_article_marks,
 )
+from riskloom.llm.page_zones import ARTICLE, FURNITURE_ZONES, INSET, OUTSIDE, UNMARKED
 
 # The score of one word or tag, by zone and kind.
 Weights = Mapping[tuple[str, str], float]
@@ -55,9 +51,7 @@ def best_run(scores: Iterable[float]) -> slice:
 
 
 def _tokens_of(page: bytes | None) -> list[Token]:
-    tokens = tokenize((page or b"").decode("utf-8-sig", errors="replace"))
-    is_marked = any(token.words and token.zone == ARTICLE for token in tokens)
-    return tokens if is_marked else without_article_marks(tokens)
+    return tokenize((page or b"").decode("utf-8-sig", errors="replace"))
 
 
 def _size(token: Token) -> int:
@@ -66,7 +60,7 @@ def _size(token: Token) -> int:
 
 def _labelled_region(tokens: list[Token], main_text: str) -> range:
     """The tokens that spell the text, with the text-level tags around them; empty if none do."""
-    runs = ["" if t.zone in (FURNITURE, INSET) else "".join(t.text.split()) for t in tokens]
+    runs = ["" if t.zone in FURNITURE_ZONES else "".join(t.text.split()) for t in tokens]
     wanted = "".join(main_text.split())
     at = "".join(runs).find(wanted)
     if at < 0 or not wanted:
@@ -105,6 +99,8 @@ def _prior(zone: str, kind: str) -> float:
         return 0.995
     if zone != UNMARKED:
         return 0.05
+    if kind == LINK_WORDS:
+        return 0.02
     return 0.9 if kind == WORDS or kind.lstrip("/") in _TEXT_TAGS else 0.2
 
 
@@ -129,14 +125,25 @@ def fit_weights(pages: DataFrame, label: str | None = None, sample_pages: int =
         return share if kind in _RUNS else math.log(share)
 
     tags = map("".join, product(("", "/"), _TEXT_TAGS | CONTAINERS | {"other"}))
-    features = product((ARTICLE, OUTSIDE, UNMARKED, FURNITURE, INSET), (*_RUNS, *tags))
+    features = product((ARTICLE, OUTSIDE, UNMARKED, *FURNITURE_ZONES), (*_RUNS, *tags))
     return {feature: weight(*feature) for feature in features}
 
 
+def _whole_blocks(tokens: list[Token], run: slice) -> list[Token]:
+    """The run's tokens, and the rest of the blocks in which it starts and stops."""
+    start, stop = run.start, run.stop
+    while start and not tokens[start].ends_block:
+        start -= 1
+    while start < stop < len(tokens) and not tokens[stop].ends_block:
+        stop += 1
+    return tokens[start:stop]
+
+
 def _extract(pages: pa.Array, weights: Weights) -> pa.Array:
     def main_text(page: bytes | None) -> str:
         tokens = _tokens_of(page)
-        return render(tokens[best_run(weights[token[:2]] * _size(token) for token in tokens)])
+        run = best_run(weights[token[:2]] * _size(token) for token in tokens)
+        return render(_whole_blocks(tokens, run))
 
     return pa.array([main_text(page) for page in pages.to_pylist()], pa.string())
 
@@ -145,8 +152,8 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     """Add or replace ``text``: the best run of the whole ``html``, less furniture inside it.
 
     Character references are decoded, white space and line breaks in a block become one space, and
-    blocks are joined by an empty line. Null and empty pages and those without content give an
-    empty text. Broken markup never fails. Every row stays, and nothing is shuffled.
+    blocks, always whole, are joined by an empty line. Null and empty pages and those without
+    content give an empty text. Broken markup never fails. Every row stays; nothing is shuffled.
     """
     extract = model_function(pages.sparkSession, partial(_extract, weights=weights), "string")
     return pages.withColumn("text", extract(F.col("html").cast("binary")))
