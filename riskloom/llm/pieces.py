@@ -1,6 +1,8 @@
 """Cutting texts into the pieces that byte-level BPE encodes one by one."""
 
+import re
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import tiktoken
@@ -10,6 +12,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _BLANK, _LETTER, _NUMBER = 1, 2, 3
+# A space before printable ASCII always opens a piece, whatever lies on either side.
+_SURE_START = re.compile(rb" [!-~]")
+_SPAN_BYTES = 2**17
 
 
 def character_classes() -> np.ndarray:
@@ -35,9 +40,36 @@ def opens_character(data: np.ndarray) -> np.ndarray:
     return np.append(data & 0xC0 != 0x80, True)
 
 
-def piece_starts(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> np.ndarray:
+def piece_starts(
+    data: np.ndarray, offsets: np.ndarray, classes: np.ndarray, span_bytes: int = _SPAN_BYTES
+) -> np.ndarray:
     """The byte offsets between pieces, given the UTF-8 of some texts and the offsets between them.
 
+    About ``span_bytes`` are decoded at a time, also within a text. That does not change the result.
+    """
+    marks = np.ones(len(data) + 1, bool)
+    for start, stop in _spans(data, offsets, span_bytes):
+        inside = offsets[slice(*np.searchsorted(offsets, [start, stop]))]
+        edges = np.append(inside, [start, stop]) - start
+        marks[start : stop + 1] = _opens_piece(data[start:stop], edges, classes)
+    return np.flatnonzero(marks)
+
+
+def _spans(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Byte ranges that each end at the first text's end or sure start after ``size`` bytes."""
+    start = 0
+    while start < len(data):
+        earliest = min(start + size, len(data))
+        text_end = offsets[np.searchsorted(offsets, earliest)]
+        sure = _SURE_START.search(data.data, earliest, text_end)
+        stop = sure.start() if sure else text_end
+        yield start, stop
+        start = stop
+
+
+def _opens_piece(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Marks the first byte of each piece, and the end of the bytes.
+
     A piece is a run of one class. The last blank before anything else is cut from its run, and
     joins what follows if it is a space. A piece that opens with a contraction ends after it.
     """
@@ -58,4 +90,4 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) ->
             found = found[points[found + ahead] == letter]
         opens[found + 1], opens[found + 1 + len(ending)] = False, True
     marks[is_first] = opens
-    return np.flatnonzero(marks)
+    return marks

@@ -18,11 +18,12 @@ TEXTS = st.text("   '''strelvdmaaa\n\t\r12é!=\xa0\u3000漢😀\0", max_size=24)
 CLASSES = character_classes()
 
 
+@pytest.mark.parametrize("span_bytes", [1, 5, 2**17])
 @settings(max_examples=300, deadline=None)
-@given(st.lists(TEXTS))
-def test_pieces_are_the_matches_of_the_pattern(texts):
+@given(texts=st.lists(TEXTS))
+def test_pieces_are_the_matches_of_the_pattern(texts, span_bytes):
     data, offsets = flat_bytes(pa.array(texts, pa.string()))
-    pieces = cut_bytes(data, piece_starts(data, offsets, CLASSES)).to_pylist()
+    pieces = cut_bytes(data, piece_starts(data, offsets, CLASSES, span_bytes)).to_pylist()
     assert pieces == [
         found.encode() for text in texts for found in regex.findall(SPLIT_PATTERN, text)
     ]
