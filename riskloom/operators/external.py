@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskloom import schemas
+from riskloom.operators.arrow_rows import python_rows
 from riskloom.vocabulary import FAILED, REFUSED, UNKNOWN
 
 # A scorer takes a row. It answers with "decision" and optionally "risk_score", "risk_level",
@@ -18,6 +19,8 @@ Scorer = Callable[[Mapping], Mapping]
 
 CONCURRENCY = 4
 
+_OUTCOME = ("decision", "risk_score", "risk_level", "llm_used", "reasons", "latency_ms")
+
 
 def score_externally(rows: DataFrame, scorer: Scorer) -> DataFrame:
     """One result per row, with one call under way in each task.
@@ -26,35 +29,38 @@ def score_externally(rows: DataFrame, scorer: Scorer) -> DataFrame:
     returned frame calls the scorer again, so write it before reading it.
     """
     arrow_schema = to_arrow_schema(schemas.REPLAY_RESULTS)
-    unscored = {"risk_score": 0.0, "risk_level": UNKNOWN, "llm_used": False}
 
     def printable(value: object) -> str:
         return str(value).encode(errors="replace").decode()
 
-    def verdict(row: Mapping) -> dict:
+    def unscored(decision: str, reason: object) -> tuple:
+        return decision, 0.0, UNKNOWN, False, printable(reason)
+
+    def verdict(row: Mapping) -> tuple:
         try:
-            answer = scorer(dict(row))
+            answer = scorer(row)
             if "refusal" in answer:
-                reason = printable(answer["refusal"] or "Refused")
-                return {**unscored, "decision": REFUSED, "reasons": reason}
-            return {
-                "decision": printable(answer.get("decision", "error")),
-                "risk_score": float(answer.get("risk_score", 0.0)),
-                "risk_level": printable(answer.get("risk_level", UNKNOWN)),
-                "llm_used": bool(answer.get("llm_used", False)),
-                "reasons": json.dumps(list(answer.get("reasons", ()))),
-            }
+                return unscored(REFUSED, answer["refusal"] or "Refused")
+            return (
+                printable(answer.get("decision", "error")),
+                float(answer.get("risk_score", 0.0)),
+                printable(answer.get("risk_level", UNKNOWN)),
+                bool(answer.get("llm_used", False)),
+                json.dumps(reasons) if (reasons := list(answer.get("reasons", ()))) else "[]",
+            )
         except Exception as error:
-            reason = printable(f"{type(error).__name__}: {error}")
-            return {**unscored, "decision": FAILED, "reasons": reason}
+            return unscored(FAILED, f"{type(error).__name__}: {error}")
 
-    def timed(row: Mapping) -> dict:
+    def timed(row: Mapping) -> tuple:
         started = time.perf_counter()
-        return {**row, **verdict(row), "latency_ms": (time.perf_counter() - started) * 1000}
+        return *verdict(row), (time.perf_counter() - started) * 1000
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist(list(map(timed, batch.to_pylist())), arrow_schema)
+            absent = {field.name: pa.nulls(len(batch), field.type) for field in arrow_schema}
+            given = dict(zip(batch.schema.names, batch.columns))
+            outcomes = dict(zip(_OUTCOME, zip(*map(timed, python_rows(batch)))))
+            yield pa.RecordBatch.from_pydict(absent | given | outcomes, arrow_schema)
 
     return rows.mapInArrow(score_batches, schemas.REPLAY_RESULTS)
 

@@ -1,19 +1,27 @@
 """Slow or costly work on a table, done in small chunks that are each stored as they finish."""
 
 import math
+import time
 import uuid
-from collections.abc import Callable
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, MapType, StructField
 
-from riskloom.operators.frames import checksum
+from riskloom.operators.frames import checksum, row_hash
 from riskloom.parallel import side_by_side
 from riskloom.sources import files
 from riskloom.sources.stores import replace_table
 
 CHUNK_ROWS = 20_000
 
+_TASK_SECONDS = 30
+_FEWEST_WAVES = 4
+_THROUGH = "..."
+
 
 def process_in_chunks(
     rows: DataFrame,
@@ -24,33 +32,71 @@ def process_in_chunks(
 ) -> DataFrame:
     """Replace the table at ``path`` by what ``work`` makes of the rows, and return it as stored.
 
-    Each chunk is one task, and at most ``concurrency`` run at a time. A lost executor repeats only
-    its chunks, and a stopped run that is given the same rows again skips the finished ones.
+    At most ``concurrency`` tasks run at a time. Each takes one chunk or, if the first chunks prove
+    quick, up to half a minute's worth. A lost executor repeats only its tasks, and a stopped run
+    that is given the same rows again skips the finished ones.
     """
     spark, note = rows.sparkSession, f"{path}_chunks/_unfinished"
-    content = rows.agg(checksum(rows.columns)).first()[0]
-    stopped_run = (files.read_note(spark, note) or {}).get(content)
+    unfinished = files.read_note(spark, note)
+    stopped_run = unfinished and unfinished.get(_content(rows))
     run = stopped_run or uuid.uuid4().hex
     folder = f"{path}_chunks/{run}"
-    if not stopped_run:
-        size = max(min(chunk_rows, math.ceil(rows.count() / concurrency)), 1)
-        rows.write.option("maxRecordsPerFile", size).parquet(f"{folder}/waiting")
-        files.write_note(spark, note, {content: run})
 
-    def read(name: str = "") -> DataFrame:
-        return spark.read.schema(rows.schema).parquet(f"{folder}/waiting/{name}")
+    def read(names: Sequence[str] = ("",)) -> DataFrame:
+        paths = (f"{folder}/waiting/{name}" for name in names)
+        return spark.read.schema(rows.schema).parquet(*paths)
+
+    def process(names: Sequence[str]) -> float:
+        started, span = time.monotonic(), f"{names[0]}{_THROUGH}{names[-1]}"
+        work(read(names).coalesce(1)).write.parquet(f"{folder}/done/{span}", mode="overwrite")
+        return time.monotonic() - started
 
-    def process(name: str) -> None:
-        work(read(name).coalesce(1)).write.parquet(f"{folder}/done/{name}", mode="overwrite")
+    def process_all(names: Sequence[str], per_task: int) -> list[float]:
+        tasks = (partial(process, names[n : n + per_task]) for n in range(0, len(names), per_task))
+        return side_by_side(spark, *tasks, at_once=concurrency)
+
+    def done_spans() -> list[str]:
+        return files.marked_folders(spark, f"{folder}/done", files.COMMITTED)
+
+    if not stopped_run:
+        first_wave = rows.limit(chunk_rows * concurrency).count()
+        size = max(math.ceil(first_wave / concurrency), 1)
+        rows.write.option("maxRecordsPerFile", size).parquet(f"{folder}/waiting")
+        files.write_note(spark, note, {_content(read()): run})
 
-    chunks = {uri.rpartition("/")[2] for uri in read().inputFiles()}
-    due = sorted(chunks - set(files.marked_folders(spark, f"{folder}/done", files.COMMITTED)))
-    side_by_side(spark, *(partial(process, name) for name in due), at_once=concurrency)
+    due = _outside(sorted(uri.rpartition("/")[2] for uri in read().inputFiles()), done_spans())
+    seconds = process_all(due[:concurrency], per_task=1)
+    if rest := due[concurrency:]:
+        even_share = math.ceil(len(rest) / (concurrency * _FEWEST_WAVES))
+        process_all(rest, per_task=max(min(int(_TASK_SECONDS / max(seconds)), even_share), 1))
 
-    reader = spark.read.schema(work(read()).schema).option("recursiveFileLookup", True)
-    stored = replace_table(reader.parquet(f"{folder}/done"), path)
+    results = [f"{folder}/done/{span}" for span in done_spans()]
+    stored = replace_table(spark.read.schema(work(read()).schema).parquet(*results), path)
     files.write_note(spark, note, {})
     if not stopped_run:
         system, own = files.hadoop_path(spark, folder)
         system.delete(own, True)
     return stored
+
+
+def _outside(chunks: Sequence[str], spans: Iterable[str]) -> list[str]:
+    """Those of the sorted chunks that lie in no span, which names its first and last chunk."""
+    covered = set()
+    for ends in (span.split(_THROUGH) for span in spans):
+        covered.update(chunks[bisect_left(chunks, ends[0]) : bisect_right(chunks, ends[-1])])
+    return [name for name in chunks if name not in covered]
+
+
+def _content(rows: DataFrame) -> str:
+    """A checksum of the rows. Plain values and maps of them are hashed without becoming text."""
+
+    def hashable(field: StructField) -> Column:
+        kind, value = field.dataType, F.col(field.name)
+        is_map = isinstance(kind, MapType)
+        parts = (kind.keyType, kind.valueType) if is_map else (kind,)
+        if not all(isinstance(part, AtomicType) for part in parts):
+            return row_hash([value])
+        return F.map_entries(value) if is_map else value
+
+    hashed = F.xxhash64(*map(F.isnull, rows.columns), *map(hashable, rows.schema))
+    return rows.agg(checksum([hashed])).first()[0]
