@@ -17,8 +17,9 @@ from riskloom.operators.decisions import decide
 from riskloom.operators.frames import checksum, union_all, with_absent_columns
 from riskloom.operators.layers import named_features
 from riskloom.operators.requests import component_inputs
-from riskloom.operators.skew import broadcast_if_small, lookup
+from riskloom.operators.skew import broadcast_if_small, lookup, sparse_lookup
 from riskloom.settings import DEFAULT_RULES, Rules
+from riskloom.sources.scratch import checkpointed
 from riskloom.vocabulary import REFUSED, UNKNOWN
 
 SCORER_COLUMNS = (
@@ -65,13 +66,16 @@ def card_inputs(gold: DataFrame, *more: str) -> DataFrame:
     return aligned(gold, *_RULE_INPUTS, *COMPONENT_WEIGHTS, *more, refusal)
 
 
-def with_stored_components(gold: DataFrame, store: DataFrame) -> DataFrame:
+def with_stored_components(gold: DataFrame, store: DataFrame, reread: bool = False) -> DataFrame:
     """Gold transactions with their card components from the feature store, where those matter.
 
-    Most stored maps fire no signal, and leaving them out keeps the joined side small.
+    Most stored maps fire no signal, and leaving them out keeps the joined side small. Should it
+    still be too large to broadcast, ``reread`` has the rows read twice rather than all shuffled.
     """
     components = (value.alias(name) for name, value in component_inputs("features").items())
     telling = store.select("transaction_id", *components).where(has_outlying_component())
+    if reread:
+        return sparse_lookup(gold, checkpointed(telling), ["transaction_id"])
     return lookup(gold, broadcast_if_small(telling), ["transaction_id"])
 
 
@@ -80,7 +84,8 @@ def transaction_inputs(gold: DataFrame, store: DataFrame, *more: str) -> DataFra
     checked = ("amount", "country", "dataset_source", "scenario_type", "label")
     rules = {name: request_rules()[name] for name in checked}
     rules["country"] |= F.isnull("country")
-    return with_stored_components(aligned(gold, *_RULE_INPUTS, *more, _refusal(rules)), store)
+    rows = aligned(gold, *_RULE_INPUTS, *more, _refusal(rules))
+    return with_stored_components(rows, store, reread=True)
 
 
 def daily_checksums(inputs: DataFrame) -> dict[str, str]:

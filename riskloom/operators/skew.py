@@ -15,6 +15,8 @@ _LISTED_HEAVY_KEYS = 50_000
 _SALTS = 64
 _BROADCAST_ROWS = 200_000
 _BROADCAST_BYTES = 32 * 2**20
+_KEYS_PER_FILTER_WORD = 6
+_MOST_FILTER_WORDS = 1_000_000
 
 
 def heavy_key_rows(spark: SparkSession) -> int:
@@ -52,6 +54,28 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A left, semi or anti ``lookup`` in a checkpointed table that only few of the rows match.
+
+    A small table is broadcast. Of a larger one, a Bloom filter of bounded size is, and only the
+    rows that pass it are shuffled for the exact join. The rows may be read twice.
+    """
+    if is_small(table):
+        return lookup(rows, F.broadcast(table), keys, how)
+    words = min(table.count() // _KEYS_PER_FILTER_WORD + 1, _MOST_FILTER_WORDS)
+    key_hash = f"xxhash64(`{'`, `'.join(keys)}`)"
+    word = F.expr(f"({key_hash} >>> 24) % {words}").alias("_word")
+    bits = F.expr(" | ".join(f"(1L << int(({key_hash} >>> {n}) & 63))" for n in (0, 6, 12, 18)))
+    bloom = table.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bloom), "_word", "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    candidates, others = (probed.where(t).drop("_word", "_bits") for t in (may_match, ~may_match))
+    joined = lookup(candidates, table, keys, how)
+    return joined if how == "left_semi" else joined.unionByName(others, allowMissingColumns=True)
+
+
 def matching(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key has arrived. They are not shuffled if such keys are few."""
     if stored.isEmpty():

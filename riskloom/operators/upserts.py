@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.skew import is_small, lookup
+from riskloom.operators.skew import sparse_lookup
 from riskloom.sources.dated import DatedTable, distinct_dates, on_dates
 from riskloom.sources.scratch import checkpointed
 
@@ -25,13 +25,8 @@ def upsert_by_line(
     day = table.date_column
     stored = table.read()
     incoming = checkpointed(incoming)
-    few = is_small(incoming.select(key))
-
-    def keys_of(rows: DataFrame) -> DataFrame:
-        return F.broadcast(rows.select(key)) if few else rows.select(key)
-
     rivals = (
-        lookup(stored, keys_of(incoming), [key], "left_semi")
+        sparse_lookup(stored, incoming.select(key), [key], "left_semi")
         .groupBy(key)
         .agg(F.max("line_id").alias("held"), F.collect_set(F.struct(day)).alias("held_on"))
     )
@@ -40,5 +35,6 @@ def upsert_by_line(
     touched = F.array_append(F.coalesce(f"held_on.{day}", F.array()), F.col(day))
     dates = distinct_dates(winners, F.explode(touched))
     if dates:
-        kept = lookup(stored.where(on_dates(day, dates)), keys_of(winners), [key], "left_anti")
+        affected = stored.where(on_dates(day, dates))
+        kept = sparse_lookup(affected, winners.select(key), [key], "left_anti")
         table.rewrite_dates(kept.unionByName(winners.drop("held", "held_on")), dates)

@@ -11,6 +11,7 @@ from riskloom.operators.quality import QualityError
 from riskloom.plans import inputs
 from riskloom.plans.retention import whole_bronze
 from riskloom.sources.csv_files import export_in_time_order, read_transactions_csv
+from riskloom.sources.dated import gathered_by_date, sortable_splits
 from riskloom.sources.lakehouse import TRANSACTION_BRONZE, TRANSACTION_GOLD, Lakehouse
 from riskloom.sources.scratch import output_folder
 from riskloom.sources.stores import replace_table
@@ -36,7 +37,10 @@ def load_bronze(lake: Lakehouse, csv_path: str, discard_changes: bool = False) -
 def build_gold(lake: Lakehouse) -> DataFrame:
     """Replace the gold table by the usable stored bronze rows, and report how many they are."""
     lake.finish_changes(TRANSACTION_BRONZE)
-    gold = lake.replace(TRANSACTION_GOLD, layers.transaction_gold(whole_bronze(lake)))
+    bronze = whole_bronze(lake)
+    rows = layers.transaction_gold(gathered_by_date(bronze, TRANSACTION_GOLD.date_column), bronze)
+    with sortable_splits(lake.spark):
+        gold = lake.replace(TRANSACTION_GOLD, rows, gather=False)
     lake.report("transaction_gold", gold.agg(F.count("*").alias("row_count")))
     return gold
 

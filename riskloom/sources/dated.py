@@ -5,8 +5,9 @@ with an offset can fall in the UTC year 0 or 10000.
 """
 
 import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ _DONE = "_DONE"
 _PUBLISHED = "_PUBLISHED"
 _APPENDED = "_appended"
 
+_LARGE_PIECE_ROWS = 20_000
+_LISTED_PIECES = 50_000
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_SORTABLE_SPLIT_BYTES = 32 * 2**20
+
 
 def distinct_dates(rows: DataFrame, column: Column | str) -> list[str | None]:
     """The dates that occur in a column. The calendar bounds their number."""
@@ -39,15 +45,53 @@ def _literals(dates: Collection[str | None]) -> str:
     return ", ".join(f"DATE '{day}'" if day else "CAST(NULL AS DATE)" for day in dates)
 
 
+def gathered_by_date(stored: DataFrame, column: str) -> DataFrame:
+    """Rows as read from files, placed so that writing them by date leaves few small files.
+
+    What one file holds of one date is a piece. Large pieces stay in the tasks that read them, and
+    only the other rows are shuffled together. Write the result within ``sortable_splits``.
+    """
+    marked = stored.withColumn("_piece", F.xxhash64(F.input_file_name(), column))
+    large = marked.groupBy("_piece").count().where(F.col("count") >= _LARGE_PIECE_ROWS)
+    listed = ", ".join(str(row[0]) for row in large.orderBy(F.desc("count")).take(_LISTED_PIECES))
+    if not listed:
+        return stored.hint("rebalance", column)
+    stays = F.expr(f"_piece IN ({listed})")
+    staying, moving = (marked.where(test).drop("_piece") for test in (stays, ~stays))
+    return staying.unionByName(moving.hint("rebalance", column))
+
+
+@contextmanager
+def sortable_splits(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, read files in splits that a task can sort by date without spilling.
+
+    Rows take about ten times as much room in a sort as in Parquet.
+    """
+    usual = spark.conf.get(_SPLIT_SETTING)
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if as_bytes(usual) <= _SORTABLE_SPLIT_BYTES:
+        yield
+        return
+    spark.conf.set(_SPLIT_SETTING, _SORTABLE_SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SPLIT_SETTING, usual)
+
+
 @dataclass(frozen=True)
 class DatedTable:
-    """A date-partitioned table with one writer at a time."""
+    """A date-partitioned table with one writer at a time.
+
+    Turn ``gather`` off to write rows that are already placed by date.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     date_column: str
     rows_per_file: int = ROWS_PER_FILE
+    gather: bool = True
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
@@ -82,7 +126,8 @@ class DatedTable:
         placeholders = self.spark.range(1).select(F.explode(named).alias(self.date_column))
         content = rows.select(*self.schema.names, F.lit(True).alias("_is_row"))
         staged = f"{self._staging}/{uuid.uuid4().hex}"
-        content.unionByName(placeholders, allowMissingColumns=True).write.parquet(staged)
+        with sortable_splits(self.spark):
+            content.unionByName(placeholders, allowMissingColumns=True).write.parquet(staged)
         self._publish(staged)
         self._discard(staged)
 
@@ -127,7 +172,8 @@ class DatedTable:
 
     def _write(self, rows: DataFrame, folder: str, overwrite_mode: str) -> None:
         """Rebalancing gives a small date one file and spreads a large one over many tasks."""
-        writer = rows.selectExpr(*self.schema.names).hint("rebalance", self.date_column).write
+        rows = rows.selectExpr(*self.schema.names)
+        writer = (rows.hint("rebalance", self.date_column) if self.gather else rows).write
         writer.options(partitionOverwriteMode=overwrite_mode, maxRecordsPerFile=self.rows_per_file)
         writer.parquet(folder, mode="overwrite", partitionBy=self.date_column)
 
@@ -172,7 +218,9 @@ class DatedTable:
     def _publish(self, staged: str) -> None:
         schema = schemas.record(*self.schema, _is_row=schemas.BOOLEAN)
         content = self.spark.read.schema(schema).parquet(staged)
-        self.overwrite_dates(content.where("_is_row"))
+        rows = gathered_by_date(content.where("_is_row").drop("_is_row"), self.date_column)
+        with sortable_splits(self.spark):
+            replace(self, gather=False).overwrite_dates(rows)
         sizes = content.groupBy(self.date_column).agg(F.count("_is_row").alias("size"))
         self.empty_dates(distinct_dates(sizes.where("size = 0"), self.date_column))
         files.mark(self.spark, staged, _PUBLISHED)

@@ -124,16 +124,19 @@ class Lakehouse:
             rows.createOrReplaceTempView(view)
         return rows
 
-    def replace(self, table: Table, rows: DataFrame, input_path: str | None = None) -> DataFrame:
+    def replace(
+        self, table: Table, rows: DataFrame, input_path: str | None = None, gather: bool = True
+    ) -> DataFrame:
         """Replace a table, data and schema, note what it was built from, and return it as stored.
 
         Rebalancing gathers a small date into one file and spreads a large one over many tasks.
+        Turn ``gather`` off for rows that are already placed by date.
         """
         given = files.fingerprint(self.spark, input_path) if input_path else self._inherited(table)
         origin = {"layers": self._upstream_files(table), "input": given}
         self._create_database(table)
         rows = rows.selectExpr(*table.schema.names)
-        if table.date_column:
+        if table.date_column and gather:
             rows = rows.hint("rebalance", table.date_column)
         rows.write.saveAsTable(
             self.sql_name(table),

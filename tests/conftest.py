@@ -3,10 +3,11 @@ import threading
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from riskloom.operators.skew import HEAVY_KEY_SETTING
 from riskloom.session import build_session
-from tests.support import PlainSql, session_settings
+from tests.support import PlainSql, session_settings, shuffles
 
 # On inputs this small, the optimizing Java compiler and the default collector cost more than they
 # gain.
@@ -47,6 +48,23 @@ def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def write_shuffles(monkeypatch) -> list[tuple[str, int]]:
+    """A list that gains the ``shuffles`` of every Parquet write."""
+    seen = []
+
+    def watched(write):
+        def run(writer, *arguments, **options):
+            seen.extend(shuffles(writer._df))
+            write(writer, *arguments, **options)
+
+        return run
+
+    for name in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+    return seen
+
+
 @pytest.fixture(params=["light keys", "heavy keys"])
 def either_weight(request, spark):
     """Runs a test twice: as is, and with every key of more than five rows counted as heavy."""

@@ -129,6 +129,23 @@ def final_plan(result: DataFrame) -> str:
     return plan.rpartition("\n+- == Initial Plan ==")[0] or plan
 
 
+def shuffles(result: DataFrame) -> list[tuple[str, int]]:
+    """Run a query, and give the schema and the number of rows of each of its shuffles."""
+    fresh = result.select("*")
+    fresh.collect()
+    found, nodes = [], [fresh._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append((node.schema().catalogString(), written))
+        nodes.extend(node.children().apply(n) for n in range(node.children().size()))
+    return found
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Give the session settings that it otherwise leaves at their defaults."""
