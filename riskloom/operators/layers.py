@@ -69,11 +69,15 @@ def feature_vector(names: tuple[str, ...]) -> Column:
     return F.array(*names).cast("array<double>")
 
 
+def feature_names(gold: DataFrame) -> Column:
+    """The names under which scoring reads the feature vector of either gold table."""
+    terms = schemas.CARD_FEATURES if "v1" in gold.columns else schemas.TRANSACTION_FEATURES
+    return F.lit([term.upper() if term in schemas.COMPONENTS else term for term in terms])
+
+
 def named_features(gold: DataFrame) -> Column:
     """The feature vector of either gold table as a map, under the names that scoring reads."""
-    terms = schemas.CARD_FEATURES if "v1" in gold.columns else schemas.TRANSACTION_FEATURES
-    names = [term.upper() if term in schemas.COMPONENTS else term for term in terms]
-    return F.map_from_arrays(F.lit(names), F.col("features"))
+    return F.map_from_arrays(feature_names(gold), F.col("features"))
 
 
 def card_bronze(raw: DataFrame, source: Column | str) -> DataFrame:

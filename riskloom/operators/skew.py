@@ -84,25 +84,30 @@ def matching(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> Data
 
 
 def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable, pick: Callable
 ) -> DataFrame:
     """Each column is picked by itself, so that Spark can drop those that nothing reads.
 
-    That needs an ``order`` in which only equal rows tie.
+    That needs an ``order`` in which only equal rows tie. Every pick shuffles a copy of the order,
+    so the order's own columns share one.
     """
     place = F.struct(*order) if len(order) > 1 else F.col(*order)
-    picked = (pick(name, place).alias(name) for name in rows.columns if name not in keys)
-    return rows.groupBy(*keys).agg(*picked)
+
+    def picked(name: str) -> Column:
+        return extreme(place)[name] if len(order) > 1 and name in order else pick(name, place)
+
+    others = (name for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*(picked(name).alias(name) for name in others))
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts last. Unlike a window, this reduces before it shuffles."""
-    return _one_per_key(rows, keys, order, F.max_by)
+    return _one_per_key(rows, keys, order, F.max, F.max_by)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts first. Unlike a window, this reduces before it shuffles."""
-    return _one_per_key(rows, keys, order, F.min_by)
+    return _one_per_key(rows, keys, order, F.min, F.min_by)
 
 
 def leading_rows(rows: DataFrame, key: str, order: Sequence[str], count: int) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from riskloom import schemas
 from riskloom.operators import history, requests
 from riskloom.operators.frames import union_all
-from riskloom.operators.layers import named_features
-from riskloom.operators.skew import last_per_key
+from riskloom.operators.layers import feature_names
+from riskloom.operators.skew import last_per_key, sparse_lookup
 from riskloom.plans import inputs
 from riskloom.sources import layout
 from riskloom.sources.lakehouse import CARD_GOLD, TRANSACTION_GOLD, Lakehouse
@@ -31,28 +31,46 @@ def publish_gold_features(store: RollingTable, gold_tables: Mapping[str, DataFra
 
     Of rows that share an id, the earlier table wins, then the latest time, then the greatest
     features. A map counts as loaded at its transaction's time, so later bulk loads replace it.
+    Only the bare vectors are shuffled; the winners get their names afterwards.
     """
     offers = union_all(
         gold.select(
             "transaction_id",
             F.lit(-place).cast("long").alias("load_id"),
             F.col("transaction_timestamp").alias("loaded_at"),
-            F.col("features").alias("vector"),
-            named_features(gold).alias("features"),
-            F.lit(name).alias("gold_table"),
+            "features",
         )
-        for place, (name, gold) in enumerate(gold_tables.items(), start=1)
+        for place, gold in enumerate(gold_tables.values(), start=1)
     )
-    winners = last_per_key(offers, ["transaction_id"], ["load_id", "loaded_at", "vector"])
-    store.replace(checkpointed(winners.drop("vector")))
+    winners = last_per_key(offers, ["transaction_id"], ["load_id", "loaded_at", "features"])
+    place = (-F.col("load_id")).cast("int")
+    names = F.element_at(F.array(*map(feature_names, gold_tables.values())), place)
+    named = {
+        "features": F.map_from_arrays(names, "features"),
+        "gold_table": F.element_at(F.lit(list(gold_tables)), place),
+    }
+    store.replace(winners.withColumns(named))
 
 
 def look_up_features(ids: DataFrame, store: DataFrame) -> DataFrame:
     """The stored features of each distinct ``transaction_id``; empty lists if there are none."""
-    wanted = ids.select("transaction_id").dropna().distinct()
-    return wanted.join(store, "transaction_id", "left").select(
-        "transaction_id", "gold_table", *requests.listed_features("features")
-    )
+    asked = ids.select("transaction_id").dropna()
+    if 2 * asked.count() > store.count():
+        found = _most_of(store, asked.distinct())
+    else:
+        found = asked.distinct().join(store, "transaction_id", "left")
+    return found.select("transaction_id", "gold_table", *requests.listed_features("features"))
+
+
+def _most_of(store: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Left-join ids to a store by taking the unwanted ones out, so that the maps stay in place."""
+    key = "transaction_id"
+    store = store.dropna(subset=key)
+    held = store.select(key, F.lit(True).alias("held"))
+    paired = wanted.withColumn("wanted", F.lit(True)).join(held, key, "full")
+    unpaired = checkpointed(paired.where("wanted IS NULL OR held IS NULL"))
+    known = sparse_lookup(store, unpaired.where("held").select(key), [key], "left_anti")
+    return known.unionByName(unpaired.where("wanted").select(key), allowMissingColumns=True)
 
 
 def refresh_profiles(

@@ -60,11 +60,15 @@ class RollingTable:
         """Store checkpointed changes as the next version. One that is already stored is skipped."""
         state = self._state()
         if version is None or version > state["version"]:
-            self._write(changes, state, state["slots"])
+            self._write(changes, state, state["slots"], gather=True)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make checkpointed rows the whole content, as the next version."""
-        self._write(rows, self._state(), {})
+        """Make rows that are the same on every reading the whole content, as the next version.
+
+        The tasks that fold the rows also write them, so rows that come straight from a grouping by
+        the key are not shuffled again.
+        """
+        self._write(rows, self._state(), {}, gather=False)
 
     def _state(self, before: int | None = None) -> dict:
         notes = (files.read_note(self.spark, f"{self.path}/_slots-{turn}") for turn in (0, 1))
@@ -87,7 +91,7 @@ class RollingTable:
             return files.no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _write(self, changes: DataFrame, state: dict, kept: dict) -> None:
+    def _write(self, changes: DataFrame, state: dict, kept: dict, gather: bool) -> None:
         changes, part = changes.selectExpr(*self.schema.names), self._part(state)
         touched = self._parts_of(changes, state)
         growing = {p for p in touched if 0 < len(kept.get(p, ())) < self.compact_every}
@@ -98,7 +102,7 @@ class RollingTable:
         free = {p: _first_free(state["slots"].get(p, ())) for p in touched}
         if touched:
             slot = F.expr(f"map({', '.join(f'{p}L, {n}' for p, n in free.items())})[part]")
-            placed = rows.hint("rebalance", "part").withColumn("slot", slot)
+            placed = (rows.hint("rebalance", "part") if gather else rows).withColumn("slot", slot)
             writer = placed.sortWithinPartitions("part", "slot", self.key).write
             writer.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.path, "overwrite", ["part", "slot"])

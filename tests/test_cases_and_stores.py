@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom import schemas
-from riskloom.plans import cases, requests, stores
+from riskloom.plans import cases, inputs, requests, stores
 from riskloom.sources import layout
 from riskloom.sources.tables import read_table
 from tests.jobs import run_side_by_side
@@ -21,6 +21,8 @@ from tests.support import (
     payment,
     request,
     rows_of,
+    session_settings,
+    shuffles,
     write_tables,
 )
 
@@ -132,6 +134,32 @@ def test_gold_features_are_published_for_scoring_and_follow_gold(spark, tmp_path
     assert column(attached, "feature_source", by="request_id") == {1: "none", 2: "store"}
 
 
+def test_publishing_shuffles_each_vector_once_and_no_map(spark, tmp_path, out_dir, write_shuffles):
+    rows = {"card_rows": [card()], "raw_transactions": [payment(f"t{n}") for n in range(40)]}
+    store = layout.feature_store(spark, out_dir)
+    stores.publish_gold_features(store, inputs.gold_tables(spark, write_tables(tmp_path, **rows)))
+    ((schema, count),) = write_shuffles
+    assert (schema.count("array<double>"), schema.count("map<")) == (1, 0)
+    assert count == store.read().count() == 41
+
+
+@pytest.mark.parametrize("known", [2, 17])
+def test_few_or_most_ids_are_looked_up_and_most_without_moving_maps(spark, known):
+    held = [
+        {"transaction_id": f"t{n}", "gold_table": "cards", "features": {"b": float(n), "a": 0.5}}
+        for n in range(20)
+    ]
+    store = frame(spark, schemas.STORED_FEATURES, [*held, {"gold_table": "cards"}])
+    asked = [*(f"t{n}" for n in range(known)), "t0", "absent", "absent", None]
+    ids = frame(spark, "transaction_id string", zip(asked))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = stores.look_up_features(ids, store)
+        moves_maps = any("map<" in schema for schema, _ in shuffles(found))
+    expected = [(f"t{n}", "cards", ["a", "b"], [0.5, n]) for n in range(known)]
+    assert sorted(map(tuple, found.collect())) == sorted([("absent", None, [], []), *expected])
+    assert known == 2 or not moves_maps
+
+
 def test_a_second_profile_refresh_changes_nothing(spark, tmp_path, out_dir):
     stored = {"customer_id": "c", "tx_count_24h": 9, "usual_countries": ["US", None, "", "US"]}
     payments = [
