@@ -54,17 +54,20 @@ def _move(hot: DatedTable, archive: DatedTable, due: list[str]) -> None:
     hot.empty_dates(due)
 
 
-def whole_bronze(lake: Lakehouse) -> DataFrame:
-    """The bronze table with the rows that it gave to the archive, since gold keeps all history."""
+def whole_bronze(lake: Lakehouse, *hidden: str) -> DataFrame:
+    """The bronze table with the rows that it gave to the archive, since gold keeps all history.
+
+    ``hidden`` columns of the files, such as ``_metadata``, can only be had by naming them here.
+    """
     if not files.exists(lake.spark, _note(lake)):
-        return lake.read(TRANSACTION_BRONZE)
+        return lake.read(TRANSACTION_BRONZE).select("*", *hidden)
     if files.read_note(lake.spark, _note(lake)) != {"finished": True}:
         raise MissingTableError(f"Archiving {TRANSACTION_BRONZE.name} was stopped. Run it again.")
-    return rows_by_tier(lake).drop("tier")
+    return rows_by_tier(lake, *hidden).drop("tier")
 
 
-def rows_by_tier(lake: Lakehouse) -> DataFrame:
-    """All transactions, with the ``tier`` that holds each: hot or archive."""
-    hot = lake.read(TRANSACTION_BRONZE).select(F.lit("hot").alias("tier"), "*")
-    archive = layout.bronze_archive(lake.spark, lake.root).read()
+def rows_by_tier(lake: Lakehouse, *hidden: str) -> DataFrame:
+    """All transactions, with any ``hidden`` columns and the ``tier`` of each: hot or archive."""
+    hot = lake.read(TRANSACTION_BRONZE).select(F.lit("hot").alias("tier"), "*", *hidden)
+    archive = layout.bronze_archive(lake.spark, lake.root).read().select("*", *hidden)
     return hot.unionByName(archive.withColumn("tier", F.lit("archive")))

@@ -1,6 +1,6 @@
 """The payment feed: loading it, building its gold table, and copies of it for other uses."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import schemas
@@ -11,7 +11,7 @@ from riskloom.operators.quality import QualityError
 from riskloom.plans import inputs
 from riskloom.plans.retention import whole_bronze
 from riskloom.sources.csv_files import export_in_time_order, read_transactions_csv
-from riskloom.sources.dated import gathered_by_date, sortable_splits
+from riskloom.sources.dated import small_files_gathered, sortable_splits
 from riskloom.sources.lakehouse import TRANSACTION_BRONZE, TRANSACTION_GOLD, Lakehouse
 from riskloom.sources.scratch import output_folder
 from riskloom.sources.stores import replace_table
@@ -37,11 +37,14 @@ def load_bronze(lake: Lakehouse, csv_path: str, discard_changes: bool = False) -
 def build_gold(lake: Lakehouse) -> DataFrame:
     """Replace the gold table by the usable stored bronze rows, and report how many they are."""
     lake.finish_changes(TRANSACTION_BRONZE)
-    bronze = whole_bronze(lake)
-    rows = layers.transaction_gold(gathered_by_date(bronze, TRANSACTION_GOLD.date_column), bronze)
+    bronze, written = whole_bronze(lake, "_metadata"), Observation()
+    placed = small_files_gathered(bronze, TRANSACTION_GOLD.date_column)
     with sortable_splits(lake.spark):
-        gold = lake.replace(TRANSACTION_GOLD, rows, gather=False)
-    lake.report("transaction_gold", gold.agg(F.count("*").alias("row_count")))
+        rows = layers.transaction_gold(placed, layers.AmountScale.of(bronze))
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        gold = lake.replace(TRANSACTION_GOLD, counted, gather=False)
+    row_count = F.lit(written.get["rows"]).cast("long").alias("row_count")
+    lake.report("transaction_gold", lake.spark.range(1, numPartitions=1).select(row_count))
     return gold
 
 

@@ -23,6 +23,7 @@ _DONE = "_DONE"
 _PUBLISHED = "_PUBLISHED"
 _APPENDED = "_appended"
 
+_LARGE_FILE_BYTES = 2**20
 _LARGE_PIECE_ROWS = 20_000
 _LISTED_PIECES = 50_000
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
@@ -61,6 +62,16 @@ def gathered_by_date(stored: DataFrame, column: str) -> DataFrame:
     return staying.unionByName(moving.hint("rebalance", column))
 
 
+def small_files_gathered(stored: DataFrame, column: str) -> DataFrame:
+    """``gathered_by_date`` for rows read from a folder per date, with their files' ``_metadata``.
+
+    There a large file is one large piece. The listing tells its size, so its rows are not counted
+    and are only read by the task that writes them.
+    """
+    is_large = F.col("_metadata.file_size") >= _LARGE_FILE_BYTES
+    return stored.where(is_large).unionByName(gathered_by_date(stored.where(~is_large), column))
+
+
 @contextmanager
 def sortable_splits(spark: SparkSession) -> Iterator[None]:
     """Meanwhile, read files in splits that a task can sort by date without spilling.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from riskloom.operators.skew import HEAVY_KEY_SETTING
 from riskloom.session import build_session
-from tests.support import PlainSql, session_settings, shuffles
+from tests.support import PlainSql, scans, session_settings, shuffles
 
 # On inputs this small, the optimizing Java compiler and the default collector cost more than they
 # gain.
@@ -51,11 +51,21 @@ def out_dir(tmp_path) -> str:
 @pytest.fixture
 def write_shuffles(monkeypatch) -> list[tuple[str, int]]:
     """A list that gains the ``shuffles`` of every Parquet write."""
+    return _measure_writes(monkeypatch, shuffles)
+
+
+@pytest.fixture
+def write_scans(monkeypatch) -> list[tuple[str, int]]:
+    """A list that gains the ``scans`` of every Parquet write."""
+    return _measure_writes(monkeypatch, scans)
+
+
+def _measure_writes(monkeypatch, measure) -> list[tuple[str, int]]:
     seen = []
 
     def watched(write):
         def run(writer, *arguments, **options):
-            seen.extend(shuffles(writer._df))
+            seen.extend(measure(writer._df))
             write(writer, *arguments, **options)
 
         return run

@@ -131,19 +131,36 @@ def final_plan(result: DataFrame) -> str:
 
 def shuffles(result: DataFrame) -> list[tuple[str, int]]:
     """Run a query, and give the schema and the number of rows of each of its shuffles."""
+    return [
+        (node.schema().catalogString(), node.metrics().apply("shuffleRecordsWritten").value())
+        for node in _executed_nodes(result)
+        if node.nodeName() == "Exchange"
+    ]
+
+
+def scans(result: DataFrame) -> list[tuple[str, int]]:
+    """Run a query, and give the folder and the number of rows of each of its file scans."""
+    return [
+        (
+            node.relation().location().rootPaths().head().toString(),
+            node.metrics().apply("numOutputRows").value(),
+        )
+        for node in _executed_nodes(result)
+        if node.getClass().getSimpleName() == "FileSourceScanExec"
+    ]
+
+
+def _executed_nodes(result: DataFrame) -> list:
     fresh = result.select("*")
     fresh.collect()
-    found, nodes = [], [fresh._jdf.queryExecution().executedPlan()]
+    nodes = [fresh._jdf.queryExecution().executedPlan()]
     for node in nodes:
         if node.nodeName() == "AdaptiveSparkPlan":
             nodes.append(node.executedPlan())
         elif node.nodeName().endswith("QueryStage"):
             nodes.append(node.plan())
-        elif node.nodeName() == "Exchange":
-            written = node.metrics().apply("shuffleRecordsWritten").value()
-            found.append((node.schema().catalogString(), written))
         nodes.extend(node.children().apply(n) for n in range(node.children().size()))
-    return found
+    return nodes
 
 
 @contextmanager
