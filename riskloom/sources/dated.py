@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from riskloom import schemas
 from riskloom.sources import files
+from riskloom.sources.scratch import checkpointed
 
 ROWS_PER_FILE = 5_000_000
 
@@ -23,6 +24,7 @@ _DONE = "_DONE"
 _PUBLISHED = "_PUBLISHED"
 _APPENDED = "_appended"
 
+_FILE_HASH = "xxhash64(_metadata.file_path)"
 _LARGE_FILE_BYTES = 2**20
 _LARGE_PIECE_ROWS = 20_000
 _LISTED_PIECES = 50_000
@@ -46,20 +48,39 @@ def _literals(dates: Collection[str | None]) -> str:
     return ", ".join(f"DATE '{day}'" if day else "CAST(NULL AS DATE)" for day in dates)
 
 
-def gathered_by_date(stored: DataFrame, column: str) -> DataFrame:
+def piece_sizes(stored: DataFrame, column: str, counted: str = "*") -> DataFrame:
+    """What one ``file`` holds of one date is a ``piece``. Its ``size`` is its counted rows."""
+    pieces = stored.groupBy(F.expr(_FILE_HASH).alias("file"), column)
+    sized = pieces.agg(F.count(counted).alias("size"))
+    return sized.withColumn("piece", F.xxhash64("file", column))
+
+
+def gathered_by_date(stored: DataFrame, column: str, sizes: DataFrame | None = None) -> DataFrame:
     """Rows as read from files, placed so that writing them by date leaves few small files.
 
-    What one file holds of one date is a piece. Large pieces stay in the tasks that read them, and
-    only the other rows are shuffled together. Write the result within ``sortable_splits``.
+    Large pieces stay in the tasks that read them, and only the other rows are shuffled together.
+    Only a file with both kinds is read twice. Pass the ``piece_sizes`` if they are at hand, and
+    write the result within ``sortable_splits``.
     """
-    marked = stored.withColumn("_piece", F.xxhash64(F.input_file_name(), column))
-    large = marked.groupBy("_piece").count().where(F.col("count") >= _LARGE_PIECE_ROWS)
-    listed = ", ".join(str(row[0]) for row in large.orderBy(F.desc("count")).take(_LISTED_PIECES))
-    if not listed:
+    sizes = piece_sizes(stored, column) if sizes is None else sizes
+    listed = sizes.select("file", "piece", "size").orderBy(F.desc("size")).take(_LISTED_PIECES)
+    large = [row for row in listed if row.size >= _LARGE_PIECE_ROWS]
+    if not large:
         return stored.hint("rebalance", column)
-    stays = F.expr(f"_piece IN ({listed})")
-    staying, moving = (marked.where(test).drop("_piece") for test in (stays, ~stays))
-    return staying.unionByName(moving.hint("rebalance", column))
+    with_large = {row.file for row in large}
+    with_small = {row.file for row in listed if row.size < _LARGE_PIECE_ROWS}
+    # If the list is cut off, any file may hold a piece that is not on it.
+    only_large = with_large - with_small if len(listed) < _LISTED_PIECES else set()
+    file_stays = _among(_FILE_HASH, only_large)
+    piece_stays = _among(f"xxhash64({_FILE_HASH}, `{column}`)", [row.piece for row in large])
+    # Spark skips a file unread if it fails a condition that is on the file alone.
+    stays = _among(_FILE_HASH, with_large) & (file_stays | piece_stays)
+    moving = stored.where(~file_stays & ~stays)
+    return stored.where(stays).unionByName(moving.hint("rebalance", column))
+
+
+def _among(expression: str, hashes: Collection[int]) -> Column:
+    return F.expr(f"{expression} IN ({', '.join(map(str, hashes))})") if hashes else F.lit(False)
 
 
 def small_files_gathered(stored: DataFrame, column: str) -> DataFrame:
@@ -229,9 +250,10 @@ class DatedTable:
     def _publish(self, staged: str) -> None:
         schema = schemas.record(*self.schema, _is_row=schemas.BOOLEAN)
         content = self.spark.read.schema(schema).parquet(staged)
-        rows = gathered_by_date(content.where("_is_row").drop("_is_row"), self.date_column)
+        pieces = checkpointed(piece_sizes(content, self.date_column, counted="_is_row"))
+        rows = gathered_by_date(content.where("_is_row").drop("_is_row"), self.date_column, pieces)
         with sortable_splits(self.spark):
             replace(self, gather=False).overwrite_dates(rows)
-        sizes = content.groupBy(self.date_column).agg(F.count("_is_row").alias("size"))
+        sizes = pieces.groupBy(self.date_column).agg(F.sum("size").alias("size"))
         self.empty_dates(distinct_dates(sizes.where("size = 0"), self.date_column))
         files.mark(self.spark, staged, _PUBLISHED)

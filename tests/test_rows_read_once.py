@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from riskloom import schemas
 from riskloom.operators import layers
-from riskloom.plans import retention, transactions
+from riskloom.plans import deliveries, retention, transactions
+from riskloom.sources import dated
 from riskloom.sources.lakehouse import TRANSACTION_BRONZE, Lakehouse
-from tests.support import assert_same_rows, at, files_under, frame, payment, rows_of
+from tests.support import assert_same_rows, at, files_under, frame, payment, rows_of, scans
+from tests.test_deliveries import delivered, line
 
 LARGE = 25_000
 
@@ -74,3 +76,35 @@ def test_an_empty_gold_table_is_reported_as_no_rows(spark, out_dir, payments):
     assert transactions.build_gold(lake).isEmpty()
     report = gold_report(spark, out_dir)
     assert rows_of(report) == [{"row_count": 0}] and report.dtypes == [("row_count", "bigint")]
+
+
+def test_a_merge_publishes_its_staged_rows_from_one_read(spark, tmp_path, write_scans):
+    lake = Lakehouse.at(spark, str(tmp_path / "a lake"))
+    odd = [payment(None), payment(None), payment("twice"), payment("twice", None)]
+    stored = large_date(spark).union(bronze_of(spark, *odd, payment("moved", at(days=2))))
+    lake.replace(TRANSACTION_BRONZE, stored)
+    lines = delivered([line("twice"), line("moved", day=11)])
+
+    merged = deliveries.merge_deliveries(lake, frame(spark, schemas.DELIVERY_LINES, lines))
+
+    assert sum(count for folder, count in write_scans if "_rewrites" in folder) == LARGE + 4
+    days = merged.groupBy(F.col("transaction_date").cast("string")).count()
+    assert dict(days.collect()) == {"2024-01-10": LARGE + 3, "2024-01-11": 1}
+    assert merged.where(F.isnull("transaction_id")).count() == 2
+
+
+@pytest.mark.parametrize("listed_pieces, rows_read", [(100, 20), (2, 25)])
+def test_gathering_keeps_every_row_of_mixed_files(
+    spark, out_dir, monkeypatch, listed_pieces, rows_read
+):
+    monkeypatch.setattr(dated, "_LARGE_PIECE_ROWS", 3)
+    monkeypatch.setattr(dated, "_LISTED_PIECES", listed_pieces)
+    first, second = date(2024, 1, 10), date(2024, 1, 11)
+    all_large, all_small = [first] * 5 + [None] * 4, [first, second, None]
+    for days in (all_large, all_small, [second] * 3 + [None]):
+        rows = frame(spark, "day date, id string", [(day, "repeated") for day in days])
+        rows.coalesce(1).write.parquet(out_dir, mode="append")
+    stored = spark.read.parquet(out_dir)
+    gathered = dated.gathered_by_date(stored, "day")
+    assert_same_rows(gathered, stored)
+    assert sum(count for _, count in scans(gathered)) == rows_read
