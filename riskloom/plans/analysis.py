Log stage and closing events in one write in final_decision_audit

Symptom: final_decision_audit read back the decisions and the log that it had just written, only to add the closing events.
Evidence: The decision rules ran once for the stage events and again for the decisions table. Closing 194,644 decisions then read 686,335 rows from that table and the JSON log, and joined the two.
Fix: The decisions are computed once, and their stage and closing events are appended together. Decisions left by an earlier run still get any closing event that they lack.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1518 -> 1438 s, shuffle 5.46 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 3.48 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 742 -> 742 MB; at 6 GB of input CPU 5043 -> 4665 s, shuffle 36.39 -> 33.61 GB, spill 0.00 -> 0.00 GB, read 30.83 -> 21.20 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 877 -> 877 MB; with hot keys, at 1 GB of input CPU 1472 -> 1243 s, shuffle 5.46 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 3.48 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 742 -> 742 MB.

@@ -61,11 +61,13 @@ def decide_requests(
     investigator: Investigator | None = None,
     rules: Rules = DEFAULT_RULES,
     limits: ReviewLimits = DEFAULT_LIMITS,
+    closing: bool = False,
 ) -> None:
     """Quarantine the invalid requests, and decide and audit those that have no decision yet.
 
     Without an ``investigator``, investigations escalate. Decisions are written last, so a run
     that stops at any point is completed by the next, and nothing is ever recorded twice.
+    With ``closing``, each final decision is logged too, in the same write as its stages.
     """
     undecided = records.undecided(arrived)
     ready, _ = side_by_side(
@@ -77,7 +79,12 @@ def decide_requests(
         queue = checkpointed(review_queue(decisions.assess(ready, rules)))
         ready = with_findings(ready, investigate(queue, investigator, records.calls, limits))
     decided = decisions.decide(ready, rules).selectExpr(*schemas.DECISIONS.names)
-    records.audit_log.append_new(audit.events_of(decided))
+    if closing:
+        decided = checkpointed(decided)
+        events = audit.events_of(decided).unionByName(audit.closing_events(decided))
+    else:
+        events = audit.events_of(decided)
+    records.audit_log.append_new(events)
     records.decisions.append(decided)
 
 
@@ -87,6 +94,7 @@ def decide_request_table(
     out_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
     limits: ReviewLimits = DEFAULT_LIMITS,
+    closing: bool = False,
 ) -> DecisionRecords:
     """Decide the input table of requests, with the recorded replies as the investigator."""
     records = DecisionRecords.at(spark, output_folder(spark, out_dir))
@@ -98,6 +106,7 @@ def decide_request_table(
         recorded_investigator(read_table(spark, data_dir, "review_replies")),
         rules,
         limits,
+        closing,
     )
     return records
 

@@ -12,7 +12,7 @@ from riskloom.operators.quality import QualityError
 from riskloom.operators.skew import lookup
 from riskloom.operators.upserts import upsert_by_line
 from riskloom.plans import inputs
-from riskloom.plans.analysis import decide_request_table
+from riskloom.plans.analysis import DecisionRecords, decide_request_table
 from riskloom.settings import DEFAULT_LIMITS, ReviewLimits
 from riskloom.sources import files, layout
 from riskloom.sources.audit_log import list_daily_files, read_daily_lines
@@ -129,8 +129,11 @@ def final_decision_audit(
     This log lies apart from the usual one, which only records the stages.
     """
     folder = f"{output_folder(spark, out_dir)}/final_audit"
-    records = decide_request_table(spark, data_dir, folder)
-    records.audit_log.append_new(audit.closing_events(records.decisions.read()))
+    records = DecisionRecords.at(spark, folder)
+    if records.decisions.exists():
+        # An earlier run may have stored decisions without their closing events.
+        records.audit_log.append_new(audit.closing_events(records.decisions.read()))
+    decide_request_table(spark, data_dir, folder, closing=True)
     events = load_daily_folders(spark, records.audit_log.path, folder)
     return audit.final_decisions(events).select(
         "request_id",

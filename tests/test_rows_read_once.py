@@ -8,10 +8,22 @@ from pyspark.sql import functions as F
 
 from riskloom import schemas
 from riskloom.operators import layers
-from riskloom.plans import deliveries, retention, transactions
+from riskloom.plans import analysis, audit, deliveries, retention, transactions
 from riskloom.sources import dated
 from riskloom.sources.lakehouse import TRANSACTION_BRONZE, Lakehouse
-from tests.support import assert_same_rows, at, files_under, frame, payment, rows_of, scans
+from riskloom.sources.stores import AppendLog
+from tests.support import (
+    assert_same_rows,
+    at,
+    column,
+    files_under,
+    frame,
+    payment,
+    request,
+    rows_of,
+    scans,
+    write_tables,
+)
 from tests.test_deliveries import delivered, line
 
 LARGE = 25_000
@@ -108,3 +120,57 @@ def test_gathering_keeps_every_row_of_mixed_files(
     gathered = dated.gathered_by_date(stored, "day")
     assert_same_rows(gathered, stored)
     assert sum(count for _, count in scans(gathered)) == rows_read
+
+
+@pytest.fixture
+def odd_requests(tmp_path):
+    repeated, refused = request(2, trace_id="retried"), request(4, transaction_id=None)
+    requests = [request(1, device_id=None), repeated, repeated, request(3, trace_id="retried")]
+    return write_tables(tmp_path / "in", score_requests=[*requests, refused])
+
+
+def assert_all_closed(found, out_dir):
+    agents = dict.fromkeys((1, 2, 3), ["triage", "orchestrator"])
+    assert column(found, "agents", by="request_id") == agents
+    logged = files_under(f"{out_dir}/final_audit/audit_log")
+    assert sum(path.read_text().count("\n") for path in logged) == 8
+
+
+def test_new_decisions_are_closed_without_being_read_back(
+    spark, odd_requests, out_dir, monkeypatch
+):
+    read, opened = AppendLog.read, set()
+
+    def noting(log, *batch):
+        if log.exists():
+            opened.add(log.path.rpartition("/")[2])
+        return read(log, *batch)
+
+    monkeypatch.setattr(AppendLog, "read", noting)
+    assert_all_closed(audit.final_decision_audit(spark, odd_requests, out_dir), out_dir)
+    assert not opened & {"decisions", "audit_log"}
+
+
+def test_decisions_stored_without_closing_events_get_them(spark, odd_requests, out_dir):
+    analysis.decide_request_table(spark, odd_requests, f"{out_dir}/final_audit")
+    assert_all_closed(audit.final_decision_audit(spark, odd_requests, out_dir), out_dir)
+
+
+def test_a_stop_before_decisions_are_stored_closes_none_twice(
+    spark, odd_requests, out_dir, monkeypatch
+):
+    append = AppendLog.append
+
+    def fail_on_decisions(log, *arguments):
+        if log.path.endswith("/decisions"):
+            raise OSError("storage went away")
+        return append(log, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(AppendLog, "append", fail_on_decisions)
+        audit.final_decision_audit(spark, odd_requests, out_dir)
+    assert_all_closed(audit.final_decision_audit(spark, odd_requests, out_dir), out_dir)
+
+
+def test_no_requests_give_no_final_decisions(spark, tmp_path, out_dir):
+    assert audit.final_decision_audit(spark, write_tables(tmp_path / "in"), out_dir).isEmpty()
